@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
 from datetime import date, timedelta
 
 from tallymill.functions.dates import DateRange
@@ -70,6 +71,17 @@ class Policy:
         if self.batch_size < 1 or self.report_days < 1:
             raise ValueError("batch_size and report_days must be at least 1")
 
+    @classmethod
+    def from_toml(cls, path: str) -> Policy:
+        """The default policy with the fields that a TOML file sets. Tiers are a list of tables."""
+        with open(path, "rb") as file:
+            settings = tomllib.load(file)
+        if unknown := sorted(settings.keys() - {field.name for field in fields(cls)}):
+            raise ValueError(f"unknown policy fields in {path}: {', '.join(unknown)}")
+        if "tiers" in settings:
+            settings["tiers"] = [Tier(**tier) for tier in settings["tiers"]]
+        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()})
+
     @property
     def tier_columns(self) -> list[str]:
         """The columns that count each tier's spenders."""
