@@ -25,9 +25,8 @@ def wash_round_trips(transfers: DataFrame, seconds: int = 3_600) -> DataFrame:
         transfers.where(has_type("p2p") & all_present(APP) & joins_two_wallets())
         .where(F.col("amount") > 0)
         .withColumns({"slot": time_slot("time", reach), "at": F.unix_micros("time")})
-        .groupBy(*route, "date", "at")
-        .agg(F.count("*").alias("copies"))
     )
+    distinct = candidates.groupBy(*route, "date", "at").agg(F.count("*").alias("copies"))
     returns = (
         candidates.selectExpr(
             APP,
@@ -42,7 +41,7 @@ def wash_round_trips(transfers: DataFrame, seconds: int = 3_600) -> DataFrame:
     at, copies = F.col("at"), F.col("copies")
     returned = (F.col("last_in_slot") > at) | (F.col("first_in_next") <= at + reach)
     return (
-        candidates.join(returns, route, "left")
+        distinct.join(returns, route, "left")
         .groupBy("date", APP)
         .agg(
             F.sum(copies).alias("p2p_count"),

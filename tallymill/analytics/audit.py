@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import week_start
 from tallymill.functions.ledger import APP
 from tallymill.functions.money import cents, millionths, or_zero, payout, payout_sum, token_sum
+from tallymill.operators.sets import stack
 from tallymill.policy import DEFAULT_POLICY, TRACKS, Policy
 
 
@@ -67,7 +68,7 @@ def budget_use(budgets: DataFrame, claims: DataFrame, payouts: DataFrame) -> Dat
 def payout_violations(
     payouts: DataFrame, transfers: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The dates and apps whose payouts are doubled, negative, or went to an idle or excluded app."""
+    """The dates and apps with payouts that are doubled, negative, or to an idle or excluded app."""
     earned_by_traffic = (F.col("spend_payout") != 0) | (F.col("buy_payout") != 0)
     booked = payouts.groupBy("date", APP).agg(
         F.count("*").alias("booked_rows"),
@@ -118,7 +119,7 @@ def settlement_reconciliation(
         .otherwise("settled")
     )
     return (
-        owed.unionByName(sent, allowMissingColumns=True)
+        stack(owed, sent)
         .groupBy("week_start", APP)
         .agg(
             cents(F.sum("owed")).alias("owed"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import HOUR, SECOND, date_spine, utc_date, week_start
@@ -10,8 +10,10 @@ from tallymill.functions.ledger import APP, SPENDING_TYPES, all_present, has_typ
 from tallymill.functions.money import or_zero, token_sum
 from tallymill.functions.windows import running
 from tallymill.operators.balances import last_ledger_date
+from tallymill.operators.sets import stack
 from tallymill.operators.spenders import spender_totals
 from tallymill.policy import DEFAULT_POLICY, Policy
+from tallymill.sources.scratch import materialize
 
 ROLLING_SPANS = (1, 7, 30)
 
@@ -27,14 +29,34 @@ def volume_rollup(transfers: DataFrame) -> DataFrame:
     `level` is the number of those keys that a row is broken down by; 0 is the grand total.
     """
     keys = ["date", "business_unit", APP, "tx_type"]
-    totals = transfers.rollup(*keys).agg(
-        (len(keys) - F.bit_count(F.grouping_id())).alias("level"),
-        F.count("*").alias("transfer_count"),
-        F.count_distinct("tx_hash").alias("transactions"),
-        F.count_distinct("user_wallet_id").alias("users"),
-        token_sum().alias("amount"),
+    level = (len(keys) - F.bit_count(F.grouping_id())).alias("level")
+
+    def subtotals(rows: DataFrame, **measures: Column) -> DataFrame:
+        return rows.rollup(*keys).agg(level, *(value.alias(n) for n, value in measures.items()))
+
+    # A distinct count shuffles its rows once per level. Most hashes occur once and count wherever
+    # their row does, so only the others take that route, to find the rows to subtract.
+    repeated = materialize(transfers.groupBy("tx_hash").count().where(F.col("count") > 1))
+    cells = transfers.groupBy(*keys).agg(F.count("*").alias("rows"), token_sum().alias("tokens"))
+    parts = stack(
+        subtotals(cells, rows=F.sum("rows"), tokens=F.sum("tokens")),
+        subtotals(transfers, users=F.count_distinct("user_wallet_id")),
+        subtotals(
+            transfers.join(repeated, "tx_hash", "left_semi"),
+            surplus=F.count("*") - F.count_distinct("tx_hash"),
+        ),
+        # Even an empty ledger has a grand total.
+        transfers.sparkSession.range(1).select(F.lit(0).alias("level")),
+    )
+    rows, surplus, users, amount = (
+        or_zero(F.sum(part)) for part in ("rows", "surplus", "users", "tokens")
+    )
+    return parts.groupBy("level", *keys).agg(
+        rows.alias("transfer_count"),
+        (rows - surplus).alias("transactions"),
+        users.alias("users"),
+        amount.alias("amount"),
     )
-    return totals.select("level", *keys, "transfer_count", "transactions", "users", "amount")
 
 
 def rolling_active_spenders(transfers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -135,7 +157,7 @@ def top_spenders(
 
 def activation_funnel(transfers: DataFrame, hours: int = 168) -> DataFrame:
     """Per app and week: wallets created, and how many earned and then spent within `hours`."""
-    creations = (
+    creations = materialize(
         transfers.where(has_type("create") & all_present("destination", APP))
         .groupBy(F.col("destination").alias("wallet"))
         .agg(F.min(F.struct("time", APP, "date")).alias("first"))
@@ -151,7 +173,8 @@ def activation_funnel(transfers: DataFrame, hours: int = 168) -> DataFrame:
         utc_date(F.timestamp_micros("created_at")), utc_date(F.timestamp_micros(deadline))
     )
 
-    def with_first(wallets: DataFrame, rows: DataFrame, end: str, since: str, name: str):
+    def advance(wallets: DataFrame, rows: DataFrame, end: str, since: str, name: str) -> DataFrame:
+        """The wallets that are the `end` of one of `rows` in time, with the first such time."""
         # Joining on the day as well spreads a busy wallet and drops its rows of other weeks.
         events = rows.select(
             F.col(end).alias("wallet"),
@@ -159,19 +182,19 @@ def activation_funnel(transfers: DataFrame, hours: int = 168) -> DataFrame:
             utc_date("time").alias("day"),
             F.unix_micros("time").alias("at"),
         )
-        in_time = F.col("at").between(F.col(since), deadline)
         return (
-            wallets.withColumn("day", watched_days)
-            .join(events.distinct(), ["wallet", APP, "day"], "left")
-            .groupBy(wallets.columns)
-            .agg(F.min(F.when(in_time, F.col("at"))).alias(name))
+            events.join(wallets.withColumn("day", watched_days), ["wallet", APP, "day"])
+            .where(F.col("at").between(F.col(since), deadline))
+            .groupBy(creations.columns)
+            .agg(F.min("at").alias(name))
         )
 
     earns, spends = transfers.where(has_type("earn")), transfers.where(has_type(*SPENDING_TYPES))
-    earners = with_first(creations, earns, "destination", "created_at", "earned_at")
-    wallets = with_first(earners, spends, "source", "earned_at", "spent_at")
-    return wallets.groupBy("week_start", APP).agg(
-        F.count("*").alias("created"),
+    earners = materialize(advance(creations, earns, "destination", "created_at", "earned_at"))
+    spenders = advance(earners, spends, "source", "earned_at", "spent_at")
+    stages = stack(creations.withColumn("is_creation", F.lit(True)), earners, spenders)
+    return stages.groupBy("week_start", APP).agg(
+        F.count("is_creation").alias("created"),
         F.count("earned_at").alias("earned"),
         F.count("spent_at").alias("spent"),
         (F.avg(F.col("spent_at") - F.col("created_at")) / SECOND).alias("mean_seconds_to_spend"),

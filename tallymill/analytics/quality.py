@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import date_spine, utc_date
 from tallymill.functions.ledger import APP, KNOWN_TYPES, NAME, all_present, has_type, is_late
 from tallymill.functions.money import or_zero, token_sum
+from tallymill.operators.sets import stack
 from tallymill.policy import DEFAULT_POLICY, TRACKS, Policy
 from tallymill.sources import schemas
 
@@ -24,14 +23,16 @@ def transfer_fingerprint() -> Column:
 
     It lets repeats be found by shuffling 32 bytes instead of rows with kilobytes of free text.
     """
-    # JSON would cut times to milliseconds, and adding 0 makes -0.0 and 0.0 the same amount.
-    exact = {"time": F.unix_micros("time"), "amount": F.col("amount") + 0.0}
-    fields = [
-        exact[name].alias(name) if name in exact else name
+    # Adding 0 makes -0.0 and 0.0 the same amount.
+    canonical = {"time": "unix_micros(time)", "date": "unix_date(date)", "amount": "amount + 0D"}
+    texts = [
+        f"CAST({canonical.get(name, name)} AS STRING)"
         for name in schemas.TRANSFERS.names
         if name != "loaded_at"
     ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), 256))
+    # Each value follows its length, so no text can pass for a separator or for a null.
+    fields = ", ".join(f"coalesce(octet_length({text}), -1), {text}" for text in texts)
+    return F.unhex(F.sha2(F.expr(f"concat_ws(':', {fields})"), 256))
 
 
 def control_totals(transfers: DataFrame, *keys: str) -> DataFrame:
@@ -73,7 +74,7 @@ def run_readiness(
     payouts: DataFrame,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """For each programme date up to the ledger's end: is it booked, ready, or blocked, and by what."""
+    """Whether each programme date up to the ledger's end is booked, ready, or blocked by what."""
     shares = [F.col(f"{track}_proportion") for track in TRACKS]
     # Rounding keeps binary noise from deciding a sum that is exactly at the tolerance.
     gap = F.round(F.abs(sum(shares) - 1), 12)
@@ -92,7 +93,7 @@ def run_readiness(
         "booked_on_eve": (payouts, F.date_add("date", 1)),
     }
     counted = (
-        reduce(DataFrame.union, (facts(*source, kind) for kind, source in sources.items()))
+        stack(*(facts(*source, kind) for kind, source in sources.items()))
         .groupBy("date")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in sources))
         .where(F.col("in_calendar") > 0)
@@ -139,8 +140,9 @@ def registry_audit(
         .when(F.col("has_opening") & ~F.col("app_agrees"), "wrong_app")
         .otherwise("ok")
     )
+    opened = openings.select("wallet", F.lit(True).alias("has_opening"))
     return (
-        registered.join(openings.select("wallet", F.lit(True).alias("has_opening")), "wallet", "full")
+        registered.join(opened, "wallet", "full")
         .fillna(False)
         .join(traffic, "wallet", "left")
         .select(

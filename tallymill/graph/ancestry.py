@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import has_type, joins_two_wallets
 from tallymill.functions.money import or_zero
+from tallymill.operators.sets import stack
 from tallymill.sources.scratch import Scratch
 
 
@@ -23,10 +24,10 @@ def creation_roots(transfers: DataFrame) -> DataFrame:
     scratch = Scratch(transfers.sparkSession, "ancestry")
     rooted, looping = _climb(parents, scratch)
     families = scratch.save(rooted.groupBy("ancestor").agg(F.count("*").alias("family_size")))
-    placed = rooted.join(families, "ancestor").select(
-        "wallet", "parent", F.col("ancestor").alias("root"), F.col("depth").cast("int"), "family_size"
+    placed = rooted.join(families, "ancestor").selectExpr(
+        "wallet", "parent", "ancestor AS root", "CAST(depth AS INT)", "family_size"
     )
-    return placed.unionByName(looping.select("wallet", "parent"), allowMissingColumns=True)
+    return stack(placed, looping.select("wallet", "parent"))
 
 
 def _climb(parents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def wallet_clusters(transfers: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
-    """Each p2p wallet's cluster, named after the cluster's lowest wallet, and the cluster's size."""
+    """Each p2p wallet's cluster, which is named after its lowest wallet, and its size."""
     links = transfers.where(has_type("p2p") & joins_two_wallets()).select(
         F.least("source", "destination").alias("a"), F.greatest("source", "destination").alias("b")
     )
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
         labels = levels.pop()
         for homes in reversed(levels):
             merged = homes.join(labels.toDF("component", "merged_into"), "component", "left")
-            labels = merged.select("wallet", F.coalesce("merged_into", "component").alias("component"))
+            labels = merged.selectExpr("wallet", "coalesce(merged_into, component) AS component")
         return materialize(labels)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import joins_two_wallets
+from tallymill.operators.sets import stack
 from tallymill.sources.scratch import Scratch, materialize
 
 
@@ -18,9 +19,9 @@ def trace_funds(transfers: DataFrame, origin: str) -> DataFrame:
     """
     payments = transfers.where(
         (F.col("amount") > 0) & joins_two_wallets() & (F.col("destination") != origin)
-    )
+    ).selectExpr("source", "destination AS wallet", "time")
     with Scratch(transfers.sparkSession, "tracing") as scratch:
-        steps = scratch.save(payments.selectExpr("source", "destination AS wallet", "time").distinct())
+        steps = scratch.save(payments.distinct())
         reached = scratch.save(
             steps.where(F.col("source") == origin)
             .groupBy("wallet")
@@ -42,16 +43,11 @@ def _extend(reached: DataFrame, frontier: DataFrame, steps: DataFrame) -> DataFr
         .where("time > funded")
         .selectExpr("wallet", "time AS arrival", "improved_in + 1 AS length")
     )
-    return (
-        reached.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("wallet")
-        .agg(
-            *(F.min(c).alias(c) for c in ("first_reached", "hops", "improved_in", "arrival", "length"))
-        )
-        .selectExpr(
-            "wallet",
-            "least(first_reached, arrival) AS first_reached",
-            "least(hops, length) AS hops",
-            "IF(first_reached IS NULL OR arrival < first_reached, length, improved_in) AS improved_in",
-        )
+    options = stack(reached, arrivals)
+    best = options.groupBy("wallet").agg(*(F.min(c).alias(c) for c in options.columns[1:]))
+    return best.selectExpr(
+        "wallet",
+        "least(first_reached, arrival) AS first_reached",
+        "least(hops, length) AS hops",
+        "IF(first_reached IS NULL OR arrival < first_reached, length, improved_in) AS improved_in",
     )

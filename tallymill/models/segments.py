@@ -37,14 +37,15 @@ def spender_segments(
 ) -> DataFrame:
     """`spending_profiles` with a `segment` from k-means, taking the best of several `starts`."""
     profiles = materialize(spending_profiles(transfers, policy))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     point = F.array(
         F.log1p("active_days"),
         F.log1p("payments"),
         F.log1p(F.greatest("total", F.lit(0))),
         "p2p_share",
     )
+    if not profiles.select(F.min(point) != F.max(point)).first()[0]:
+        # k-means needs at least two different points.
+        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("point", array_to_vector(point))
     scaled = StandardScaler(inputCol="point", outputCol="features").fit(points).transform(points)
     attempts = [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.ledger import APP, all_present
 from tallymill.functions.money import or_zero, payout
 from tallymill.functions.windows import running
+from tallymill.operators.sets import stack
 
 _SUMS = ("prior_payout", "buy_paid", "paid_to_date")
 ACCOUNT_COLUMNS = (APP, *_SUMS, "last_paid_date")
@@ -34,7 +35,7 @@ def entries(payouts: DataFrame, legacy: DataFrame | None = None) -> DataFrame:
     earlier = legacy.where(all_present(APP)).select(
         APP, payout(or_zero("amount")).alias("prior_payout")
     )
-    return booked.unionByName(earlier, allowMissingColumns=True)
+    return stack(booked, earlier)
 
 
 def account_totals() -> list[Column]:
@@ -54,7 +55,9 @@ def lifetime_payouts(payouts: DataFrame, legacy: DataFrame, day: date) -> DataFr
     return accounts_before(payouts, legacy, day).select(APP, "prior_payout")
 
 
-def with_accounts(rows: DataFrame, payouts: DataFrame, legacy: DataFrame | None = None) -> DataFrame:
+def with_accounts(
+    rows: DataFrame, payouts: DataFrame, legacy: DataFrame | None = None
+) -> DataFrame:
     """Add `prior_payout` and `buy_paid` as they stood before each row's date.
 
     `rows` has one row per date and app, so an app's window is bounded by the calendar.
@@ -69,7 +72,7 @@ def with_accounts(rows: DataFrame, payouts: DataFrame, legacy: DataFrame | None
     so_far = running([APP], F.asc_nulls_first("date"), F.asc_nulls_first("is_entry"))
     sums = {column: F.sum(column).over(so_far) for column in ("prior_payout", "buy_paid")}
     return (
-        rows.unionByName(daily, allowMissingColumns=True)
+        stack(rows, daily)
         .withColumns(sums)
         .where(F.isnull("is_entry"))
         .select(*rows.columns, *sums)

@@ -14,8 +14,9 @@ from tallymill.functions.ledger import (
     is_eligible,
     latest,
 )
-from tallymill.functions.money import or_zero, token_amount, token_sum
+from tallymill.functions.money import token_amount, token_sum
 from tallymill.functions.windows import running
+from tallymill.operators.sets import stack
 from tallymill.policy import DEFAULT_POLICY, Policy
 
 
@@ -103,7 +104,7 @@ def app_days(
     )
     if carried is not None:
         undated = carried.select(APP, F.col("earn_minus_spends").alias("net_flow"))
-        days = days.unionByName(undated, allowMissingColumns=True)
+        days = stack(days, undated)
     to_date = F.sum("net_flow").over(running([APP], F.asc_nulls_first("date")))
     return days.withColumn("earn_minus_spends", to_date).where(all_present("date"))
 

@@ -1,7 +1,8 @@
 """Sharing each date's budget among the claims, and limiting the leader of each track.
 
-Both steps need totals over all of a date's apps. A window would put them in one task, so the
-totals are aggregated and broadcast instead; with one row per date, the calendar bounds them.
+Both steps need totals over all of a date's apps. A window would put those apps in one task, so
+each step is an aggregate and a formula that reads its result. The DataFrame operators broadcast
+the totals, of which there is one row per date; `recurrence` applies the same parts date by date.
 """
 
 from __future__ import annotations
@@ -24,24 +25,15 @@ def prorate_to_budget(
     Claims are never scaled up, and a null budget doesn't limit them. Dates without a budget row
     pay nothing and are left out.
     """
-    claimed = claims.groupBy("date").agg(
-        *(payout_sum(f"{track}_claim").alias(f"{track}_claimed") for track in tracks)
-    )
-    limits = claimed.join(F.broadcast(budgets), "date")
-    return claims.join(F.broadcast(limits), "date").select(
-        *claims.columns, *(_prorated(track).alias(f"{track}_payout") for track in tracks)
-    )
-
-
-def _prorated(track: str) -> Column:
-    claim, claimed, budget = (F.col(f"{track}_{c}") for c in ("claim", "claimed", "max_payout"))
-    over_budget = (claimed != 0) & (claimed > budget)
-    return F.when(over_budget, claim / claimed * budget).otherwise(claim)
+    limits = claims.groupBy("date").agg(*claim_totals(tracks)).join(F.broadcast(budgets), "date")
+    payouts = prorated_payouts(tracks)
+    prorated = claims.join(F.broadcast(limits), "date").withColumns(payouts)
+    return prorated.select(*claims.columns, *payouts)
 
 
 def merge_tracks(prorated: DataFrame) -> DataFrame:
     """One payout row per date and app whose three tracks add up to more than 0."""
-    return _payout_rows(prorated).where(F.col("total_payout") > 0)
+    return payout_rows(prorated).where("total_payout > 0")
 
 
 def dampen_monopoly(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -50,26 +42,53 @@ def dampen_monopoly(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     Shares between the threshold and 1 map linearly to between the threshold and the ceiling. What
     a sole earner gives up goes to nobody, and so returns to the carryover pool.
     """
-    totals = merged.groupBy("date").agg(
+    totals = merged.groupBy("date").agg(*payout_totals())
+    with_totals = merged.join(F.broadcast(totals), "date")
+    return payout_rows(with_totals.withColumns(dampened_payouts(policy)))
+
+
+def payout_rows(tracks: DataFrame) -> DataFrame:
+    """The columns of a payout table, with `total_payout` as the sum of the three tracks."""
+    total = F.expr(" + ".join(f"{track}_payout" for track in TRACKS))
+    return tracks.withColumn("total_payout", total).selectExpr(*schemas.PAYOUTS.names)
+
+
+def claim_totals(tracks: Sequence[str] = TRACKS) -> list[Column]:
+    """The aggregates over a date's claims that `prorated_payouts` reads."""
+    return [payout_sum(f"{track}_claim").alias(f"{track}_claimed") for track in tracks]
+
+
+def prorated_payouts(tracks: Sequence[str] = TRACKS) -> dict[str, Column]:
+    """Each track's payout, from its claim, the date's `claim_totals` and its budget."""
+
+    def prorated(track: str) -> Column:
+        claim, claimed, budget = (F.col(f"{track}_{c}") for c in ("claim", "claimed", "max_payout"))
+        over_budget = (claimed != 0) & (claimed > budget)
+        return F.when(over_budget, claim / claimed * budget).otherwise(claim)
+
+    return {f"{track}_payout": prorated(track) for track in tracks}
+
+
+def payout_totals() -> list[Column]:
+    """The aggregates over a date's merged payouts that `dampened_payouts` reads."""
+    return [
         *(payout_sum(f"{track}_payout").alias(f"{track}_total") for track in TRACKS),
         *(F.max(payout(f"{track}_payout")).alias(f"{track}_top") for track in TRACKS),
-    )
-    dampened = {f"{track}_payout": _dampened(track, policy) for track in TRACKS}
-    return _payout_rows(merged.join(F.broadcast(totals), "date").withColumns(dampened))
+    ]
 
 
-def _dampened(track: str, policy: Policy) -> Column:
-    own, total, exact_top = (F.col(f"{track}_{c}") for c in ("payout", "total", "top"))
-    top = exact_top.cast("double")
+def dampened_payouts(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
+    """Each track's final payout, from its merged payout and the date's `payout_totals`."""
     threshold = policy.monopoly_threshold
     slope = (policy.monopoly_ceiling - threshold) / (1 - threshold)
-    allowed = total * threshold
-    leader_gets = allowed + (top - allowed) * slope
-    others_get = or_zero(F.try_divide((total - leader_gets) * own, total - top))
-    cut_back = F.when(payout(own) == exact_top, leader_gets).otherwise(others_get)
-    return F.when(F.try_divide(top, total) > threshold, cut_back).otherwise(own)
 
+    def dampened(track: str) -> Column:
+        own, total, exact_top = (F.col(f"{track}_{c}") for c in ("payout", "total", "top"))
+        top = exact_top.cast("double")
+        allowed = total * threshold
+        leader_gets = allowed + (top - allowed) * slope
+        others_get = or_zero(F.try_divide((total - leader_gets) * own, total - top))
+        cut_back = F.when(payout(own) == exact_top, leader_gets).otherwise(others_get)
+        return F.when(F.try_divide(top, total) > threshold, cut_back).otherwise(own)
 
-def _payout_rows(tracks: DataFrame) -> DataFrame:
-    total = F.expr(" + ".join(f"{track}_payout" for track in TRACKS))
-    return tracks.withColumn("total_payout", total).select(schemas.PAYOUTS.names)
+    return {f"{track}_payout": dampened(track) for track in TRACKS}

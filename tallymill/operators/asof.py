@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import HOUR, time_slot
 from tallymill.functions.ledger import all_present
 from tallymill.functions.windows import preceding, running
+from tallymill.operators.sets import stack
+from tallymill.sources.scratch import materialize
 
 
 def with_latest_event(
@@ -23,10 +25,8 @@ def with_latest_event(
     """
     details = [column for column in events.columns if column not in (*keys, "time")]
     marks = events.select(*keys, "time", F.struct("time", *details).alias(name))
-    timeline = (
-        rows.withColumn("_is_row", F.lit(True))
-        .unionByName(marks, allowMissingColumns=True)
-        .withColumn("_slot", time_slot("time", slot_length))
+    timeline = materialize(stack(rows.withColumn("_is_row", F.lit(True)), marks)).withColumn(
+        "_slot", time_slot("time", slot_length)
     )
     carried = (
         timeline.groupBy(*keys, "_slot")
@@ -37,7 +37,7 @@ def with_latest_event(
     )
     so_far = running([*keys, "_slot"], F.asc_nulls_first("time"), F.asc_nulls_first("_is_row"))
     return (
-        timeline.unionByName(carried, allowMissingColumns=True)
+        stack(timeline, carried)
         .withColumn(name, F.max(name).over(so_far))
         .where("_is_row")
         .select(*rows.columns, name)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import all_present
 from tallymill.functions.money import or_zero, payout
 from tallymill.functions.windows import preceding, running
+from tallymill.operators.sets import stack
 from tallymill.policy import DEFAULT_POLICY, TRACKS, Policy
 
 _PROPORTIONS = [f"{track}_proportion" for track in TRACKS]
@@ -22,7 +23,7 @@ def budget_calendar(proportions: DataFrame, additions: DataFrame) -> DataFrame:
     """
     planned = proportions.withColumnRenamed("day", "date").withColumn("planned", F.lit(True))
     dates = (
-        planned.unionByName(additions, allowMissingColumns=True)
+        stack(planned, additions)
         .where(all_present("date"))
         .groupBy("date")
         .agg(
@@ -45,18 +46,18 @@ def with_paid_to_date(calendar: DataFrame, payouts: DataFrame) -> DataFrame:
         "last_paid_date": F.max(F.when(all_present("paid"), F.col("date"))).over(earlier),
         "paid_to_date": F.sum("paid").over(earlier),
     }
-    timeline = calendar.unionByName(daily, allowMissingColumns=True)
+    timeline = stack(calendar, daily)
     return timeline.withColumns(history).where(F.isnull("paid")).drop("paid")
 
 
-def with_carryover(days: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add `carryover_total`: what accrued up to the last paid date or was added, less what was paid.
+def carryover_total(policy: Policy = DEFAULT_POLICY) -> Column:
+    """What accrued up to the last paid date or was added, less what was paid.
 
     The pool is 0 until the first payout, and may be negative afterwards.
     """
-    accrued = F.datediff("last_paid_date", F.lit(policy.accrual_anchor)) * float(policy.daily_budget)
-    pool = accrued - F.col("paid_to_date").cast("double") + F.col("additions").cast("double")
-    return days.withColumn("carryover_total", or_zero(pool))
+    days_accrued = F.datediff("last_paid_date", F.lit(policy.accrual_anchor))
+    paid, added = F.col("paid_to_date").cast("double"), F.col("additions").cast("double")
+    return or_zero(days_accrued * float(policy.daily_budget) - paid + added)
 
 
 def carryover_pool(
@@ -66,18 +67,20 @@ def carryover_pool(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The budget calendar with each date's pool, given the payouts booked before it."""
-    calendar = budget_calendar(proportions, additions)
-    return with_carryover(with_paid_to_date(calendar, payouts), policy)
+    days = with_paid_to_date(budget_calendar(proportions, additions), payouts)
+    return days.withColumn("carryover_total", carryover_total(policy))
 
 
-def track_budgets(pools: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Spread each date's pool over the days left, and split the day's budget among the tracks."""
+def budget_columns(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
+    """A date's pool spread over the days left, and the day's budget split among the tracks."""
     days_left = F.datediff(F.lit(policy.horizon), "date")
-    day_budget = F.col("carryover_total") / days_left + policy.daily_budget
-    return pools.where(days_left > 0).select(
-        "date",
-        "carryover_total",
-        days_left.alias("days_left"),
-        day_budget.alias("day_budget"),
-        *((day_budget * F.col(f"{t}_proportion")).alias(f"{t}_max_payout") for t in TRACKS),
-    )
+    day_budget = carryover_total(policy) / days_left + policy.daily_budget
+    limits = {f"{track}_max_payout": day_budget * F.col(f"{track}_proportion") for track in TRACKS}
+    return {"days_left": days_left, "day_budget": day_budget, **limits}
+
+
+def track_budgets(pools: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The `budget_columns` of each date in a `carryover_pool` that lies before the horizon."""
+    columns = budget_columns(policy)
+    open_dates = pools.where(F.col("date") < policy.horizon)
+    return open_dates.withColumns(columns).select("date", "carryover_total", *columns)

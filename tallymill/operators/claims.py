@@ -70,12 +70,10 @@ def app_measures(
     )
 
 
-def with_claims(measures: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add the three claims to measures that carry their accounts. A missing track claims 0."""
-    return measures.withColumns(
-        {
-            "spend_claim": or_zero("spend_claim"),
-            "hold_claim": hold_claim(policy),
-            "buy_claim": buy_claim(F.when(has_demand(), uncovered_demand())),
-        }
-    )
+def claim_columns(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
+    """The three claims of `app_measures` that carry their accounts. A missing track claims 0."""
+    return {
+        "spend_claim": or_zero("spend_claim"),
+        "hold_claim": hold_claim(policy),
+        "buy_claim": buy_claim(F.when(has_demand(), uncovered_demand())),
+    }

@@ -88,7 +88,7 @@ class BookedView:
             policy,
         )
         accounted = with_accounts(measures, inputs.payout_history, inputs.legacy_payouts)
-        return materialize(claims.with_claims(accounted, policy))
+        return materialize(accounted.withColumns(claims.claim_columns(policy)))
 
     @cached_property
     def merged_payouts(self) -> DataFrame:

@@ -1,8 +1,7 @@
 """The daily job: from the ledger and earlier payouts to each date's final payouts.
 
-A date's payouts change the next date's budget, hold cap and buy demand, so dates must be paid in
-order. Nothing measured from the ledger depends on payouts, though. A run therefore reads the
-ledger once for its whole range, and then steps through the dates with one row per app.
+Dates must be paid in order, but nothing measured from the ledger depends on payouts. A run
+therefore measures its whole range at once, and then steps through the dates with one row per app.
 """
 
 from __future__ import annotations
@@ -10,14 +9,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange
 from tallymill.functions.ledger import APP
-from tallymill.operators import accounts, activity, allocation, balances, budgets, claims
+from tallymill.operators import accounts, activity, balances, budgets, claims
 from tallymill.operators.demand import demand_rows
+from tallymill.operators.recurrence import Payday, pay_in_order
 from tallymill.operators.spenders import spender_buckets
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.session import in_parallel
@@ -58,26 +59,25 @@ class DailyJob:
         self.policy.require_before_horizon(dates.last)
         spark, inputs, warehouse = self.inputs.spark, self.inputs, self.warehouse
         warehouse.reopen(dates)
+        calendar = budgets.budget_calendar(inputs.track_proportions, inputs.carryover_additions)
         with Scratch(spark, "daily") as scratch:
-            calendar = budgets.budget_calendar(inputs.track_proportions, inputs.carryover_additions)
-            opening_accounts = accounts.accounts_before(
-                warehouse.payouts.read(), inputs.legacy_payouts, dates.first
-            )
-            measures, calendar, entries = in_parallel(
+            measures, standing = in_parallel(
                 spark,
-                [
-                    lambda: self._measure(dates, scratch),
-                    lambda: scratch.save(calendar.where(dates.covers())),
-                    lambda: scratch.save(opening_accounts),
-                ],
+                [partial(self._measure, dates, scratch), partial(self._accounts, dates, scratch)],
             )
-            for day in dates:
-                today = F.col("date") == day
-                entries = self._pay(day, measures.where(today), calendar, entries, scratch)
-                warehouse.finish(day)
-                log.info("finished %s", day)
+            paydays = pay_in_order(dates, measures, standing, calendar, scratch, self.policy)
+            payday = next(paydays)
+            while payday:
+                # A date is stored while the next is computed, and before the next is stored.
+                steps = [partial(self._store, payday), partial(next, paydays, None)]
+                _, payday = in_parallel(spark, steps)
         return warehouse.payouts.read(dates)
 
+    def _accounts(self, dates: DateRange, scratch: Scratch) -> DataFrame:
+        """What each app had been paid when the range begins."""
+        booked, legacy = self.warehouse.payouts.read(), self.inputs.legacy_payouts
+        return scratch.save(accounts.accounts_before(booked, legacy, dates.first))
+
     def _measure(self, dates: DateRange, scratch: Scratch) -> DataFrame:
         """Store the range's spender buckets and holdings, and return its `app_measures`."""
         inputs, warehouse, policy = self.inputs, self.warehouse, self.policy
@@ -126,33 +126,16 @@ class DailyJob:
         self.warehouse.lifetime_flows.replace_date(dates.last, totals)
         return app_days
 
-    def _pay(
-        self,
-        day: date,
-        measures: DataFrame,
-        calendar: DataFrame,
-        entries: DataFrame,
-        scratch: Scratch,
-    ) -> DataFrame:
-        """Store one date's demand and payouts, and return the account entries for the next."""
-        warehouse, policy = self.warehouse, self.policy
-        standing = entries.groupBy(APP).agg(*accounts.account_totals())
-        # Idle apps stay in the sheet with empty claims, which carries their accounts forward.
-        joined = measures.join(standing, APP, "full").withColumn("date", F.lit(day))
-        sheet = scratch.save(claims.with_claims(joined, policy))
-
-        paid = sheet.groupBy("date").agg(*accounts.account_totals())
-        pool = budgets.with_carryover(paid.join(F.broadcast(calendar), "date"), policy)
-        prorated = allocation.prorate_to_budget(sheet, budgets.track_budgets(pool, policy))
-        merged = allocation.merge_tracks(prorated)
+    def _store(self, payday: Payday) -> None:
+        """Write one date's remaining tables, the final payouts last, and mark it finished."""
+        warehouse, day = self.warehouse, payday.day
         in_parallel(
             warehouse.spark,
             [
-                lambda: warehouse.buy_demand.replace_date(day, demand_rows(sheet)),
-                lambda: warehouse.merged_payouts.replace_date(day, merged),
+                partial(warehouse.buy_demand.replace_date, day, demand_rows(payday.claims)),
+                partial(warehouse.merged_payouts.replace_date, day, payday.merged),
             ],
         )
-        final = allocation.dampen_monopoly(warehouse.merged_payouts.read([day]), policy)
-        warehouse.payouts.replace_date(day, final)
-        booked = accounts.entries(warehouse.payouts.read([day]))
-        return sheet.select(*accounts.ACCOUNT_COLUMNS).unionByName(booked)
+        warehouse.payouts.replace_date(day, payday.final)
+        warehouse.finish(day)
+        log.info("finished %s", day)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.sets import stack
 from tallymill.session import in_parallel
 from tallymill.sources import schemas
 from tallymill.sources.feed import ACCEPTED, parse_feed
@@ -83,7 +84,7 @@ class FeedStore:
     def read_all(self) -> DataFrame:
         """Every loaded line with its `status`; only accepted lines have transfer fields."""
         accepted = self.accepted.read().withColumn("status", F.lit(ACCEPTED))
-        lines = accepted.unionByName(self.quarantine.read(), allowMissingColumns=True)
+        lines = stack(accepted, self.quarantine.read())
         return lines.select("line_id", "file_name", "status", *schemas.FEED_RECORD.names)
 
 
@@ -137,9 +138,8 @@ class MergedLedger:
         differences = signed.groupBy(fields).agg(F.sum("sign").alias("added"))
         dates = dates_of(differences.where(F.col("added") != 0))
 
-        merged = stored.join(winners, "tx_hash", "left_anti").unionByName(
-            incoming.withColumn("loaded_at", F.current_timestamp()), allowMissingColumns=True
-        )
+        kept = stored.join(winners, "tx_hash", "left_anti")
+        merged = stack(kept, incoming.withColumn("loaded_at", F.current_timestamp()))
         return dates, merged.where(F.col("date").isin(dates))
 
 

@@ -74,7 +74,7 @@ def roll_snapshot(
     day: date,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Store and return the balances of `day`, from the stored day before and that day's transfers."""
+    """Store and return the balances of `day`, from its transfers and the stored day before."""
     previous = holdings.read([day - timedelta(days=1)])
     legs = balances.tracked_legs(transfers, registry, policy)
     holdings.replace_date(day, balances.roll_through(previous, legs, DateRange(day, day)))

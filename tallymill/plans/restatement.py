@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import DateRange
 from tallymill.functions.ledger import APP
 from tallymill.functions.money import or_zero, payout, tokens
+from tallymill.operators.sets import stack
 from tallymill.plans.daily import DailyJob
 
 
@@ -25,7 +26,7 @@ def adjustments(booked: DataFrame, restated: DataFrame) -> DataFrame:
     was = booked.select(APP, payout("total_payout").alias("booked_total"))
     now = restated.select(APP, payout("total_payout").alias("restated_total"))
     return (
-        was.unionByName(now, allowMissingColumns=True)
+        stack(was, now)
         .groupBy(APP)
         .agg(*(or_zero(F.sum(total)).alias(total) for total in ("booked_total", "restated_total")))
         .withColumn("adjustment", tokens(F.col("restated_total") - F.col("booked_total")))

@@ -52,7 +52,7 @@ class DailyResults:
     def from_ledger(
         cls, inputs: Inputs, week: DateRange, policy: Policy = DEFAULT_POLICY
     ) -> DailyResults:
-        """For a week that was booked elsewhere: its booked payouts, and measures from the ledger."""
+        """For a week that was booked elsewhere: those payouts, and measures from the ledger."""
         return cls(
             inputs.payout_history,
             spenders.spender_counts(inputs.transfers, policy),

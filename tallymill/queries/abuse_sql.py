@@ -20,7 +20,8 @@ judged AS (
           AND back.source = sent.destination AND back.destination = sent.source
           AND back.time > sent.time AND back.time <= sent.time + INTERVAL 1 HOUR) AS returned
     FROM candidates sent)
-SELECT date, digital_service_id, count(*) AS p2p_count, count(*) FILTER (returned) AS returned_count,
+SELECT date, digital_service_id, count(*) AS p2p_count,
+       count(*) FILTER (returned) AS returned_count,
        sum(if(returned, {AMOUNT}, 0))::DOUBLE AS returned_amount,
        count(DISTINCT source) FILTER (returned) AS returned_wallets
 FROM judged GROUP BY ALL
@@ -62,7 +63,8 @@ mature AS (
     SELECT date, digital_service_id, das FROM counts
     QUALIFY date >= min(date) OVER (PARTITION BY digital_service_id) + 14)
 SELECT today.date, today.digital_service_id, today.das,
-       avg(coalesce(past.das, 0)) AS baseline_mean, stddev_pop(coalesce(past.das, 0)) AS baseline_sd,
+       avg(coalesce(past.das, 0)) AS baseline_mean,
+       stddev_pop(coalesce(past.das, 0)) AS baseline_sd,
        round((today.das - baseline_mean) / greatest(baseline_sd, 1), 6) AS score, score > 3 AS spike
 FROM (SELECT *, date - unnest(generate_series(1, 14))::INT AS earlier FROM mature) today
 LEFT JOIN counts past ON past.digital_service_id = today.digital_service_id AND past.date = earlier

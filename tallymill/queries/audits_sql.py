@@ -43,7 +43,8 @@ checked AS (
     FROM counted)
 SELECT *,
        CASE WHEN booked_rows > 0 THEN 'booked' WHEN date >= DATE '2021-01-01' THEN 'past_horizon'
-            WHEN transfer_count = 0 THEN 'no_transfers' WHEN NOT proportions_ok THEN 'bad_proportions'
+            WHEN transfer_count = 0 THEN 'no_transfers'
+            WHEN NOT proportions_ok THEN 'bad_proportions'
             WHEN lag(booked_rows) OVER (ORDER BY date) = 0 THEN 'waiting'
             ELSE 'ready' END AS status
 FROM checked

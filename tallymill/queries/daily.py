@@ -95,6 +95,6 @@ def ledger_to_settlement(
     publication = Publication(spark, f"{job.warehouse.root}/reports", run_date)
     report = pay_and_settle(job, first, publication, account)
     apps = report.summary.select(APP, "total_payout").join(report.instructions, APP)
-    return report.with_rank_and_batch(apps).select(
-        APP, "total_payout", "rank", "destination", F.col("amount").cast("double"), "payable", "batch"
+    return report.with_rank_and_batch(apps).selectExpr(
+        APP, "total_payout", "rank", "destination", "CAST(amount AS DOUBLE)", "payable", "batch"
     )

@@ -31,7 +31,7 @@ def spender_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wallet_running_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """The statement of every tracked wallet: each debit and credit with the date's change so far."""
+    """Every tracked wallet's statement: each debit and credit with the date's change so far."""
     inputs = Inputs(spark, folder)
     legs = balances.tracked_legs(inputs.transfers, inputs.developer_wallets)
     return as_doubles(balances.running_balances(legs))

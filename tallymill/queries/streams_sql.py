@@ -47,7 +47,8 @@ SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, digital_serv
        sum(if(tx_type IN ('earn', 'create'), {AMOUNT}, 0))::DOUBLE AS earned,
        sum(if(tx_type = 'spend', {AMOUNT}, 0))::DOUBLE AS spent,
        sum(if(tx_type = 'p2p', {AMOUNT}, 0))::DOUBLE AS p2p_amount
-FROM (SELECT *, time_bucket(INTERVAL 6 HOUR, time) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+FROM (SELECT *, time_bucket(INTERVAL 6 HOUR, time) - to_hours(unnest([0, 6, 12, 18]))
+                    AS window_start
       FROM transfers WHERE digital_service_id IS NOT NULL)
 GROUP BY window_start, digital_service_id
 """

@@ -48,7 +48,7 @@ def shared_spenders(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_spenders(
     spark: SparkSession, folder: str, *, root: str | None = None
 ) -> DataFrame:
-    """Store a sketch per date and app, and estimate daily, weekly and all-time spenders from them."""
+    """Store a sketch per date and app, and merge them into daily, weekly and all-time counts."""
     store = sketches.SpenderSketches(spark, folder_or_scratch(spark, root))
     store.update(Inputs(spark, folder).transfers)
     return store.estimates()

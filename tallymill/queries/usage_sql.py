@@ -16,7 +16,8 @@ ROLLING_ACTIVE_SPENDERS = f"""
 WITH visits AS (SELECT digital_service_id AS app, source, date AS day FROM ({WALLET_SPENDING})),
 calendar AS (
     SELECT app AS digital_service_id,
-           since + unnest(generate_series(0, (SELECT max(date) FROM transfers) - since))::INT AS date
+           since + unnest(generate_series(0, (SELECT max(date) FROM transfers) - since))::INT
+               AS date
     FROM (SELECT app, min(day) AS since FROM visits GROUP BY app))
 SELECT digital_service_id, date,
        count(DISTINCT source) FILTER (day = date) AS spenders_1d,

@@ -35,7 +35,7 @@ def weekly_report_run(
     account: PayingAccount = TREASURY,
     root: str | None = None,
 ) -> DataFrame:
-    """Publish the whole report, and return its summary with each app's prior pay, rank and batch."""
+    """Publish the report, and return its summary with each app's prior pay, rank and batch."""
     inputs, publication = Inputs(spark, folder), _publication(spark, root, run_date)
     daily = weekly.DailyResults.from_ledger(inputs, publication.week)
     report = weekly.run_weekly_report(inputs, daily, publication, account)

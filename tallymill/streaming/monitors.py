@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import MINUTE, SECOND, date_spine, time_slot, utc_date
 from tallymill.functions.ledger import APP, HANDOUT_TYPES, SPENDING_TYPES, all_present, has_type
 from tallymill.functions.money import TOKENS, token_sum
-from tallymill.functions.windows import preceding, running
+from tallymill.functions.windows import preceding
+from tallymill.operators.sets import stack
 from tallymill.sources.schemas import COUNT, DATE, REAL, TEXT, TIME, schema
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.tables import LoadLog, RevisedTable, dates_of
@@ -114,23 +115,21 @@ class SessionStream(StreamJob):
         (earliest,) = batch.select(reach).first()
         stored = self.sessions.read().where(F.col("date") >= F.lit(earliest))
         affected = stored.join(fragments, list(self.keys), "left_semi")
-        merged = scratch.save(self._merge(affected.unionByName(fragments, allowMissingColumns=True)))
+        merged = scratch.save(self._merge(stack(affected, fragments)))
 
         spanned = date_spine(utc_date("first_time"), F.col("date")).alias("date")
         dates = dates_of(merged.where("changed").select(spanned))
-        sessions = stored.join(merged, list(self.keys), "left_anti").unionByName(merged.drop("changed"))
-        return dates, sessions.where(F.col("date").isin(dates))
+        unaffected = stored.join(merged, list(self.keys), "left_anti")
+        return dates, stack(unaffected, merged).where(F.col("date").isin(dates))
 
     def _merge(self, stretches: DataFrame) -> DataFrame:
         """Combine each user's stretches of activity that are at most one pause apart."""
         busy_until = F.max("last_time").over(preceding(self.keys, "first_time"))
         after_pause = F.unix_micros("first_time") - F.unix_micros(busy_until) > self.pause
+        up_to_and_with_ties = Window.partitionBy(*self.keys).orderBy("first_time")
         return (
             stretches.withColumn("after_pause", after_pause)
-            .withColumn(
-                "session",
-                F.count_if("after_pause").over(running(self.keys, "first_time", F.desc("after_pause"))),
-            )
+            .withColumn("session", F.count_if("after_pause").over(up_to_and_with_ties))
             .groupBy(*self.keys, "session")
             .agg(
                 F.min("first_time").alias("first_time"),
