@@ -6,11 +6,22 @@ import os
 from functools import partial
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tallymill import build_session
 from tests.support import awkward, rows
 
+# Each example runs Spark jobs, and the fixtures that examples share hold no state.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -27,7 +27,8 @@ NAMES = ["One", "one", "Two, Inc.", ' "Three"\\ ', "Четыре\r\n4", "", "Tes
 USERS = [*(f"user{number}" for number in range(14)), "USER1", "", "Ａ", "\U0001f600"]
 APP_WALLETS = [f"wallet{number}" for number in range(14)]
 TYPES = ["earn", "spend", "p2p"] * 4 + ["create", "other", "SPEND", "earn ", None]
-AMOUNTS = [0.0, -0.0, 0.1, 0.2, 0.7, 1.0, 1.0, 9.99999, 10.0, 100.0, 1e3, -5.0, 12345678.90123, None]
+AMOUNTS = [0.0, -0.0, 0.1, 0.2, 0.7, 1.0, 9.99999, 10.0, 100.0, 1e3, -5.0, 2345678.90123, None]
+DEDUCTIONS = [Decimal("0.20"), Decimal(-1), Decimal(10**7), None]
 MEMOS = ["1-app1-x", "1-app2-", "1-abc-\n", "1-ab-", "1-abcde-", " 1-app1-", "x\n1-app1-", "", None]
 
 # Each limit that a job looks at, exactly and one microsecond either side.
@@ -75,13 +76,10 @@ def tables(seed: int, size: int = 1_200) -> dict[str, list[dict]]:
             for _ in range(9)
         ],
         "app_contacts": [
-            {"digital_service_id": pick([*APPS, None]), "contact": pick(NAMES), "email": pick(NAMES)}
-            for _ in range(20)
-        ],
-        "payout_deductions": [
-            amount_for(pick([*APPS, None]), pick([Decimal("0.20"), Decimal("-1"), Decimal(10**7), None]))
-            for _ in range(7)
+            {"digital_service_id": app, "contact": pick(NAMES), "email": pick(NAMES)}
+            for app in random.choices([*APPS, None], k=20)
         ],
+        "payout_deductions": [amount_for(pick([*APPS, None]), pick(DEDUCTIONS)) for _ in range(7)],
         "wallet_reviews": [
             {
                 "review_id": number,

@@ -1,4 +1,4 @@
-"""Every query with a DuckDB statement returns the same columns, types and rows as that statement."""
+"""Every query with a DuckDB statement returns that statement's columns, types and rows."""
 
 from __future__ import annotations
 
