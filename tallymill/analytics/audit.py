@@ -65,6 +65,24 @@ def budget_use(budgets: DataFrame, claims: DataFrame, payouts: DataFrame) -> Dat
     )
 
 
+def payout_explanation(prorated: DataFrame, final: DataFrame) -> DataFrame:
+    """Per date, app and claimed track, how the claim became the payout.
+
+    `budget_effect` comes from scaling claims to the budget. `leader_effect` comes from the limit on
+    the track's leader, and is null for an app that went unpaid as its tracks didn't add up to more
+    than 0.
+    """
+    paid = final.select("date", APP, *(F.col(f"{t}_payout").alias(f"{t}_final") for t in TRACKS))
+    per_track = _row_per_track(
+        claim=lambda track: F.col(f"{track}_claim").cast("double"),
+        budget_effect=lambda track: F.col(f"{track}_payout") - F.col(f"{track}_claim"),
+        leader_effect=lambda track: F.col(f"{track}_final") - F.col(f"{track}_payout"),
+        payout=lambda track: or_zero(f"{track}_final"),
+    )
+    steps = prorated.join(paid, ["date", APP], "left")
+    return steps.select("date", APP, per_track).where("claim != 0")
+
+
 def payout_violations(
     payouts: DataFrame, transfers: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -31,8 +31,8 @@ def volume_rollup(transfers: DataFrame) -> DataFrame:
     keys = ["date", "business_unit", APP, "tx_type"]
     level = (len(keys) - F.bit_count(F.grouping_id())).alias("level")
 
-    def subtotals(rows: DataFrame, **measures: Column) -> DataFrame:
-        return rows.rollup(*keys).agg(level, *(value.alias(n) for n, value in measures.items()))
+    def subtotals(detail: DataFrame, **measures: Column) -> DataFrame:
+        return detail.rollup(*keys).agg(level, *(value.alias(n) for n, value in measures.items()))
 
     # A distinct count shuffles its rows once per level. Most hashes occur once and count wherever
     # their row does, so only the others take that route, to find the rows to subtract.

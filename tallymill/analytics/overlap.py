@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.analytics.engagement import wallet_spending
 from tallymill.functions.ledger import APP
+from tallymill.operators.lookup import lookup_join
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources.scratch import materialize
 
@@ -50,11 +51,10 @@ def shared_spenders(
         .groupBy(F.least("one", "other").alias("app_a"), F.greatest("one", "other").alias("app_b"))
         .agg(F.sum("count").alias("shared"))
     )
-    sizes = members.groupBy(APP).count()
+    sizes = materialize(members.groupBy(APP).count())
+    for side, other in (("a", "b"), ("b", "a")):
+        own = sizes.toDF(f"app_{side}", f"spenders_{side}")
+        shared = lookup_join(shared, own, f"app_{side}", spread_by=f"app_{other}")
     either = F.col("spenders_a") + F.col("spenders_b") - F.col("shared")
-    return (
-        shared.join(sizes.toDF("app_a", "spenders_a"), "app_a")
-        .join(sizes.toDF("app_b", "spenders_b"), "app_b")
-        .select("app_a", "app_b", "shared", "spenders_a", "spenders_b")
-        .withColumn("jaccard", F.col("shared") / either)
-    )
+    jaccard = (F.col("shared") / either).alias("jaccard")
+    return shared.select("app_a", "app_b", "shared", "spenders_a", "spenders_b", jaccard)

@@ -121,14 +121,22 @@ def registry_audit(
     transfers: DataFrame, registry: DataFrame, openings: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """For each registered or opened wallet, whether the hold track would get its balance wrong."""
-    registered = (
-        registry.where(all_present("wallet"))
-        .join(openings.select("wallet", F.col(APP).alias("opening_app")), "wallet", "left")
+    is_tracked = F.col("purpose").isin(*policy.tracked_purposes)
+    mentions = stack(
+        registry.select("wallet", APP, F.lit(True).alias("listed"), is_tracked.alias("tracked")),
+        openings.select("wallet", APP, F.lit(True).alias("has_opening")),
+    )
+    names_app = F.col("listed") & all_present(APP)
+    wallets = (
+        mentions.where(all_present("wallet"))
+        .groupBy("wallet", APP)
+        .agg(*((F.count_if(flag) > 0).alias(flag) for flag in ("listed", "tracked", "has_opening")))
         .groupBy("wallet")
         .agg(
-            F.count_distinct(APP).alias("registered_apps"),
-            F.bool_or(F.col("purpose").isin(*policy.tracked_purposes)).alias("tracked"),
-            F.bool_or(F.col(APP) == F.col("opening_app")).alias("app_agrees"),
+            F.count_if(names_app).alias("registered_apps"),
+            F.bool_or("tracked").alias("tracked"),
+            F.bool_or("has_opening").alias("has_opening"),
+            F.bool_or(names_app & F.col("has_opening")).alias("app_agrees"),
         )
     )
     ends = F.explode(F.array("source", F.nullif(F.col("destination"), F.col("source"))))
@@ -140,19 +148,13 @@ def registry_audit(
         .when(F.col("has_opening") & ~F.col("app_agrees"), "wrong_app")
         .otherwise("ok")
     )
-    opened = openings.select("wallet", F.lit(True).alias("has_opening"))
-    return (
-        registered.join(opened, "wallet", "full")
-        .fillna(False)
-        .join(traffic, "wallet", "left")
-        .select(
-            "wallet",
-            or_zero("registered_apps").alias("registered_apps"),
-            "tracked",
-            "has_opening",
-            or_zero("count").alias("transfer_count"),
-            finding.alias("finding"),
-        )
+    return wallets.join(traffic, "wallet", "left").select(
+        "wallet",
+        "registered_apps",
+        "tracked",
+        "has_opening",
+        or_zero("count").alias("transfer_count"),
+        finding.alias("finding"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import KNOWN_TYPES, has_type
+from tallymill.operators.lookup import lookup_join
 from tallymill.sources.scratch import materialize
 
 # Each trait is true, false or unknown. None of them looks at a type.
@@ -66,8 +67,8 @@ def infer_types(transfers: DataFrame, registry: DataFrame, holdout_suffix: str =
 
 
 def _with_registered_ends(transfers: DataFrame, registry: DataFrame) -> DataFrame:
-    # As a written table, the wallets are broadcast while small and allow a skew split when not.
     wallets = materialize(registry.select("wallet", F.lit(True).alias("registered")).distinct())
     for end in ("source", "destination"):
-        transfers = transfers.join(wallets.toDF(end, f"{end}_registered"), end, "left")
+        registered = wallets.toDF(end, f"{end}_registered")
+        transfers = lookup_join(transfers, registered, end, "left", spread_by="tx_hash")
     return transfers

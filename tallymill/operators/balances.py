@@ -16,6 +16,7 @@ from tallymill.functions.dates import MINUTE, DateRange, date_spine, time_slot
 from tallymill.functions.ledger import APP, NAME, all_present
 from tallymill.functions.money import or_zero, token_amount, tokens
 from tallymill.functions.windows import running
+from tallymill.operators.lookup import lookup_join
 from tallymill.operators.ordering import with_running_sums
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources import schemas
@@ -47,10 +48,9 @@ def tracked_legs(
     transfers: DataFrame, registry: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The legs of tracked wallets. Repeated registrations don't multiply them."""
-    # The register grows with the apps, so there is no broadcast hint. Spark broadcasts it while
-    # it is small, and beyond that splits the partitions of busy wallets.
     wallets = tracked_wallets(registry, policy).select("wallet")
-    return double_entry_legs(transfers).join(wallets, "wallet", "left_semi")
+    legs = double_entry_legs(transfers)
+    return lookup_join(legs, wallets, "wallet", "left_semi", spread_by="time")
 
 
 def running_balances(legs: DataFrame) -> DataFrame:

@@ -90,10 +90,13 @@ class BookedView:
         accounted = with_accounts(measures, inputs.payout_history, inputs.legacy_payouts)
         return materialize(accounted.withColumns(claims.claim_columns(policy)))
 
+    @cached_property
+    def prorated_claims(self) -> DataFrame:
+        return allocation.prorate_to_budget(self.claims, self.track_budgets)
+
     @cached_property
     def merged_payouts(self) -> DataFrame:
-        prorated = allocation.prorate_to_budget(self.claims, self.track_budgets)
-        return allocation.merge_tracks(prorated)
+        return allocation.merge_tracks(self.prorated_claims)
 
     @cached_property
     def final_payouts(self) -> DataFrame:

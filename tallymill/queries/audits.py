@@ -46,6 +46,12 @@ def track_budget_use(spark: SparkSession, folder: str) -> DataFrame:
     return audit.budget_use(budgets, view.claims, view.final_payouts)
 
 
+def payout_explanation(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each app got what it got: its claim, and what the budget and the leader limit changed."""
+    view = BookedView(Inputs(spark, folder))
+    return audit.payout_explanation(view.prorated_claims, view.final_payouts)
+
+
 def payout_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The booked payouts that are doubled, negative, or went to an idle or excluded app."""
     inputs = Inputs(spark, folder)

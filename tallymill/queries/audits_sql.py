@@ -117,6 +117,13 @@ SELECT date, track, budget, coalesce(amount, 0) AS claimed, coalesce(apps, 0) AS
 FROM slots LEFT JOIN asked USING (date, track) LEFT JOIN given USING (date)
 """
 
+PAYOUT_EXPLANATION = f"""{AS_BOOKED}
+SELECT date, digital_service_id, track, claim, prorated.payout - claim AS budget_effect,
+       tracks[position] - prorated.payout AS leader_effect, coalesce(tracks[position], 0) AS payout
+FROM prorated LEFT JOIN dampened_apps USING (date, digital_service_id)
+WHERE claim <> 0
+"""
+
 PAYOUT_HISTORY_AUDIT = """
 SELECT * FROM (
     SELECT date, digital_service_id, count(*) AS booked_rows, fsum(total_payout) AS total_payout,

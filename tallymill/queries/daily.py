@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def daily_payout_run(
     return _job(spark, folder, root).run_day(run_date)
 
 
+def incremental_payout_run(
+    spark: SparkSession, folder: str, *, run_date: date = date(2020, 2, 2), root: str | None = None
+) -> DataFrame:
+    """Finish the date before, then pay `run_date` from its stored state and one date of ledger."""
+    job, eve = _job(spark, folder, root), run_date - timedelta(days=1)
+    job.backfill(DateRange(eve, eve))
+    return replace(job, incremental=True).run_day(run_date)
+
+
 def payout_day_rerun(
     spark: SparkSession,
     folder: str,

@@ -34,6 +34,10 @@ DAILY_PAYOUT_RUN = f"""{_after_running([date(2020, 2, 1)])}
 SELECT * FROM stored WHERE date = DATE '2020-02-01'
 """
 
+INCREMENTAL_PAYOUT_RUN = f"""{_after_running([date(2020, 2, 1), date(2020, 2, 2)])}
+SELECT * FROM stored WHERE date = DATE '2020-02-02'
+"""
+
 PAYOUT_DAY_RERUN = f"""{_after_running([date(2020, 1, 20), date(2020, 1, 14)])}
 SELECT date, digital_service_id, count(*) AS stored_rows, {PAYOUT_SUMS} FROM stored GROUP BY ALL
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.functions.ledger import APP
 from tallymill.functions.money import as_doubles
 from tallymill.operators import activity, balances, spenders
 from tallymill.plans.booked import BookedView
@@ -30,6 +31,17 @@ def spender_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return spenders.spender_buckets(Inputs(spark, folder).transfers)
 
 
+def tracked_wallets(spark: SparkSession, folder: str) -> DataFrame:
+    """The registrations of the wallets that move in the hold track, without repeats."""
+    tracked = balances.tracked_wallets(Inputs(spark, folder).developer_wallets)
+    return tracked.select("wallet", APP, "purpose").distinct()
+
+
+def double_entry_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger as a journal: a debit for each transfer's source, a credit for its destination."""
+    return as_doubles(balances.double_entry_legs(Inputs(spark, folder).transfers))
+
+
 def wallet_running_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Every tracked wallet's statement: each debit and credit with the date's change so far."""
     inputs = Inputs(spark, folder)
@@ -57,6 +69,11 @@ def app_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(activity.net_flows(Inputs(spark, folder).transfers))
 
 
+def lifetime_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """What each app has handed to its users less what they spent back, over the whole ledger."""
+    return as_doubles(activity.lifetime_flows(Inputs(spark, folder).transfers))
+
+
 def buy_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each eligible app's net flow that earlier buy rewards have not covered, per active date."""
     return as_doubles(BookedView(Inputs(spark, folder)).buy_demand)

@@ -84,6 +84,15 @@ SELECT counts.* EXCLUDE (date, digital_service_id),
 FROM ({SPENDER_COUNTS}) counts JOIN names USING (date, digital_service_id)
 """
 
+TRACKED_WALLETS = """
+SELECT DISTINCT wallet, digital_service_id, purpose
+FROM developer_wallets WHERE wallet IS NOT NULL AND purpose IN ('hold', 'reward')
+"""
+
+DOUBLE_ENTRY_LEGS = f"""
+SELECT date, time, tx_hash, wallet, incoming, amount::DOUBLE AS amount FROM ({LEGS})
+"""
+
 WALLET_RUNNING_BALANCES = f"""
 SELECT wallet, date, leg_no, time, tx_hash, amount::DOUBLE AS amount,
        running_change::DOUBLE AS running_change
@@ -148,6 +157,11 @@ SELECT date, digital_service_id, handed_out::DOUBLE AS earned, taken_back::DOUBL
 FROM ({EXACT_DAILY_FLOWS})
 """
 
+LIFETIME_NET_FLOW = f"""
+SELECT digital_service_id, sum(handed_out - taken_back)::DOUBLE AS earn_minus_spends
+FROM ({EXACT_DAILY_FLOWS}) GROUP BY ALL
+"""
+
 ELIGIBLE_FLOWS = f"""
 WITH eligible AS (
     SELECT date, digital_service_id,

@@ -39,7 +39,7 @@ class Warehouse:
 
     def import_payouts(self, booked: DataFrame) -> None:
         """Take over payouts that were booked elsewhere, for dates that this warehouse never had."""
-        self.payouts.append(booked.where(~booked.date.isin(sorted(self.payouts.folders()))))
+        self.payouts.overwrite(booked.where(~booked.date.isin(sorted(self.payouts.folders()))))
 
     def reopen(self, dates: DateRange) -> None:
         """Mark `dates` unfinished and empty them in every table, the final payouts first."""

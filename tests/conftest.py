@@ -11,6 +11,7 @@ import pytest
 
 from tallymill import build_session
 from tests.support import awkward, rows
+from tests.support.scale import as_if_large
 
 # Each example runs Spark jobs, and the fixtures that examples share hold no state.
 hypothesis.settings.register_profile(
@@ -30,6 +31,9 @@ def spark():
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
+    # Tiny queries end before the JVM's optimising compiler pays off.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_start)
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -64,26 +68,6 @@ def ledger(table):
 
 
 @pytest.fixture
-def settings(spark):
-    """Changes Spark settings for one test."""
-    original = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            original.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in original.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def many_partitions(settings):
-    """Keeps tiny shuffles in several partitions and unbroadcast, as large ones would be."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def many_partitions(spark):
+    with as_if_large(spark):
+        yield

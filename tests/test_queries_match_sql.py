@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,8 +10,9 @@ import pytest
 
 from tallymill.queries import usage_sql
 from tallymill.queries.catalog import all_queries
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_same_table, run_sql
 from tests.support.rows import write_inputs
+from tests.support.scale import as_if_large
 
 QUERIES = all_queries()
 
@@ -24,25 +26,47 @@ STATEMENTS = {name: statement for name in QUERIES if (statement := _statement(na
 STATEMENTS["approx_busiest_wallets"] = usage_sql.BUSIEST_WALLETS
 
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+class Comparison:
+    """Compares all queries on the tables in a subclass's `folder`."""
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, folder):
+        """Starts the selected queries ahead of their tests, as one alone leaves most cores idle."""
+        selected = [item for item in request.session.items if item.cls is cls]
+        pool = ThreadPoolExecutor(4)
+        yield {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name])
+            for name in (item.callspec.params["name"] for item in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, small_folder, name):
-    assert_matches_sql(QUERIES[name](spark, small_folder), STATEMENTS[name], small_folder)
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql(self, results, folder, name):
+        assert_same_table(results[name].result(), run_sql(STATEMENTS[name], folder))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_folder, many_partitions, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_folder), STATEMENTS[name], awkward_folder)
+class TestOnSampleTables(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, small_folder):
+        return small_folder
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_folder)
-    else:
-        assert result.isEmpty()
+class TestOnAwkwardTables(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, spark, awkward_folder):
+        with as_if_large(spark):
+            yield awkward_folder
+
+
+class TestOnEmptyTables(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, tmp_path_factory):
+        return write_inputs(tmp_path_factory.mktemp("empty"))
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+    def test_estimates_nothing(self, results, name):
+        assert results[name].result().num_rows == 0
