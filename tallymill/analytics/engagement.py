@@ -6,23 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import HOUR, SECOND, date_spine, utc_date, week_start
-from tallymill.functions.ledger import APP, SPENDING_TYPES, all_present, has_type, is_spending
+from tallymill.functions.ledger import APP, SPENDING_TYPES, all_present, has_type
 from tallymill.functions.money import or_zero, token_sum
 from tallymill.functions.windows import running
 from tallymill.operators.balances import last_ledger_date
 from tallymill.operators.sets import stack
-from tallymill.operators.spenders import spender_totals
+from tallymill.operators.spenders import spender_totals, wallet_spending
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources.scratch import materialize
 
 ROLLING_SPANS = (1, 7, 30)
 
 
-def wallet_spending(transfers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The spending rows whose wallet is known, so that it can be followed over time."""
-    return transfers.where(is_spending(policy) & all_present("source"))
-
-
 def volume_rollup(transfers: DataFrame) -> DataFrame:
     """Traffic by date, business unit, app and type, with subtotals.
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.analytics.engagement import wallet_spending
 from tallymill.functions.ledger import APP
 from tallymill.operators.lookup import lookup_join
+from tallymill.operators.spenders import wallet_spending
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources.scratch import materialize
 

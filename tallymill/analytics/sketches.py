@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.analytics.engagement import wallet_spending
 from tallymill.functions.dates import week_start
 from tallymill.functions.ledger import APP, all_present
-from tallymill.operators.spenders import spender_totals
+from tallymill.operators.spenders import spender_totals, wallet_spending
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources import schemas
 from tallymill.sources.tables import DatedTable

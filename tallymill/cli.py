@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,13 +13,13 @@ from pyspark.sql import SparkSession
 from tallymill.functions.dates import DateRange
 from tallymill.functions.ledger import APP
 from tallymill.functions.money import as_doubles
-from tallymill.operators.envelopes import envelope_summary
 from tallymill.operators.settlement import PayingAccount
+from tallymill.plans.cycle import pay_and_settle
 from tallymill.plans.daily import DailyJob
 from tallymill.plans.restatement import restate
 from tallymill.plans.weekly import DailyResults, Publication, UnfinishedWeek, run_weekly_report
 from tallymill.policy import DEFAULT_POLICY, Policy
-from tallymill.queries.catalog import all_queries
+from tallymill.queries.catalog import Query, all_queries
 from tallymill.session import build_session
 from tallymill.sources.documents import write_csv
 from tallymill.sources.inputs import Inputs
@@ -74,11 +75,24 @@ def _parser() -> argparse.ArgumentParser:
         "--sequence", required=True, type=int, help="the treasury's latest sequence number"
     )
     weekly.add_argument("--envelopes", action="store_true", help="also write transaction files")
+    weekly.add_argument(
+        "--backfill-from",
+        type=date.fromisoformat,
+        metavar="DATE",
+        help="first compute the unfinished dates from this one through the end of the week",
+    )
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `list`")
     query.add_argument("--inputs", required=True, help="folder of input tables")
     query.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="one of the query's dates, or the `root` folder to keep its tables in",
+    )
     command("list", _list)
     return parser
 
@@ -126,18 +140,33 @@ def _restate(options: Options) -> None:
 def _weekly(options: Options) -> None:
     """Publish the report and the payments for the week that began three weeks before a date."""
     job = _job(options)
-    publication = Publication(job.inputs.spark, options.reports, options.date, job.policy)
-    daily = DailyResults.from_warehouse(job.warehouse, publication.week)
+    publication = Publication(
+        job.inputs.spark, options.reports, options.date, job.policy, options.envelopes
+    )
     account = PayingAccount(job.policy.treasury_wallet, options.sequence)
-    report = run_weekly_report(job.inputs, daily, publication, account)
-    if options.envelopes:
-        checklist = envelope_summary(publication.envelopes(report.batches)).drop("envelope")
-        write_csv(checklist, f"{publication.folder}/envelope_checklist", order="batch")
+    if options.backfill_from:
+        pay_and_settle(job, options.backfill_from, publication, account)
+    else:
+        daily = DailyResults.from_warehouse(job.warehouse, publication.week)
+        run_weekly_report(job.inputs, daily, publication, account)
+
+
+def _settable(query: Query) -> dict[str, Callable[[str], object]]:
+    """The query's keywords that can be given as text, with the function that reads each."""
+    readers = {"date": date.fromisoformat, "str | None": str}
+    parameters = inspect.signature(query).parameters.values()
+    return {p.name: readers[p.annotation] for p in parameters if p.annotation in readers}
 
 
 def _query(options: Options) -> None:
     """Run a ready-made query."""
-    result = all_queries()[options.name](_session(), options.inputs)
+    query = all_queries()[options.name]
+    readers, keywords = _settable(query), {}
+    for key, _, text in (setting.partition("=") for setting in options.set):
+        if key not in readers:
+            raise ValueError(f"{options.name} has no setting {key}")
+        keywords[key] = readers[key](text)
+    result = query(_session(), options.inputs, **keywords)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -145,6 +174,6 @@ def _query(options: Options) -> None:
 
 
 def _list(_: Options) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries, with the settings that each takes."""
     for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__}")
+        print(f"{name}({', '.join(_settable(query))}): {query.__doc__}")

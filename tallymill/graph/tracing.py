@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from tallymill.functions.ledger import joins_two_wallets
 from tallymill.operators.sets import stack
 from tallymill.sources.scratch import Scratch, materialize
 
+# Up to this many frontier wallets (some 50 MB) are broadcast, so the payments need no shuffle.
+MAX_BROADCAST_WALLETS = 500_000
+
 
 def trace_funds(transfers: DataFrame, origin: str) -> DataFrame:
     """The wallets reached from `origin` by payments at strictly increasing times.
@@ -20,18 +25,21 @@ def trace_funds(transfers: DataFrame, origin: str) -> DataFrame:
     payments = transfers.where(
         (F.col("amount") > 0) & joins_two_wallets() & (F.col("destination") != origin)
     ).selectExpr("source", "destination AS wallet", "time")
+    start = payments.where(F.col("source") == origin).select(F.min("time")).scalar()
     with Scratch(transfers.sparkSession, "tracing") as scratch:
-        steps = scratch.save(payments.distinct())
+        steps = scratch.save(payments.where(F.col("time") >= start).distinct())
         reached = scratch.save(
             steps.where(F.col("source") == origin)
             .groupBy("wallet")
             .agg(F.min("time").alias("first_reached"))
             .selectExpr("*", "1 AS hops", "1 AS improved_in")
         )
-        iteration = 1
-        while not (frontier := reached.where(F.col("improved_in") == iteration)).isEmpty():
-            iteration += 1
-            reached = scratch.save(_extend(reached, frontier, steps))
+        for iteration in count(1):
+            frontier = reached.where(F.col("improved_in") == iteration)
+            if not (size := frontier.count()):
+                break
+            senders = F.broadcast(frontier) if size <= MAX_BROADCAST_WALLETS else frontier
+            reached = scratch.save(_extend(reached, senders, steps))
         return materialize(reached.drop("improved_in"))
 
 

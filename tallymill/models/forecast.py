@@ -35,8 +35,8 @@ def spender_forecast(
     """Each known app's `forecast_das` on the seven dates after `cutoff`, beside last week's count.
 
     One regression over all apps and the last few weeks learns how to blend the candidates. The
-    forecast is the median of a Poisson count with that mean, which minimises the absolute error.
-    Nothing dated after `cutoff` is read.
+    forecast is the median of a Poisson count with that mean, which minimises the absolute error;
+    as quiet apps get 0, the sum over apps is on the low side. Nothing dated after `cutoff` is read.
     """
     series = materialize(_recent_series(transfers, cutoff, policy))
     cases = _cases(series, _weekday_weights(series))

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.analytics.engagement import wallet_spending
 from tallymill.functions.ledger import has_type
 from tallymill.functions.money import token_sum
+from tallymill.operators.spenders import wallet_spending
 from tallymill.policy import DEFAULT_POLICY, Policy
-from tallymill.session import in_parallel
 from tallymill.sources.scratch import materialize
 
 
@@ -33,9 +30,9 @@ def spending_profiles(transfers: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
 
 def spender_segments(
-    transfers: DataFrame, segments: int = 5, starts: int = 4, policy: Policy = DEFAULT_POLICY
+    transfers: DataFrame, segments: int = 5, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """`spending_profiles` with a `segment` from k-means, taking the best of several `starts`."""
+    """`spending_profiles` with a `segment` from k-means over their standardised logarithms."""
     profiles = materialize(spending_profiles(transfers, policy))
     point = F.array(
         F.log1p("active_days"),
@@ -48,10 +45,5 @@ def spender_segments(
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("point", array_to_vector(point))
     scaled = StandardScaler(inputCol="point", outputCol="features").fit(points).transform(points)
-    attempts = [
-        partial(KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit, scaled)
-        for seed in range(starts)
-    ]
-    models = in_parallel(transfers.sparkSession, attempts)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select(*profiles.columns, "segment")
+    model = KMeans(k=segments, seed=0, tol=0.01, predictionCol="segment").fit(scaled)
+    return model.transform(scaled).select(*profiles.columns, "segment")

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.ledger import APP, is_spending, tier_of, tier_reward
+from tallymill.functions.ledger import APP, all_present, is_spending, tier_of, tier_reward
 from tallymill.functions.money import token_sum
 from tallymill.operators.activity import daily_names
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources import schemas
 
 
+def wallet_spending(transfers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The spending rows whose wallet is known, so that it can be followed over time."""
+    return transfers.where(is_spending(policy) & all_present("source"))
+
+
 def spender_totals(transfers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What each source spent in each app on each date, and its tier. Null is one source."""
     return (

@@ -106,9 +106,10 @@ class DailyJob:
         inputs, warehouse = self.inputs, self.warehouse
         openings = inputs.opening_holdings
         if self.incremental and warehouse.can_continue_from(eve):
-            newcomers = openings.where(F.col("date") >= eve)
-            snapshots = warehouse.holdings.read([eve]).unionByName(newcomers)
-            return snapshots, warehouse.lifetime_flows.read([eve]).drop("date")
+            newly_opened = openings.where(F.col("date") >= eve)
+            rolled = warehouse.holdings.read([eve]).join(newly_opened, "wallet", "left_anti")
+            flows = warehouse.lifetime_flows.read([eve]).drop("date")
+            return rolled.unionByName(newly_opened), flows
         history = inputs.transfers.where(F.col("date") <= eve)
         return balances.advance_snapshots(openings, legs, eve), activity.lifetime_flows(history)
 

@@ -125,20 +125,23 @@ class MergedLedger:
 
     def _changed_dates(self, accepted: DataFrame, scratch: Scratch) -> tuple[list[date], DataFrame]:
         stored = self.table.read()
-        fields = [*schemas.FEED_RECORD.names, "file_name", "origin"]
+        fields = [*schemas.FEED_RECORD.names, "file_name"]
+        digest = F.xxhash64(*fields, *map(F.isnull, fields)).alias("digest")
         # A corrected transaction may move to another date, so every date is searched for it.
-        known = scratch.save(stored.join(accepted, "tx_hash", "left_semi").select(fields))
+        index = stored.select("tx_hash", "date", "file_name", "origin", digest)
+        known = scratch.save(index.join(accepted, "tx_hash", "left_semi"))
         winners = scratch.save(_winning_deliveries(accepted, known))
-        incoming = accepted.join(winners, ["tx_hash", "file_name"]).select(fields)
-        outgoing = known.join(winners, "tx_hash", "left_semi")
+        incoming = accepted.join(winners, ["tx_hash", "file_name"])
+        outgoing = scratch.save(known.join(winners, "tx_hash", "left_semi"))
 
-        signed = incoming.withColumn("sign", F.lit(1)).unionByName(
-            outgoing.withColumn("sign", F.lit(-1))
+        signed = stack(
+            incoming.select("date", digest, F.lit(1).alias("sign")),
+            outgoing.select("date", "digest", F.lit(-1).alias("sign")),
         )
-        differences = signed.groupBy(fields).agg(F.sum("sign").alias("added"))
+        differences = signed.groupBy("date", "digest").agg(F.sum("sign").alias("added"))
         dates = dates_of(differences.where(F.col("added") != 0))
 
-        kept = stored.join(winners, "tx_hash", "left_anti")
+        kept = stored.join(outgoing, "tx_hash", "left_anti")
         merged = stack(kept, incoming.withColumn("loaded_at", F.current_timestamp()))
         return dates, merged.where(F.col("date").isin(dates))
 

@@ -15,8 +15,10 @@ from tallymill.plans.daily import DailyJob
 def restate(job: DailyJob, booked: DataFrame, dates: DateRange) -> DataFrame:
     """Replay `dates` in a copy of the `booked` payouts, and return each app's `adjustments`.
 
-    The job's warehouse receives the copy, so it must not be the one that `booked` is read from.
+    The job's warehouse receives the copy, and must be new so that no real payout is replaced.
     """
+    if job.warehouse.payouts.folders():
+        raise ValueError(f"{job.warehouse.root} already holds payouts; restate into a new folder")
     job.warehouse.import_payouts(booked)
     return adjustments(booked.where(dates.covers()), job.replay(dates))
 

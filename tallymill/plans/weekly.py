@@ -13,11 +13,12 @@ from tallymill.functions.dates import DateRange
 from tallymill.functions.ledger import APP
 from tallymill.functions.money import as_doubles
 from tallymill.operators import accounts, balances, demand, reports, settlement, spenders
-from tallymill.operators.envelopes import encode_envelopes
+from tallymill.operators.envelopes import encode_envelopes, envelope_summary
 from tallymill.operators.settlement import PayingAccount
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.session import in_parallel
 from tallymill.sources import documents, schemas
+from tallymill.sources.files import Location
 from tallymill.sources.inputs import Inputs
 from tallymill.sources.tables import replace_table
 from tallymill.sources.warehouse import Warehouse
@@ -80,14 +81,21 @@ def week_demand(inputs: Inputs, week: DateRange, policy: Policy = DEFAULT_POLICY
 class Publication:
     """The outputs of one weekly run, in the folder `<root>/<run date>`.
 
-    Each method replaces one output and returns it as read back from the written files.
+    Each method replaces one output and returns it as read back from the written files. With
+    `with_envelopes`, payments are also encoded for the network, which needs real addresses.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, run_date: date, policy: Policy = DEFAULT_POLICY
+        self,
+        spark: SparkSession,
+        root: str,
+        run_date: date,
+        policy: Policy = DEFAULT_POLICY,
+        with_envelopes: bool = False,
     ) -> None:
         self.spark = spark
         self.policy = policy
+        self.with_envelopes = with_envelopes
         self.week = policy.report_week(run_date)
         self.folder = f"{root}/{run_date.isoformat()}"
         self.staging_folder = f"{root}/staging"
@@ -127,16 +135,22 @@ class Publication:
             documents.write_json_lines(unpayable, f"{self.folder}/unpayable", order=APP)
 
         in_parallel(self.spark, [write_batches, write_unpayable])
-        return documents.read_json_lines(self.spark, path, schemas.PAYMENT_BATCHES)
+        published = documents.read_json_lines(self.spark, path, schemas.PAYMENT_BATCHES)
+        # Envelopes of an earlier run are always renewed, so that nobody signs outdated amounts.
+        if self.with_envelopes or Location(self.spark, f"{self.folder}/envelopes").exists():
+            self.envelopes(published)
+        return published
 
     def envelopes(self, batches: DataFrame) -> DataFrame:
-        """One unsigned transaction file per batch, in `envelopes/batch=<number>`."""
+        """One unsigned transaction file per batch, and a checklist of what the files decode to."""
         path = f"{self.folder}/envelopes"
         writer = encode_envelopes(batches.repartition("batch")).write.partitionBy("batch")
         # A static overwrite also retires the files of batches that a rerun no longer has.
         writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
         files = self.spark.read.schema("value string, batch long").text(path)
-        return files.select("batch", F.col("value").alias("envelope"))
+        decoded = envelope_summary(files.withColumnRenamed("value", "envelope"))
+        documents.write_csv(decoded.drop("envelope"), f"{path}_checklist", order="batch")
+        return decoded
 
 
 @dataclass(frozen=True)

@@ -108,6 +108,10 @@ UNION ALL
 SELECT digital_service_id, 'all', min(date), count(DISTINCT source) FROM visits GROUP BY ALL
 """
 
+SORTED_SPENDER_TOTALS = f"""
+SELECT digital_service_id, list(total ORDER BY total) AS totals FROM ({SPENDER_TOTALS}) GROUP BY ALL
+"""
+
 BUSIEST_WALLETS = f"""
 SELECT wallet, count(*) AS legs, sum(count(*)) OVER ()::BIGINT AS all_legs,
        EXISTS (FROM developer_wallets WHERE wallet = leg.wallet) AS registered

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,7 +69,7 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to what is stored."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(self._balanced(rows), "append")
 
     def append_new_dates(self, rows: DataFrame) -> None:
         """Add the rows of those dates for which the table holds no row yet."""
@@ -77,8 +77,7 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, and no others."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(self._balanced(rows), "overwrite")
 
     def replace_date(self, day: date, rows: DataFrame) -> None:
         """Make `rows` the content of `day`. Unlike `overwrite`, no rows leave the date empty."""
@@ -86,10 +85,8 @@ class DatedTable:
 
     def replace_dates(self, dates: Iterable[date], rows: DataFrame) -> None:
         """Make `rows` the content of `dates`, emptying those of them that have no new rows."""
-        existing = self.folders().intersection(dates)
-        emptied = existing.difference(dates_of(rows)) if existing else ()
+        self._clear_absent(dates, rows)
         self.overwrite(rows)
-        self.clear(emptied)
 
     def clear(self, dates: Iterable[date]) -> None:
         """Leave `dates` without rows."""
@@ -106,10 +103,17 @@ class DatedTable:
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
         )
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small date one file and splits a large date over many tasks.
-        balanced = self._conform(rows).hint("rebalance", "date")
-        return balanced.write.partitionBy(*self.partition_columns)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Arranged so that a small date gets one file, and a large one is split over many tasks."""
+        return self._conform(rows).hint("rebalance", "date")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode, partitionBy=list(self.partition_columns))
+
+    def _clear_absent(self, dates: Iterable[date], rows: DataFrame) -> None:
+        if stored := self.folders().intersection(dates):
+            self.clear(stored.difference(dates_of(rows)))
 
 
 class LoadLog(DatedTable):
@@ -146,7 +150,7 @@ class RevisedTable(DatedTable):
             return
         if not self._marker(number, "staged").exists():
             dates, rows = change()
-            self._conform(rows).write.mode("overwrite").parquet(f"{self._stage}/rows")
+            self._balanced(rows).write.mode("overwrite").parquet(f"{self._stage}/rows")
             Location(self.spark, f"{self._stage}/dates").write_text(" ".join(map(str, dates)))
             self._marker(number, "staged").write_text("")
         self._apply(number)
@@ -169,7 +173,8 @@ class RevisedTable(DatedTable):
     def _apply(self, number: int) -> None:
         listed = Location(self.spark, f"{self._stage}/dates").read_text().split()
         rows = self.spark.read.schema(self.schema).parquet(f"{self._stage}/rows")
-        self.replace_dates(map(date.fromisoformat, listed), rows)
+        self._clear_absent(map(date.fromisoformat, listed), rows)
+        self._write(rows, "overwrite")
         self._marker(number, "applied").write_text("")
 
 

@@ -20,32 +20,27 @@ from tallymill.streaming.job import StreamJob
 
 
 class AppVolumeStream(StreamJob):
-    """Each app's traffic in sliding windows of ledger time."""
+    """Each app's traffic in windows of `window_hours` of ledger time, one every `step_hours`.
+
+    A transfer is counted once, in its step. Windows are added up from the stored steps.
+    """
 
     output_mode = "update"
+    measures = schema(transfer_count=COUNT, earned=TOKENS, spent=TOKENS, p2p_amount=TOKENS)
 
     def __init__(
-        self, spark: SparkSession, root: str, length: str = "24 hours", slide: str = "6 hours"
+        self, spark: SparkSession, root: str, window_hours: int = 24, step_hours: int = 6
     ) -> None:
         super().__init__(spark, root)
-        self.length, self.slide = length, slide
-        columns = schema(
-            window_start=TIME,
-            window_end=TIME,
-            digital_service_id=TEXT,
-            transfer_count=COUNT,
-            earned=REAL,
-            spent=REAL,
-            p2p_amount=REAL,
-            date=DATE,
-        )
-        self.volume = RevisedTable(spark, root, "app_volume", columns)
+        if window_hours % step_hours:
+            raise ValueError("window_hours must be a multiple of step_hours")
+        self.window, self.step = f"{window_hours} hours", f"{step_hours} hours"
+        columns = schema(*self.measures, step_start=TIME, digital_service_id=TEXT, date=DATE)
+        self.steps = RevisedTable(spark, root, "app_volume", columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        windows = stream.where(all_present(APP)).groupBy(
-            F.window("time", self.length, self.slide), APP
-        )
-        return windows.agg(
+        steps = stream.where(all_present(APP)).groupBy(F.window("time", self.step), APP)
+        return steps.agg(
             F.count("*").alias("transfer_count"),
             token_sum(has_type(*HANDOUT_TYPES)).alias("earned"),
             token_sum(has_type("spend")).alias("spent"),
@@ -53,21 +48,25 @@ class AppVolumeStream(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        keys = {"step_start": F.col("window.start"), "date": utc_date("window.start")}
         # Always computed, even for a revision that is already applied: that commits the state.
-        updates = scratch.save(
-            batch.withColumns({**bounds, "date": utc_date("window.start")}).drop("window")
-        )
+        updates = scratch.save(batch.withColumns(keys).drop("window"))
 
         def upsert() -> tuple[list[date], DataFrame]:
             dates = dates_of(updates)
-            unchanged = self.volume.read(dates).join(updates, ["window_start", APP], "left_anti")
+            unchanged = self.steps.read(dates).join(updates, ["step_start", APP], "left_anti")
             return dates, unchanged.unionByName(updates)
 
-        self.volume.revise(batch_id, upsert)
+        self.steps.revise(batch_id, upsert)
 
     def result(self) -> DataFrame:
-        return self.volume.read().drop("date")
+        names = self.measures.names
+        return (
+            self.steps.read()
+            .groupBy(F.window("step_start", self.window, self.step), APP)
+            .agg(*(F.sum(name).alias(name) for name in names))
+            .selectExpr("window.start AS window_start", "window.end AS window_end", APP, *names)
+        )
 
 
 class SessionStream(StreamJob):

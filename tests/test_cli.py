@@ -41,25 +41,31 @@ def test_a_day_is_paid_settled_and_restated(spark, tmp_path, capsys):
         main(weekly.split())
     assert f"unfinished dates: {DAY}" in capsys.readouterr().err
 
-    main(f"daily {DAY} {where} {on_time}".split())
-    main(weekly.split())
-    (batch,) = records(tmp_path / str(day(21)) / "envelope_checklist")
+    main(f"{weekly} --backfill-from {DAY}".split())
+    (batch,) = records(tmp_path / str(day(21)) / "envelopes_checklist")
     assert (batch["sequence"], batch["fee"], batch["total_amount"]) == ("8", "100", "2000.00")
 
     main(f"restate {DAY} {DAY} {where} {complete} --copy {tmp_path}/restated".split())
     (app,) = records(tmp_path / "restated" / "adjustments")
     assert float(app["adjustment"]) == 2000
 
+    with pytest.raises(SystemExit):
+        main(f"restate {DAY} {DAY} {where} {complete} --copy {tmp_path}/warehouse".split())
+    assert "already holds payouts" in capsys.readouterr().err
+
 
-def test_a_query_is_written_where_asked(spark, small_folder, tmp_path):
-    main(["query", "active_apps", "--inputs", small_folder, "--output", str(tmp_path / "result")])
-    assert pq.read_table(tmp_path / "result").num_rows > 0
+def test_a_query_takes_its_date_and_is_written_where_asked(spark, small_folder, tmp_path):
+    command = f"query weekly_spenders --inputs {small_folder} --output {tmp_path}/result --set"
+    with pytest.raises(SystemExit):
+        main(f"{command} cutoff={day(21)}".split())
+    main(f"{command} run_date={day(21)}".split())
+    assert min(pq.read_table(tmp_path / "result")["date"].to_pylist()) == DAY
 
 
 def test_the_list_describes_every_query(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert [line.partition(":")[0] for line in lines] == list(all_queries())
+    assert [line.partition("(")[0] for line in lines] == list(all_queries())
     assert all(line.endswith(".") for line in lines)
 
 

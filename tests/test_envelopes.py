@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.functions.addresses import account_address, account_key
-from tallymill.operators.envelopes import decode_envelopes, encode_envelopes, envelope_summary
+from tallymill.operators.envelopes import decode_envelopes, encode_envelopes
 from tallymill.plans.weekly import Publication
 from tallymill.sources import schemas
 from tests.support.accounts import KEYS, address
@@ -69,7 +69,7 @@ def test_a_payment_to_an_invalid_address_fails(spark):
 def test_each_batch_gets_one_file_and_a_rerun_leaves_no_stale_one(spark, tmp_path):
     publication = Publication(spark, str(tmp_path), DAY)
     publication.envelopes(batches(spark, 3))
-    summary = envelope_summary(publication.envelopes(batches(spark, 2)))
+    summary = publication.envelopes(batches(spark, 2))
 
     files = Path(publication.folder, "envelopes").glob("*/part-*")
     assert sorted(file.parent.name for file in files) == ["batch=0", "batch=1"]

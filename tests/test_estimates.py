@@ -9,7 +9,7 @@ import pytest
 from tallymill import Inputs
 from tallymill.analytics import overlap, sketches
 from tallymill.functions.ledger import APP
-from tallymill.queries import measures_sql, usage, usage_sql
+from tallymill.queries import usage, usage_sql
 from tests.support.compare import assert_matches_sql, rows_of, run_sql
 
 
@@ -44,10 +44,8 @@ def test_large_sketches_stay_small_and_merge_without_double_counting(spark, tmp_
 
 
 def test_quantiles_are_totals_near_their_true_rank(spark, folder):
-    statement = f"""
-        SELECT {APP}, list(total ORDER BY total)
-        FROM ({measures_sql.SPENDER_TOTALS}) GROUP BY ALL"""
-    by_app = dict(zip(*run_sql(statement, folder).to_pydict().values(), strict=True))
+    exact = run_sql(usage_sql.SORTED_SPENDER_TOTALS, folder).to_pylist()
+    by_app = {row[APP]: row["totals"] for row in exact}
     estimates = usage.approx_spend_quantiles(spark, folder).collect()
     assert sorted(row[APP] for row in estimates) == sorted(by_app)
     for row in estimates:

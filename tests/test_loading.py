@@ -170,7 +170,7 @@ class TestMerge:
         assert store.quarantine.read().count() == 1
 
     def test_a_merge_that_lost_a_date_halfway_can_be_repeated(self, store, lines):
-        with stopped_at(DatedTable, "overwrite", lambda *_: True):
+        with stopped_at(DatedTable, "_write", lambda *_: True):
             store.merge(lines)
         store.table.clear([day(1)])
         store.merge(lines)

@@ -13,7 +13,7 @@ from tallymill import Inputs
 from tallymill.functions.ledger import APP, KNOWN_TYPES
 from tallymill.models import churn, forecast, segments, transfer_types
 from tallymill.models.fake_spenders import FakeSpenderModel, review_labels
-from tallymill.queries import measures_sql, predictions, usage_sql
+from tallymill.queries import measures_sql, predictions, predictions_sql
 from tests.support.compare import assert_identical, assert_same_table, rows_of, run_sql
 from tests.support.rows import day, transfer, write_inputs
 
@@ -68,12 +68,7 @@ def test_fake_spenders_are_found_without_seeing_the_test_reviews(spark, inputs,
 
 def test_churn_is_predicted_from_the_past_alone(inputs, medium_folder):
     cutoff = date(2020, 2, 8)
-    statement = f"""
-        SELECT {APP}, source, max(date) FILTER (date <= '{cutoff}') AS last_spend_date,
-               count(DISTINCT date) FILTER (date <= '{cutoff}') AS active_days,
-               max(date) <= '{cutoff}' AS churned
-        FROM ({usage_sql.WALLET_SPENDING}) GROUP BY ALL HAVING active_days > 0"""
-    truth = run_sql(statement, medium_folder).to_pandas()
+    truth = run_sql(predictions_sql.CHURN_OUTCOMES, medium_folder).to_pandas()
     scores = churn.churn_scores(inputs.transfers, cutoff).toArrow()
     joined = truth.merge(scores.to_pandas())
     assert len(joined) == len(truth) == len(scores)
@@ -95,7 +90,7 @@ def test_segments_explain_most_of_the_variance(inputs):
 
 def test_the_forecast_beats_last_week_from_the_past_alone(inputs, medium_folder):
     cutoff = date(2020, 2, 15)
-    counts = run_sql(f"SELECT {APP}, date, das FROM ({measures_sql.SPENDER_COUNTS})", medium_folder)
+    counts = run_sql(measures_sql.SPENDER_COUNTS, medium_folder)
     das = {(row[APP], row["date"].toordinal()): row["das"] for row in counts.to_pylist()}
     predicted = forecast.spender_forecast(inputs.transfers, cutoff)
 
