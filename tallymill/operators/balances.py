@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import MINUTE, DateRange, date_spine, time_slot
@@ -122,38 +122,54 @@ def roll_holdings(snapshots: DataFrame, movements: DataFrame, through: Column) -
     `snapshots` has one row per wallet. Idle dates carry the balance, and an unknown balance stays
     unknown. Movements up to the snapshot's date are already part of it.
     """
-    days = snapshots.select(
-        "wallet",
-        NAME,
-        APP,
-        tokens("end_of_day_balance").alias("snapshot_balance"),
-        date_spine(F.date_add("date", 1), through).alias("date"),
+    # Idle dates are filled in last, from the movement before them, so they are never shuffled.
+    by_date = Window.partitionBy("wallet").orderBy("date")
+    is_first = F.lag("date").over(by_date).isNull()
+    stretches = _balances_after_movements(snapshots, movements).withColumns(
+        {
+            "since": F.when(is_first, F.date_add("snapshot_date", 1)).otherwise(F.col("date")),
+            "until": F.date_sub(F.lead("date").over(by_date), 1),
+        }
+    )
+    closing = F.when(F.col("day") >= F.col("date"), F.col("end_of_day_balance")).otherwise(
+        F.col("snapshot_balance")
+    )
+    lowest = F.when(F.col("day") == F.col("date"), F.col("min_balance")).otherwise(closing)
+    return (
+        stretches.withColumn("until", F.least("until", through))
+        .withColumn("day", date_spine(F.col("since"), F.col("until")))
+        .select("wallet", "day", lowest, closing, NAME, APP)
+        .toDF(*schemas.HOLDINGS.names)
     )
-    moved = days.join(movements, ["wallet", "date"], "left")
-    return _with_balances(moved).select(schemas.HOLDINGS.names)
 
 
 def balances_when_moved(snapshots: DataFrame, movements: DataFrame) -> DataFrame:
     """Like `roll_holdings`, but only for dates with a movement, whose legs `moves` counts."""
+    moved = _balances_after_movements(snapshots, movements).where(all_present("date"))
+    return moved.select(
+        "wallet", "date", APP, F.col("legs").alias("moves"), "min_balance", "end_of_day_balance"
+    )
+
+
+def _balances_after_movements(snapshots: DataFrame, movements: DataFrame) -> DataFrame:
+    """The balances on each date that a wallet moved after its snapshot, or one undated row."""
     starts = snapshots.select(
         "wallet",
+        NAME,
         APP,
         tokens("end_of_day_balance").alias("snapshot_balance"),
         F.col("date").alias("snapshot_date"),
     )
-    moved = starts.join(movements, "wallet").where(F.col("date") > F.col("snapshot_date"))
-    return _with_balances(moved).select(
-        "wallet", "date", APP, F.col("legs").alias("moves"), "min_balance", "end_of_day_balance"
+    is_later = F.expr("wallet = mover AND date > snapshot_date")
+    closing = F.col("snapshot_balance") + F.sum("net_change").over(running(["wallet"], "date"))
+    opening = F.col("end_of_day_balance") - F.col("net_change")
+    return (
+        starts.join(movements.withColumnRenamed("wallet", "mover"), is_later, "left")
+        .withColumn("end_of_day_balance", closing)
+        .withColumn("min_balance", opening + F.least("lowest_change", F.lit(0)))
     )
 
 
-def _with_balances(days: DataFrame) -> DataFrame:
-    change = or_zero("net_change")
-    closing = F.col("snapshot_balance") + F.sum(change).over(running(["wallet"], "date"))
-    lowest = F.col("end_of_day_balance") - change + F.least("lowest_change", F.lit(0))
-    return days.withColumn("end_of_day_balance", closing).withColumn("min_balance", lowest)
-
-
 def last_ledger_date(transfers: DataFrame) -> Column:
     """The greatest date in the ledger, as a scalar subquery."""
     return transfers.select(F.max("date")).scalar()
