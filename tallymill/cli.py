@@ -15,7 +15,7 @@ from tallymill.functions.ledger import APP
 from tallymill.functions.money import as_doubles
 from tallymill.operators.settlement import PayingAccount
 from tallymill.plans.cycle import pay_and_settle
-from tallymill.plans.daily import DailyJob
+from tallymill.plans.daily import INPUT_TABLES, DailyJob
 from tallymill.plans.restatement import restate
 from tallymill.plans.weekly import DailyResults, Publication, UnfinishedWeek, run_weekly_report
 from tallymill.policy import DEFAULT_POLICY, Policy
@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallymill").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (ValueError, UnfinishedWeek) as refusal:
+    except (ValueError, FileNotFoundError, UnfinishedWeek) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def job(name: str, run: Callable[[Options], None], *dates: str) -> argparse.ArgumentParser:
         subcommand = command(name, run)
+        subcommand.set_defaults(incremental=False, allow_gap=False)
         for argument in dates:
             subcommand.add_argument(argument, type=date.fromisoformat, help="as YYYY-MM-DD")
         subcommand.add_argument("--inputs", required=True, help="folder of input tables")
@@ -66,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
             action="store_true",
             help="start from the previous date's stored balances instead of the whole ledger",
         )
+        daily.add_argument(
+            "--allow-gap", action="store_true", help="run even if the previous date isn't booked"
+        )
     job("restate", _restate, "first", "last").add_argument(
         "--copy", required=True, help="folder for the restated warehouse and the adjustments"
     )
@@ -75,7 +79,13 @@ def _parser() -> argparse.ArgumentParser:
         "--sequence", required=True, type=int, help="the treasury's latest sequence number"
     )
     weekly.add_argument("--envelopes", action="store_true", help="also write transaction files")
-    weekly.add_argument(
+    basis = weekly.add_mutually_exclusive_group()
+    basis.add_argument(
+        "--imported",
+        action="store_true",
+        help="report a week from before the warehouse, measured from the ledger",
+    )
+    basis.add_argument(
         "--backfill-from",
         type=date.fromisoformat,
         metavar="DATE",
@@ -91,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="KEY=VALUE",
-        help="one of the query's dates, or the `root` folder to keep its tables in",
+        help="a setting shown by `list`, such as a date or the `root` folder for its tables",
     )
     command("list", _list)
     return parser
@@ -109,10 +119,19 @@ def _job(options: Options, root: str | None = None) -> DailyJob:
         Inputs(spark, options.inputs, **elsewhere),
         Warehouse(spark, root or options.warehouse, policy),
         policy,
-        incremental=getattr(options, "incremental", False),
+        incremental=options.incremental,
     )
 
 
+def _checked_job(options: Options, first: date) -> DailyJob:
+    job = _job(options)
+    job.policy.require_before_horizon(first)
+    job.inputs.check(*INPUT_TABLES)
+    if not options.allow_gap:
+        job.require_no_gap(first)
+    return job
+
+
 def _import_history(options: Options) -> None:
     """Start a warehouse from the payouts that are already booked."""
     job = _job(options)
@@ -122,12 +141,12 @@ def _import_history(options: Options) -> None:
 
 def _daily(options: Options) -> None:
     """Compute or recompute one date."""
-    _job(options).run_day(options.date)
+    _checked_job(options, options.date).run_day(options.date)
 
 
 def _backfill(options: Options) -> None:
     """Compute a range of dates in order, resuming at the first unfinished one."""
-    _job(options).backfill(DateRange(options.first, options.last))
+    _checked_job(options, options.first).backfill(DateRange(options.first, options.last))
 
 
 def _restate(options: Options) -> None:
@@ -145,15 +164,19 @@ def _weekly(options: Options) -> None:
     )
     account = PayingAccount(job.policy.treasury_wallet, options.sequence)
     if options.backfill_from:
-        pay_and_settle(job, options.backfill_from, publication, account)
+        first = options.backfill_from
+        pay_and_settle(_checked_job(options, first), first, publication, account)
+        return
+    if options.imported:
+        daily = DailyResults.from_ledger(job.inputs, publication.week, job.policy)
     else:
         daily = DailyResults.from_warehouse(job.warehouse, publication.week)
-        run_weekly_report(job.inputs, daily, publication, account)
+    run_weekly_report(job.inputs, daily, publication, account)
 
 
 def _settable(query: Query) -> dict[str, Callable[[str], object]]:
     """The query's keywords that can be given as text, with the function that reads each."""
-    readers = {"date": date.fromisoformat, "str | None": str}
+    readers = {"date": date.fromisoformat, "int": int, "str | None": str}
     parameters = inspect.signature(query).parameters.values()
     return {p.name: readers[p.annotation] for p in parameters if p.annotation in readers}
 

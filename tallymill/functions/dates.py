@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -38,6 +38,13 @@ class DateRange:
         return F.col(column).between(self.first, self.last)
 
 
+def on_dates(dates: Iterable[date]) -> Column:
+    """A filter for the rows whose `date` is one of `dates`, which prunes date partitions."""
+    # Compared as day numbers: date literals before 1583 get shifted on their way to Parquet.
+    numbers = ", ".join(str((day - date(1970, 1, 1)).days) for day in sorted(dates))
+    return F.expr(f"unix_date(date) IN ({numbers})") if numbers else F.lit(False)
+
+
 def week_start(day: Column | str) -> Column:
     """The Sunday on or before `day`."""
     return F.next_day(F.date_sub(day, 7), "Sunday")

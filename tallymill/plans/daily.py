@@ -28,6 +28,15 @@ from tallymill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+INPUT_TABLES = (
+    "transfers",
+    "developer_wallets",
+    "opening_holdings",
+    "legacy_payouts",
+    "track_proportions",
+    "carryover_additions",
+)
+
 
 @dataclass(frozen=True)
 class DailyJob:
@@ -43,6 +52,12 @@ class DailyJob:
     policy: Policy = DEFAULT_POLICY
     incremental: bool = False
 
+    def require_no_gap(self, day: date) -> None:
+        """Fail unless the date before `day` is booked. Paying across a gap distorts the pool."""
+        eve = day - timedelta(days=1)
+        if day > self.policy.first_date and not self.warehouse.is_booked(eve):
+            raise ValueError(f"{eve} is not booked yet, so {day} would be paid out of order")
+
     def run_day(self, day: date) -> DataFrame:
         """Compute or recompute one date, and return its stored final payouts."""
         return self.replay(DateRange(day, day))
@@ -58,6 +73,7 @@ class DailyJob:
         """Replace `dates` in every daily table, and return their stored final payouts."""
         self.policy.require_before_horizon(dates.last)
         spark, inputs, warehouse = self.inputs.spark, self.inputs, self.warehouse
+        inputs.require(*INPUT_TABLES)
         warehouse.reopen(dates)
         calendar = budgets.budget_calendar(inputs.track_proportions, inputs.carryover_additions)
         with Scratch(spark, "daily") as scratch:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import on_dates
 from tallymill.operators.sets import stack
 from tallymill.session import in_parallel
 from tallymill.sources import schemas
@@ -68,7 +69,7 @@ class FeedStore:
         self.quarantine = LineQuarantine(spark, root, replaced_by="load_id")
 
     def ingest(self, lines: DataFrame, load_id: int) -> None:
-        """Put each line in exactly one of the two. Repeating a `load_id` replaces that load."""
+        """Put each line in exactly one of the two. Repeating a load adds nothing."""
         with Scratch(self.spark, "feed") as scratch:
             parsed = scratch.save(parse_feed(lines))
             is_accepted = F.col("status") == ACCEPTED
@@ -143,7 +144,7 @@ class MergedLedger:
 
         kept = stored.join(outgoing, "tx_hash", "left_anti")
         merged = stack(kept, incoming.withColumn("loaded_at", F.current_timestamp()))
-        return dates, merged.where(F.col("date").isin(dates))
+        return dates, merged.where(on_dates(dates))
 
 
 def _winning_deliveries(accepted: DataFrame, known: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import DateRange
+from tallymill.functions.dates import DateRange, on_dates
 from tallymill.functions.ledger import APP, is_late, is_spending
 from tallymill.functions.money import or_zero
 from tallymill.operators import balances
@@ -51,7 +51,7 @@ def refresh_late_dates(
     # The old values are written down first, because the refresh replaces their files.
     before = materialize(late.join(measures(buckets.read(), "before"), ["date", APP], "left"))
     stale = dates_of(before)
-    buckets.overwrite(spender_buckets(transfers.where(F.col("date").isin(stale)), policy))
+    buckets.overwrite(spender_buckets(transfers.where(on_dates(stale)), policy))
 
     das_before, claim_before = or_zero("das_before"), or_zero("claim_before")
     changed = (das_before != F.col("das_after")) | (claim_before != F.col("claim_after"))

@@ -28,10 +28,12 @@ def ledger_validated_load(
     return as_doubles(control_totals(ledger.read_all(), "date", "status"))
 
 
-def feed_ingest(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
+def feed_ingest(
+    spark: SparkSession, folder: str, *, load_id: int = 0, root: str | None = None
+) -> DataFrame:
     """Store the good extract lines, quarantine the rest, and return every line's outcome."""
     store = FeedStore(spark, folder_or_scratch(spark, root))
-    store.ingest(Inputs(spark, folder).transfer_feed, load_id=0)
+    store.ingest(Inputs(spark, folder).transfer_feed, load_id)
     return store.read_all().drop("file_name")
 
 

@@ -61,14 +61,22 @@ class Inputs:
             path = f"{folder or '.'}/{{{file_name}}}"
         return reader.parquet(path)
 
+    def require(self, *names: str) -> None:
+        """Fail if one of the tables doesn't exist."""
+        paths = [self._paths[name] for name in names]
+        if missing := [path for path in paths if not Location(self.spark, path).exists()]:
+            raise FileNotFoundError(f"missing input tables: {', '.join(missing)}")
+
     def check(self, *names: str) -> None:
         """Fail on a missing or mistyped column; Parquet would read a missing one as nulls."""
+        self.require(*names)
         problems = []
         for name in names:
             found = dict(self.spark.read.parquet(self._paths[name]).dtypes)
             for field in schemas.INPUTS[name]:
                 expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
-                if actual != expected:
+                # Timestamps that were stored without a zone are read as UTC.
+                if actual.removesuffix("_ntz") != expected:
                     problems.append(f"{name}.{field.name} is {actual}, expected {expected}")
         if problems:
             raise SchemaMismatch("; ".join(problems))

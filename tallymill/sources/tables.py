@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.functions.dates import on_dates
 from tallymill.session import in_parallel
 from tallymill.sources import schemas
 from tallymill.sources.files import Location
@@ -73,7 +74,7 @@ class DatedTable:
 
     def append_new_dates(self, rows: DataFrame) -> None:
         """Add the rows of those dates for which the table holds no row yet."""
-        self.append(rows.where(~F.col("date").isin(dates_of(self.read()))))
+        self.append(rows.where(~on_dates(dates_of(self.read()))))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, and no others."""
@@ -117,7 +118,10 @@ class DatedTable:
 
 
 class LoadLog(DatedTable):
-    """A dated table that grows by numbered loads. Repeating a load replaces what it wrote."""
+    """A dated table that grows by numbered loads.
+
+    A number stands for one fixed set of rows, and recording that load again adds nothing.
+    """
 
     partition_columns = ("date", "load_id")
 
@@ -176,6 +180,8 @@ class RevisedTable(DatedTable):
         self._clear_absent(map(date.fromisoformat, listed), rows)
         self._write(rows, "overwrite")
         self._marker(number, "applied").write_text("")
+        # The staged copy can be as large as the table, so it isn't kept.
+        no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self._stage}/rows")
 
 
 class LineQuarantine:

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.dates import DateRange
+from tallymill.functions.dates import DateRange, on_dates
 from tallymill.functions.money import TOKENS
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources import schemas
@@ -39,7 +39,7 @@ class Warehouse:
 
     def import_payouts(self, booked: DataFrame) -> None:
         """Take over payouts that were booked elsewhere, for dates that this warehouse never had."""
-        self.payouts.overwrite(booked.where(~booked.date.isin(sorted(self.payouts.folders()))))
+        self.payouts.overwrite(booked.where(~on_dates(self.payouts.folders())))
 
     def reopen(self, dates: DateRange) -> None:
         """Mark `dates` unfinished and empty them in every table, the final payouts first."""
@@ -68,6 +68,12 @@ class Warehouse:
             if day.isoformat() not in recorded or self._run_record(day).read_text() != "finished"
         ]
 
+    def is_booked(self, day: date) -> bool:
+        """The payouts of `day` are complete, because a run finished them or they were imported."""
+        if self._run_record(day).exists():
+            return not self.unfinished([day])
+        return not self.payouts.read([day]).isEmpty()
+
     def can_continue_from(self, day: date) -> bool:
         """A finished run ended on `day`, so its closing balances and flow totals are stored."""
         return not self.unfinished([day]) and not self.lifetime_flows.read([day]).isEmpty()

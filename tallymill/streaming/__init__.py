@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while transfers arrive.
 
-Rows can arrive weeks late and still move money, so no job uses a watermark to drop them. State
-that grows only with the apps lives in Spark's state store. State that would grow with the ledger
-lives in tables by date, of which a micro-batch reads only the dates it touches.
+Rows can arrive weeks late and still move money, so no job uses a watermark to drop them. Totals
+per app live in Spark's state store. State that would grow with the number of transfers lives in
+tables by date, of which a micro-batch reads only the dates it affects.
 """

@@ -11,7 +11,7 @@ from tallymill.sources.scratch import Scratch
 
 
 class StreamJob(ABC):
-    """A stream whose tables and checkpoint live under `root`.
+    """A stream whose tables and checkpoint live under `root`, and are only valid together.
 
     After a stop Spark hands the unfinished micro-batch over again, with the same id and rows.
     `absorb` leaves the same tables however often that happens, so each row counts exactly once.

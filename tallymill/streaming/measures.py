@@ -84,7 +84,7 @@ class WalletBalanceStream(StreamJob):
             return
         self.movements.overwrite(balances.day_movements(self.legs.read(touched)))
         current = balances.balances_when_moved(self.openings, self.movements.read())
-        self.balances.overwrite(current.where(F.col("date") >= touched[0]))
+        self.balances.overwrite(current.where(F.col("date") >= touched[0].isoformat()))
 
     def result(self) -> DataFrame:
         return self.balances.read()

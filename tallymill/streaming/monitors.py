@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import MINUTE, SECOND, date_spine, time_slot, utc_date
+from tallymill.functions.dates import MINUTE, SECOND, date_spine, on_dates, time_slot, utc_date
 from tallymill.functions.ledger import APP, HANDOUT_TYPES, SPENDING_TYPES, all_present, has_type
 from tallymill.functions.money import TOKENS, token_sum
 from tallymill.functions.windows import preceding
@@ -112,14 +112,16 @@ class SessionStream(StreamJob):
         )
         reach = utc_date(F.timestamp_micros(F.unix_micros(F.min("time")) - self.pause))
         (earliest,) = batch.select(reach).first()
-        stored = self.sessions.read().where(F.col("date") >= F.lit(earliest))
+        stored = self.sessions.read(
+            day for day in self.sessions.folders() if earliest and day >= earliest
+        )
         affected = stored.join(fragments, list(self.keys), "left_semi")
         merged = scratch.save(self._merge(stack(affected, fragments)))
 
         spanned = date_spine(utc_date("first_time"), F.col("date")).alias("date")
         dates = dates_of(merged.where("changed").select(spanned))
         unaffected = stored.join(merged, list(self.keys), "left_anti")
-        return dates, stack(unaffected, merged).where(F.col("date").isin(dates))
+        return dates, stack(unaffected, merged).where(on_dates(dates))
 
     def _merge(self, stretches: DataFrame) -> DataFrame:
         """Combine each user's stretches of activity that are at most one pause apart."""

@@ -131,6 +131,19 @@ def test_dates_from_the_horizon_on_are_rejected(backfilled):
     assert backfilled.warehouse.unfinished(DATES) == []
 
 
+def test_missing_inputs_are_noticed_before_anything_is_emptied(spark, backfilled, tmp_path):
+    with pytest.raises(FileNotFoundError, match="transfers"):
+        replace(backfilled, inputs=Inputs(spark, str(tmp_path))).run_day(DATES.first)
+    assert backfilled.warehouse.unfinished(DATES) == []
+
+
+def test_a_date_may_follow_an_imported_or_finished_date_only(backfilled):
+    for when in (backfilled.policy.first_date, DAY, day(5)):
+        backfilled.require_no_gap(when)
+    with pytest.raises(ValueError, match=f"{day(5)} is not booked"):
+        backfilled.require_no_gap(day(6))
+
+
 def test_a_week_with_an_unfinished_date_is_not_settled(spark, job, tmp_path):
     publication = Publication(spark, str(tmp_path / "reports"), date(2020, 2, 23))
     with pytest.raises(UnfinishedWeek, match="2020-02-02"):

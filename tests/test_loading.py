@@ -111,6 +111,16 @@ def test_a_repeated_ingest_keeps_each_line_once(spark, feed, tmp_path):
     assert rows_of(store.quarantine.read()) == [(2, "a", "junk", "malformed")]
 
 
+def test_dates_at_the_ends_of_the_calendar_do_not_stop_a_load(spark, feed, tmp_path):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    lines = feed(a=[line(tx_hash=text, date=text, time=f"{text}T00:00:00Z") for text in days])
+    store, merged = FeedStore(spark, str(tmp_path)), MergedLedger(spark, str(tmp_path))
+    store.ingest(lines, load_id=0)
+    merged.merge(lines)
+    for table in (store.accepted, merged.table):
+        assert [str(found) for (found,) in rows_of(table.read(), "date")] == days
+
+
 def test_a_reload_replaces_its_dates_in_store_and_quarantine(spark, tmp_path):
     store = ValidatedLedger(spark, str(tmp_path / "store"))
     first = [transfer("p2p", "u", "v", -1), transfer("p2p", "u", "v", 2, at(days=-1))]

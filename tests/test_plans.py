@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallymill import Inputs
-from tallymill.functions.dates import DateRange
+from tallymill.functions.dates import DateRange, on_dates
 from tallymill.operators import balances, spenders
 from tallymill.queries.catalog import all_queries
-from tests.support.rows import DAY, at, transfer
+from tests.support.rows import DAY, at, day, transfer
 
 QUERIES = all_queries()
 
@@ -74,6 +74,12 @@ def test_spender_counts_read_one_partition_and_only_their_columns(inputs, plan):
     assert "SortAggregate" not in text
 
 
+def test_a_list_of_dates_prunes_every_scan_behind_the_buckets(inputs, plan):
+    text = plan(spenders.spender_buckets(inputs.transfers).where(~on_dates([DAY, day(3)])))
+    pruned = re.findall(r"PartitionFilters: .*NOT unix_date\(date\) IN", text)
+    assert len(pruned) == text.count("ReadSchema:") >= 2
+
+
 def test_a_small_register_is_broadcast(inputs, plan):
     assert re.search(r"BroadcastHashJoin LeftSemi", plan(one_day_of_holdings(inputs)))
 
