@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Window, WindowSpec
 
 
-def running(keys: Sequence[str], *order: Column | str) -> WindowSpec:
+def running(keys: Sequence[Column | str], *order: Column | str) -> WindowSpec:
     """A group's rows up to and including this one. Tied rows are taken one at a time."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def preceding(keys: Sequence[str], *order: Column | str) -> WindowSpec:
+def preceding(keys: Sequence[Column | str], *order: Column | str) -> WindowSpec:
     """A group's rows before this one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

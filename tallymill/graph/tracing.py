@@ -14,6 +14,9 @@ from tallymill.sources.scratch import Scratch, materialize
 # Up to this many frontier wallets (some 50 MB) are broadcast, so the payments need no shuffle.
 MAX_BROADCAST_WALLETS = 500_000
 
+# Long chains take many iterations, so from time to time the payments are thinned out.
+PRUNE_EVERY = 10
+
 
 def trace_funds(transfers: DataFrame, origin: str) -> DataFrame:
     """The wallets reached from `origin` by payments at strictly increasing times.
@@ -40,9 +43,17 @@ def trace_funds(transfers: DataFrame, origin: str) -> DataFrame:
                 break
             senders = F.broadcast(frontier) if size <= MAX_BROADCAST_WALLETS else frontier
             reached = scratch.save(_extend(reached, senders, steps))
+            if iteration % PRUNE_EVERY == 0:
+                steps = scratch.save(_still_useful(steps, reached))
         return materialize(reached.drop("improved_in"))
 
 
+def _still_useful(steps: DataFrame, reached: DataFrame) -> DataFrame:
+    """The payments that could yet give their recipient an earlier arrival."""
+    known = steps.join(reached, "wallet", "left")
+    return known.where("first_reached IS NULL OR time < first_reached").select(steps.columns)
+
+
 def _extend(reached: DataFrame, frontier: DataFrame, steps: DataFrame) -> DataFrame:
     """Take one more payment from every frontier wallet, and keep the better arrivals."""
     senders = frontier.selectExpr("wallet AS source", "first_reached AS funded", "improved_in")

@@ -25,9 +25,8 @@ def with_latest_event(
     """
     details = [column for column in events.columns if column not in (*keys, "time")]
     marks = events.select(*keys, "time", F.struct("time", *details).alias(name))
-    timeline = materialize(stack(rows.withColumn("_is_row", F.lit(True)), marks)).withColumn(
-        "_slot", time_slot("time", slot_length)
-    )
+    merged = materialize(stack(rows.withColumn("_is_row", F.lit(True)), marks))
+    timeline = merged.withColumn("_slot", time_slot("time", slot_length))
     carried = (
         timeline.groupBy(*keys, "_slot")
         .agg(F.max(name).alias(name), F.bool_or("_is_row").alias("_has_rows"))

@@ -13,7 +13,13 @@ from tallymill.policy import DEFAULT_POLICY, TRACKS, Policy
 
 _PROPORTIONS = [f"{track}_proportion" for track in TRACKS]
 
-# The windows below have no partition key. They only see rows already reduced to one per date.
+
+def _whole_calendar() -> list[Column]:
+    """A window key that puts all dates in one partition, for rows reduced to one per date.
+
+    The calendar bounds such a window. Without any key, Spark would warn about it on every run.
+    """
+    return [F.isnull("date")]
 
 
 def budget_calendar(proportions: DataFrame, additions: DataFrame) -> DataFrame:
@@ -31,8 +37,9 @@ def budget_calendar(proportions: DataFrame, additions: DataFrame) -> DataFrame:
             F.sum(payout("amount")).alias("added"),
         )
     )
+    added_to_date = F.sum("added").over(running(_whole_calendar(), "date"))
     return (
-        dates.withColumn("additions", or_zero(F.sum("added").over(running([], "date"))))
+        dates.withColumn("additions", or_zero(added_to_date))
         .where("planned")
         .select("date", *_PROPORTIONS, "additions")
     )
@@ -41,7 +48,7 @@ def budget_calendar(proportions: DataFrame, additions: DataFrame) -> DataFrame:
 def with_paid_to_date(calendar: DataFrame, payouts: DataFrame) -> DataFrame:
     """Add the last date and the total of the `payouts` before each date; null without any."""
     daily = payouts.groupBy("date").agg(F.sum(payout("total_payout")).alias("paid"))
-    earlier = preceding([], "date", F.asc_nulls_first("paid"))
+    earlier = preceding(_whole_calendar(), "date", F.asc_nulls_first("paid"))
     history = {
         "last_paid_date": F.max(F.when(all_present("paid"), F.col("date"))).over(earlier),
         "paid_to_date": F.sum("paid").over(earlier),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.sources.sizes import fits_broadcast_limit
+
 SALTS = 32
 
 
@@ -18,15 +20,9 @@ def lookup_join(
     later steps from reusing the join's partitioning. That would undo their own slicing of a hot
     key, and stop Spark from splitting a partition that identical rows still make too large.
     """
-    if _fits_broadcast_limit(lookup):
+    if fits_broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     # A random salt would keep later filters, such as a date range, from reaching the scan.
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast_limit(table: DataFrame) -> bool:
-    """By the optimizer's size for `table`, which comes from the sizes of the files it reads."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -100,6 +100,10 @@ class Publication:
         self.folder = f"{root}/{run_date.isoformat()}"
         self.staging_folder = f"{root}/staging"
 
+    def set_status(self, status: str) -> None:
+        """Tell readers of the folder whether its outputs are complete and belong together."""
+        Location(self.spark, f"{self.folder}/status").write_text(status)
+
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """A working table of the run. It may hold personal data, so it lies outside `folder`."""
         return replace_table(as_doubles(rows), f"{self.staging_folder}/{name}")
@@ -137,7 +141,8 @@ class Publication:
         in_parallel(self.spark, [write_batches, write_unpayable])
         published = documents.read_json_lines(self.spark, path, schemas.PAYMENT_BATCHES)
         # Envelopes of an earlier run are always renewed, so that nobody signs outdated amounts.
-        if self.with_envelopes or Location(self.spark, f"{self.folder}/envelopes").exists():
+        earlier = Location(self.spark, f"{self.folder}/envelopes").children()
+        if self.with_envelopes or any(name.startswith("batch=") for name in earlier):
             self.envelopes(published)
         return published
 
@@ -206,6 +211,7 @@ def run_weekly_report(
         publication.leaderboard(ranked)
         return ranked
 
+    publication.set_status("publishing")
     board, batches, _, *published = in_parallel(
         spark,
         [
@@ -215,6 +221,7 @@ def run_weekly_report(
             *(partial(publication.sheet, name, rows) for name, rows in sheets.items()),
         ],
     )
+    publication.set_status("published")
     return WeeklyReport(
         summary, dict(zip(sheets, published, strict=True)), board, instructions, batches
     )

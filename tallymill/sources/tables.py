@@ -14,6 +14,9 @@ from tallymill.functions.dates import on_dates
 from tallymill.session import in_parallel
 from tallymill.sources import schemas
 from tallymill.sources.files import Location
+from tallymill.sources.sizes import reads_little
+
+SMALL_WRITE_TASKS = 8
 
 
 def dates_of(rows: DataFrame) -> list[date]:
@@ -106,7 +109,11 @@ class DatedTable:
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Arranged so that a small date gets one file, and a large one is split over many tasks."""
-        return self._conform(rows).hint("rebalance", "date")
+        conformed = self._conform(rows)
+        if reads_little(conformed):
+            # Rebalancing would leave all dates to one task, which opens their files one by one.
+            return conformed.repartition(SMALL_WRITE_TASKS, "date")
+        return conformed.hint("rebalance", "date")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")

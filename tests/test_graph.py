@@ -59,6 +59,16 @@ def test_the_earliest_chain_need_not_be_the_shortest(ledger):
     ]
 
 
+def test_funds_are_traced_to_the_end_of_a_long_chain(ledger):
+    chain = [f"w{number:02}" for number in range(24)]
+    steps = [transfer("p2p", *link, 1, at(hour)) for hour, link in enumerate(pairwise(chain), 1)]
+    shortcut = transfer("other", chain[0], chain[-1], 1, at(99))
+    assert rows_of(tracing.trace_funds(ledger(*steps, shortcut), chain[0])) == [
+        *((wallet, at(hops), hops) for hops, wallet in enumerate(chain[1:-1], start=1)),
+        (chain[-1], at(23), 1),
+    ]
+
+
 def test_scores_follow_amounts_and_sinks_share_theirs_with_everyone(ledger):
     rows = ledger(transfer("p2p", "a", "b", 3), transfer("p2p", "a", "c", 1))
     base = 0.15 / 3 + 0.85 * (2 / 3) / 3

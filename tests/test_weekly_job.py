@@ -15,6 +15,7 @@ from tallymill.functions.ledger import APP
 from tallymill.operators import reports, settlement
 from tallymill.plans.weekly import DailyResults, Publication, run_weekly_report
 from tests.support.compare import rows_of
+from tests.support.faults import stopped_at
 from tests.support.rows import DAY, amount_for, day, payout, registration, write_inputs
 
 WEEK = DateRange(DAY, day(6))
@@ -161,5 +162,11 @@ def test_a_run_publishes_everything_and_a_rerun_replaces_only_that(spark, public
     assert [name for name, text in outputs.items() if "sam" in text.lower()] == ["payout_csv"]
     assert json.loads(outputs["unpayable"])[APP] == "B"
     assert len(list(Path(publication.staging_folder).iterdir())) == 6
+
+    status = Path(publication.folder, "status")
+    with stopped_at(Publication, "sheet", lambda _, name, rows: name == "hold"):
+        run()
+    assert status.read_text() == "publishing"
     assert run() == outputs
+    assert status.read_text() == "published"
     assert other_week.exists()
