@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from itertools import accumulate
 
 from hypothesis import given
@@ -56,6 +57,15 @@ def test_a_renamed_app_has_one_demand_row(ledger, table):
     assert rows_of(demand.buy_demand(rows, paid), APP, NAME, "buy_demand") == [("A", "New", 25)]
 
 
+def test_demand_is_rounded_after_netting_with_halves_away_from_zero(ledger, table):
+    rows = ledger(transfer("earn", "w", "u", 1), transfer("earn", "w", "u", 0, app="B"))
+    paid = table("payout_history", [payout(app, day(-1), buy=0.000015) for app in "AB"])
+    assert rows_of(demand.buy_demand(rows, paid), APP, "buy_demand") == [
+        ("A", Decimal("0.99999")),
+        ("B", Decimal("-0.00002")),
+    ]
+
+
 def test_a_name_that_returns_starts_a_new_spell(ledger):
     names = {0: "X", 3: "X", 4: "x", 9: "X"}
     rows = ledger(*(transfer("p2p", "u", "v", 1, at(days=n), name=names[n]) for n in names))
