@@ -7,14 +7,12 @@ touches the ledger.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import DateRange
 from tallymill.functions.ledger import APP
 from tallymill.operators import accounts, allocation, budgets, claims
 from tallymill.policy import DEFAULT_POLICY, Policy
@@ -33,41 +31,55 @@ class Payday:
     final: DataFrame
 
 
-def pay_in_order(
-    dates: DateRange,
-    measures: DataFrame,
-    opening_accounts: DataFrame,
-    calendar: DataFrame,
-    scratch: Scratch,
-    policy: Policy = DEFAULT_POLICY,
-) -> Iterator[Payday]:
-    """Yield the `Payday` of each of `dates`, from its `app_measures` and the `budget_calendar`."""
-    plans = {row.date: row for row in calendar.where(dates.covers()).collect()}
-    claim_columns = claims.claim_columns(policy)
-    budget_columns = budgets.budget_columns(policy)
-    account_totals = accounts.account_totals()
-    claim_totals, prorated = allocation.claim_totals(), allocation.prorated_payouts()
-    payout_totals, dampened = allocation.payout_totals(), allocation.dampened_payouts(policy)
-
-    standing = opening_accounts
-    for day in dates:
+class PayoutSequence:
+    """Pays dates in order, starting from the `standing` accounts and keeping them up to date.
+
+    `calendar` is the `budget_calendar` of those dates. Only its rows and two rows of totals per
+    date are collected; everything per app stays in tables under `scratch`.
+    """
+
+    def __init__(
+        self,
+        standing: DataFrame,
+        calendar: DataFrame,
+        scratch: Scratch,
+        policy: Policy = DEFAULT_POLICY,
+    ) -> None:
+        self._scratch = scratch
+        self._standing = scratch.save(standing)
+        self._calendar = {row.date: row for row in calendar.collect()}
+        # The formulas are the same for every date, so they are built once.
+        self._claims = claims.claim_columns(policy)
+        self._budgets = budgets.budget_columns(policy)
+        self._account_totals = accounts.account_totals()
+        self._claim_totals = allocation.claim_totals()
+        self._prorated = allocation.prorated_payouts()
+        self._payout_totals = allocation.payout_totals()
+        self._dampened = allocation.dampened_payouts(policy)
+
+    def pay(self, day: date, measures: DataFrame) -> Payday:
+        """Compute the next date from its rows of `app_measures`, and credit the accounts."""
         # Idle apps stay in with claims of 0, which carries their accounts forward.
-        apps = measures.where(F.col("date") == day).join(standing, APP, "full")
-        claimed = scratch.save(apps.withColumns(claim_columns))
-        if day in plans:
-            totals = claimed.select(*claim_totals, *account_totals).first()
-            with_budgets = claimed.withColumns(_constants(plans[day], totals)).withColumns(
-                budget_columns
-            )
-            merged = allocation.merge_tracks(with_budgets.withColumns(prorated))
-            with_totals = merged.withColumns(_constants(merged.select(payout_totals).first()))
-            final = allocation.payout_rows(with_totals.withColumns(dampened))
+        apps = measures.where(F.col("date") == day).join(self._standing, APP, "full")
+        claimed = self._scratch.save(apps.withColumns(self._claims))
+        if day in self._calendar:
+            merged = self._merge(claimed, self._calendar[day])
+            final = self._dampen(merged)
         else:
             merged = final = no_rows(claimed.sparkSession, schemas.PAYOUTS)
-        yield Payday(day, claimed, merged, final)
 
-        carried = claimed.selectExpr(*accounts.ACCOUNT_COLUMNS)
-        standing = carried.unionByName(accounts.entries(final)).groupBy(APP).agg(*account_totals)
+        entries = claimed.selectExpr(*accounts.ACCOUNT_COLUMNS).unionByName(accounts.entries(final))
+        self._standing = entries.groupBy(APP).agg(*self._account_totals)
+        return Payday(day, claimed, merged, final)
+
+    def _merge(self, claimed: DataFrame, planned: Row) -> DataFrame:
+        totals = claimed.select(*self._claim_totals, *self._account_totals).first()
+        with_budgets = claimed.withColumns(_constants(planned, totals)).withColumns(self._budgets)
+        return allocation.merge_tracks(with_budgets.withColumns(self._prorated))
+
+    def _dampen(self, merged: DataFrame) -> DataFrame:
+        with_totals = merged.withColumns(_constants(merged.select(self._payout_totals).first()))
+        return allocation.payout_rows(with_totals.withColumns(self._dampened))
 
 
 def _constants(*rows: Row) -> dict[str, Column]:

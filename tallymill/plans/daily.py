@@ -18,7 +18,7 @@ from tallymill.functions.dates import DateRange
 from tallymill.functions.ledger import APP
 from tallymill.operators import accounts, activity, balances, budgets, claims
 from tallymill.operators.demand import demand_rows
-from tallymill.operators.recurrence import Payday, pay_in_order
+from tallymill.operators.recurrence import Payday, PayoutSequence
 from tallymill.operators.spenders import spender_buckets
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.session import in_parallel
@@ -72,27 +72,29 @@ class DailyJob:
     def replay(self, dates: DateRange) -> DataFrame:
         """Replace `dates` in every daily table, and return their stored final payouts."""
         self.policy.require_before_horizon(dates.last)
-        spark, inputs, warehouse = self.inputs.spark, self.inputs, self.warehouse
-        inputs.require(*INPUT_TABLES)
-        warehouse.reopen(dates)
-        calendar = budgets.budget_calendar(inputs.track_proportions, inputs.carryover_additions)
+        self.inputs.require(*INPUT_TABLES)
+        self.warehouse.reopen(dates)
+        spark = self.inputs.spark
         with Scratch(spark, "daily") as scratch:
-            measures, standing = in_parallel(
+            measures, sequence = in_parallel(
                 spark,
-                [partial(self._measure, dates, scratch), partial(self._accounts, dates, scratch)],
+                [partial(self._measure, dates, scratch), partial(self._sequence, dates, scratch)],
             )
-            paydays = pay_in_order(dates, measures, standing, calendar, scratch, self.policy)
-            payday = next(paydays)
-            while payday:
+            first, *later = dates
+            payday = sequence.pay(first, measures)
+            for day in later:
                 # A date is stored while the next is computed, and before the next is stored.
-                steps = [partial(self._store, payday), partial(next, paydays, None)]
+                steps = [partial(self._store, payday), partial(sequence.pay, day, measures)]
                 _, payday = in_parallel(spark, steps)
-        return warehouse.payouts.read(dates)
+            self._store(payday)
+        return self.warehouse.payouts.read(dates)
 
-    def _accounts(self, dates: DateRange, scratch: Scratch) -> DataFrame:
-        """What each app had been paid when the range begins."""
-        booked, legacy = self.warehouse.payouts.read(), self.inputs.legacy_payouts
-        return scratch.save(accounts.accounts_before(booked, legacy, dates.first))
+    def _sequence(self, dates: DateRange, scratch: Scratch) -> PayoutSequence:
+        """The range's budgets, and what each app had been paid when it begins."""
+        inputs, booked = self.inputs, self.warehouse.payouts.read()
+        standing = accounts.accounts_before(booked, inputs.legacy_payouts, dates.first)
+        calendar = budgets.budget_calendar(inputs.track_proportions, inputs.carryover_additions)
+        return PayoutSequence(standing, calendar.where(dates.covers()), scratch, self.policy)
 
     def _measure(self, dates: DateRange, scratch: Scratch) -> DataFrame:
         """Store the range's spender buckets and holdings, and return its `app_measures`."""
