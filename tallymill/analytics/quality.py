@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import date_spine, utc_date
 from tallymill.functions.ledger import APP, KNOWN_TYPES, NAME, all_present, has_type, is_late
 from tallymill.functions.money import or_zero, token_sum
+from tallymill.operators.repeats import transfer_fingerprint
 from tallymill.operators.sets import stack
 from tallymill.policy import DEFAULT_POLICY, TRACKS, Policy
-from tallymill.sources import schemas
 
 # A memo names its app as `1-<app>-`, followed by anything.
 MEMO_APP = r"\A1-([A-Za-z0-9]{3,4})-"
@@ -18,23 +18,6 @@ MEMO_APP = r"\A1-([A-Za-z0-9]{3,4})-"
 PROPORTION_TOLERANCE = 1e-6
 
 
-def transfer_fingerprint() -> Column:
-    """A SHA-256 that is equal for deliveries of the same transfer, whenever they were loaded.
-
-    It lets repeats be found by shuffling 32 bytes instead of rows with kilobytes of free text.
-    """
-    # Adding 0 makes -0.0 and 0.0 the same amount.
-    canonical = {"time": "unix_micros(time)", "date": "unix_date(date)", "amount": "amount + 0D"}
-    texts = [
-        f"CAST({canonical.get(name, name)} AS STRING)"
-        for name in schemas.TRANSFERS.names
-        if name != "loaded_at"
-    ]
-    # Each value follows its length, so no text can pass for a separator or for a null.
-    fields = ", ".join(f"coalesce(octet_length({text}), -1), {text}" for text in texts)
-    return F.unhex(F.sha2(F.expr(f"concat_ws(':', {fields})"), 256))
-
-
 def control_totals(transfers: DataFrame, *keys: str) -> DataFrame:
     """Rows, transactions and amount per `keys`, for reconciling a store with its source."""
     return transfers.groupBy(*keys).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -17,6 +18,8 @@ from tallymill.session import in_parallel
 from tallymill.sources.files import Location
 from tallymill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def wallet_behaviour(transfers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row of numeric features per spending `wallet`, from one pass over the ledger.
@@ -102,6 +105,7 @@ class FakeSpenderModel:
             ],
         )
         self._report.write_text(json.dumps(quality))
+        log.info("quality on the test wallets: %s", quality)
         return scored.select("wallet", "split", "score").fillna({"split": "unlabelled"})
 
     def score(self, transfers: DataFrame) -> DataFrame:

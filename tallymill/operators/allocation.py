@@ -72,7 +72,7 @@ def prorated_payouts(tracks: Sequence[str] = TRACKS) -> dict[str, Column]:
 def payout_totals() -> list[Column]:
     """The aggregates over a date's merged payouts that `dampened_payouts` reads."""
     return [
-        *(payout_sum(f"{track}_payout").alias(f"{track}_total") for track in TRACKS),
+        *(F.sum(payout(f"{track}_payout")).alias(f"{track}_total") for track in TRACKS),
         *(F.max(payout(f"{track}_payout")).alias(f"{track}_top") for track in TRACKS),
     ]
 
@@ -83,11 +83,14 @@ def dampened_payouts(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
     slope = (policy.monopoly_ceiling - threshold) / (1 - threshold)
 
     def dampened(track: str) -> Column:
-        own, total, exact_top = (F.col(f"{track}_{c}") for c in ("payout", "total", "top"))
-        top = exact_top.cast("double")
+        own = F.col(f"{track}_payout")
+        exact_total, exact_top = payout(f"{track}_total"), payout(f"{track}_top")
+        # Subtracted as decimals: beside a leader with nearly everything, doubles would cancel.
+        rest = (exact_total - exact_top).cast("double")
+        total, top = exact_total.cast("double"), exact_top.cast("double")
         allowed = total * threshold
         leader_gets = allowed + (top - allowed) * slope
-        others_get = or_zero(F.try_divide((total - leader_gets) * own, total - top))
+        others_get = or_zero(F.try_divide((total - leader_gets) * own, rest))
         cut_back = F.when(payout(own) == exact_top, leader_gets).otherwise(others_get)
         return F.when(F.try_divide(top, total) > threshold, cut_back).otherwise(own)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -23,6 +24,8 @@ from tallymill.sources.inputs import Inputs
 from tallymill.sources.tables import replace_table
 from tallymill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class UnfinishedWeek(RuntimeError):
     """The daily job has not finished every date of the week that is to be settled."""
@@ -222,6 +225,7 @@ def run_weekly_report(
         ],
     )
     publication.set_status("published")
+    log.info("published %s to %s in %s", week.first, week.last, publication.folder)
     return WeeklyReport(
         summary, dict(zip(sheets, published, strict=True)), board, instructions, batches
     )

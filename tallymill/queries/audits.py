@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import audit, quality
 from tallymill.functions.money import as_doubles
+from tallymill.plans import impact
 from tallymill.plans.booked import BookedView
+from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources.inputs import Inputs
 
 
@@ -52,6 +54,17 @@ def payout_explanation(spark: SparkSession, folder: str) -> DataFrame:
     return audit.payout_explanation(view.prorated_claims, view.final_payouts)
 
 
+def flat_reward_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each app would gain or lose if spenders had kept earning the flat reward."""
+    never_tiered = Policy(tiered_from=DEFAULT_POLICY.horizon)
+    return as_doubles(impact.policy_impact(Inputs(spark, folder), never_tiered))
+
+
+def repeat_delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each app would gain or lose if repeated deliveries were dropped from the ledger."""
+    return as_doubles(impact.repeat_impact(Inputs(spark, folder)))
+
+
 def payout_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The booked payouts that are doubled, negative, or went to an idle or excluded app."""
     inputs = Inputs(spark, folder)

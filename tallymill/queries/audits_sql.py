@@ -2,7 +2,7 @@
 
 from tallymill.queries.loading_sql import LATE
 from tallymill.queries.measures_sql import AMOUNT, WEEK_START
-from tallymill.queries.payouts_sql import AS_BOOKED
+from tallymill.queries.payouts_sql import AS_BOOKED, DAMPENED_PAYOUTS, TIERS_APPLY
 from tallymill.queries.weekly_sql import cents
 
 DISTINCT_TRANSFERS = "SELECT DISTINCT * EXCLUDE (loaded_at) FROM transfers"
@@ -124,6 +124,23 @@ FROM prorated LEFT JOIN dampened_apps USING (date, digital_service_id)
 WHERE claim <> 0
 """
 
+
+def _impact(alternative: str) -> str:
+    return f"""
+    SELECT digital_service_id, fsum(was) AS current_total, fsum(would_be) AS alternative_total,
+           round(alternative_total - current_total, 5) AS difference
+    FROM (SELECT digital_service_id, total_payout AS was, 0 AS would_be FROM ({DAMPENED_PAYOUTS})
+          UNION ALL
+          SELECT digital_service_id, 0, total_payout FROM ({alternative}))
+    GROUP BY digital_service_id"""
+
+
+FLAT_REWARD_IMPACT = _impact(DAMPENED_PAYOUTS.replace(TIERS_APPLY, "false"))
+
+REPEAT_DELIVERY_IMPACT = _impact(
+    f"WITH transfers AS ({DISTINCT_TRANSFERS}) FROM ({DAMPENED_PAYOUTS})"
+)
+
 PAYOUT_HISTORY_AUDIT = """
 SELECT * FROM (
     SELECT date, digital_service_id, count(*) AS booked_rows, fsum(total_payout) AS total_payout,

@@ -25,6 +25,8 @@ WHERE date < DATE '2021-01-01'
 GROUP BY date, carryover_total
 """
 
+TIERS_APPLY = "date >= DATE '2020-02-01'"
+
 # Common table expressions that depend on the ledger alone.
 LEDGER_MEASURES = f"""
 buckets AS ({measures_sql.SPENDER_BUCKETS}),
@@ -49,7 +51,7 @@ capped AS (
     GROUP BY date, digital_service_id, digital_service_name, holdings),
 claims AS (
     SELECT date, digital_service_id, digital_service_name, 'spend' AS track, 1 AS position,
-           if(date >= DATE '2020-02-01', max_payout_feb_onwards, max_payout_jan)::DOUBLE AS claim
+           if({TIERS_APPLY}, max_payout_feb_onwards, max_payout_jan)::DOUBLE AS claim
     FROM buckets
     UNION ALL
     SELECT date, digital_service_id, digital_service_name, 'hold', 2,
@@ -69,15 +71,19 @@ paid_apps AS (
             sum(if(position = 3, payout, 0))] AS tracks
     FROM prorated GROUP BY date, digital_service_id
     HAVING sum(payout ORDER BY position) > 0),
-standings AS (
-    SELECT *, fsum(x) OVER track AS t, max(x) OVER track AS m
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY date, position ORDER BY x DESC) AS place
     FROM (SELECT * EXCLUDE (tracks), unnest([1, 2, 3]) AS position, unnest(tracks) AS x
-          FROM paid_apps)
-    WINDOW track AS (PARTITION BY date, position)),
+          FROM paid_apps)),
+standings AS (
+    SELECT *, fsum(x) OVER track AS t, max(x) OVER track AS m,
+           fsum(if(place > 1, x, 0)) OVER track AS rest
+    FROM placed WINDOW track AS (PARTITION BY date, position)),
 dampened_apps AS (
     SELECT date, digital_service_id, name,
-           list(CASE WHEN t = 0 OR m / t <= 0.5 THEN x WHEN x = m THEN (t + m) / 3 WHEN t = m THEN 0
-                     ELSE (t - (t + m) / 3) * x / (t - m) END ORDER BY position) AS tracks
+           list(CASE WHEN t = 0 OR m / t <= 0.5 THEN x WHEN x = m THEN (t + m) / 3
+                     WHEN rest = 0 THEN 0 ELSE (t - (t + m) / 3) * x / rest END
+                ORDER BY position) AS tracks
     FROM standings GROUP BY ALL)
 """
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,12 @@ class Inputs:
         self.spark = spark
         self._paths = {name: f"{folder}/{name}.parquet" for name in schemas.INPUTS} | paths
 
+    def with_transfers(self, transfers: DataFrame) -> Inputs:
+        """The same inputs with another ledger, such as a cleaned or a filtered one."""
+        changed = copy(self)
+        changed.transfers = transfers
+        return changed
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now."""
         declared = schemas.INPUTS[name]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.analytics.quality import transfer_fingerprint
 from tallymill.functions.money import token_sum
+from tallymill.operators.repeats import first_deliveries
 from tallymill.plans.loading import FeedStore
 from tallymill.sources import schemas
 from tallymill.sources.feed import ACCEPTED
@@ -47,15 +47,11 @@ class DistinctLedgerStream(StreamJob):
         self.ledger = LoadLog(spark, root, "distinct_ledger", columns)
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        # Spark applies a limit on row_number before the shuffle too, so copies collapse early.
-        delivery = F.row_number().over(Window.partitionBy("fingerprint").orderBy("loaded_at"))
-        firsts = (
-            batch.withColumn("fingerprint", transfer_fingerprint())
-            .withColumn("delivery", delivery)
-            .where(F.col("delivery") == 1)
-        )
-        seen = self.ledger.read(dates_of(batch)).where(F.col("load_id") < batch_id)
-        self.ledger.record(batch_id, firsts.join(seen, "fingerprint", "left_anti"))
+        unseen = first_deliveries(batch)
+        if batch_id > 0:
+            seen = self.ledger.read(dates_of(batch)).where(F.col("load_id") < batch_id)
+            unseen = unseen.join(seen, "fingerprint", "left_anti")
+        self.ledger.record(batch_id, unseen)
 
     def result(self) -> DataFrame:
         return self.ledger.read().select(schemas.TRANSFERS.names)

@@ -80,6 +80,7 @@ def test_a_track_pays_the_lesser_of_claims_and_budget(prorate, claims, budget):
         ([60, 30, 10], [160 / 3, 35, 35 / 3]),
         ([80, 20], [60, 40]),
         ([90, 0], [60, 0]),
+        ([3e8, 1e-8], [2e8, 1e8]),
         ([90, 5, -5], [60, 0, 0]),
         ([5, -5], [5, -5]),
         ([0, 0], [0, 0]),

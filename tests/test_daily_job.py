@@ -74,8 +74,8 @@ def test_incremental_runs_need_only_their_own_date_of_the_ledger(job, backfilled
     incremental = replace(job, incremental=True)
     incremental.run_day(DATES.first)
     for when in list(DATES)[1:]:
-        job.inputs.transfers = ledger.where(ledger.date == when)
-        incremental.run_day(when)
+        one_date = job.inputs.with_transfers(ledger.where(ledger.date == when))
+        replace(incremental, inputs=one_date).run_day(when)
     assert contents(job) == contents(backfilled)
 
 
