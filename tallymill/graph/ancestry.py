@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import has_type, joins_two_wallets
 from tallymill.functions.money import or_zero
+from tallymill.operators.lookup import with_group_totals
 from tallymill.operators.sets import stack
 from tallymill.sources.scratch import Scratch
 
@@ -23,8 +24,8 @@ def creation_roots(transfers: DataFrame) -> DataFrame:
     )
     scratch = Scratch(transfers.sparkSession, "ancestry")
     rooted, looping = _climb(parents, scratch)
-    families = scratch.save(rooted.groupBy("ancestor").agg(F.count("*").alias("family_size")))
-    placed = rooted.join(families, "ancestor").selectExpr(
+    sized = with_group_totals(rooted, "ancestor", spread_by="wallet", family_size=(F.sum, F.lit(1)))
+    placed = sized.selectExpr(
         "wallet", "parent", "ancestor AS root", "CAST(depth AS INT)", "family_size"
     )
     return stack(placed, looping.select("wallet", "parent"))

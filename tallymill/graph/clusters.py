@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import has_type, joins_two_wallets
+from tallymill.operators.lookup import with_group_totals
 from tallymill.sources.scratch import Scratch, materialize
 
 LINKS_PER_CHUNK = 500_000
@@ -23,10 +24,13 @@ def wallet_clusters(transfers: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK
         F.least("source", "destination").alias("a"), F.greatest("source", "destination").alias("b")
     )
     members = connected_components(links.distinct(), links_per_chunk)
-    clusters = members.groupBy("component").agg(
-        F.min("wallet").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return members.join(materialize(clusters), "component").drop("component")
+    return with_group_totals(
+        members,
+        "component",
+        spread_by="wallet",
+        cluster_id=(F.min, "wallet"),
+        cluster_size=(F.sum, F.lit(1)),
+    ).drop("component")
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:

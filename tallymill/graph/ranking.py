@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import has_type, joins_two_wallets
 from tallymill.functions.money import or_zero
+from tallymill.operators.lookup import with_group_totals
 from tallymill.sources.scratch import Scratch, materialize
 
 
@@ -21,12 +22,11 @@ def flow_rank(transfers: DataFrame, iterations: int = 10, damping: float = 0.85)
         flows = scratch.save(
             payments.groupBy("source", "destination").agg(F.sum("amount").alias("amount"))
         )
-        ends = flows.selectExpr("stack(2, source, amount, destination, NULL) AS (wallet, amount)")
-        wallets = scratch.save(ends.groupBy("wallet").agg(F.sum("amount").alias("paid_out")))
+        ends = flows.select(F.explode(F.array("source", "destination")).alias("wallet"))
+        wallets = scratch.save(ends.distinct())
+        payers = with_group_totals(flows, "source", spread_by="destination", out=(F.sum, "amount"))
         edges = scratch.save(
-            flows.withColumnRenamed("source", "wallet")
-            .join(wallets, "wallet")
-            .selectExpr("wallet", "destination", "amount / paid_out AS share")
+            payers.selectExpr("source AS wallet", "destination", "amount / out AS share")
         )
         even_share = 1 / max(wallets.count(), 1)
 

@@ -1,13 +1,17 @@
-"""Joining many rows to a lookup table that grows with the data, when one key may dominate."""
+"""Attaching values per key to many rows, when one key may hold a large share of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.sources.sizes import fits_broadcast_limit
 
-SALTS = 32
+# A lookup is copied once per salt. Group totals are not, so they can afford many more.
+LOOKUP_SALTS = 32
+GROUP_SALTS = 4_096
 
 
 def lookup_join(
@@ -23,6 +27,27 @@ def lookup_join(
     if fits_broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     # A random salt would keep later filters, such as a date range, from reaching the scan.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), LOOKUP_SALTS))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    key: str,
+    *,
+    spread_by: str,
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Add aggregates over each row's group, like a window that needs no group in one task.
+
+    Each keyword names a column and gives its aggregate (`sum`, `min` or `max`) and its input.
+    Rows with a null `key` are left out.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), GROUP_SALTS))
+    parts = salted.groupBy(key, "_salt").agg(
+        *(combine(value).alias(name) for name, (combine, value) in totals.items())
+    )
+    group = Window.partitionBy(key)
+    whole = {name: combine(name).over(group) for name, (combine, _) in totals.items()}
+    return salted.join(parts.withColumns(whole), [key, "_salt"]).drop("_salt")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange, utc_date, week_start
 from tallymill.operators.asof import with_latest_event
-from tallymill.operators.lookup import lookup_join
+from tallymill.operators.lookup import lookup_join, with_group_totals
 from tallymill.operators.ordering import with_position
 from tallymill.sources.files import Location, OwnedFolder
 from tallymill.sources.scratch import Scratch
@@ -48,6 +48,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, many_partitions, how):
     assert_identical(salted, rows.join(lookup, "key", how))
 
 
+def test_salted_group_totals_equal_a_plain_window(spark, many_partitions):
+    rows = spark.range(10_000).selectExpr("least(id DIV 2, 3) AS key", "id")
+    salted = with_group_totals(rows, "key", spread_by="id", low=(F.min, "id"), total=(F.sum, "id"))
+    plain = rows.selectExpr(
+        "*", "min(id) OVER (PARTITION BY key) AS low", "sum(id) OVER (PARTITION BY key) AS total"
+    )
+    assert_identical(salted, plain)
+
+
 def test_a_group_of_identical_rows_is_numbered_by_several_tasks(spark, many_partitions):
     rows = spark.range(4_000, numPartitions=8).selectExpr("'hot' AS key", "0 AS value")
     numbered = with_position(rows, "position", ["value"], ["key"])
