@@ -54,6 +54,29 @@ def test_a_day_is_paid_settled_and_restated(spark, tmp_path, capsys):
     assert "already holds payouts" in capsys.readouterr().err
 
 
+def test_a_date_after_a_gap_runs_only_when_allowed(spark, tmp_path, capsys):
+    folder = write_inputs(
+        tmp_path / "inputs",
+        transfers=[transfer("spend", "u", "w", 5)],
+        track_proportions=[proportions(DAY)],
+    )
+    daily = f"daily {DAY} --inputs {folder} --warehouse {tmp_path}/warehouse"
+    with pytest.raises(SystemExit):
+        main(daily.split())
+    assert f"{day(-1)} is not booked" in capsys.readouterr().err
+
+    main(f"{daily} --allow-gap --incremental".split())
+    assert pq.read_table(tmp_path / "warehouse" / "payouts")["total_payout"].to_pylist() == [2000]
+
+
+def test_an_imported_week_is_reported_without_daily_runs(spark, tmp_path):
+    folder = write_inputs(tmp_path / "inputs", payout_history=[payout("A", DAY, spend=3)])
+    where = f"--inputs {folder} --warehouse {tmp_path}/warehouse --reports {tmp_path}"
+    main(f"weekly {day(21)} {where} --sequence 0 --imported".split())
+    (app,) = records(tmp_path / str(day(21)) / "payout_csv")
+    assert app["total_payout"] == "3.00"
+
+
 def test_a_query_takes_its_date_and_is_written_where_asked(spark, small_folder, tmp_path):
     command = f"query weekly_spenders --inputs {small_folder} --output {tmp_path}/result --set"
     with pytest.raises(SystemExit):

@@ -12,6 +12,7 @@ from tallymill.queries import streams, streams_sql
 from tallymill.sources import schemas
 from tallymill.sources.scratch import Scratch
 from tallymill.streaming.ingest import DistinctLedgerStream
+from tallymill.streaming.measures import SpenderBucketStream
 from tallymill.streaming.monitors import SessionStream
 from tests.support import awkward
 from tests.support.compare import assert_matches_sql, rows_of
@@ -25,7 +26,10 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
     """Add one more file to an input table."""
     dataset = folder / f"{name}.parquet"
     dataset.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(name, rows), dataset / f"{len(list(dataset.iterdir()))}.parquet")
+    # A running stream must never see half a file.
+    unfinished = folder / "arriving"
+    pq.write_table(arrow(name, rows), unfinished)
+    unfinished.rename(dataset / f"{len(list(dataset.iterdir()))}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +64,22 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, tables, tmp
     assert_matches_sql(result, getattr(streams_sql, name.upper()), str(folder))
 
 
+def test_a_running_stream_moves_a_spender_to_the_new_tier(spark, tmp_path):
+    job = SpenderBucketStream(spark, str(tmp_path / "job"))
+    deliver(tmp_path, "transfers", [transfer("spend", "u", "w", 6)])
+    query = job.start(Inputs(spark, str(tmp_path)).stream("transfers"), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.result(), "das", "s1_9", "s10_99") == [(1, 1, 0)]
+        deliver(tmp_path, "transfers", [transfer("spend", "u", "w", 4)])
+        # The first wait may end with a trigger that listed the files just before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows_of(job.result(), "das", "s1_9", "s10_99") == [(1, 0, 1)]
+    finally:
+        query.stop()
+
+
 def test_a_late_transfer_joins_two_sessions_across_midnight(spark, tmp_path):
     def visit(hour: float) -> dict:
         return transfer("spend", "u", "w", 1, at(hour), user_wallet_id="u")
