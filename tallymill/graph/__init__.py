@@ -1,5 +1,5 @@
 """The ledger as a graph of wallets.
 
-Each iteration is written to the shared checkpoint folder. That keeps plans short, survives lost
-executors, and leaves plain scans on both sides of every join, which lets Spark split hot keys.
+Each iteration is written to the shared checkpoint folder. That keeps plans short and survives lost
+executors. Edges are shuffled once, and hubs and giant components are split over several tasks.
 """

@@ -9,7 +9,8 @@ from tallymill.functions.ledger import has_type, joins_two_wallets
 from tallymill.functions.money import or_zero
 from tallymill.operators.lookup import with_group_totals
 from tallymill.operators.sets import stack
-from tallymill.sources.scratch import Scratch
+from tallymill.operators.skew import spread_join
+from tallymill.sources.scratch import Scratch, materialize
 
 
 def creation_roots(transfers: DataFrame) -> DataFrame:
@@ -22,13 +23,13 @@ def creation_roots(transfers: DataFrame) -> DataFrame:
         .groupBy(F.col("destination").alias("wallet"))
         .agg(F.min(F.struct("time", "tx_hash", "source"))["source"].alias("parent"))
     )
-    scratch = Scratch(transfers.sparkSession, "ancestry")
-    rooted, looping = _climb(parents, scratch)
-    sized = with_group_totals(rooted, "ancestor", spread_by="wallet", family_size=(F.sum, F.lit(1)))
-    placed = sized.selectExpr(
-        "wallet", "parent", "ancestor AS root", "CAST(depth AS INT)", "family_size"
-    )
-    return stack(placed, looping.select("wallet", "parent"))
+    with Scratch(transfers.sparkSession, "ancestry") as scratch:
+        rooted, looping = _climb(parents, scratch)
+        sized = with_group_totals(rooted, "ancestor", spread_by="wallet", size=(F.sum, F.lit(1)))
+        placed = sized.selectExpr(
+            "wallet", "parent", "ancestor AS root", "CAST(depth AS INT)", "size AS family_size"
+        )
+        return materialize(stack(placed, looping.select("wallet", "parent")))
 
 
 def _climb(parents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -46,7 +47,7 @@ def _climb(parents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
             "wallet AS ancestor", "ancestor AS next", "depth AS further", "at_root AS next_is_root"
         )
         jumped = scratch.save(
-            climbing.join(above, "ancestor", "left").select(
+            spread_join(climbing, above, "ancestor", "left", spread_by="wallet").select(
                 "wallet",
                 "parent",
                 F.coalesce("next", "ancestor").alias("ancestor"),

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import has_type, joins_two_wallets
-from tallymill.operators.lookup import with_group_totals
-from tallymill.sources.scratch import Scratch, materialize
-
-LINKS_PER_CHUNK = 500_000
-
-Batches = Iterator[pa.RecordBatch]
+from tallymill.graph.components import LINKS_PER_CHUNK, connected_components
+from tallymill.sources.scratch import Scratch
 
 
 def wallet_clusters(transfers: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -23,76 +15,6 @@ def wallet_clusters(transfers: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK
     links = transfers.where(has_type("p2p") & joins_two_wallets()).select(
         F.least("source", "destination").alias("a"), F.greatest("source", "destination").alias("b")
     )
-    members = connected_components(links.distinct(), links_per_chunk)
-    return with_group_totals(
-        members,
-        "component",
-        spread_by="wallet",
-        cluster_id=(F.min, "wallet"),
-        cluster_size=(F.sum, F.lit(1)),
-    ).drop("component")
-
-
-def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
-    """Give each `wallet` at an end of the links (`a`, `b`) a label for its `component`.
-
-    Each level shrinks the graph. Tasks collapse the connected pieces of bounded chunks of links,
-    and two pieces that share a wallet become a link of the next level. Pieces are named by a
-    fresh hash order each time, so even a long chain needs only logarithmically many levels.
-    """
-    with Scratch(links.sparkSession, "components") as scratch:
-        levels: list[DataFrame] = []
-        while not levels or not links.isEmpty():
-            seed = F.lit(len(levels))
-            ordered = links.select("a", "b", F.xxhash64(seed, "a"), F.xxhash64(seed, "b"))
-            pieces = scratch.save(
-                ordered.mapInArrow(_collapse_chunks(links_per_chunk), "wallet string, piece string")
-            )
-            first_piece = F.min(F.struct(F.xxhash64(seed, "piece"), "piece"))["piece"]
-            homes = scratch.save(pieces.groupBy("wallet").agg(first_piece.alias("component")))
-            levels.append(homes)
-            touching = pieces.join(homes, "wallet").selectExpr("component AS a", "piece AS b")
-            links = scratch.save(touching.where("a != b").distinct().orderBy("a", "b"))
-
-        labels = levels.pop()
-        for homes in reversed(levels):
-            merged = homes.join(labels.toDF("component", "merged_into"), "component", "left")
-            labels = merged.selectExpr("wallet", "coalesce(merged_into, component) AS component")
-        return materialize(labels)
-
-
-def _collapse_chunks(links_per_chunk: int) -> Callable[[Batches], Batches]:
-    """A task function that labels each chunk's wallets with the first wallet of their piece.
-
-    It is built from nested functions so that executors don't need this package installed.
-    """
-
-    def collapse(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, order_a, order_b = pa.Table.from_batches(chunk).columns
-        ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
-        codes = ends.indices.to_numpy()
-        order = np.empty(len(ends.dictionary), np.int64)
-        order[codes] = np.concatenate([order_a.to_numpy(), order_b.to_numpy()])
-        in_order = np.argsort(order)
-        left, right = np.argsort(in_order)[codes].reshape(2, -1)
-
-        first = np.arange(len(order))
-        while not np.array_equal(left := first[left], right := first[right]):
-            np.minimum.at(first, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(first, further := first[first]):
-                first = further
-        wallets = ends.dictionary.take(in_order)
-        return pa.record_batch({"wallet": wallets, "piece": wallets.take(first)})
-
-    def collapse_all(batches: Batches) -> Batches:
-        chunk: list[pa.RecordBatch] = []
-        for batch in batches:
-            for start in range(0, len(batch), links_per_chunk):
-                chunk.append(batch.slice(start, links_per_chunk))
-                if sum(map(len, chunk)) >= links_per_chunk:
-                    yield collapse(chunk)
-                    chunk = []
-        if chunk:
-            yield collapse(chunk)
-
-    return collapse_all
+    result = Scratch(transfers.sparkSession, "clusters")
+    members = connected_components(links.distinct(), result, links_per_chunk)
+    return members.selectExpr("node AS wallet", "component AS cluster_id", "size AS cluster_size")

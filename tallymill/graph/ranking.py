@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import has_type, joins_two_wallets
 from tallymill.functions.money import or_zero
+from tallymill.graph.layout import EdgeLayout
 from tallymill.operators.lookup import with_group_totals
 from tallymill.sources.scratch import Scratch, materialize
 
@@ -25,21 +26,21 @@ def flow_rank(transfers: DataFrame, iterations: int = 10, damping: float = 0.85)
         ends = flows.select(F.explode(F.array("source", "destination")).alias("wallet"))
         wallets = scratch.save(ends.distinct())
         payers = with_group_totals(flows, "source", spread_by="destination", out=(F.sum, "amount"))
-        edges = scratch.save(
-            payers.selectExpr("source AS wallet", "destination", "amount / out AS share")
-        )
+        edges = payers.selectExpr("source AS wallet", "destination", "amount / out AS share")
         even_share = 1 / max(wallets.count(), 1)
 
-        def with_score(rows: DataFrame, received: DataFrame) -> DataFrame:
+        def score(received: DataFrame) -> Column:
             carried = received.select(or_zero(F.sum("received"))).scalar()
-            score = (1 - carried * damping) * even_share + or_zero("received") * damping
-            return rows.join(received, "wallet", "left").withColumn("score", score)
+            return (1 - carried * damping) * even_share + or_zero("received") * damping
 
         received = wallets.selectExpr("wallet", "0D AS received").limit(0)
-        for _ in range(iterations):
-            received = scratch.save(
-                with_score(edges, received)
-                .groupBy(F.col("destination").alias("wallet"))
-                .agg(F.expr("sum(score * share) AS received"))
-            )
-        return materialize(with_score(wallets, received).select("wallet", "score"))
+        with EdgeLayout(edges, "wallet", "destination") as layout:
+            for _ in range(iterations):
+                received = scratch.save(
+                    layout.join(received, "left")
+                    .withColumn("score", score(received))
+                    .groupBy(F.col("destination").alias("wallet"))
+                    .agg(F.expr("sum(score * share) AS received"))
+                )
+        scored = wallets.join(received, "wallet", "left")
+        return materialize(scored.select("wallet", score(received).alias("score")))

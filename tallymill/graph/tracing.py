@@ -8,65 +8,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import joins_two_wallets
-from tallymill.operators.sets import stack
+from tallymill.graph.layout import EdgeLayout
 from tallymill.sources.scratch import Scratch, materialize
 
-# Up to this many frontier wallets (some 50 MB) are broadcast, so the payments need no shuffle.
-MAX_BROADCAST_WALLETS = 500_000
-
-# Long chains take many iterations, so from time to time the payments are thinned out.
-PRUNE_EVERY = 10
+# Long chains take many iterations, so from time to time their arrivals are merged into one table.
+MERGE_EVERY = 10
 
 
 def trace_funds(transfers: DataFrame, origin: str) -> DataFrame:
     """The wallets reached from `origin` by payments at strictly increasing times.
 
     `first_reached` is the earliest arrival and `hops` the fewest payments of any such chain. After
-    n iterations each wallet has its earliest arrival within n payments, and only wallets whose
-    arrival just improved are followed further.
+    n iterations each wallet has its earliest arrival within n payments. An iteration stores only
+    the arrivals that it improved, and the next one follows only those.
     """
     payments = transfers.where(
         (F.col("amount") > 0) & joins_two_wallets() & (F.col("destination") != origin)
     ).selectExpr("source", "destination AS wallet", "time")
-    start = payments.where(F.col("source") == origin).select(F.min("time")).scalar()
+    direct = payments.where(F.col("source") == origin)
     with Scratch(transfers.sparkSession, "tracing") as scratch:
-        steps = scratch.save(payments.where(F.col("time") >= start).distinct())
-        reached = scratch.save(
-            steps.where(F.col("source") == origin)
-            .groupBy("wallet")
-            .agg(F.min("time").alias("first_reached"))
-            .selectExpr("*", "1 AS hops", "1 AS improved_in")
-        )
-        for iteration in count(1):
-            frontier = reached.where(F.col("improved_in") == iteration)
-            if not (size := frontier.count()):
-                break
-            senders = F.broadcast(frontier) if size <= MAX_BROADCAST_WALLETS else frontier
-            reached = scratch.save(_extend(reached, senders, steps))
-            if iteration % PRUNE_EVERY == 0:
-                steps = scratch.save(_still_useful(steps, reached))
-        return materialize(reached.drop("improved_in"))
+        frontier = scratch.save(_best(direct.selectExpr("*", "time AS first_reached", "1 AS hops")))
+        start = frontier.select(F.min("first_reached")).scalar()
+        steps = payments.where((F.col("source") != origin) & (F.col("time") > start))
+        reached = frontier
+        with EdgeLayout(steps.distinct(), "source", "wallet") as layout:
+            for iteration in count(1):
+                frontier = scratch.save(_improved(scratch.save(_step(layout, frontier)), reached))
+                if frontier.isEmpty():
+                    break
+                reached = reached.unionByName(frontier)
+                if iteration % MERGE_EVERY == 0:
+                    reached = scratch.save(_best(reached))
+        return materialize(_best(reached))
+
+
+def _best(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("wallet").agg(*(F.min(c).alias(c) for c in ("first_reached", "hops")))
 
 
-def _still_useful(steps: DataFrame, reached: DataFrame) -> DataFrame:
-    """The payments that could yet give their recipient an earlier arrival."""
-    known = steps.join(reached, "wallet", "left")
-    return known.where("first_reached IS NULL OR time < first_reached").select(steps.columns)
+def _step(layout: EdgeLayout, frontier: DataFrame) -> DataFrame:
+    """The earliest arrival at each wallet by one more payment from the frontier."""
+    senders = frontier.selectExpr("wallet AS source", "first_reached AS funded", "hops")
+    onward = layout.join(senders).where("time > funded")
+    return _best(onward.selectExpr("wallet", "time AS first_reached", "hops + 1 AS hops"))
 
 
-def _extend(reached: DataFrame, frontier: DataFrame, steps: DataFrame) -> DataFrame:
-    """Take one more payment from every frontier wallet, and keep the better arrivals."""
-    senders = frontier.selectExpr("wallet AS source", "first_reached AS funded", "improved_in")
-    arrivals = (
-        steps.join(senders, "source")
-        .where("time > funded")
-        .selectExpr("wallet", "time AS arrival", "improved_in + 1 AS length")
-    )
-    options = stack(reached, arrivals)
-    best = options.groupBy("wallet").agg(*(F.min(c).alias(c) for c in options.columns[1:]))
-    return best.selectExpr(
-        "wallet",
-        "least(first_reached, arrival) AS first_reached",
-        "least(hops, length) AS hops",
-        "IF(first_reached IS NULL OR arrival < first_reached, length, improved_in) AS improved_in",
-    )
+def _improved(arrivals: DataFrame, reached: DataFrame) -> DataFrame:
+    """The arrivals that are earlier than any known one.
+
+    The inner join lets Spark broadcast a few arrivals instead of shuffling all that was reached.
+    """
+    offered = arrivals.selectExpr("wallet", "first_reached AS arrival")
+    beaten = reached.join(offered, "wallet").where("first_reached <= arrival")
+    return arrivals.join(beaten.select("wallet"), "wallet", "left_anti")

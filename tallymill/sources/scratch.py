@@ -42,6 +42,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder with every table that was saved in it."""
         self._folder.release()
 
     def save(self, rows: DataFrame) -> DataFrame:
