@@ -24,6 +24,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def rename(self, name: str) -> None:
+        """Give this file another name, which must be free, in the same folder."""
+        if not self._files.rename(self._path, self._path.getParent().suffix(f"/{name}")):
+            raise OSError(f"can't rename {self._path.toString()} to {name}")
+
     def read_text(self) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._path)
