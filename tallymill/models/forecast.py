@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import DateRange
-from tallymill.functions.ledger import APP, is_spending
+from tallymill.functions.ledger import APP
 from tallymill.functions.money import or_zero
 from tallymill.operators.spenders import spender_counts
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources.scratch import materialize
 
-TRAINING_WEEKS = 4
-LOOKBACK_DAYS = 28
+LOOKBACK_WEEKS = 4
 
-# Simple forecasts that the model blends. `past` holds the spenders of the 28 dates up to the
-# forecast's origin, newest first; `season` is the weight of the predicted weekday over all apps.
+# Simple forecasts that the model blends. `past` holds the spenders of the dates up to the
+# forecast's origin, newest first: four weeks of them, or fewer near the start of the ledger.
+# `season` is the weight of the predicted weekday over all apps.
 CANDIDATES = (
     "season * aggregate(slice(past, 1, 7), 0D, (total, das) -> total + das) / 7",
-    "season * aggregate(past, 0D, (total, das) -> total + das) / 28",
-    "season * array_sort(slice(past, 1, 15))[7]",
-    "(past[7 - ahead] + past[14 - ahead] + past[21 - ahead] + past[28 - ahead]) / 4",
+    "season * aggregate(past, 0D, (total, das) -> total + das) / size(past)",
+    "season * array_sort(slice(past, 1, 15))[CAST(least(size(past), 15) / 2 AS INT)]",
+    "aggregate(same_weekday, 0D, (total, das) -> total + das) / size(same_weekday)",
 )
 
 
@@ -34,11 +33,12 @@ def spender_forecast(
 ) -> DataFrame:
     """Each known app's `forecast_das` on the seven dates after `cutoff`, beside last week's count.
 
-    One regression over all apps and the last few weeks learns how to blend the candidates. The
+    One regression over all apps and every weekly origin learns how to blend the candidates. The
     forecast is the median of a Poisson count with that mean, which minimises the absolute error;
     as quiet apps get 0, the sum over apps is on the low side. Nothing dated after `cutoff` is read.
     """
-    series = materialize(_recent_series(transfers, cutoff, policy))
+    counts = spender_counts(transfers.where(F.col("date") <= cutoff), policy)
+    series = materialize(counts.select(APP, F.datediff(F.lit(cutoff), "date").alias("age"), "das"))
     cases = _cases(series, _weekday_weights(series))
     past, coming = cases.where("weeks_back > 0 AND level > 0"), cases.where("weeks_back = 0")
     if past.where("label > 0").isEmpty():
@@ -59,42 +59,41 @@ def spender_forecast(
     )
 
 
-def _recent_series(transfers: DataFrame, cutoff: date, policy: Policy) -> DataFrame:
-    """Per known app, the array `das` of its latest daily counts, newest first and 0 when idle."""
-    length = LOOKBACK_DAYS + 7 * TRAINING_WEEKS
-    recent = DateRange(cutoff - timedelta(days=length - 1), cutoff)
-    entry = F.struct(F.datediff(F.lit(cutoff), "date"), "das")
-    by_age = (
-        spender_counts(transfers.where(recent.covers()), policy)
-        .groupBy(APP)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_age"))
-    )
-    known = transfers.where(is_spending(policy) & (F.col("date") <= cutoff)).select(APP).distinct()
-    ages = F.sequence(F.lit(0), F.lit(length - 1))
-    das = F.transform(ages, lambda age: or_zero(F.try_element_at("by_age", age)))
-    return known.join(by_age, APP, "left").select(APP, das.alias("das"))
-
-
 def _weekday_weights(series: DataFrame) -> list[float]:
     """The relative number of spenders on dates whose age is 0 to 6 modulo 7, over all apps."""
-    days = series.select(F.posexplode("das").alias("age", "das"))
-    totals = dict(days.groupBy(F.col("age") % 7).sum("das").collect())
+    totals = dict(series.groupBy(F.col("age") % 7).sum("das").collect())
     smoothed = [totals.get(weekday, 0) + 1 for weekday in range(7)]
     return [7 * total / sum(smoothed) for total in smoothed]
 
 
 def _cases(series: DataFrame, weekday_weights: list[float]) -> DataFrame:
     """One row per app, origin `weeks_back` and date `ahead` of it, labelled where it is known."""
+    # A date is a label for the origin before it, and part of the past of the four after it.
+    week = F.floor(F.col("age") / 7).cast("int")
+    origins = F.sequence(F.greatest(week - LOOKBACK_WEEKS + 1, F.lit(0)), week + 1)
+    days = series.withColumn("weeks_back", F.explode(F.array_union(origins, F.lit([0]))))
+    days_back = F.col("age") - 7 * F.col("weeks_back")
+    entry = F.when(days_back < 7 * LOOKBACK_WEEKS, F.struct(days_back, "das"))
+    known_days = series.select(F.max("age")).scalar() + 1 - 7 * F.col("weeks_back")
+    length = F.greatest(F.least("known_days", F.lit(7 * LOOKBACK_WEEKS)), F.lit(7))
+
+    def das(back: Column) -> Column:
+        return or_zero(F.try_element_at("by_days_back", back))
+
     return (
-        series.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
-        .withColumn("past", F.slice("das", F.col("weeks_back") * 7 + 1, LOOKBACK_DAYS))
+        days.groupBy(APP, "weeks_back")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_days_back"))
+        .withColumn("known_days", known_days)
+        .where("known_days >= 7 OR weeks_back = 0")
+        .withColumn("past", F.transform(F.sequence(F.lit(0), length - 1), das))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(7))))
         .withColumn("season", F.lit(weekday_weights)[7 - F.col("ahead")])
+        .withColumn("same_weekday", F.expr("filter(past, (das, back) -> back % 7 = 7 - ahead)"))
         .withColumns(
             {
                 "features": array_to_vector(F.array(*map(F.expr, CANDIDATES))),
                 "level": F.expr(CANDIDATES[1]),
-                "label": F.expr("CAST(get(das, 7 * weeks_back - ahead) AS DOUBLE)"),
+                "label": das(-F.col("ahead")).cast("double"),
             }
         )
     )

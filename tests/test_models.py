@@ -106,6 +106,22 @@ def test_the_forecast_beats_last_week_from_the_past_alone(inputs, medium_folder)
     assert_identical(forecast.spender_forecast(past, cutoff), predicted)
 
 
+def test_the_forecast_learns_from_months_ago(ledger):
+    def spenders(app: str, offsets: range, count) -> list[dict]:
+        days = ((offset, user) for offset in offsets for user in range(count(offset)))
+        return [transfer("spend", f"u{user}", "w", 1, app=app, date=day(on)) for on, user in days]
+
+    recent = spenders("A", range(-139, 1), lambda _: 20)
+    recent += spenders("new", range(-6, 1), lambda _: 40)
+    growing_long_ago = spenders("B", range(-139, -69), lambda offset: 1 + (offset + 139) // 7 * 9)
+    alone, together = (
+        rows_of(forecast.spender_forecast(ledger(*rows), day(0)).where(f"{APP} = 'new'"))
+        for rows in (recent, recent + growing_long_ago)
+    )
+    assert len(alone) == len(together) == 7
+    assert alone != together
+
+
 def test_types_are_inferred_without_looking_at_the_returned_rows_types(inputs):
     inferred = transfer_types.infer_types(inputs.transfers, inputs.developer_wallets)
     held_out = inferred.where("split = 'test'").toPandas()
