@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import date_spine, utc_date
-from tallymill.functions.ledger import APP, KNOWN_TYPES, NAME, all_present, has_type, is_late
+from tallymill.functions.ledger import (
+    APP,
+    KNOWN_TYPES,
+    NAME,
+    all_present,
+    has_type,
+    is_late,
+    memo_app,
+)
 from tallymill.functions.money import or_zero, token_sum
 from tallymill.operators.repeats import transfer_fingerprint
 from tallymill.operators.sets import stack
 from tallymill.policy import DEFAULT_POLICY, TRACKS, Policy
 
-# A memo names its app as `1-<app>-`, followed by anything.
-MEMO_APP = r"\A1-([A-Za-z0-9]{3,4})-"
-
 PROPORTION_TOLERANCE = 1e-6
 
 
@@ -143,7 +148,6 @@ def registry_audit(
 
 def memo_attribution(transfers: DataFrame) -> DataFrame:
     """Rows and amount for each combination of credited app and app named in the memo."""
-    memo_app = F.nullif(F.regexp_extract("memo_text", MEMO_APP, 1), F.lit(""))
     outcome = (
         F.when(F.isnull("memo_app_id"), "no_memo")
         .when(F.isnull(APP), "recoverable")
@@ -151,7 +155,7 @@ def memo_attribution(transfers: DataFrame) -> DataFrame:
         .otherwise("conflict")
     )
     return (
-        transfers.withColumn("memo_app_id", memo_app)
+        transfers.withColumn("memo_app_id", memo_app())
         .groupBy(APP, "memo_app_id")
         .agg(outcome.alias("outcome"), F.count("*").alias("row_count"), token_sum().alias("amount"))
     )

@@ -31,6 +31,11 @@ def joins_two_wallets() -> Column:
     return F.col("source") != F.col("destination")
 
 
+def memo_app() -> Column:
+    """The app that the transfer's memo names as `1-<app>-`, followed by anything; else null."""
+    return F.nullif(F.regexp_extract("memo_text", r"\A1-([A-Za-z0-9]{3,4})-", 1), F.lit(""))
+
+
 def is_eligible(policy: Policy) -> Column:
     """The row names an app that may earn spend and buy rewards. Never null."""
     excluded = F.col(APP).isin(list(policy.excluded_ids)) | F.col(NAME).isin(

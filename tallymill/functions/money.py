@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 TOKENS = DecimalType(38, 5)
 # One digit short of the maximum, so that adding two payouts keeps every decimal place.
 PAYOUT = DecimalType(37, 15)
+MAX_PAYOUT = 10.0 ** (PAYOUT.precision - PAYOUT.scale)
 MILLIONTHS = DecimalType(38, 6)
 CENTS = DecimalType(38, 2)
 
@@ -43,6 +44,13 @@ def token_sum(condition: Column | None = None) -> Column:
     return or_zero(F.sum(amount if condition is None else F.when(condition, amount)))
 
 
+def unchecked_token_sum() -> Column:
+    """`token_sum` as a double, for amounts that may be absurd. Only those are added as doubles."""
+    is_absurd = F.abs("amount") >= MAX_PAYOUT
+    absurd_sum = or_zero(F.sum(F.when(is_absurd, F.col("amount"))))
+    return token_sum(~is_absurd).cast("double") + absurd_sum
+
+
 def payout(value: Column | str) -> Column:
     """An unrounded payout as a decimal, so that its sums are the same in any row order."""
     return _column(value).cast(PAYOUT)

@@ -30,7 +30,7 @@ def tracked_wallets(registry: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     return registry.where(F.col("purpose").isin(*policy.tracked_purposes) & all_present("wallet"))
 
 
-def double_entry_legs(transfers: DataFrame) -> DataFrame:
+def double_entry_legs(transfers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A debit for each transfer's source and a credit for its destination, in one scan."""
     sides = (
         "inline(array("
@@ -39,17 +39,20 @@ def double_entry_legs(transfers: DataFrame) -> DataFrame:
     )
     return (
         transfers.withColumn("amount", token_amount())
-        .selectExpr("date", "time", "tx_hash", sides)
+        .selectExpr("date", "time", "tx_hash", sides, *keep)
         .where(all_present("wallet"))
     )
 
 
 def tracked_legs(
-    transfers: DataFrame, registry: DataFrame, policy: Policy = DEFAULT_POLICY
+    transfers: DataFrame,
+    registry: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The legs of tracked wallets. Repeated registrations don't multiply them."""
+    """The legs of tracked wallets, with the columns `keep`. Repeated registrations add none."""
     wallets = tracked_wallets(registry, policy).select("wallet")
-    legs = double_entry_legs(transfers)
+    legs = double_entry_legs(transfers, keep)
     return lookup_join(legs, wallets, "wallet", "left_semi", spread_by="time")
 
 
@@ -78,6 +81,11 @@ def postings(legs: DataFrame) -> DataFrame:
 
 def day_movements(legs: DataFrame) -> DataFrame:
     """Per wallet and date: `legs`, `inflow`, `net_change` and the lowest running change."""
+    return chain_slots(slot_movements(legs))
+
+
+def slot_movements(legs: DataFrame) -> DataFrame:
+    """The measures of `day_movements` for each `slot` of a wallet's date on its own."""
     # A transaction's legs descend, so its running sum is lowest after the first or the last one.
     transactions = postings(legs).withColumns(
         {
@@ -85,7 +93,11 @@ def day_movements(legs: DataFrame) -> DataFrame:
             "slot": time_slot("time", SLOT_LENGTH),
         }
     )
-    slots = _chain(transactions, ["wallet", "date", "slot"], ["time", "tx_hash"])
+    return _chain(transactions, ["wallet", "date", "slot"], ["time", "tx_hash"])
+
+
+def chain_slots(slots: DataFrame) -> DataFrame:
+    """The `day_movements` that follow from all `slot_movements` of a wallet's date."""
     return _chain(slots.repartition("wallet"), ["wallet", "date"], ["slot"])
 
 
@@ -144,11 +156,8 @@ def roll_holdings(snapshots: DataFrame, movements: DataFrame, through: Column) -
 
 
 def balances_when_moved(snapshots: DataFrame, movements: DataFrame) -> DataFrame:
-    """Like `roll_holdings`, but only for dates with a movement, whose legs `moves` counts."""
-    moved = _balances_after_movements(snapshots, movements).where(all_present("date"))
-    return moved.select(
-        "wallet", "date", APP, F.col("legs").alias("moves"), "min_balance", "end_of_day_balance"
-    )
+    """The `movements` after each wallet's snapshot, with its app and the balances they lead to."""
+    return _balances_after_movements(snapshots, movements).where(all_present("date"))
 
 
 def _balances_after_movements(snapshots: DataFrame, movements: DataFrame) -> DataFrame:
@@ -185,23 +194,21 @@ def wallet_holdings(
 
 def advance_snapshots(snapshots: DataFrame, legs: DataFrame, day: date) -> DataFrame:
     """Bring snapshots older than `day` up to its close. Only sums are needed, so nothing sorts."""
-    changes = (
-        legs.where(F.col("date") <= day)
-        .groupBy("wallet", F.col("date").alias("moved_on"))
-        .agg(F.sum("amount").alias("change"))
-    )
-    since_snapshot = F.sum(F.when(F.col("moved_on") > F.col("date"), F.col("change")))
-    return (
-        snapshots.join(changes, "wallet", "left")
-        .groupBy("wallet", "date", "end_of_day_balance", NAME, APP)
-        .agg(or_zero(since_snapshot).alias("change"))
-        .select(
-            "wallet",
-            F.greatest("date", F.lit(day)).alias("date"),
-            (tokens("end_of_day_balance") + F.col("change")).alias("end_of_day_balance"),
-            NAME,
-            APP,
-        )
+    daily = legs.where(F.col("date") <= day).groupBy("wallet", "date").sum("amount")
+    taken = snapshots.select("wallet", F.col("date").alias("taken_on"))
+    since = daily.join(taken, "wallet").where("date > taken_on")
+    changes = since.groupBy("wallet").agg(F.sum("sum(amount)").alias("amount"))
+    return shift_snapshots(snapshots, changes, day)
+
+
+def shift_snapshots(snapshots: DataFrame, changes: DataFrame, day: date) -> DataFrame:
+    """Move snapshots older than `day` to its close, given each wallet's `amount` in between."""
+    return snapshots.join(changes, "wallet", "left").select(
+        "wallet",
+        F.greatest("date", F.lit(day)).alias("date"),
+        (tokens("end_of_day_balance") + or_zero("amount")).alias("end_of_day_balance"),
+        NAME,
+        APP,
     )
 
 

@@ -8,15 +8,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import on_dates
+from tallymill.functions.dates import on_dates, utc_date
+from tallymill.operators.classification import classify
 from tallymill.operators.sets import stack
+from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.session import in_parallel
 from tallymill.sources import schemas
 from tallymill.sources.feed import ACCEPTED, parse_feed
+from tallymill.sources.files import Location
 from tallymill.sources.inputs import Inputs
+from tallymill.sources.loads import LoadLog
 from tallymill.sources.schemas import COUNT, TEXT, schema
 from tallymill.sources.scratch import Scratch
-from tallymill.sources.tables import DatedTable, LineQuarantine, LoadLog, RevisedTable, dates_of
+from tallymill.sources.tables import DatedTable, LineQuarantine, RevisedTable, dates_of
 
 
 def payment_status() -> Column:
@@ -58,20 +62,46 @@ class ValidatedLedger:
         return accepted.unionByName(self.quarantine.read())
 
 
+def store_classified(inputs: Inputs, root: str, policy: Policy = DEFAULT_POLICY) -> DatedTable:
+    """Classify the raw payments in `transfers`, and replace their dates in a table under `root`."""
+    ledger = DatedTable(inputs.spark, root, "classified_ledger", schemas.TRANSFERS)
+    with Scratch(inputs.spark, "classify") as scratch:
+        ledger.overwrite(classify(inputs.transfers, inputs.developer_wallets, scratch, policy))
+    return ledger
+
+
+class LoadedLedger(LoadLog):
+    """A ledger stored by date, in which the rows that arrived on one UTC day are one load."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, "loaded_ledger", schemas.TRANSFERS)
+
+    def load(self, transfers: DataFrame) -> None:
+        """Store whole days of arrivals. Those that were loaded before add nothing."""
+        self.record_loads(transfers.withColumn("load_id", F.unix_date(utc_date("loaded_at"))))
+
+
 class FeedStore:
     """Parsed extract lines by date, and the raw lines that could not be parsed."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.accepted = LoadLog(
-            spark, root, "feed_rows", schema(*schemas.FEED_RECORD, line_id=COUNT, file_name=TEXT)
-        )
+        columns = schema(*schemas.FEED_RECORD, line_id=COUNT, file_name=TEXT, line_hash=COUNT)
+        self.accepted = LoadLog(spark, root, "feed_rows", columns)
         self.quarantine = LineQuarantine(spark, root, replaced_by="load_id")
 
+    def ingest_new(self, lines: DataFrame) -> None:
+        """Load the lines that aren't stored yet, going by their file name, number and text."""
+        files = lines.select(F.min("file_name"), F.max("file_name")).first()
+        stored = stack(self.accepted.read(), _with_hash(self.quarantine.read()))
+        nearby = stored.where(F.col("file_name").between(*files))
+        unseen = _with_hash(lines).join(nearby, ["file_name", "line_id", "line_hash"], "left_anti")
+        self.ingest(unseen, self.accepted.claim_load())
+
     def ingest(self, lines: DataFrame, load_id: int) -> None:
         """Put each line in exactly one of the two. Repeating a load adds nothing."""
         with Scratch(self.spark, "feed") as scratch:
-            parsed = scratch.save(parse_feed(lines))
+            parsed = scratch.save(parse_feed(_with_hash(lines)))
             is_accepted = F.col("status") == ACCEPTED
             rejected = parsed.where(~is_accepted).withColumn("load_id", F.lit(load_id))
             in_parallel(
@@ -89,6 +119,10 @@ class FeedStore:
         return lines.select("line_id", "file_name", "status", *schemas.FEED_RECORD.names)
 
 
+def _with_hash(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_hash", F.xxhash64("line_text"))
+
+
 class MergedLedger:
     """A ledger stored by date, in which the latest delivery of a transaction replaces the rest.
 
@@ -104,10 +138,13 @@ class MergedLedger:
         self.quarantine = LineQuarantine(spark, root, replaced_by="file_name")
 
     def initialise(self, transfers: DataFrame) -> None:
-        """Store the ledger that extracts will be merged into."""
-        self.table.overwrite(
-            transfers.withColumns({"origin": F.lit("kept"), "file_name": F.lit(None)})
-        )
+        """Store the ledger that extracts will be merged into, unless that was completed before."""
+        done = Location(self.spark, f"{self.table.path}_initialised")
+        if not done.exists():
+            self.table.overwrite(
+                transfers.withColumns({"origin": F.lit("kept"), "file_name": F.lit(None)})
+            )
+            done.write_text("")
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the transactions in whole extract files, rewriting only dates that change."""

@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analytics.quality import control_totals
+from tallymill.functions.dates import utc_date
 from tallymill.functions.ledger import APP, NAME, is_late
-from tallymill.functions.money import as_doubles
+from tallymill.functions.money import as_doubles, or_zero
+from tallymill.operators.classification import OWNER_COLUMNS
 from tallymill.operators.spenders import spender_buckets
-from tallymill.plans.loading import FeedStore, MergedLedger, ValidatedLedger
+from tallymill.plans.loading import (
+    FeedStore,
+    LoadedLedger,
+    MergedLedger,
+    ValidatedLedger,
+    store_classified,
+)
 from tallymill.plans.maintenance import BucketArchive, refresh_late_dates, roll_snapshot
 from tallymill.policy import DEFAULT_POLICY
 from tallymill.sources.inputs import Inputs
+from tallymill.sources.loads import TARGET_FILE_BYTES
 from tallymill.sources.scratch import folder_or_scratch
 from tallymill.sources.warehouse import Warehouse
 
@@ -28,12 +37,42 @@ def ledger_validated_load(
     return as_doubles(control_totals(ledger.read_all(), "date", "status"))
 
 
-def feed_ingest(
-    spark: SparkSession, folder: str, *, load_id: int = 0, root: str | None = None
+def ledger_classification(
+    spark: SparkSession, folder: str, *, root: str | None = None
+) -> DataFrame:
+    """Give each raw payment its app, type and user, store it by date, and return those labels."""
+    ledger = store_classified(Inputs(spark, folder), folder_or_scratch(spark, root))
+    payment = ("date", "time", "tx_hash", "source", "destination", "amount")
+    labels = (*OWNER_COLUMNS.values(), "tx_type", APP, NAME, "user_wallet_id")
+    return ledger.read().select(*payment, *labels)
+
+
+def ledger_compaction(
+    spark: SparkSession,
+    folder: str,
+    *,
+    first_compaction: date = date(2020, 2, 9),
+    file_bytes: int = TARGET_FILE_BYTES,
+    root: str | None = None,
 ) -> DataFrame:
+    """Store daily loads, compact them on one date and at the end, and return totals per date."""
+    transfers = Inputs(spark, folder).transfers
+    ledger, arrival = LoadedLedger(spark, folder_or_scratch(spark, root)), utc_date("loaded_at")
+    for loads in (arrival < first_compaction, arrival >= first_compaction):
+        ledger.load(transfers.where(loads))
+        ledger.compact(file_bytes)
+
+    stored = ledger.read()
+    pieces = stored.groupBy("date").agg(F.count_distinct(arrival).alias("pieces_loaded"))
+    rewrites = spark.createDataFrame(list(ledger.rewrites().items()), "date date, rewrites long")
+    upkeep = pieces.join(rewrites, "date", "left").withColumn("rewrites", or_zero("rewrites"))
+    return as_doubles(upkeep.join(control_totals(stored, "date"), "date"))
+
+
+def feed_ingest(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Store the good extract lines, quarantine the rest, and return every line's outcome."""
     store = FeedStore(spark, folder_or_scratch(spark, root))
-    store.ingest(Inputs(spark, folder).transfer_feed, load_id)
+    store.ingest_new(Inputs(spark, folder).transfer_feed)
     return store.read_all().drop("file_name")
 
 

@@ -22,6 +22,42 @@ SELECT date,
 FROM transfers GROUP BY date, status
 """
 
+LEDGER_CLASSIFICATION = """
+WITH owners AS (SELECT wallet, min(digital_service_id) AS app FROM developer_wallets GROUP BY 1),
+names AS (
+    SELECT digital_service_id, max(digital_service_name) AS name FROM developer_wallets GROUP BY 1),
+typed AS (
+    SELECT date, time, tx_hash, source, destination, amount,
+           sender.app AS app_wallet_sender, recipient.app AS app_wallet_recipient,
+           CASE WHEN transfers.tx_type = 'create' THEN 'create'
+                WHEN coalesce(source, 'TREASURY') = 'TREASURY'
+                  OR coalesce(destination, 'TREASURY') = 'TREASURY'
+                  OR (sender.app IS NOT NULL AND recipient.app IS NOT NULL) THEN 'other'
+                WHEN sender.app IS NOT NULL THEN 'earn'
+                WHEN recipient.app IS NOT NULL THEN 'spend' ELSE 'p2p' END AS tx_type,
+           coalesce(nullif(regexp_extract(memo_text, '^1-([A-Za-z0-9]{3,4})-', 1), ''),
+                    sender.app, recipient.app, 'other') AS digital_service_id
+    FROM transfers
+    LEFT JOIN owners sender ON source = sender.wallet
+    LEFT JOIN owners recipient ON destination = recipient.wallet)
+SELECT typed.*, coalesce(name, 'other') AS digital_service_name,
+       CASE WHEN tx_type IN ('create', 'earn') THEN destination
+            WHEN tx_type IN ('spend', 'p2p') THEN source END AS user_wallet_id
+FROM typed LEFT JOIN names USING (digital_service_id)
+"""
+
+LEDGER_COMPACTION = f"""
+WITH loaded AS (SELECT *, (loaded_at AT TIME ZONE 'UTC')::DATE AS arrival FROM transfers),
+counted AS (
+    SELECT date, count(DISTINCT arrival) FILTER (arrival < DATE '2020-02-09') AS early,
+           count(DISTINCT arrival) FILTER (arrival >= DATE '2020-02-09') AS late, {CONTROL_TOTALS}
+    FROM loaded GROUP BY date)
+SELECT date, early + late AS pieces_loaded,
+       (early > 1)::BIGINT + (least(early, 1) + late > 1)::BIGINT AS rewrites,
+       row_count, transactions, amount
+FROM counted
+"""
+
 FEED_INGEST = r"""
 WITH documents AS (
     SELECT line_id, CASE WHEN json_valid(line_text) THEN line_text::JSON END AS doc

@@ -37,7 +37,9 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         "time": _matching("time", _INSTANT).try_cast(schemas.TIME),
         "amount": F.col("amount").try_cast("double"),
     }
-    bad_amount = (amount_kind != "VOID") & ~amount_kind.rlike(_NUMERIC_KINDS)
+    # An amount that no variant can hold, such as an object with a repeated key, comes back null.
+    is_unreadable = F.isnull("amount") & F.get_json_object("line_text", "$.amount").isNotNull()
+    bad_amount = is_unreadable | ((amount_kind != "VOID") & ~amount_kind.rlike(_NUMERIC_KINDS))
     status = (
         F.when(~F.col("is_object"), "malformed")
         .when(~all_present("tx_hash", "date", "time"), "missing_field")

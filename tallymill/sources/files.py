@@ -9,6 +9,7 @@ class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,10 +25,19 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
-    def rename(self, name: str) -> None:
-        """Give this file another name, which must be free, in the same folder."""
-        if not self._files.rename(self._path, self._path.getParent().suffix(f"/{name}")):
-            raise OSError(f"can't rename {self._path.toString()} to {name}")
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def move_to(self, path: str) -> None:
+        """Make this file the one at `path` on the same file system, in place of any earlier one."""
+        option = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(self._files.getUri(), self._files.getConf()).rename(
+            self._path, Location(self._spark, path)._path, options
+        )
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -57,6 +67,12 @@ class OwnedFolder(Location):
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def __enter__(self) -> OwnedFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
     def release(self) -> None:
         """Remove the folder now instead of when the application ends."""
         self._files.cancelDeleteOnExit(self._path)

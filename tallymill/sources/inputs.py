@@ -35,6 +35,7 @@ class Inputs:
     app_contacts = _table("app_contacts")
     payout_deductions = _table("payout_deductions")
     wallet_reviews = _table("wallet_reviews")
+    wallet_addresses = _table("wallet_addresses")
     track_proportions = _table("track_proportions")
     carryover_additions = _table("carryover_additions")
 

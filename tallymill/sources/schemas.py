@@ -99,6 +99,7 @@ INPUTS = {
     "app_contacts": schema(digital_service_id=TEXT, contact=TEXT, email=TEXT),
     "payout_deductions": schema(digital_service_id=TEXT, amount=CENTS),
     "wallet_reviews": schema(review_id=COUNT, wallet=TEXT, reviewed_on=DATE, is_fake=FLAG),
+    "wallet_addresses": schema(entry_id=COUNT, wallet=TEXT, address=TEXT),
     "track_proportions": schema(
         day=DATE, spend_proportion=REAL, hold_proportion=REAL, buy_proportion=REAL
     ),

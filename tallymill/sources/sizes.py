@@ -9,10 +9,3 @@ def fits_broadcast_limit(table: DataFrame) -> bool:
     """The optimizer's size for `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def reads_little(rows: DataFrame) -> bool:
-    """All the inputs of `rows` together are within `spark.sql.files.maxPartitionBytes`."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.filesMaxPartitionBytes()

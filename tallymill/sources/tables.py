@@ -7,16 +7,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.dates import on_dates
 from tallymill.session import in_parallel
 from tallymill.sources import schemas
 from tallymill.sources.files import Location
-from tallymill.sources.sizes import reads_little
-
-SMALL_WRITE_TASKS = 8
 
 
 def dates_of(rows: DataFrame) -> list[date]:
@@ -30,6 +26,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, in its order and with its types."""
+    return rows.selectExpr(
+        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in schema)
+    )
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at `path`, which has no rows until it is first written."""
     if not Location(spark, path).exists():
@@ -71,6 +74,10 @@ class DatedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(self.schema.names)
 
+    def bytes_of(self, day: date) -> int:
+        """The size of the files of a stored date."""
+        return Location(self.spark, self._folder(day)).size()
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to what is stored."""
         self._write(self._balanced(rows), "append")
@@ -85,7 +92,7 @@ class DatedTable:
 
     def replace_date(self, day: date, rows: DataFrame) -> None:
         """Make `rows` the content of `day`. Unlike `overwrite`, no rows leave the date empty."""
-        self._conform(rows).drop("date").write.mode("overwrite").parquet(self._folder(day))
+        conform(rows, self.schema).drop("date").write.mode("overwrite").parquet(self._folder(day))
 
     def replace_dates(self, dates: Iterable[date], rows: DataFrame) -> None:
         """Make `rows` the content of `dates`, emptying those of them that have no new rows."""
@@ -102,18 +109,9 @@ class DatedTable:
     def _folder(self, day: date) -> str:
         return f"{self.path}/date={day.isoformat()}"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
-        )
-
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Arranged so that a small date gets one file, and a large one is split over many tasks."""
-        conformed = self._conform(rows)
-        if reads_little(conformed):
-            # Rebalancing would leave all dates to one task, which opens their files one by one.
-            return conformed.repartition(SMALL_WRITE_TASKS, "date")
-        return conformed.hint("rebalance", "date")
+        return conform(rows, self.schema).hint("rebalance", "date")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
@@ -124,30 +122,6 @@ class DatedTable:
             self.clear(stored.difference(dates_of(rows)))
 
 
-class LoadLog(DatedTable):
-    """A dated table that grows by numbered loads.
-
-    A number stands for one fixed set of rows, and recording that load again adds nothing.
-    """
-
-    partition_columns = ("date", "load_id")
-
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType) -> None:
-        super().__init__(spark, root, name, schemas.schema(*schema, load_id=schemas.COUNT))
-
-    def record(self, load_id: int, rows: DataFrame) -> None:
-        """Store `rows` as the content of load `load_id`."""
-        self.overwrite(rows.withColumn("load_id", F.lit(load_id)))
-
-    def dates_in(self, load_id: int) -> list[date]:
-        """The dates that load `load_id` has rows for, in order."""
-        return [
-            day
-            for day in sorted(self.folders())
-            if Location(self.spark, f"{self._folder(day)}/load_id={load_id}").exists()
-        ]
-
-
 class RevisedTable(DatedTable):
     """A dated table whose new content is computed from its old content.
 

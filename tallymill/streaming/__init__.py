@@ -2,5 +2,5 @@
 
 Rows can arrive weeks late and still move money, so no job uses a watermark to drop them. Totals
 per app live in Spark's state store. State that would grow with the number of transfers lives in
-tables by date, of which a micro-batch reads only the dates it affects.
+`state.StateTable`s, of which a micro-batch looks up and rewrites only its own keys.
 """

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.money import token_sum
+from tallymill.functions.money import unchecked_token_sum
 from tallymill.operators.repeats import first_deliveries
 from tallymill.plans.loading import FeedStore
 from tallymill.sources import schemas
 from tallymill.sources.feed import ACCEPTED
+from tallymill.sources.loads import LoadLog
 from tallymill.sources.scratch import Scratch
-from tallymill.sources.tables import LoadLog, dates_of
 from tallymill.streaming.job import StreamJob
+from tallymill.streaming.state import StateTable
 
 
 class FeedStream(StreamJob):
@@ -21,6 +22,7 @@ class FeedStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, max_bad_lines: int = 10) -> None:
         super().__init__(spark, root)
         self.store = FeedStore(spark, root)
+        self.logs = [self.store.accepted]
         self.max_bad_lines = max_bad_lines
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
@@ -32,7 +34,7 @@ class FeedStream(StreamJob):
         return files.agg(
             F.count_if(F.col("status") == ACCEPTED).alias("accepted"),
             F.count_if(F.col("status") != ACCEPTED).alias("rejected"),
-            token_sum().alias("amount"),
+            unchecked_token_sum().alias("amount"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         ).withColumn("over_limit", F.col("rejected") > self.max_bad_lines)
@@ -43,15 +45,17 @@ class DistinctLedgerStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        columns = schemas.schema(*schemas.TRANSFERS, fingerprint=schemas.BYTES)
-        self.ledger = LoadLog(spark, root, "distinct_ledger", columns)
+        self.ledger = LoadLog(spark, root, "distinct_ledger", schemas.TRANSFERS)
+        self.logs = [self.ledger]
+        columns = schemas.schema(date=schemas.DATE, fingerprint=schemas.BYTES)
+        self.seen = StateTable(spark, f"{root}/fingerprints", columns, spread_by="fingerprint")
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        unseen = first_deliveries(batch)
-        if batch_id > 0:
-            seen = self.ledger.read(dates_of(batch)).where(F.col("load_id") < batch_id)
-            unseen = unseen.join(seen, "fingerprint", "left_anti")
+        arrivals = scratch.save(first_deliveries(batch))
+        repeats = self.seen.matching(arrivals.select(self.seen.schema.names), batch_id)
+        unseen = arrivals.join(repeats, self.seen.schema.names, "left_anti")
         self.ledger.record(batch_id, unseen)
+        self.seen.record(batch_id, unseen)
 
     def result(self) -> DataFrame:
         return self.ledger.read().select(schemas.TRANSFERS.names)

@@ -7,8 +7,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.sources.loads import LoadLog
 from tallymill.sources.scratch import Scratch
 
+# Every so many micro-batches, the dates that have gathered half as many pieces are merged.
+COMPACT_EVERY = 32
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live under `root`, and are only valid together.
@@ -22,6 +26,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self.logs: list[LoadLog] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose output is handed to `absorb`."""
@@ -39,6 +44,9 @@ class StreamJob(ABC):
         """Process `stream` every `interval`, or without one until what has arrived is done."""
 
         def step(batch: DataFrame, batch_id: int) -> None:
+            if batch_id % COMPACT_EVERY == 0:
+                for log in self.logs:
+                    log.compact(min_pieces=COMPACT_EVERY // 2, before=batch_id)
             with Scratch(self.spark, "batch") as scratch:
                 self.absorb(batch, batch_id, scratch)
 

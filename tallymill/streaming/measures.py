@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import time_slot
 from tallymill.functions.ledger import APP, NAME, all_present, is_eligible, is_spending, tier_of
-from tallymill.functions.money import TOKENS, as_doubles, or_zero
+from tallymill.functions.money import TOKENS, as_doubles, or_zero, tokens
 from tallymill.operators import accounts, balances
 from tallymill.operators.activity import signed_flow
 from tallymill.operators.demand import uncovered_demand
+from tallymill.operators.sets import stack
 from tallymill.operators.spenders import spender_totals, tier_counts
 from tallymill.policy import DEFAULT_POLICY, Policy
+from tallymill.session import in_parallel
 from tallymill.sources import schemas
 from tallymill.sources.schemas import COUNT, DATE, FLAG, REAL, TEXT, TIME, schema
 from tallymill.sources.scratch import Scratch
-from tallymill.sources.tables import DatedTable, LoadLog, read_table, replace_table
+from tallymill.sources.tables import read_table, replace_table
 from tallymill.streaming.job import StreamJob
+from tallymill.streaming.state import StateTable
 
 
 class SpenderBucketStream(StreamJob):
@@ -27,21 +33,33 @@ class SpenderBucketStream(StreamJob):
         self.policy = policy
         key = schema(date=DATE, digital_service_id=TEXT)
         counts = [f for f in schemas.spender_buckets(policy.tier_columns) if f.dataType == COUNT]
-        self.spending = LoadLog(spark, root, "spending", schema(*key, source=TEXT, total=TOKENS))
-        self.buckets = DatedTable(spark, root, "spender_buckets", schema(*key, *counts))
+        self.counts = [field.name for field in counts]
+        totals = schema(*key, source=TEXT, total=TOKENS)
+        self.totals = StateTable(spark, f"{root}/totals", totals, "source", [*key.names, "source"])
+        self.buckets = StateTable(spark, f"{root}/buckets", schema(*key, *counts), APP, key.names)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         spending = stream.where(is_spending(self.policy))
         return spending.select("date", APP, NAME, "tx_type", "source", "amount")
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.spending.record(batch_id, spender_totals(batch, self.policy))
-        totals = (
-            self.spending.read(self.spending.dates_in(batch_id))
-            .groupBy("date", APP, "source")
-            .agg(tier_of(F.sum("total"), self.policy).alias("tier"))
+        """Take the batch's spenders out of their old tiers and count them in their new ones."""
+        added = scratch.save(spender_totals(batch, self.policy))
+        old = scratch.save(self.totals.matching(added.select(self.totals.key), batch_id))
+        new = stack(old, added).groupBy(self.totals.key).agg(F.sum("total").alias("total"))
+
+        def counted(totals: DataFrame) -> DataFrame:
+            tiered = totals.withColumn("tier", tier_of(F.col("total"), self.policy))
+            return tier_counts(tiered, self.policy)
+
+        parts = stack(
+            self.buckets.matching(added.select(self.buckets.key).distinct(), batch_id),
+            counted(old).withColumns({name: -F.col(name) for name in self.counts}),
+            counted(new),
         )
-        self.buckets.overwrite(tier_counts(totals, self.policy))
+        sums = (F.sum(name).alias(name) for name in self.counts)
+        self.totals.record(batch_id, new)
+        self.buckets.record(batch_id, parts.groupBy(self.buckets.key).agg(*sums))
 
     def result(self) -> DataFrame:
         return self.buckets.read()
@@ -50,8 +68,8 @@ class SpenderBucketStream(StreamJob):
 class WalletBalanceStream(StreamJob):
     """Each tracked wallet's lowest and closing balance on the dates it moved.
 
-    A late transfer reorders the legs of its own date only. Later dates are corrected from their
-    stored daily movements.
+    A late transfer reorders only the legs of its own wallet and time slot. Its date is chained
+    again from the stored slots, and the wallet's later dates from their stored movements.
     """
 
     def __init__(
@@ -64,30 +82,71 @@ class WalletBalanceStream(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.registry, self.openings, self.policy = registry, openings, policy
-        key = schema(wallet=TEXT, date=DATE)
-        legs = schema(*key, time=TIME, tx_hash=TEXT, incoming=FLAG, amount=TOKENS)
-        movements = schema(*key, legs=COUNT, net_change=TOKENS, lowest_change=TOKENS)
-        balance = schema(
-            *key, digital_service_id=TEXT, moves=COUNT, min_balance=REAL, end_of_day_balance=REAL
-        )
-        self.legs = LoadLog(spark, root, "legs", legs)
-        self.movements = DatedTable(spark, root, "movements", movements)
-        self.balances = DatedTable(spark, root, "balances", balance)
+        day, slot = schema(wallet=TEXT, date=DATE), schema(wallet=TEXT, date=DATE, slot=COUNT)
+        moved = schema(legs=COUNT, inflow=TOKENS, net_change=TOKENS, lowest_change=TOKENS)
+        leg = schema(time=TIME, tx_hash=TEXT, incoming=FLAG, amount=TOKENS)
+        balance = schema(digital_service_id=TEXT, min_balance=REAL, end_of_day_balance=REAL)
+        total = schema(wallet=TEXT, net_change=TOKENS)
+        table = partial(StateTable, spark, spread_by="wallet")
+        self.legs = table(f"{root}/legs", schema(*slot, *leg))
+        self.slots = table(f"{root}/slots", schema(*slot, *moved), key=slot.names)
+        self.balances = table(f"{root}/balances", schema(*day, *moved, *balance), key=day.names)
+        self.totals = table(f"{root}/totals", total, key=["wallet"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("date", "time", "tx_hash", "source", "destination", "amount")
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.legs.record(batch_id, balances.tracked_legs(batch, self.registry, self.policy))
-        touched = self.legs.dates_in(batch_id)
-        if not touched:
-            return
-        self.movements.overwrite(balances.day_movements(self.legs.read(touched)))
-        current = balances.balances_when_moved(self.openings, self.movements.read())
-        self.balances.overwrite(current.where(F.col("date") >= touched[0].isoformat()))
+        legs = balances.tracked_legs(batch, self.registry, self.policy)
+        legs = scratch.save(legs.withColumn("slot", time_slot("time", balances.SLOT_LENGTH)))
+        beside = self.legs.matching(legs.select(self.slots.key).distinct(), batch_id)
+        slots = scratch.save(balances.slot_movements(legs.unionByName(beside)))
+        same_day = self.slots.matching(slots.select(self.balances.key), batch_id)
+        days = balances.chain_slots(_updated(same_day, slots, self.slots.key))
+        opened = self.openings.select("wallet", F.col("date").alias("opened_on"))
+        moved = scratch.save(days.join(opened, "wallet").where("date > opened_on"))
+
+        corrected, totals = self._corrected(moved, batch_id, scratch)
+        tables = (self.legs, self.slots, self.balances, self.totals)
+        changes = zip(tables, (legs, slots, corrected, totals), strict=True)
+        in_parallel(self.spark, [partial(table.record, batch_id, rows) for table, rows in changes])
 
     def result(self) -> DataFrame:
-        return self.balances.read()
+        return self.balances.read().selectExpr(
+            "wallet", "date", APP, "legs AS moves", "min_balance", "end_of_day_balance"
+        )
+
+    def _corrected(
+        self, moved: DataFrame, batch_id: int, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each moved wallet's balances from its first changed date on, and its new total change.
+
+        The balance before that date is the stored total less the dates from it on, so earlier
+        dates are not read.
+        """
+        firsts = moved.groupBy("wallet").agg(F.min("date").alias("since"))
+        recent = F.col("date") >= moved.select(F.min("date").cast("string")).first()[0]
+        stored = self.balances.matching(moved.select("wallet"), batch_id, recent)
+        later = scratch.save(stored.join(firsts, "wallet").where("date >= since").drop(APP))
+        earlier = stack(
+            self.totals.matching(moved.select("wallet"), batch_id),
+            later.selectExpr("wallet", "-net_change AS net_change"),
+            firsts.select("wallet"),
+        )
+        movements = _updated(later, moved, self.balances.key)
+
+        def per_wallet(changes: DataFrame) -> DataFrame:
+            return changes.groupBy("wallet").agg(or_zero(F.sum("net_change")).alias("net_change"))
+
+        starts = self.openings.join(per_wallet(earlier), "wallet").withColumn(
+            "end_of_day_balance", tokens("end_of_day_balance") + F.col("net_change")
+        )
+        totals = per_wallet(stack(earlier, movements))
+        return balances.balances_when_moved(starts, movements), totals
+
+
+def _updated(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
+    return stack(stored.join(changed, key, "left_anti"), changed)
 
 
 class BuyDemandStream(StreamJob):

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import MINUTE, SECOND, date_spine, on_dates, time_slot, utc_date
+from tallymill.functions.dates import MINUTE, SECOND, time_slot, utc_date
 from tallymill.functions.ledger import APP, HANDOUT_TYPES, SPENDING_TYPES, all_present, has_type
 from tallymill.functions.money import TOKENS, token_sum
 from tallymill.functions.windows import preceding
 from tallymill.operators.sets import stack
+from tallymill.sources.loads import LoadLog
 from tallymill.sources.schemas import COUNT, DATE, REAL, TEXT, TIME, schema
 from tallymill.sources.scratch import Scratch
-from tallymill.sources.tables import LoadLog, RevisedTable, dates_of
+from tallymill.sources.tables import RevisedTable, dates_of
 from tallymill.streaming.job import StreamJob
+from tallymill.streaming.state import StateTable
 
 
 class AppVolumeStream(StreamJob):
@@ -89,18 +90,13 @@ class SessionStream(StreamJob):
             spent=TOKENS,
             date=DATE,
         )
-        self.sessions = RevisedTable(spark, root, "sessions", columns)
+        key = [*self.keys, "first_time"]
+        self.sessions = StateTable(spark, f"{root}/sessions", columns, "user_wallet_id", key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(all_present(*self.keys)).select(*self.keys, "time", "tx_type", "amount")
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.sessions.revise(batch_id, partial(self._changed_dates, batch, scratch))
-
-    def result(self) -> DataFrame:
-        return self.sessions.read().drop("date")
-
-    def _changed_dates(self, batch: DataFrame, scratch: Scratch) -> tuple[list[date], DataFrame]:
         # Transfers within one pause-long slot share a session, so even the busiest wallet is down
         # to a few rows a day before anything is sorted.
         fragments = batch.groupBy(*self.keys, time_slot("time", self.pause).alias("slot")).agg(
@@ -110,18 +106,17 @@ class SessionStream(StreamJob):
             token_sum(has_type(*SPENDING_TYPES)).alias("spent"),
             F.lit(True).alias("changed"),
         )
-        reach = utc_date(F.timestamp_micros(F.unix_micros(F.min("time")) - self.pause))
-        (earliest,) = batch.select(reach).first()
-        stored = self.sessions.read(
-            day for day in self.sessions.folders() if earliest and day >= earliest
-        )
-        affected = stored.join(fragments, list(self.keys), "left_semi")
-        merged = scratch.save(self._merge(stack(affected, fragments)))
+        fragments = scratch.save(fragments)
+        reach = utc_date(F.timestamp_micros(F.unix_micros(F.min("first_time")) - self.pause))
+        recent = F.col("date") >= fragments.select(reach.cast("string")).first()[0]
+        users = fragments.select(*self.keys)
+        stored = scratch.save(self.sessions.matching(users, batch_id, recent))
+        merged = scratch.save(self._merge(stack(stored, fragments)))
+        swallowed = stored.join(merged, self.sessions.key, "left_anti")
+        self.sessions.record(batch_id, merged.where("changed"), removed=swallowed)
 
-        spanned = date_spine(utc_date("first_time"), F.col("date")).alias("date")
-        dates = dates_of(merged.where("changed").select(spanned))
-        unaffected = stored.join(merged, list(self.keys), "left_anti")
-        return dates, stack(unaffected, merged).where(on_dates(dates))
+    def result(self) -> DataFrame:
+        return self.sessions.read().drop("date")
 
     def _merge(self, stretches: DataFrame) -> DataFrame:
         """Combine each user's stretches of activity that are at most one pause apart."""
@@ -162,6 +157,7 @@ class EarnSpendAlertStream(StreamJob):
         )
         self.halves = LoadLog(spark, root, "earns_and_spends", halves)
         self.alerts = LoadLog(spark, root, "alerts", alerts)
+        self.logs = [self.halves, self.alerts]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         user = F.when(has_type("earn"), F.col("destination")).otherwise(F.col("source"))

@@ -80,6 +80,7 @@ def tables(seed: int, size: int = 1_200) -> dict[str, list[dict]]:
             for app in random.choices([*APPS, None], k=20)
         ],
         "payout_deductions": [amount_for(pick([*APPS, None]), pick(DEDUCTIONS)) for _ in range(7)],
+        "wallet_addresses": [],
         "wallet_reviews": [
             {
                 "review_id": number,

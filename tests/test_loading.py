@@ -11,11 +11,14 @@ import pytest
 
 from tallymill import Inputs, Warehouse
 from tallymill.operators.spenders import spender_buckets
-from tallymill.plans.loading import FeedStore, MergedLedger, ValidatedLedger
+from tallymill.plans.loading import FeedStore, LoadedLedger, MergedLedger, ValidatedLedger
 from tallymill.plans.maintenance import BucketArchive, refresh_late_dates, roll_snapshot
+from tallymill.queries.loading import feed_ingest, feed_merge
+from tallymill.queries.streams import stream_feed_ingest
+from tallymill.sources import schemas
 from tallymill.sources.feed import parse_feed
 from tallymill.sources.inputs import SchemaMismatch
-from tallymill.sources.tables import DatedTable
+from tallymill.sources.tables import DatedTable, LineQuarantine
 from tests.support.compare import rows_of
 from tests.support.faults import stopped_at
 from tests.support.rows import DAY, arrow, at, day, opening, registration, transfer, write_inputs
@@ -67,6 +70,7 @@ LINES_BY_STATUS = {
         line(time="2020-02-01T10:00:00.1234567Z"),
         line(time="2021-02-29T10:00:00Z"),
         *(line(amount=value) for value in ("12", "", True, [1], {"value": 1})),
+        line(amount={"a": 1, "b": 2}).replace('"b"', '"a"'),
     ],
 }
 
@@ -222,3 +226,59 @@ def test_rolling_a_snapshot_again_replaces_its_rows(spark, ledger, table, tmp_pa
         (day(-1), "w", 9),
         (DAY, "w", 7),
     ]
+
+
+def extract(folder: Path, file_name: str, lines: dict[int, str], **tables) -> str:
+    feed = [{"line_id": n, "file_name": file_name, "line_text": text} for n, text in lines.items()]
+    return write_inputs(folder, transfer_feed=feed, **tables)
+
+
+def test_further_extracts_lose_and_double_no_line_even_after_a_stop(spark, tmp_path):
+    root = tmp_path / "store"
+    first = extract(tmp_path / "first", "a", {0: line(), 1: "junk"})
+    second = extract(tmp_path / "second", "a", {0: line(), 10: line(), 11: "junk"})
+    feed_ingest(spark, first, root=str(root))
+    with stopped_at(LineQuarantine, "record", lambda *_: True):
+        feed_ingest(spark, second, root=str(root))
+    feed_ingest(spark, second, root=str(root))
+
+    files = set(root.rglob("*.parquet"))
+    stored = feed_ingest(spark, first, root=str(root))
+    assert rows_of(stored, "line_id") == [(0,), (1,), (10,), (11,)]
+    assert set(root.rglob("*.parquet")) == files
+
+
+def test_a_further_merge_keeps_the_corrections_of_the_one_before(spark, tmp_path):
+    ledger = [transfer("p2p", "u", "v", 1, tx_hash=name) for name in ("fixed", "moved")]
+    corrections = {0: line(tx_hash="fixed", amount=777), 1: line(tx_hash="moved", date=str(day(1)))}
+    first = extract(tmp_path / "first", "a", corrections, transfers=ledger)
+    second = extract(tmp_path / "second", "b", {2: line(tx_hash="new", amount=2)}, transfers=ledger)
+    for folder in (first, second, second):
+        merged = feed_merge(spark, folder, root=str(tmp_path / "store"))
+    assert rows_of(merged, "tx_hash", "date", "amount", "origin") == [
+        ("fixed", DAY, 777, "replaced"),
+        ("moved", day(1), None, "replaced"),
+        ("new", DAY, 2, "inserted"),
+    ]
+
+
+def test_an_absurd_amount_does_not_stop_the_totals_per_file(spark, tmp_path):
+    folder = extract(tmp_path, "a", {0: line(amount=1e35), 1: line(amount=1), 2: line()})
+    assert rows_of(stream_feed_ingest(spark, folder), "accepted", "amount") == [(3, 1e35)]
+
+
+def test_a_stopped_compaction_is_finished_and_leaves_single_pieces_alone(spark, ledger, tmp_path):
+    store = LoadedLedger(spark, str(tmp_path))
+    late = transfer("p2p", None, "v", 2, loaded_at=at(99))
+    rows = ledger(transfer("p2p", "u", "v", 1), late, late, transfer("p2p", "u", "v", 3, at(30)))
+    store.load(rows)
+    single = set(Path(store.path, f"date={day(1)}").rglob("*.parquet"))
+    with stopped_at(LoadedLedger, "_swap_in", lambda *_: True):
+        store.compact()
+    store.clear([DAY])
+
+    assert store.compact() == []
+    store.load(rows)
+    assert rows_of(store.read(), *schemas.TRANSFERS.names) == rows_of(rows)
+    assert (len(store.pieces(DAY)), store.rewrites()) == (1, {DAY: 1})
+    assert set(Path(store.path, f"date={day(1)}").rglob("*.parquet")) == single

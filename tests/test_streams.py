@@ -12,12 +12,13 @@ from tallymill.queries import streams, streams_sql
 from tallymill.sources import schemas
 from tallymill.sources.scratch import Scratch
 from tallymill.streaming.ingest import DistinctLedgerStream
-from tallymill.streaming.measures import SpenderBucketStream
+from tallymill.streaming.measures import SpenderBucketStream, WalletBalanceStream
 from tallymill.streaming.monitors import SessionStream
+from tallymill.streaming.state import StateTable
 from tests.support import awkward
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.faults import stopped_at
-from tests.support.rows import arrow, at, day, transfer
+from tests.support.rows import arrow, at, day, opening, registration, transfer
 
 NAMES = [name for name in vars(streams) if name.startswith("stream_")]
 
@@ -106,3 +107,56 @@ def test_only_rows_equal_in_every_column_but_the_load_time_are_repeats(spark, tm
     job = DistinctLedgerStream(spark, str(tmp_path / "job"))
     stored = job.catch_up(Inputs(spark, str(tmp_path)).stream("transfers"))
     assert rows_of(stored, "loaded_at") == [(at(12),)] * 4
+
+
+def test_a_late_row_rewrites_only_its_own_keys(spark, table, tmp_path):
+    def payment(user: int, on: int, amount: int = 1) -> dict:
+        wallet, app, when = f"u{user}", f"app{user % 10}", at(user % 24, days=on)
+        return transfer("spend", wallet, app, amount, when, app, user_wallet_id=wallet)
+
+    apps = [f"app{number}" for number in range(10)]
+    register = table("developer_wallets", [registration(app, app) for app in apps])
+    openings = table("opening_holdings", [opening(app, 5, app) for app in apps])
+    jobs = [
+        SpenderBucketStream(spark, str(tmp_path / "a")),
+        SessionStream(spark, str(tmp_path / "b")),
+        DistinctLedgerStream(spark, str(tmp_path / "c")),
+        WalletBalanceStream(spark, str(tmp_path / "d"), register, openings),
+    ]
+    history = [payment(user, on) for user in range(300) for on in range(4)]
+    for rows in (history, [payment(7, on=2, amount=9)]):
+        deliver(tmp_path, "transfers", rows)
+        for job in jobs:
+            job.catch_up(Inputs(spark, str(tmp_path)).stream("transfers"))
+
+    deltas = {path.parent.name: len(pq.read_table(path)) for path in tmp_path.glob("*/*/level0-1")}
+    single = ("totals", "buckets", "sessions", "fingerprints", "legs", "slots")
+    assert deltas == dict.fromkeys(single, 1) | {"balances": 2}
+    closing = jobs[-1].result().where("wallet = 'app7'")
+    assert rows_of(closing, "end_of_day_balance") == [(35,), (65,), (104,), (134,)]
+
+
+def test_deltas_are_merged_without_changing_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.streaming.state.MERGED_AT_ONCE", 2)
+    columns = schemas.schema(wallet=schemas.TEXT, value=schemas.COUNT)
+    state, expected = StateTable(spark, str(tmp_path), columns, "wallet", ["wallet"]), {}
+    wallets = ["a", None, "b", "a", "c", None, "d"]
+    for batch, (wallet, dropped) in enumerate(zip(wallets, ["x", "x", "a", "x", "b", "x", "c"])):
+        changed, removed = (spark.createDataFrame([(w, batch)], columns) for w in (wallet, dropped))
+        for _ in range(1 + (batch == 3)):
+            state.record(batch, changed, removed)
+        before = state.matching(changed.select("wallet"), batch)
+        assert dict(rows_of(before)) == {w: value for w, value in expected.items() if w == wallet}
+        expected = {w: value for w, value in expected.items() if w != dropped} | {wallet: batch}
+    assert dict(rows_of(state.read())) == expected == {"a": 3, None: 5, "d": 6}
+    assert len(list(tmp_path.glob("level*"))) == 3
+
+
+def test_a_stream_compacts_its_log_and_still_knows_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.streaming.job.COMPACT_EVERY", 4)
+    for amount in (1, 2, 3, 4, 1):
+        deliver(tmp_path, "transfers", [transfer("p2p", "u", "v", amount)])
+    job = DistinctLedgerStream(spark, str(tmp_path / "job"))
+    stored = job.catch_up(Inputs(spark, str(tmp_path)).stream("transfers", files_per_batch=1))
+    assert rows_of(stored, "amount") == [(1,), (2,), (3,), (4,)]
+    assert len(job.ledger.pieces(day(0))) <= 2
