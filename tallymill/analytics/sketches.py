@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import week_start
-from tallymill.functions.ledger import APP, all_present
+from tallymill.functions.ledger import APP
 from tallymill.operators.spenders import spender_totals, wallet_spending
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources import schemas
@@ -77,12 +77,15 @@ def spend_quantiles(
 def busiest_wallets(transfers: DataFrame, registry: DataFrame, share: float = 0.002) -> DataFrame:
     """The wallets with more than `share` of all legs, of which there are fewer than 1 / `share`.
 
-    Counts are combined before the shuffle, which makes exact ones as cheap as estimates.
+    A frequent-items sketch names at most 2 / `share` candidates and overlooks none. Only these are
+    then counted, exactly.
     """
     all_legs = transfers.select(F.count("source") + F.count("destination")).scalar()
+    ends = transfers.select(F.explode(F.array("source", "destination")).alias("wallet")).dropna()
+    sketched = ends.freqItems(["wallet"], share / 2)
+    candidates = sketched.select(F.explode("wallet_freqItems").alias("wallet"))
     busy = (
-        transfers.select(F.explode(F.array("source", "destination")).alias("wallet"))
-        .where(all_present("wallet"))
+        ends.join(F.broadcast(candidates), "wallet", "left_semi")
         .groupBy("wallet")
         .agg(F.count("*").alias("legs"))
         .withColumn("all_legs", all_legs)

@@ -12,6 +12,7 @@ from tallymill.functions.ledger import (
     all_present,
     has_type,
     is_eligible,
+    is_spending,
     latest,
 )
 from tallymill.functions.money import token_amount, token_sum
@@ -89,17 +90,23 @@ def app_days(
 ) -> DataFrame:
     """One row per date and active app, from a single pass over the ledger.
 
-    `eligible_name` is the name on its latest eligible transfer, and null if it had none.
+    `eligible_name` is the name on its latest eligible transfer, and null if it had none;
+    `spend_name` is the same for its spending rows.
     `earn_minus_spends` is its net flow through that date, and null if it never had any.
     `carried` holds the `lifetime_flows` of dates before those in `transfers`.
     """
     by_name = (
         transfers.where(all_present(APP))
         .groupBy("date", APP, NAME)
-        .agg(F.max("time").alias("time"), F.sum(signed_flow()).alias("net_flow"))
+        .agg(
+            F.max("time").alias("time"),
+            F.max(F.when(is_spending(policy), F.col("time"))).alias("spent_at"),
+            F.sum(signed_flow()).alias("net_flow"),
+        )
     )
     days = by_name.groupBy("date", APP).agg(
         latest(F.when(is_eligible(policy), F.col(NAME)), "time").alias("eligible_name"),
+        latest(F.when(all_present("spent_at"), F.col(NAME)), "spent_at").alias("spend_name"),
         F.sum("net_flow").alias("net_flow"),
     )
     if carried is not None:

@@ -44,15 +44,13 @@ def capped_holdings(
 
 
 def app_measures(
-    app_days: DataFrame, buckets: DataFrame, holdings: DataFrame, policy: Policy = DEFAULT_POLICY
+    app_days: DataFrame, counts: DataFrame, holdings: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """All that the ledger says about each active app and date; none of it depends on payouts.
 
-    The app is labelled by its spender bucket, else by its holdings, else by its buy demand.
+    The app is labelled by its spending rows, else by its holdings, else by its buy demand.
     """
-    spend = buckets.select(
-        "date", APP, F.col(NAME).alias("spend_name"), spend_claim(policy).alias("spend_claim")
-    )
+    spend = counts.select("date", APP, spend_claim(policy).alias("spend_claim"))
     hold = holdings.select("date", APP, F.col(NAME).alias("hold_name"), "holdings")
     name = F.coalesce("spend_name", "hold_name", F.when(has_demand(), F.col("eligible_name")))
     return (

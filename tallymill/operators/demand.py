@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import APP, NAME, all_present
-from tallymill.functions.money import or_zero, payout, tokens
+from tallymill.functions.money import MAX_PAYOUT, or_zero, payout, tokens
 from tallymill.operators.accounts import with_accounts
 from tallymill.operators.activity import app_days
 from tallymill.policy import DEFAULT_POLICY, Policy
@@ -19,7 +19,10 @@ def has_demand() -> Column:
 
 def uncovered_demand() -> Column:
     """Lifetime net flow less the buy rewards paid for it, to five places. May be negative."""
-    return tokens(payout("earn_minus_spends") - payout(or_zero("buy_paid")))
+    complaint = F.format_string(f"the net flow of app %s is {MAX_PAYOUT:.0e} or more in size", APP)
+    too_large = F.abs("earn_minus_spends") >= MAX_PAYOUT
+    flow = F.when(too_large, F.raise_error(complaint)).otherwise(F.col("earn_minus_spends"))
+    return tokens(payout(flow) - payout(or_zero("buy_paid")))
 
 
 def demand_rows(app_days_with_accounts: DataFrame) -> DataFrame:

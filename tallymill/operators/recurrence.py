@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import APP
@@ -47,12 +47,12 @@ class PayoutSequence:
     ) -> None:
         self._scratch = scratch
         self._standing = scratch.save(standing)
-        self._calendar = {row.date: row for row in calendar.collect()}
+        self._calendar = {row.date: row.asDict() for row in calendar.collect()}
         # The formulas are the same for every date, so they are built once.
         self._claims = claims.claim_columns(policy)
         self._budgets = budgets.budget_columns(policy)
         self._account_totals = accounts.account_totals()
-        self._claim_totals = allocation.claim_totals()
+        self._totals = [*allocation.claim_totals(), *self._account_totals]
         self._prorated = allocation.prorated_payouts()
         self._payout_totals = allocation.payout_totals()
         self._dampened = allocation.dampened_payouts(policy)
@@ -61,9 +61,11 @@ class PayoutSequence:
         """Compute the next date from its rows of `app_measures`, and credit the accounts."""
         # Idle apps stay in with claims of 0, which carries their accounts forward.
         apps = measures.where(F.col("date") == day).join(self._standing, APP, "full")
-        claimed = self._scratch.save(apps.withColumns(self._claims))
+        totals = Observation()
+        claims_with_totals = apps.withColumns(self._claims).observe(totals, *self._totals)
+        claimed = self._scratch.save(claims_with_totals)
         if day in self._calendar:
-            merged = self._merge(claimed, self._calendar[day])
+            merged = self._merge(claimed, self._calendar[day] | totals.get)
             final = self._dampen(merged)
         else:
             merged = final = no_rows(claimed.sparkSession, schemas.PAYOUTS)
@@ -72,15 +74,15 @@ class PayoutSequence:
         self._standing = entries.groupBy(APP).agg(*self._account_totals)
         return Payday(day, claimed, merged, final)
 
-    def _merge(self, claimed: DataFrame, planned: Row) -> DataFrame:
-        totals = claimed.select(*self._claim_totals, *self._account_totals).first()
-        with_budgets = claimed.withColumns(_constants(planned, totals)).withColumns(self._budgets)
+    def _merge(self, claimed: DataFrame, known: dict[str, object]) -> DataFrame:
+        with_budgets = claimed.withColumns(_constants(known)).withColumns(self._budgets)
         return allocation.merge_tracks(with_budgets.withColumns(self._prorated))
 
     def _dampen(self, merged: DataFrame) -> DataFrame:
-        with_totals = merged.withColumns(_constants(merged.select(self._payout_totals).first()))
+        totals = merged.select(self._payout_totals).first().asDict()
+        with_totals = merged.withColumns(_constants(totals))
         return allocation.payout_rows(with_totals.withColumns(self._dampened))
 
 
-def _constants(*rows: Row) -> dict[str, Column]:
-    return {name: F.lit(value) for row in rows for name, value in row.asDict().items()}
+def _constants(values: dict[str, object]) -> dict[str, Column]:
+    return {name: F.lit(value) for name, value in values.items()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,13 @@ from tallymill.functions.ledger import APP
 from tallymill.operators import activity, allocation, balances, budgets, claims, demand, spenders
 from tallymill.operators.accounts import with_accounts
 from tallymill.policy import DEFAULT_POLICY, Policy
+from tallymill.session import in_parallel
 from tallymill.sources.inputs import Inputs
 from tallymill.sources.scratch import materialize
 
+# The fields of a policy that `BookedView.ledger_measures` depend on.
+MEASURING_RULES = ("excluded_ids", "excluded_names", "tiers", "flat_reward", "tracked_purposes")
+
 
 class BookedView:
     """Every step of the payout calculation, for all dates of the ledger at once.
@@ -77,16 +81,28 @@ class BookedView:
         paid = allocation.prorate_to_budget(claimed, self.track_budgets, [track])
         return paid.withColumnRenamed(f"{track}_claim", "claim")
 
+    @cached_property
+    def ledger_measures(self) -> list[DataFrame]:
+        """The app days, spender counts and app holdings that all claims follow from."""
+        return [
+            activity.app_days(self.inputs.transfers, self.policy),
+            spenders.spender_counts(self.inputs.transfers, self.policy),
+            self.app_holdings,
+        ]
+
+    def under(self, policy: Policy) -> BookedView:
+        """The view under other rules. If they measure the ledger alike, that is done only once."""
+        other = BookedView(self.inputs, policy)
+        if all(getattr(policy, rule) == getattr(self.policy, rule) for rule in MEASURING_RULES):
+            stored = (partial(materialize, measure) for measure in self.ledger_measures)
+            other.ledger_measures = self.ledger_measures = in_parallel(self.inputs.spark, stored)
+        return other
+
     @cached_property
     def claims(self) -> DataFrame:
         """All three claims per date and active app. Later steps don't read the ledger again."""
         inputs, policy = self.inputs, self.policy
-        measures = claims.app_measures(
-            activity.app_days(inputs.transfers, policy),
-            spenders.spender_buckets(inputs.transfers, policy),
-            self.app_holdings,
-            policy,
-        )
+        measures = claims.app_measures(*self.ledger_measures, policy)
         accounted = with_accounts(measures, inputs.payout_history, inputs.legacy_payouts)
         return materialize(accounted.withColumns(claims.claim_columns(policy)))
 

@@ -12,14 +12,13 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange
-from tallymill.functions.ledger import APP
 from tallymill.operators import accounts, activity, balances, budgets, claims
 from tallymill.operators.demand import demand_rows
 from tallymill.operators.recurrence import Payday, PayoutSequence
 from tallymill.operators.spenders import spender_buckets
+from tallymill.plans.history import LedgerHistory
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.session import in_parallel
 from tallymill.sources.inputs import Inputs
@@ -42,15 +41,13 @@ INPUT_TABLES = (
 class DailyJob:
     """Computes dates into `warehouse`, whose final payouts are also its memory of earlier dates.
 
-    By default balances and lifetime flows come from the ledger's whole history, so rows that
-    arrived late for old dates are picked up. With `incremental`, a run that follows a finished
-    date starts from that date's stored values and reads only its own dates of the ledger.
+    Balances and lifetime flows count every row that the ledger holds when a run starts, however
+    late it came. Only a warehouse's first run reads all of them; see `plans.history`.
     """
 
     inputs: Inputs
     warehouse: Warehouse
     policy: Policy = DEFAULT_POLICY
-    incremental: bool = False
 
     def require_no_gap(self, day: date) -> None:
         """Fail unless the date before `day` is booked. Paying across a gap distorts the pool."""
@@ -73,6 +70,7 @@ class DailyJob:
         """Replace `dates` in every daily table, and return their stored final payouts."""
         self.policy.require_before_horizon(dates.last)
         self.inputs.require(*INPUT_TABLES)
+        self.warehouse.require_closed_before(dates.first)
         self.warehouse.reopen(dates)
         spark = self.inputs.spark
         with Scratch(spark, "daily") as scratch:
@@ -100,16 +98,22 @@ class DailyJob:
         """Store the range's spender buckets and holdings, and return its `app_measures`."""
         inputs, warehouse, policy = self.inputs, self.warehouse, self.policy
         ledger = inputs.transfers.where(dates.covers())
-        legs = balances.tracked_legs(inputs.transfers, inputs.developer_wallets, policy)
-        snapshots, flows = self._starting_point(dates.first - timedelta(days=1), legs)
-        app_days, *_ = in_parallel(
-            inputs.spark,
-            [
-                lambda: self._measure_flows(dates, scratch.save(flows), scratch),
-                lambda: warehouse.spender_buckets.overwrite(spender_buckets(ledger, policy)),
-                lambda: warehouse.holdings.overwrite(balances.roll_through(snapshots, legs, dates)),
-            ],
-        )
+        legs = balances.tracked_legs(ledger, inputs.developer_wallets, policy)
+
+        def measure_on_history() -> DataFrame:
+            start = LedgerHistory(inputs, warehouse.carries, policy).starting_point(dates, scratch)
+            rolled = balances.roll_through(start.snapshots, legs, dates)
+            steps = [
+                partial(scratch.save, activity.app_days(ledger, policy, start.flows)),
+                partial(warehouse.holdings.overwrite, rolled),
+                partial(warehouse.carries.replace_date, dates.last, start.carry),
+            ]
+            return in_parallel(inputs.spark, steps)[0]
+
+        def measure_spenders() -> None:
+            warehouse.spender_buckets.overwrite(spender_buckets(ledger, policy))
+
+        app_days, _ = in_parallel(inputs.spark, [measure_on_history, measure_spenders])
         measures = claims.app_measures(
             app_days,
             warehouse.spender_buckets.read(dates),
@@ -119,32 +123,6 @@ class DailyJob:
         # Clustered by date, so that each day's step skips the other dates' files.
         return scratch.save(measures.hint("rebalance", "date").sortWithinPartitions("date"))
 
-    def _starting_point(self, eve: date, legs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Wallet snapshots and lifetime flows as of the close of `eve`."""
-        inputs, warehouse = self.inputs, self.warehouse
-        openings = inputs.opening_holdings
-        if self.incremental and warehouse.can_continue_from(eve):
-            newly_opened = openings.where(F.col("date") >= eve)
-            rolled = warehouse.holdings.read([eve]).join(newly_opened, "wallet", "left_anti")
-            flows = warehouse.lifetime_flows.read([eve]).drop("date")
-            return rolled.unionByName(newly_opened), flows
-        history = inputs.transfers.where(F.col("date") <= eve)
-        return balances.advance_snapshots(openings, legs, eve), activity.lifetime_flows(history)
-
-    def _measure_flows(self, dates: DateRange, carried: DataFrame, scratch: Scratch) -> DataFrame:
-        """Return the range's `app_days`, and store every app's flow total as of its last date."""
-        ledger = self.inputs.transfers.where(dates.covers())
-        app_days = scratch.save(activity.app_days(ledger, self.policy, carried))
-        added = app_days.select(APP, F.col("net_flow").alias("earn_minus_spends"))
-        totals = (
-            carried.unionByName(added)
-            .groupBy(APP)
-            .agg(F.sum("earn_minus_spends").alias("earn_minus_spends"))
-            .withColumn("date", F.lit(dates.last))
-        )
-        self.warehouse.lifetime_flows.replace_date(dates.last, totals)
-        return app_days
-
     def _store(self, payday: Payday) -> None:
         """Write one date's remaining tables, the final payouts last, and mark it finished."""
         warehouse, day = self.warehouse, payday.day

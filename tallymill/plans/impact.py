@@ -29,7 +29,8 @@ def payout_impact(current: BookedView, alternative: BookedView) -> DataFrame:
 
 def policy_impact(inputs: Inputs, proposed: Policy, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The `payout_impact` of adopting the `proposed` rules."""
-    return payout_impact(BookedView(inputs, policy), BookedView(inputs, proposed))
+    current = BookedView(inputs, policy)
+    return payout_impact(current, current.under(proposed))
 
 
 def repeat_impact(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:

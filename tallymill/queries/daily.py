@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +41,10 @@ def daily_payout_run(
 def incremental_payout_run(
     spark: SparkSession, folder: str, *, run_date: date = date(2020, 2, 2), root: str | None = None
 ) -> DataFrame:
-    """Finish the date before, then pay `run_date` from its stored state and one date of ledger."""
+    """Finish the date before, then pay `run_date` from its totals and the rows loaded since."""
     job, eve = _job(spark, folder, root), run_date - timedelta(days=1)
     job.backfill(DateRange(eve, eve))
-    return replace(job, incremental=True).run_day(run_date)
+    return job.run_day(run_date)
 
 
 def payout_day_rerun(

@@ -14,13 +14,23 @@ from tallymill.sources import schemas
 from tallymill.sources.files import Location
 from tallymill.sources.tables import DatedTable
 
-LIFETIME_FLOWS = schemas.schema(
-    digital_service_id=schemas.TEXT, earn_minus_spends=TOKENS, date=schemas.DATE
+CARRIES = schemas.schema(
+    wallet=schemas.TEXT,
+    opened_on=schemas.DATE,
+    digital_service_id=schemas.TEXT,
+    amount=TOKENS,
+    flows=schemas.COUNT,
+    transfers=schemas.COUNT,
+    date=schemas.DATE,
 )
 
 
+class OpenDates(ValueError):
+    """A stopped run has left dates empty that later payouts would be computed from."""
+
+
 class Warehouse:
-    """The five daily tables under `root`, and the flow totals that let a run skip old dates.
+    """The five daily tables under `root`, and the ledger totals that let a run skip old dates.
 
     Parquet has no transaction across tables. Instead a date is marked finished after its last
     write, and loses that mark before anything of it is changed.
@@ -35,15 +45,15 @@ class Warehouse:
         self.buy_demand = DatedTable(spark, root, "buy_demand", schemas.BUY_DEMAND)
         self.merged_payouts = DatedTable(spark, root, "merged_payouts", schemas.PAYOUTS)
         self.payouts = DatedTable(spark, root, "payouts", schemas.PAYOUTS)
-        self.lifetime_flows = DatedTable(spark, root, "lifetime_flows", LIFETIME_FLOWS)
+        self.carries = DatedTable(spark, root, "carries", CARRIES)
 
     def import_payouts(self, booked: DataFrame) -> None:
         """Take over payouts that were booked elsewhere, for dates that this warehouse never had."""
         self.payouts.overwrite(booked.where(~on_dates(self.payouts.folders())))
 
     def reopen(self, dates: DateRange) -> None:
-        """Mark `dates` unfinished and empty them in every table, the final payouts first."""
-        for day in set(dates).difference(self.unfinished(dates)):
+        """Mark `dates` open and empty them in every table, the final payouts first."""
+        for day in dates:
             self._run_record(day).write_text("open")
         for table in (
             self.payouts,
@@ -51,7 +61,6 @@ class Warehouse:
             self.buy_demand,
             self.holdings,
             self.spender_buckets,
-            self.lifetime_flows,
         ):
             table.clear(dates)
 
@@ -74,9 +83,11 @@ class Warehouse:
             return not self.unfinished([day])
         return not self.payouts.read([day]).isEmpty()
 
-    def can_continue_from(self, day: date) -> bool:
-        """A finished run ended on `day`, so its closing balances and flow totals are stored."""
-        return not self.unfinished([day]) and not self.lifetime_flows.read([day]).isEmpty()
+    def require_closed_before(self, day: date) -> None:
+        """Fail if a date before `day` was reopened and not finished. One never booked is fine."""
+        recorded = map(date.fromisoformat, Location(self.spark, f"{self.root}/runs").children())
+        if still_open := self.unfinished(earlier for earlier in recorded if earlier < day):
+            raise OpenDates(f"repeat the stopped run of {', '.join(map(str, still_open))} first")
 
     def _run_record(self, day: date) -> Location:
         return Location(self.spark, f"{self.root}/runs/{day.isoformat()}")

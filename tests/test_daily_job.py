@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill import Inputs, Warehouse
 from tallymill.functions.dates import DateRange
+from tallymill.operators.demand import buy_demand
 from tallymill.operators.settlement import PayingAccount
 from tallymill.plans.cycle import pay_and_settle
 from tallymill.plans.daily import DailyJob
-from tallymill.plans.weekly import Publication, UnfinishedWeek
+from tallymill.plans.history import LedgerHistory
+from tallymill.plans.weekly import DailyResults, Publication, UnfinishedWeek
 from tallymill.queries import measures_sql
+from tallymill.sources.scratch import Scratch
 from tallymill.sources.tables import DatedTable
+from tallymill.sources.warehouse import OpenDates
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.faults import stopped_at
-from tests.support.rows import DAY, day, payout, proportions, transfer, write_inputs
+from tests.support.rows import DAY, at, day, payout, proportions, transfer, write_inputs
 
 DATES = DateRange(day(2), day(4))
 TABLES = ("spender_buckets", "holdings", "buy_demand", "merged_payouts", "payouts")
@@ -69,14 +76,57 @@ def test_daily_runs_equal_a_backfill(job, backfilled):
     assert contents(job) == contents(backfilled)
 
 
-def test_incremental_runs_need_only_their_own_date_of_the_ledger(job, backfilled):
-    ledger = job.inputs.transfers
-    incremental = replace(job, incremental=True)
-    incremental.run_day(DATES.first)
-    for when in list(DATES)[1:]:
-        one_date = job.inputs.with_transfers(ledger.where(ledger.date == when))
-        replace(incremental, inputs=one_date).run_day(when)
-    assert contents(job) == contents(backfilled)
+def test_a_warm_run_counts_late_rows_like_a_cold_one(spark, job, awkward_folder, tmp_path, caplog):
+    cold = new_job(spark, awkward_folder, tmp_path / "cold")
+    delay = F.make_dt_interval(F.pmod(F.hash("tx_hash"), 9))
+    ledger = job.inputs.transfers.withColumn("loaded_at", F.col("time") + delay)
+    for when in DATES:
+        noon_after = at(36, days=(when - DAY).days)
+        arrived = job.inputs.with_transfers(ledger.where(ledger.loaded_at < noon_after))
+        replace(job, inputs=arrived).run_day(when)
+        with patch.object(LedgerHistory, "_nearest_carry", return_value=None):
+            replace(cold, inputs=arrived).run_day(when)
+    assert "reading all history" not in caplog.text
+    assert contents(job) == contents(cold)
+
+
+@pytest.mark.parametrize("change", ["nothing", "rows", "register"])
+def test_a_carry_serves_earlier_dates_unless_the_past_changed(spark, backfilled, caplog, change):
+    inputs, carries = copy(backfilled.inputs), backfilled.warehouse.carries
+    if change == "rows":
+        inputs.transfers = inputs.transfers.where("tx_hash > 'hash2'")
+    if change == "register":
+        inputs.developer_wallets = inputs.developer_wallets.limit(0)
+
+    def start(carried: DatedTable) -> list[list[tuple]]:
+        with Scratch(spark, "test") as scratch:
+            history = LedgerHistory(inputs, carried, backfilled.policy)
+            point = history.starting_point(DateRange(day(-30), day(-30)), scratch)
+            return [rows_of(point.snapshots), rows_of(point.flows)]
+
+    assert start(carries) == start(DatedTable(spark, carries.path, "none", carries.schema))
+    assert ("reading all history" in caplog.text) == (change != "nothing")
+
+
+def test_nothing_is_paid_across_an_imported_date_that_a_stop_emptied(spark, job, awkward_folder):
+    def rerun_and_pay(runner: DailyJob) -> list[tuple]:
+        runner.run_day(day(-12))
+        return rows_of(runner.run_day(day(2)))
+
+    expected = rerun_and_pay(new_job(spark, awkward_folder, f"{job.warehouse.root}/unstopped"))
+    with stopped_at(DailyJob, "_measure", lambda *_: True):
+        job.run_day(day(-12))
+    with pytest.raises(OpenDates, match=str(day(-12))):
+        job.run_day(day(2))
+    job.warehouse.finish(DAY)
+    with pytest.raises(OpenDates):
+        DailyResults.from_warehouse(job.warehouse, DateRange(DAY, DAY))
+    assert rerun_and_pay(job) == expected != []
+
+
+def test_an_absurd_amount_is_named_in_the_error(ledger, table):
+    with pytest.raises(Exception, match="net flow of app A is 1e.22 or more"):
+        buy_demand(ledger(transfer("earn", "w", "u", 2e22)), table("payout_history")).collect()
 
 
 @pytest.mark.parametrize("table", ["merged_payouts", "payouts"])

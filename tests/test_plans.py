@@ -6,10 +6,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallymill import Inputs
+from tallymill import DEFAULT_POLICY, Inputs, Policy, Warehouse
 from tallymill.functions.dates import DateRange, on_dates
-from tallymill.operators import balances, spenders
+from tallymill.graph.layout import EdgeLayout
+from tallymill.operators import balances, skew, spenders
+from tallymill.plans.booked import BookedView
+from tallymill.plans.daily import DailyJob
+from tallymill.plans.history import LedgerHistory
 from tallymill.queries.catalog import all_queries
 from tests.support.rows import DAY, at, day, transfer
 
@@ -97,3 +102,53 @@ def test_nothing_that_grows_with_the_apps_is_forced_into_a_broadcast(
     spark, small_folder, plan, many_partitions, name
 ):
     assert "Broadcast" not in plan(QUERIES[name](spark, small_folder))
+
+
+def ledger_scans(text: str) -> list[str]:
+    return re.findall(r"Location: .*/ledger\]\n(?:.+\n)*", text)
+
+
+def test_a_warm_run_reads_only_its_date_and_late_rows(spark, inputs, plan, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    DailyJob(inputs, warehouse).run_day(DAY)
+    history = LedgerHistory(inputs, warehouse.carries, DEFAULT_POLICY)
+    scans = ledger_scans(plan(history.totals(DAY, day(1))))
+    own_date = [scan for scan in scans if re.search(rf"PartitionFilters: .*date > {DAY}", scan)]
+    late = [scan for scan in scans if "GreaterThanOrEqual(loaded_at" in scan]
+    assert (len(scans), len(own_date), len(late)) == (4, 2, 2)
+
+
+def test_rules_that_measure_alike_share_one_reading_of_the_ledger(inputs, plan):
+    def scans(view: BookedView) -> list[int]:
+        return [len(ledger_scans(plan(measure))) for measure in view.ledger_measures]
+
+    current = BookedView(inputs)
+    assert scans(current.under(Policy(excluded_ids=("A",)))) == scans(current) == [1, 1, 2]
+    assert scans(current.under(Policy(tiered_from=day(9)))) == scans(current) == [0, 0, 0]
+
+
+@pytest.fixture
+def hub_edges(spark):
+    """Edges of which half start at one hub."""
+    return spark.range(4_000).selectExpr("IF(id % 2 = 0, 0, id) AS start", "id AS end")
+
+
+def tasks_of_hub(rows: DataFrame) -> int:
+    placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    return len({row.task for row in placed if row.start == 0})
+
+
+def test_laid_out_edges_are_not_shuffled_again(spark, hub_edges, plan, many_partitions):
+    with EdgeLayout(hub_edges, "start", "end") as layout:
+        joined = layout.join(spark.range(4_000).toDF("start"))
+        assert tasks_of_hub(joined) > 4
+        above_edges = plan(layout.join(spark.range(9).toDF("start"))).partition("InMemoryTableScan")
+        assert "SortMergeJoin" in above_edges[0]
+        assert "Exchange" not in above_edges[0]
+
+
+def test_a_busy_key_is_joined_in_several_tasks(spark, hub_edges, many_partitions):
+    joined = skew.spread_join(hub_edges, spark.range(4_000).toDF("start"), "start", spread_by="end")
+    assert joined.count() == 4_000
+    assert tasks_of_hub(joined) > 4
+    assert skew.busy_keys(hub_edges, "start").collect() == [(0, 16)]
