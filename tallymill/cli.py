@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def job(name: str, run: Callable[[Options], None], *dates: str) -> argparse.ArgumentParser:
         subcommand = command(name, run)
-        subcommand.set_defaults(incremental=False, allow_gap=False)
+        subcommand.set_defaults(allow_gap=False)
         for argument in dates:
             subcommand.add_argument(argument, type=date.fromisoformat, help="as YYYY-MM-DD")
         subcommand.add_argument("--inputs", required=True, help="folder of input tables")
@@ -62,11 +62,6 @@ def _parser() -> argparse.ArgumentParser:
 
     job("import-history", _import_history)
     for daily in (job("daily", _daily, "date"), job("backfill", _backfill, "first", "last")):
-        daily.add_argument(
-            "--incremental",
-            action="store_true",
-            help="start from the previous date's stored balances instead of the whole ledger",
-        )
         daily.add_argument(
             "--allow-gap", action="store_true", help="run even if the previous date isn't booked"
         )
@@ -79,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         "--sequence", required=True, type=int, help="the treasury's latest sequence number"
     )
     weekly.add_argument("--envelopes", action="store_true", help="also write transaction files")
+    weekly.add_argument("--address", help="the treasury's network address, for those files")
     basis = weekly.add_mutually_exclusive_group()
     basis.add_argument(
         "--imported",
@@ -115,12 +111,8 @@ def _job(options: Options, root: str | None = None) -> DailyJob:
     policy = Policy.from_toml(options.policy) if options.policy else DEFAULT_POLICY
     spark = _session()
     elsewhere = {"transfers": options.ledger} if options.ledger else {}
-    return DailyJob(
-        Inputs(spark, options.inputs, **elsewhere),
-        Warehouse(spark, root or options.warehouse, policy),
-        policy,
-        incremental=options.incremental,
-    )
+    inputs = Inputs(spark, options.inputs, **elsewhere)
+    return DailyJob(inputs, Warehouse(spark, root or options.warehouse, policy), policy)
 
 
 def _checked_job(options: Options, first: date) -> DailyJob:
@@ -151,7 +143,9 @@ def _backfill(options: Options) -> None:
 
 def _restate(options: Options) -> None:
     """Replay booked dates in a copy of the warehouse, and write each app's adjustment."""
-    booked = _job(options).warehouse.payouts.read()
+    warehouse = _job(options).warehouse
+    warehouse.require_closed_before(options.last + timedelta(days=1))
+    booked = warehouse.payouts.read()
     changes = restate(_job(options, options.copy), booked, DateRange(options.first, options.last))
     write_csv(as_doubles(changes), f"{options.copy}/adjustments", order=APP)
 
@@ -162,7 +156,7 @@ def _weekly(options: Options) -> None:
     publication = Publication(
         job.inputs.spark, options.reports, options.date, job.policy, options.envelopes
     )
-    account = PayingAccount(job.policy.treasury_wallet, options.sequence)
+    account = PayingAccount(job.policy.treasury_wallet, options.sequence, options.address)
     if options.backfill_from:
         first = options.backfill_from
         pay_and_settle(_checked_job(options, first), first, publication, account)

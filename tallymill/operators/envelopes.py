@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.addresses import account_address, account_key
 from tallymill.functions.money import cents
+from tallymill.operators.ordering import with_position
+from tallymill.operators.settlement import PayingAccount, batched_payments
+from tallymill.policy import DEFAULT_POLICY, Policy
 
 UNITS_PER_TOKEN = 100_000
 
@@ -51,6 +54,40 @@ CONSTANTS = {
 }
 
 
+def addressed_payments(batches: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each payment of `batches` with its destination's network `address`, null unless it is valid.
+
+    Only a wallet's latest entry counts, because an earlier address may no longer be its owner's.
+    A wallet without an entry is taken to be named by its address.
+    """
+    latest = addresses.groupBy(F.col("wallet").alias("destination")).agg(
+        F.max_by(F.coalesce("address", F.lit("")), "entry_id").alias("address")
+    )
+    address = F.coalesce("address", "destination")
+    payments = batched_payments(batches).join(latest, "destination", "left")
+    return payments.withColumn("address", F.when(account_key(address).isNotNull(), address))
+
+
+def network_batches(
+    payments: DataFrame, account: PayingAccount, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The batches of `addressed_payments` as the network takes them: between addresses.
+
+    A payment without an address is left out, and so is a batch of only such. Fees follow the
+    payments that remain, and sequence numbers stay consecutive.
+    """
+    operation = F.struct("op_index", F.col("address").alias("destination"), "amount")
+    batches = payments.dropna(subset="address").groupBy("batch", "min_time", "max_time")
+    filled = batches.agg(F.sort_array(F.collect_list(operation)).alias("operations"))
+    return with_position(filled, "sequence", ["batch"]).withColumns(
+        {
+            "source": F.lit(account.address or account.wallet),
+            "sequence": F.col("sequence") + account.sequence,
+            "fee": F.size("operations").cast("long") * policy.fee_per_payment,
+        }
+    )
+
+
 def encode_envelopes(batches: DataFrame) -> DataFrame:
     """One `envelope` per batch. A wallet that isn't a valid address fails the job."""
 

@@ -17,10 +17,14 @@ NATIVE_ASSET = "native"
 
 @dataclass(frozen=True)
 class PayingAccount:
-    """The wallet that pays the rewards, and the sequence number of its latest transaction."""
+    """The wallet that pays the rewards, and the sequence number of its latest transaction.
+
+    `address` is where the payment network knows it, unless the wallet's name is that already.
+    """
 
     wallet: str
     sequence: int
+    address: str | None = None
 
 
 def payment_instructions(totals: DataFrame, deductions: DataFrame) -> DataFrame:

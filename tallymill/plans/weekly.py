@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
+from fnmatch import fnmatch
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +13,31 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange
 from tallymill.functions.ledger import APP
-from tallymill.functions.money import as_doubles
+from tallymill.functions.money import as_doubles, cents, or_zero
 from tallymill.operators import accounts, balances, demand, reports, settlement, spenders
-from tallymill.operators.envelopes import encode_envelopes, envelope_summary
+from tallymill.operators.envelopes import (
+    addressed_payments,
+    encode_envelopes,
+    envelope_summary,
+    network_batches,
+)
+from tallymill.operators.sets import stack
 from tallymill.operators.settlement import PayingAccount
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.session import in_parallel
 from tallymill.sources import documents, schemas
 from tallymill.sources.files import Location
 from tallymill.sources.inputs import Inputs
-from tallymill.sources.tables import replace_table
+from tallymill.sources.scratch import Scratch
+from tallymill.sources.tables import no_rows, replace_table
 from tallymill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+PAYOUT_CSV, LEADERBOARD, MANIFEST = "payout.csv", "payout_leaderboard.json", "manifest.json"
+ENVELOPE = "xdr%s.xdr"
+WIDE_SHEETS = ("payouts", "spend", "hold", "buy")
+
 
 class UnfinishedWeek(RuntimeError):
     """The daily job has not finished every date of the week that is to be settled."""
@@ -45,6 +57,7 @@ class DailyResults:
         """What the daily job stored, provided that it has finished the whole week."""
         if unfinished := warehouse.unfinished(week):
             raise UnfinishedWeek(f"unfinished dates: {', '.join(map(str, unfinished))}")
+        warehouse.require_closed_before(week.first)
         return cls(
             warehouse.payouts.read(),
             warehouse.spender_buckets.read(week),
@@ -85,7 +98,7 @@ class Publication:
     """The outputs of one weekly run, in the folder `<root>/<run date>`.
 
     Each method replaces one output and returns it as read back from the written files. With
-    `with_envelopes`, payments are also encoded for the network, which needs real addresses.
+    `with_envelopes`, payments are also encoded for the network.
     """
 
     def __init__(
@@ -102,6 +115,13 @@ class Publication:
         self.week = policy.report_week(run_date)
         self.folder = f"{root}/{run_date.isoformat()}"
         self.staging_folder = f"{root}/staging"
+        self._dates = {"start_date": str(self.week.first), "end_date": str(self.week.last)}
+
+    def withdraw(self) -> None:
+        """Empty the manifest and envelopes of an earlier run, so that nobody acts on them."""
+        for name in Location(self.spark, self.folder).children():
+            if name == MANIFEST or fnmatch(name, ENVELOPE % "*"):
+                Location(self.spark, f"{self.folder}/{name}").write_text("")
 
     def set_status(self, status: str) -> None:
         """Tell readers of the folder whether its outputs are complete and belong together."""
@@ -113,20 +133,20 @@ class Publication:
 
     def payout_csv(self, summary: DataFrame) -> DataFrame:
         """The summary for the finance team: the only output with contacts and emails."""
-        path = f"{self.folder}/payout_csv"
-        documents.write_csv(reports.payout_csv_rows(summary), path, order="row_index")
+        path = f"{self.folder}/{PAYOUT_CSV}"
+        documents.write_csv_file(reports.payout_csv_rows(summary), path, order="row_index")
         return documents.read_csv(self.spark, path, schemas.PAYOUT_CSV)
 
     def sheet(self, name: str, rows: DataFrame) -> DataFrame:
         """One sheet of the report, as CSV in the order of app ids."""
-        path = f"{self.folder}/sheets/{name}"
+        path = f"{self.folder}/{name}"
         documents.write_csv(rows, path, order=APP)
         return documents.read_csv(self.spark, path, rows.schema)
 
     def leaderboard(self, board: DataFrame) -> DataFrame:
         """The public ranking, as one JSON document."""
-        path = f"{self.folder}/leaderboard"
-        documents.write_leaderboard(board, self.week, path)
+        path = f"{self.folder}/{LEADERBOARD}"
+        documents.write_json_document(board.select("rank", "app", "pay"), path, "rank", self._dates)
         return documents.read_leaderboard(self.spark, path)
 
     def payments(self, instructions: DataFrame, account: PayingAccount) -> DataFrame:
@@ -141,25 +161,55 @@ class Publication:
         def write_unpayable() -> None:
             documents.write_json_lines(unpayable, f"{self.folder}/unpayable", order=APP)
 
+        self.withdraw()
         in_parallel(self.spark, [write_batches, write_unpayable])
-        published = documents.read_json_lines(self.spark, path, schemas.PAYMENT_BATCHES)
-        # Envelopes of an earlier run are always renewed, so that nobody signs outdated amounts.
-        earlier = Location(self.spark, f"{self.folder}/envelopes").children()
-        if self.with_envelopes or any(name.startswith("batch=") for name in earlier):
-            self.envelopes(published)
-        return published
-
-    def envelopes(self, batches: DataFrame) -> DataFrame:
-        """One unsigned transaction file per batch, and a checklist of what the files decode to."""
-        path = f"{self.folder}/envelopes"
-        writer = encode_envelopes(batches.repartition("batch")).write.partitionBy("batch")
-        # A static overwrite also retires the files of batches that a rerun no longer has.
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
-        files = self.spark.read.schema("value string, batch long").text(path)
-        decoded = envelope_summary(files.withColumnRenamed("value", "envelope"))
-        documents.write_csv(decoded.drop("envelope"), f"{path}_checklist", order="batch")
+        return documents.read_json_lines(self.spark, path, schemas.PAYMENT_BATCHES)
+
+    def envelopes(
+        self, batches: DataFrame, addresses: DataFrame, account: PayingAccount
+    ) -> DataFrame:
+        """One unsigned transaction file per batch, and a checklist of what the files decode to.
+
+        Payments to wallets without a valid address are withheld, and listed as `unaddressed`.
+        """
+        self.withdraw()
+        with Scratch(self.spark, "envelopes") as scratch:
+            payments = scratch.save(addressed_payments(batches, addresses))
+            withheld = payments.where("address IS NULL")["batch", APP, "destination", "amount"]
+            documents.write_json_lines(withheld, f"{self.folder}/unaddressed", order=APP)
+            encoded = encode_envelopes(network_batches(payments, account, self.policy))
+            files = encoded.select(F.format_string(ENVELOPE, "batch").alias("name"), "envelope")
+            written = no_rows(self.spark, encoded.schema)
+            if documents.write_text_files(files, self.folder):
+                written = self.spark.read.text(f"{self.folder}/{ENVELOPE % '*'}").select(
+                    F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("long").alias("batch"),
+                    F.col("value").alias("envelope"),
+                )
+        decoded = envelope_summary(written)
+        documents.write_csv(decoded.drop("envelope"), f"{self.folder}/envelopes_checklist", "batch")
         return decoded
 
+    def manifest(self, outputs: dict[str, DataFrame], envelopes: DataFrame | None) -> DataFrame:
+        """The records and amount of each of the written `outputs`, and the wide sheets' dates."""
+        entries = [_manifest_entry(name, rows) for name, rows in outputs.items()]
+        if envelopes is not None:
+            files = envelopes.select(F.format_string(ENVELOPE, "batch"), "payments", "total_amount")
+            entries.append(files.toDF("name", "records", "amount"))
+        is_wide = F.col("name").isin(*WIDE_SHEETS)
+        blocks = {f"date_d{n}": F.when(is_wide, day) for n, day in enumerate(self.week, start=1)}
+        path = f"{self.folder}/{MANIFEST}"
+        with Scratch(self.spark, "manifest") as scratch:
+            listed = scratch.save(stack(*entries).withColumns(blocks).coalesce(1))
+            documents.write_json_document(listed, path, "name", self._dates)
+        return documents.read_json_document(self.spark, path, listed.schema)
+
+
+def _manifest_entry(name: str, rows: DataFrame) -> DataFrame:
+    """An output's `name`, its `records`, and the `amount` that they pay if they are payouts."""
+    paid = [or_zero(F.sum(c)) for c in ("total_payout", "pay", "amount") if c in rows.columns]
+    amount = cents(paid[0] if paid else F.lit(None))
+    return rows.agg(F.lit(name), F.count("*"), amount).toDF("name", "records", "amount")
+
 
 @dataclass(frozen=True)
 class WeeklyReport:
@@ -170,6 +220,7 @@ class WeeklyReport:
     leaderboard: DataFrame
     instructions: DataFrame
     batches: DataFrame
+    manifest: DataFrame
 
     def with_rank_and_batch(self, apps: DataFrame) -> DataFrame:
         """Add each app's place on the leaderboard and the batch that pays it, if any."""
@@ -209,23 +260,34 @@ def run_weekly_report(
     }
     instructions = settlement.payment_instructions(summary, inputs.payout_deductions)
 
-    def rank_apps() -> DataFrame:
+    def rank_apps() -> tuple[DataFrame, DataFrame]:
         ranked = reports.leaderboard(summary)
-        publication.leaderboard(ranked)
-        return ranked
+        return ranked, publication.leaderboard(ranked)
+
+    def pay() -> tuple[DataFrame, DataFrame | None]:
+        paid = publication.payments(instructions, account)
+        if not publication.with_envelopes:
+            return paid, None
+        return paid, publication.envelopes(paid, inputs.wallet_addresses, account)
 
     publication.set_status("publishing")
-    board, batches, _, *published = in_parallel(
+    publication.withdraw()
+    (board, leaderboard), (batches, envelopes), payout_csv, *written = in_parallel(
         spark,
         [
             rank_apps,
-            partial(publication.payments, instructions, account),
+            pay,
             partial(publication.payout_csv, summary),
             *(partial(publication.sheet, name, rows) for name, rows in sheets.items()),
         ],
     )
+    published = dict(zip(sheets, written, strict=True))
+    files = {
+        PAYOUT_CSV: payout_csv,
+        LEADERBOARD: leaderboard,
+        "payment_batches": settlement.batched_payments(batches),
+    }
+    manifest = publication.manifest(published | files, envelopes)
     publication.set_status("published")
     log.info("published %s to %s in %s", week.first, week.last, publication.folder)
-    return WeeklyReport(
-        summary, dict(zip(sheets, published, strict=True)), board, instructions, batches
-    )
+    return WeeklyReport(summary, published, board, instructions, batches, manifest)

@@ -16,7 +16,9 @@ from tallymill.sources.inputs import Inputs
 from tallymill.sources.scratch import folder_or_scratch
 
 RUN_DATE = date(2020, 2, 9)
-TREASURY = PayingAccount(DEFAULT_POLICY.treasury_wallet, sequence=1000)
+# The address of the all-zero key, which nobody can sign for. A real run passes its own account.
+UNSIGNABLE_ADDRESS = "GAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAWHF"
+TREASURY = PayingAccount(DEFAULT_POLICY.treasury_wallet, 1000, UNSIGNABLE_ADDRESS)
 
 
 def _publication(spark: SparkSession, root: str | None, run_date: date) -> weekly.Publication:
@@ -43,6 +45,21 @@ def weekly_report_run(
     return report.with_rank_and_batch(summary.join(report.sheets["prior_lifetime"], APP, "left"))
 
 
+def weekly_report_manifest(
+    spark: SparkSession,
+    folder: str,
+    *,
+    run_date: date = RUN_DATE,
+    account: PayingAccount = TREASURY,
+    root: str | None = None,
+) -> DataFrame:
+    """Publish the report and the transaction files, and return the manifest that lists them."""
+    inputs, root = Inputs(spark, folder), folder_or_scratch(spark, root)
+    publication = weekly.Publication(spark, root, run_date, with_envelopes=True)
+    daily = weekly.DailyResults.from_ledger(inputs, publication.week)
+    return weekly.run_weekly_report(inputs, daily, publication, account).manifest
+
+
 def weekly_summary(
     spark: SparkSession, folder: str, *, run_date: date = RUN_DATE, root: str | None = None
 ) -> DataFrame:
@@ -161,3 +178,18 @@ def weekly_payment_batches(
     instructions = payment_instructions(spark, folder, run_date=run_date)
     batches = _publication(spark, root, run_date).payments(instructions, account)
     return settlement.batched_payments(batches)
+
+
+def payment_envelope_files(
+    spark: SparkSession,
+    folder: str,
+    *,
+    run_date: date = RUN_DATE,
+    account: PayingAccount = TREASURY,
+    root: str | None = None,
+) -> DataFrame:
+    """Write each payment batch as an unsigned transaction file, and return what each decodes to."""
+    instructions = payment_instructions(spark, folder, run_date=run_date)
+    publication = _publication(spark, root, run_date)
+    batches = publication.payments(instructions, account)
+    return publication.envelopes(batches, Inputs(spark, folder).wallet_addresses, account)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from tallymill.functions.dates import DateRange
 from tallymill.sources import schemas
+from tallymill.sources.files import Location, OwnedFolder
 
 # Quoting as in RFC 4180. Spark's defaults would trim spaces and treat backslashes as escapes.
 CSV_DIALECT = {
@@ -26,7 +27,52 @@ CSV_DIALECT = {
 
 def write_csv(rows: DataFrame, path: str, order: str) -> None:
     """Write CSV part files that follow each other in the order of column `order`."""
-    rows.orderBy(order).write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    _without_exponents(rows.orderBy(order)).write.options(**CSV_DIALECT).csv(path, "overwrite")
+
+
+def write_csv_file(rows: DataFrame, path: str, order: str) -> None:
+    """Write the single CSV file `path`. Its rows stream through one task, which can spill."""
+    ordered = _without_exponents(rows.repartition(1).sortWithinPartitions(order))
+    _write_file(rows.sparkSession, ordered.write.options(**CSV_DIALECT).csv, path)
+
+
+def _without_exponents(rows: DataFrame) -> DataFrame:
+    """Doubles as plain decimals that read back as the same number."""
+
+    def plain(name: str) -> Column:
+        usual, in_full = F.col(name).cast("string"), F.format_string("%.340f", name)
+        trimmed = F.regexp_replace(in_full, r"(?<=\d)0+$", "")
+        return F.when(usual.contains("E"), trimmed).otherwise(usual)
+
+    return rows.withColumns({name: plain(name) for name, kind in rows.dtypes if kind == "double"})
+
+
+def _write_file(spark: SparkSession, write: Callable[[str], None], path: str) -> None:
+    with _staging(spark, path.rpartition("/")[0]) as staging:
+        write(f"{staging.path}/file")
+        _only_part(spark, f"{staging.path}/file").move_to(path)
+
+
+def write_text_files(files: DataFrame, folder: str) -> set[str]:
+    """Write each row's `text` as the file of its `name` in `folder`, and return those names."""
+    spark = files.sparkSession
+    with _staging(spark, folder) as staging:
+        files.repartition("name").write.partitionBy("name").text(f"{staging.path}/files")
+        entries = Location(spark, f"{staging.path}/files").children()
+        names = {entry.removeprefix("name=") for entry in entries if entry.startswith("name=")}
+        for name in names:
+            _only_part(spark, f"{staging.path}/files/name={name}").move_to(f"{folder}/{name}")
+    return names
+
+
+def _staging(spark: SparkSession, folder: str) -> OwnedFolder:
+    """Spark names its files itself, so they are written beside their place and then moved there."""
+    return OwnedFolder(spark, f"{folder}/_staging-{uuid.uuid4().hex}")
+
+
+def _only_part(spark: SparkSession, folder: str) -> Location:
+    (part,) = (name for name in Location(spark, folder).children() if name.startswith("part-"))
+    return Location(spark, f"{folder}/{part}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -46,24 +92,32 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
-def write_leaderboard(board: DataFrame, week: DateRange, path: str) -> None:
-    """Write `{"data": [...], "config": {...}}` as one file, with one record per line.
+def write_json_document(records: DataFrame, path: str, order: str, config: dict) -> None:
+    """Write `{"data": [...], "config": {...}}` as one file, with one of `records` per line.
 
     The records are encoded in parallel and never gathered into an array. Only the finished lines
     stream through the single task that a single file needs, and that task can spill.
     """
-    config = json.dumps({"start_date": str(week.first), "end_date": str(week.last)})
-    record = F.to_json(F.struct("rank", "app", "pay"), {"ignoreNullFields": "false"})
-    separator = F.when(F.col("rank") > 1, ",").otherwise(" ")
-    records = board.select(
-        F.lit(1).alias("section"), "rank", F.concat(separator, record).alias("line")
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    is_first = F.col(order) == records.select(F.min(order)).scalar()
+    body = records.select(
+        F.lit(1).alias("section"),
+        order,
+        F.concat(F.when(is_first, " ").otherwise(","), record).alias("line"),
     )
-    frame = board.sparkSession.sql(
-        "VALUES (0, 0L, :opening), (2, 0L, :closing) AS frame(section, rank, line)",
-        {"opening": '{"data": [', "closing": f'], "config": {config}}}'},
+    frame = records.sparkSession.sql(
+        "VALUES (0, :opening), (2, :closing) AS frame(section, line)",
+        {"opening": '{"data": [', "closing": f'], "config": {json.dumps(config)}}}'},
     )
-    lines = records.unionByName(frame).repartition(1).sortWithinPartitions("section", "rank")
-    lines.select("line").write.mode("overwrite").text(path)
+    lines = body.unionByName(frame, allowMissingColumns=True).repartition(1)
+    ordered = lines.sortWithinPartitions("section", order).select("line")
+    _write_file(records.sparkSession, ordered.write.text, path)
+
+
+def read_json_document(spark: SparkSession, path: str, record: StructType) -> DataFrame:
+    """The records that `write_json_document` wrote."""
+    document = schemas.schema(data=ArrayType(record))
+    return spark.read.json(path, document, multiLine=True, mode="FAILFAST").select(F.inline("data"))
 
 
 def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:

@@ -15,8 +15,8 @@ from tests.support.accounts import KEYS, address
 from tests.support.rows import DAY, day, payout, proportions, registration, transfer, write_inputs
 
 
-def records(folder: Path) -> list[dict]:
-    parts = sorted(folder.glob("part-*"))
+def records(output: Path) -> list[dict]:
+    parts = [output] if output.is_file() else sorted(output.glob("part-*"))
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 
@@ -65,7 +65,7 @@ def test_a_date_after_a_gap_runs_only_when_allowed(spark, tmp_path, capsys):
         main(daily.split())
     assert f"{day(-1)} is not booked" in capsys.readouterr().err
 
-    main(f"{daily} --allow-gap --incremental".split())
+    main(f"{daily} --allow-gap".split())
     assert pq.read_table(tmp_path / "warehouse" / "payouts")["total_payout"].to_pylist() == [2000]
 
 
@@ -73,7 +73,7 @@ def test_an_imported_week_is_reported_without_daily_runs(spark, tmp_path):
     folder = write_inputs(tmp_path / "inputs", payout_history=[payout("A", DAY, spend=3)])
     where = f"--inputs {folder} --warehouse {tmp_path}/warehouse --reports {tmp_path}"
     main(f"weekly {day(21)} {where} --sequence 0 --imported".split())
-    (app,) = records(tmp_path / str(day(21)) / "payout_csv")
+    (app,) = records(tmp_path / str(day(21)) / "payout.csv")
     assert app["total_payout"] == "3.00"
 
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 import base64
 import struct
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.functions.addresses import account_address, account_key
 from tallymill.operators.envelopes import decode_envelopes, encode_envelopes
-from tallymill.plans.weekly import Publication
+from tallymill.operators.settlement import PayingAccount
+from tallymill.queries.weekly import payment_envelope_files, weekly_payment_batches
 from tallymill.sources import schemas
 from tests.support.accounts import KEYS, address
 from tests.support.compare import rows_of
-from tests.support.rows import DAY
+from tests.support.rows import day, payout, registration, write_inputs
 
 AMOUNTS = [Decimal("0.01"), Decimal("2.68"), Decimal("90000000000000.99")]
 
@@ -66,14 +66,42 @@ def test_a_payment_to_an_invalid_address_fails(spark):
         encode_envelopes(batches(spark, destination=lambda _: "nowhere")).collect()
 
 
-def test_each_batch_gets_one_file_and_a_rerun_leaves_no_stale_one(spark, tmp_path):
-    publication = Publication(spark, str(tmp_path), DAY)
-    publication.envelopes(batches(spark, 3))
-    summary = publication.envelopes(batches(spark, 2))
-
-    files = Path(publication.folder, "envelopes").glob("*/part-*")
-    assert sorted(file.parent.name for file in files) == ["batch=0", "batch=1"]
-    assert rows_of(summary, "batch", "payments", "total_amount") == [
-        (0, 3, sum(AMOUNTS)),
-        (1, 3, sum(AMOUNTS)),
-    ]
+def test_files_decode_to_the_batches_and_a_rerun_leaves_no_stale_one(spark, tmp_path):
+    apps = [f"app{number:02}" for number in range(51)]
+    keys = {app: bytes([number] * 32) for number, app in enumerate(apps)}
+    account = PayingAccount("TREASURY", 7, address(KEYS[2]))
+    settings = {"run_date": day(21), "account": account, "root": str(tmp_path)}
+
+    def inputs(name: str, entries: list[tuple[str, str | None]]) -> str:
+        return write_inputs(
+            tmp_path / name,
+            payout_history=[payout(app, spend=1.25 + number) for number, app in enumerate(apps)],
+            developer_wallets=[registration(app, app) for app in apps],
+            wallet_addresses=[
+                {"entry_id": number, "wallet": wallet, "address": text}
+                for number, (wallet, text) in enumerate(entries)
+            ],
+        )
+
+    def in_files() -> list[tuple]:
+        found = []
+        for batch in range(3):
+            if raw := base64.b64decode((tmp_path / str(day(21)) / f"xdr{batch}.xdr").read_text()):
+                source, fee, sequence = struct.unpack_from(">4x32sIq", raw)
+                assert source == KEYS[2]
+                payments = struct.iter_unpack(">12x32s4xq", raw[76:-8])
+                found += [(batch, sequence, fee, *payment) for payment in payments]
+        return found
+
+    corrected = [(apps[0], "mistyped"), *((app, address(key)) for app, key in keys.items())]
+    folder = inputs("first", corrected)
+    batched = weekly_payment_batches(spark, folder, **settings)
+    expected = rows_of(batched, "batch", "sequence", "fee", "destination", "amount")
+    payment_envelope_files(spark, folder, **settings)
+    assert in_files() == [(*head, keys[app], amount * 100_000) for *head, app, amount in expected]
+
+    spoiled = inputs("second", [*corrected, *((app, None) for app in apps[24:50])])
+    checklist = payment_envelope_files(spark, spoiled, **settings)
+    assert {row[:3] for row in in_files()} == {(0, 8, 2_400), (2, 9, 100)}
+    assert rows_of(checklist, "batch", "payments", "total_amount") == [(0, 24, 306), (2, 1, 51.25)]
+    assert spark.read.json(str(tmp_path / str(day(21)) / "unaddressed")).count() == 26

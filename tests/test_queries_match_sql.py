@@ -69,4 +69,8 @@ class TestOnEmptyTables(Comparison):
 
     @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
     def test_estimates_nothing(self, results, name):
-        assert results[name].result().num_rows == 0
+        found = results[name].result()
+        if name == "weekly_report_manifest":
+            assert found["records"].to_pylist() == [0] * 9
+        else:
+            assert found.num_rows == 0

@@ -14,6 +14,8 @@ from tallymill.functions.dates import DateRange
 from tallymill.functions.ledger import APP
 from tallymill.operators import reports, settlement
 from tallymill.plans.weekly import DailyResults, Publication, run_weekly_report
+from tallymill.queries.weekly import weekly_report_manifest
+from tests.support.accounts import KEYS, address
 from tests.support.compare import rows_of
 from tests.support.faults import stopped_at
 from tests.support.rows import DAY, amount_for, day, payout, registration, write_inputs
@@ -35,7 +37,7 @@ def publication(spark, tmp_path):
 
 def published_text(folder: Path | str) -> dict[str, str]:
     """The text of each output under `folder`, with its part files in order."""
-    texts: dict[str, str] = {}
+    texts = {file.name: file.read_text() for file in Path(folder).glob("[!._]*.*")}
     for part in sorted(Path(folder).rglob("part-*")):
         output = str(part.parent.relative_to(folder))
         texts[output] = texts.get(output, "") + part.read_bytes().decode()
@@ -112,8 +114,7 @@ def test_the_csv_returns_any_text_unchanged(table, publication):
         (number, text, text) for number, text in enumerate(texts)
     ]
 
-    (part,) = Path(publication.folder, "payout_csv").glob("part-*")
-    with part.open(newline="", encoding="utf-8") as file:
+    with Path(publication.folder, "payout.csv").open(newline="", encoding="utf-8") as file:
         records = list(csv.DictReader(file))
     assert [record["email"] for record in records] == texts
     assert (records[0]["total_payout"], records[0]["buy_payout"]) == (f"{10**21}.00", "0.00")
@@ -131,8 +132,7 @@ def test_the_csv_returns_any_text_unchanged(table, publication):
 )
 def test_the_leaderboard_is_one_json_object(totals, publication, many_partitions, payouts, records):
     read_back = publication.leaderboard(reports.leaderboard(totals(*payouts)))
-    (part,) = Path(publication.folder, "leaderboard").glob("part-*")
-    assert json.loads(part.read_text()) == {
+    assert json.loads(Path(publication.folder, "payout_leaderboard.json").read_text()) == {
         "data": records,
         "config": {"start_date": "2020-02-01", "end_date": "2020-02-07"},
     }
@@ -157,9 +157,10 @@ def test_a_run_publishes_everything_and_a_rerun_replaces_only_that(spark, public
 
     outputs = run()
     sheets = ("summary", "prior_lifetime", "payouts", "spend", "hold", "buy")
-    documents = {"payout_csv", "leaderboard", "payment_batches", "unpayable"}
-    assert outputs.keys() == documents | {f"sheets/{name}" for name in sheets}
-    assert [name for name, text in outputs.items() if "sam" in text.lower()] == ["payout_csv"]
+    listed = {"payout.csv", "payout_leaderboard.json", "payment_batches", *sheets}
+    assert outputs.keys() == listed | {"manifest.json", "unpayable"}
+    assert {entry["name"] for entry in json.loads(outputs["manifest.json"])["data"]} == listed
+    assert [name for name, text in outputs.items() if "sam" in text.lower()] == ["payout.csv"]
     assert json.loads(outputs["unpayable"])[APP] == "B"
     assert len(list(Path(publication.staging_folder).iterdir())) == 6
 
@@ -167,6 +168,34 @@ def test_a_run_publishes_everything_and_a_rerun_replaces_only_that(spark, public
     with stopped_at(Publication, "sheet", lambda _, name, rows: name == "hold"):
         run()
     assert status.read_text() == "publishing"
+    assert published_text(publication.folder)["manifest.json"] == ""
     assert run() == outputs
     assert status.read_text() == "published"
     assert other_week.exists()
+
+
+def test_the_manifest_counts_what_the_files_hold_and_dates_the_blocks(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path / "inputs",
+        payout_history=[payout("A", spend=3.005, name="two\nlines"), payout("B", spend=4)],
+        legacy_payouts=[amount_for("A", 705_545_440.19354), amount_for("B", 1.5e-7)],
+        developer_wallets=[registration("wA"), registration("wB", "B")],
+        payout_deductions=[amount_for("A", Decimal(1))],
+        wallet_addresses=[{"entry_id": 1, "wallet": "wA", "address": address(KEYS[1])}],
+    )
+    manifest = weekly_report_manifest(spark, folder, run_date=RUN_DATE, root=str(tmp_path))
+    undated, total = [None] * 7, Decimal("7.01")
+    assert rows_of(manifest) == [
+        ("buy", 0, None, *WEEK),
+        ("hold", 0, None, *WEEK),
+        ("payment_batches", 2, Decimal("6.01"), *undated),
+        ("payout.csv", 2, total, *undated),
+        ("payout_leaderboard.json", 2, total, *undated),
+        ("payouts", 2, None, *WEEK),
+        ("prior_lifetime", 2, None, *undated),
+        ("spend", 0, None, *WEEK),
+        ("summary", 2, total, *undated),
+        ("xdr0.xdr", 1, Decimal("2.01"), *undated),
+    ]
+    prior = published_text(tmp_path / str(RUN_DATE))["prior_lifetime"]
+    assert prior.splitlines()[1:] == ["A,705545440.19354", "B,0.00000015"]
