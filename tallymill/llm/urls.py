@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tallymill.operators.skew import spread_join
 from tallymill.sources.scratch import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
+KINDS = ("trust", "distrust")
 
 # Comments and scripts are matched too, with an empty group, so that links inside them are skipped.
 LINK_TARGET = (
@@ -104,36 +106,38 @@ def host_reputation(
     """The `trust` and `distrust` of each `host` that the `seeds`' own reach over `links`.
 
     Scores are in the seeds' units rather than shares of 1, so a threshold means the same for any
-    number of hosts. Iteration ends when less than `tolerance` of either kind is still moving.
+    number of hosts. A seed with a weight of 1 or more is certain, and receives nothing of the
+    opposite kind. Iteration ends when less than `tolerance` of either kind is still moving.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance above 0")
 
-    def node(kind: str, host: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(host).alias("host"))
+    # Both propagations run as one, over a graph with a node for each host and kind.
+    def node(kind: str, host: str, name: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(host).alias("host")).alias(name)
 
-    directions = {"trust": ("source", "target"), "distrust": ("target", "source")}
-    starts = (F.struct(node(kind, "host").alias("node"), F.col(kind).alias("w")) for kind in directions)
-    arcs = (
-        F.struct(node(kind, start).alias("node"), node(kind, end).alias("next"), "weight")
-        for kind, (start, end) in directions.items()
+    arcs = F.array(
+        F.struct(node("trust", "source", "node"), node("trust", "target", "next"), "weight"),
+        F.struct(node("distrust", "target", "node"), node("distrust", "source", "next"), "weight"),
     )
+    starts = [
+        F.struct(node(kind, "host", "node"), node(opposite, "host", "next"), F.col(kind).alias("w"))
+        for kind, opposite in permutations(KINDS)
+    ]
     with Scratch(links.sparkSession, "reputation") as scratch:
-        scores = _personalised_pagerank(
-            scratch.save(links.dropna().where("weight > 0").select(F.inline(F.array(*arcs)))),
-            seeds.select(F.inline(F.array(*starts))).where("w > 0"),
-            damping,
-            tolerance,
-            scratch,
-        )
-        by_kind = scores.groupBy("node.host").pivot("node.kind", list(directions)).sum("score")
+        weights = scratch.save(seeds.select(F.inline(F.array(*starts))).where("w > 0"))
+        every_arc = scratch.save(links.dropna().where("weight > 0").select(F.inline(arcs)))
+        closed = weights.where("w >= 1").select("next")
+        usable = scratch.save(spread_join(every_arc, closed, "next", "left_anti", spread_by="node"))
+        scores = _personalised_pagerank(usable, weights, damping, tolerance, scratch)
+        by_kind = scores.groupBy("node.host").pivot("node.kind", list(KINDS)).sum("score")
         return materialize(by_kind.fillna(0.0))
 
 
 def _personalised_pagerank(
     arcs: DataFrame, seeds: DataFrame, damping: float, tolerance: float, scratch: Scratch
 ) -> DataFrame:
-    """Add up the seeds' weight after 0, 1, 2 and more damped steps, moving only what is `fresh`."""
+    """Add up the seeds' weight after 0, 1, 2 and more damped steps. Only what is `fresh` moves."""
     totals = arcs.groupBy("node").agg(F.sum("weight").alias("total"))
     shares = spread_join(arcs, totals, "node", spread_by="next").select(
         "node", "next", (F.col("weight") / F.col("total") * damping).alias("share")
