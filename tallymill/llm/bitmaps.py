@@ -25,7 +25,8 @@ def band_of(sizes: np.ndarray) -> np.ndarray:
 def signatures(sets: Ragged, threshold: Fraction) -> pa.Array:
     """The `SIGNATURE` of each sorted set. Equal sets, and only those, have the same digest."""
     digests = [hashlib.blake2b(sets[row], digest_size=16).digest() for row in range(len(sets))]
-    columns = [sets.sizes, digests, bitmaps(sets).to_binary(), band_keys(sets, threshold).to_lists()]
+    keys = band_keys(sets, threshold)
+    columns = [sets.sizes, digests, bitmaps(sets).to_binary(), keys.to_lists()]
     return pa.StructArray.from_arrays(columns, ["size", "digest", "bitmap", "keys"])
 
 

@@ -83,8 +83,8 @@ class SizePartition:
 
     def __init__(self, items: np.ndarray, sets: Ragged, threshold: float) -> None:
         self.window, self.votes = _window_and_votes(int(sets.sizes.min()), threshold)
-        hashes = sets.values.astype(np.uint32)
-        minima = np.array([np.minimum.reduceat(hashes * p, sets.offsets[:-1]) for p in _PERMUTATIONS])
+        hashes, starts = sets.values.astype(np.uint32), sets.offsets[:-1]
+        minima = np.array([np.minimum.reduceat(hashes * p, starts) for p in _PERMUTATIONS])
         self._items = items.astype(np.int32)[np.argsort(minima, axis=1)]
         self._minima = np.sort(minima, axis=1)
         self._mask = np.uint32((1 << min(minima.size.bit_length() + 5, 24)) - 1)
@@ -163,7 +163,7 @@ class ContainmentIndex:
 
 
 def _windows(sequences: Ragged, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' windows as columns, and each one's row. A text's last shingle fills up its last."""
+    """The texts' windows as columns, and each one's row. A short one repeats its last shingle."""
     numbers = Ragged.ranges(-(-sequences.sizes // size))
     starts = numbers.spread(sequences.offsets[:-1]) + numbers.values * size
     last = numbers.spread(sequences.offsets[1:] - 1)

@@ -128,8 +128,10 @@ def _digest() -> Column:
     return F.when(is_named & is_finite & is_directed, F.struct(*halves))
 
 
-def _links(distinct: DataFrame, family: HashFamily, threshold: float, scratch: Scratch) -> DataFrame:
-    """For each tile and linked vector, its `links` there and the `root` of its piece of the tile."""
+def _links(
+    distinct: DataFrame, family: HashFamily, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """For each tile and linked vector, its `links` there and the `root` of its piece."""
 
     def buckets(embeddings: pa.Array, scopes: pa.Array) -> pa.Array:
         return family.buckets(embeddings, scopes)

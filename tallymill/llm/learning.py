@@ -49,7 +49,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     sized = texts.select("doc_id", "hash", F.octet_length("text").alias("bytes")).distinct()
     known = sized.join(labels.select("doc_id", "label").dropna().distinct(), "doc_id")
     with Scratch(docs.sparkSession, "sample") as scratch:
-        pool = scratch.save(known.groupBy("hash", "bytes", "label").agg(F.min("doc_id").alias("id")))
+        distinct = known.groupBy("hash", "bytes", "label").agg(F.min("doc_id").alias("id"))
+        pool = scratch.save(distinct)
         counts = pool.groupBy("label").count()
         if counts.count() > MAX_LABELS:
             raise ValueError(f"a classifier takes at most {MAX_LABELS} different labels")

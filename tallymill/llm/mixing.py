@@ -1,9 +1,9 @@
 """Mixing sources to target weights, by balanced sampling with the cube method.
 
 A source's target over its size says how often to take each of its documents. The whole part is
-taken of all, and the fraction is an inclusion probability. The *flight* moves these probabilities at
-random through the null space of two constraints, the source's words and its number of documents,
-until all but a few are 0 or 1 (Deville and Tillé, Biometrika 2004). The *landing* decides those few.
+taken of all, and the fraction is an inclusion probability. The *flight* moves these probabilities
+at random through the null space of two constraints, the source's words and its number of documents,
+until all but a few are 0 or 1 (Deville and Tillé, Biometrika 2004). The *landing* decides the rest.
 """
 
 from __future__ import annotations
@@ -55,7 +55,10 @@ def plan_mix(
         weighed = weights.where("weight > 0").groupBy(stratum).agg(F.sum("weight").alias("weight"))
         sources = scratch.save(
             sized.groupBy("stratum")
-            .agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+            .agg(
+                F.sum("size").alias("source_size"),
+                F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"),
+            )
             .join(weighed, "stratum", "left")
             .withColumn("weight", F.coalesce(F.col("weight").cast("double"), F.lit(0.0)))
         )
@@ -88,18 +91,18 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources below their cap hold what is left."""
-    cap, level = F.col("source_size") * float(max_copies), 0.0
+    cap, weight, level = F.col("source_size") * float(max_copies), F.col("weight"), 0.0
     while True:
-        is_full = cap <= F.col("weight") * level
+        is_full = cap <= weight * level
         left = F.sum("source_size") * volume - F.sum(F.when(is_full, cap).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        (raised,) = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()
         if raised is None or raised <= level * (1 + 1e-14):
-            return sources.withColumn("target", F.least(cap, F.col("weight") * level)).drop("weight")
+            return sources.withColumn("target", F.least(cap, weight * level)).drop("weight")
         level = raised
 
 
 def _round_copies(units: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """Make `copies` whole. Blocks of a source fly apart, and their leftovers in ever fewer blocks."""
+    """Make `copies` whole. A source flies in blocks, and their leftovers in ever fewer blocks."""
 
     def decide(block: pa.Table) -> pa.Table:
         block = block.sort_by([("size", "descending"), ("draw", "ascending")])
@@ -108,7 +111,8 @@ def _round_copies(units: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
         chances = fly(copies % 1, sizes, random)
         if block["blocks"][0].as_py() == 1:
             chances = land(chances, sizes, random)
-        return block.set_column(block.schema.get_field_index("copies"), "copies", [copies // 1 + chances])
+        place = block.schema.get_field_index("copies")
+        return block.set_column(place, "copies", [copies // 1 + chances])
 
     is_whole, decided = F.col("copies") % 1 == 0, []
     for level in count():
@@ -143,7 +147,8 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
             ahead, back = ((side / np.abs(direction)).min(axis=1) for side in (room, 1 - room))
         length = np.where(random.random(moves) * (ahead + back) < back, ahead, -back)
         moved = now + length[:, None] * direction
-        chances[triples] = np.where(np.abs(moved - moved.round()) < NEGLIGIBLE, moved.round(), moved)
+        nearest = moved.round()
+        chances[triples] = np.where(np.abs(moved - nearest) < NEGLIGIBLE, nearest, moved)
     return chances
 
 

@@ -1,4 +1,4 @@
-"""What an archived HTTP response says: its status, its decoded body, and a page's text and links."""
+"""What an archived HTTP response says: its status, its body, and a page's text and links."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ BLOCK_ELEMENTS = (
 ).split()
 
 _ATTRIBUTES = r"""((?:[^<>"']++|"[^<"]*+"|'[^<']*+'|["'])*+)"""
-_UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
+_UNSEEN = re.compile(r"(?is)<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))")
 _TAG = re.compile(rf"<([/!?]?)([a-zA-Z][\w:-]*+){_ATTRIBUTES}>")
 _ATTRIBUTE = re.compile(r"""(?<![\w:-])([\w:-]++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S+))""")
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src"}
@@ -55,7 +55,7 @@ class Response:
         return self.headers.get("content-type", "text/html").partition(";")[0].strip()
 
     def decoded(self) -> str:
-        """The payload as text, by the charset of its header, else of its first bytes, else UTF-8."""
+        """The payload as text, by the charset in its header or its first bytes, else as UTF-8."""
         content = self.payload
         if (coding := self.headers.get("content-encoding", "identity")) != "identity":
             content = _decompressed(content, coding)
@@ -68,7 +68,7 @@ class Response:
             text = content.decode(named[1] if named else "utf-8", "replace")
         except (LookupError, UnicodeError):
             text = content.decode("utf-8", "replace")
-        return text.removeprefix("﻿")
+        return text.removeprefix("\ufeff")
 
 
 def _unchunked(body: bytes) -> bytes:

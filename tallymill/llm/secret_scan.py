@@ -1,4 +1,4 @@
-"""Finding and redacting secrets: fixed patterns, and literals that are assigned to sensitive names."""
+"""Finding and redacting secrets: fixed patterns, and literals assigned to sensitive names."""
 
 from __future__ import annotations
 
@@ -10,12 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.llm.assignments import sensitive_literals
 from tallymill.llm.tasks import over_texts
 
-# The kinds that a pattern alone finds: the pattern, whose group is the secret, and its least length.
+# The kinds that need no lexer: a pattern whose group is the secret, and the secret's least length.
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
     "access": (r"(AKIA[A-Z0-9]{14,})", 18),
@@ -67,8 +66,8 @@ def _findings(texts: pa.Array, threshold: float) -> list[list[Finding]]:
     found: list[list[Finding]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         for findings, text in having(pattern):
-            spans = (match.span(1) for match in re.finditer(pattern, text, re.ASCII))
-            findings += [(kind, start, end, None, 1.0) for start, end in spans if end - start >= least]
+            matches = re.finditer(pattern, text, re.ASCII)
+            findings += [(kind, *m.span(1), None, 1.0) for m in matches if len(m[1]) >= least]
     for findings, text in having(ASSIGNMENT_SIGN, SENSITIVE_WORD):
         findings += sensitive_literals(text, threshold)
     for findings in found:

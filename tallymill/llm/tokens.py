@@ -71,8 +71,8 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> pa.Array:
         """Each text's tokens. A special token counts 1 and parts the text as its end would."""
-        end = bytes([END_BYTE])
-        parted, specials = zip(*(self._special.subn(end, t) for t in texts.cast(pa.binary()).tolist()))
+        end, encoded = bytes([END_BYTE]), texts.cast(pa.binary()).tolist()
+        parted, specials = zip(*(self._special.subn(end, text) for text in encoded))
         stream = Ragged.of_sizes(
             np.frombuffer(end.join([*parted, b""]), np.uint8), [len(text) + 1 for text in parted]
         )
@@ -95,8 +95,9 @@ class TokenCounter:
         """The kind of every character of a stream that ends in `END_BYTE`."""
         leads = data[starts_character]
         kinds = np.append(self._kinds_of(np.arange(128)), np.full(128, END, np.uint8)).take(leads)
-        wide = data[(data >= 0x80) & (data != END_BYTE)].tobytes().decode().encode("utf-32-le")
-        kinds[(leads >= 0x80) & (leads != END_BYTE)] = self._kinds_of(np.frombuffer(wide, np.uint32))
+        wide = data[(data >= 0x80) & (data != END_BYTE)].tobytes().decode()
+        points = np.frombuffer(wide.encode("utf-32-le"), np.uint32)
+        kinds[(leads >= 0x80) & (leads != END_BYTE)] = self._kinds_of(points)
 
         last = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & (kinds[1:] != END))
         kinds[last] = np.where(leads[last] == ord(" "), LAST_BLANK, LAST_SPACE)
@@ -116,8 +117,10 @@ class TokenCounter:
 def _kind(character: str) -> int:
     """Ask the tokenizer's own library, since its Unicode version can differ from Python's."""
     split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-    examples = {"a": LETTER, "1": DIGIT, "!": OTHER}
-    return next((kind for like, kind in examples.items() if len(split(like + character)) == 1), SPACE)
+    for example, kind in (("a", LETTER), ("1", DIGIT), ("!", OTHER)):
+        if len(split(example + character)) == 1:
+            return kind
+    return SPACE
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -144,11 +144,13 @@ def write_warc(records: DataFrame, folder: str, extension: str = "warc.gz") -> N
     def members(column: pa.Array) -> pa.Array:
         packed = (gzip.compress(record, 6, mtime=0) for record in column.to_pylist())
         # Only a record of 16 MB or more ends otherwise; an empty member then follows it.
-        closed = (member + gzip.compress(b"", mtime=0) if member[-1] else member for member in packed)
+        empty = gzip.compress(b"", mtime=0)
+        closed = (member + empty if member[-1] else member for member in packed)
         return pa.array([member[:-1] for member in closed], pa.binary())
 
-    rows = records.dropna(subset="record").select(F.arrow_udf(members, "binary")("record").cast("string"))
-    rows.write.text(folder, compression="none", lineSep="\0")
-    for name in Location(records.sparkSession, folder).children():
+    spark, lines = records.sparkSession, F.arrow_udf(members, "binary")("record").cast("string")
+    records.dropna(subset="record").select(lines).write.text(folder, "none", lineSep="\0")
+    for name in Location(spark, folder).children():
         if name.endswith(".txt"):
-            Location(records.sparkSession, f"{folder}/{name}").rename(name.removesuffix("txt") + extension)
+            path = f"{folder}/{name}"
+            Location(spark, path).move_to(path.removesuffix("txt") + extension)
