@@ -25,7 +25,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group that shares 80% of its five-word shingles. Empty texts all stay."""
+    """Keep one row of each group that shares 80% of its five-word shingles. Empty texts stay."""
     return drop_near_duplicates(docs)
 
 
@@ -35,7 +35,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker and correct `n_chars`. Other rows stay exactly as they are."""
+    """Replace each secret by a marker and correct `n_chars`. Other rows stay as they are."""
     redacted = redacted_text()
     length = F.length(redacted).cast(docs.schema["n_chars"].dataType)
     return docs.withColumns(
