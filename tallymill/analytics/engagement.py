@@ -11,6 +11,7 @@ from tallymill.functions.money import or_zero, token_sum
 from tallymill.functions.windows import running
 from tallymill.operators.balances import last_ledger_date
 from tallymill.operators.sets import stack
+from tallymill.operators.skew import SKEW_SAMPLE, spread_join
 from tallymill.operators.spenders import spender_totals, wallet_spending
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources.scratch import materialize
@@ -32,14 +33,13 @@ def volume_rollup(transfers: DataFrame) -> DataFrame:
     # A distinct count shuffles its rows once per level. Most hashes occur once and count wherever
     # their row does, so only the others take that route, to find the rows to subtract.
     repeated = materialize(transfers.groupBy("tx_hash").count().where(F.col("count") > 1))
-    cells = transfers.groupBy(*keys).agg(F.count("*").alias("rows"), token_sum().alias("tokens"))
+    repeats = spread_join(
+        transfers, repeated, "tx_hash", "left_semi", spread_by="destination", sample=SKEW_SAMPLE
+    )
+    users = F.count_distinct("user_wallet_id")
     parts = stack(
-        subtotals(cells, rows=F.sum("rows"), tokens=F.sum("tokens")),
-        subtotals(transfers, users=F.count_distinct("user_wallet_id")),
-        subtotals(
-            transfers.join(repeated, "tx_hash", "left_semi"),
-            surplus=F.count("*") - F.count_distinct("tx_hash"),
-        ),
+        subtotals(transfers, rows=F.count("*"), tokens=token_sum(), users=users),
+        subtotals(repeats, surplus=F.count("*") - F.count_distinct("tx_hash")),
         # Even an empty ledger has a grand total.
         transfers.sparkSession.range(1).select(F.lit(0).alias("level")),
     )

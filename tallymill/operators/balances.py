@@ -16,8 +16,8 @@ from tallymill.functions.dates import MINUTE, DateRange, date_spine, time_slot
 from tallymill.functions.ledger import APP, NAME, all_present
 from tallymill.functions.money import or_zero, token_amount, tokens
 from tallymill.functions.windows import running
-from tallymill.operators.lookup import lookup_join
 from tallymill.operators.ordering import with_running_sums
+from tallymill.operators.skew import SKEW_SAMPLE, spread_join
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources import schemas
 
@@ -50,10 +50,13 @@ def tracked_legs(
     policy: Policy = DEFAULT_POLICY,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The legs of tracked wallets, with the columns `keep`. Repeated registrations add none."""
+    """The legs of tracked wallets, with the columns `keep`. Repeated registrations add none.
+
+    Restrict `transfers` to the wanted dates first, as a large register has them sampled for hubs.
+    """
     wallets = tracked_wallets(registry, policy).select("wallet")
     legs = double_entry_legs(transfers, keep)
-    return lookup_join(legs, wallets, "wallet", "left_semi", spread_by="time")
+    return spread_join(legs, wallets, "wallet", "left_semi", spread_by="time", sample=SKEW_SAMPLE)
 
 
 def running_balances(legs: DataFrame) -> DataFrame:

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.session import shuffle_partitions
+from tallymill.sources.scratch import materialize
 from tallymill.sources.sizes import fits_broadcast_limit
 
 # A key is busy if it holds more than one of this many even slices of a shuffle partition.
 SLICES_PER_PARTITION = 4
 
+# Enough of a very large table to find its busy keys in. They affect the plan, never the result.
+SKEW_SAMPLE = 0.02
+
 
 def busy_keys(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """The keys with more than an even slice of `rows`, and the `_salts` that even them out.
@@ -37,15 +41,24 @@ def once_per_salt(lookup: DataFrame, busy: DataFrame, key: str) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: str,
+    sample: float = 1.0,
 ) -> DataFrame:
     """An inner, left, semi or anti join of two large tables, where `rows` may have busy keys.
 
-    A lookup within the session's broadcast limit is broadcast. Otherwise the keys of `rows` are
-    counted first, so it should be a stored table.
+    A lookup within the session's broadcast limit is broadcast. Otherwise the keys of a `sample` of
+    `rows` are counted first, so they should be a scan with all of its filters applied.
     """
     if fits_broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    busy = busy_keys(rows, key)
+    busy = busy_keys(rows.select(key).sample(sample, seed=0), key)
+    if sample < 1:
+        # Both sides must see the very same draw.
+        busy = materialize(busy)
     salted = with_salt(rows, busy, key, spread_by)
     return salted.join(once_per_salt(lookup, busy, key), [key, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import on_dates, utc_date
 from tallymill.operators.classification import classify
 from tallymill.operators.sets import stack
+from tallymill.operators.skew import SKEW_SAMPLE, spread_join
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.session import in_parallel
 from tallymill.sources import schemas
@@ -167,10 +168,13 @@ class MergedLedger:
         digest = F.xxhash64(*fields, *map(F.isnull, fields)).alias("digest")
         # A corrected transaction may move to another date, so every date is searched for it.
         index = stored.select("tx_hash", "date", "file_name", "origin", digest)
-        known = scratch.save(index.join(accepted, "tx_hash", "left_semi"))
-        winners = scratch.save(_winning_deliveries(accepted, known))
-        incoming = accepted.join(winners, ["tx_hash", "file_name"])
-        outgoing = scratch.save(known.join(winners, "tx_hash", "left_semi"))
+        latest_file = F.max("file_name").alias("latest")
+        delivered = scratch.save(accepted.groupBy("tx_hash").agg(latest_file))
+        known = scratch.save(_of_hashes(index, delivered, "left_semi", spread_by="digest"))
+        winners = scratch.save(_winning_deliveries(delivered, known))
+        incoming = _of_hashes(accepted, winners, "inner", spread_by="line_id")
+        incoming = incoming.where("file_name = latest")
+        outgoing = scratch.save(_of_hashes(known, winners, "left_semi", spread_by="digest"))
 
         signed = stack(
             incoming.select("date", digest, F.lit(1).alias("sign")),
@@ -179,14 +183,19 @@ class MergedLedger:
         differences = signed.groupBy("date", "digest").agg(F.sum("sign").alias("added"))
         dates = dates_of(differences.where(F.col("added") != 0))
 
-        kept = stored.join(outgoing, "tx_hash", "left_anti")
-        merged = stack(kept, incoming.withColumn("loaded_at", F.current_timestamp()))
-        return dates, merged.where(on_dates(dates))
+        changing = stored.where(on_dates(dates)).withColumn("digest", digest)
+        kept = _of_hashes(changing, winners, "left_anti", spread_by="digest")
+        arriving = incoming.where(on_dates(dates)).withColumn("loaded_at", F.current_timestamp())
+        return dates, stack(kept, arriving)
 
 
-def _winning_deliveries(accepted: DataFrame, known: DataFrame) -> DataFrame:
-    """Each delivered hash's latest file and its origin, unless a later file is already stored."""
-    delivered = accepted.groupBy("tx_hash").agg(F.max("file_name").alias("file_name"))
+def _of_hashes(rows: DataFrame, hashes: DataFrame, how: str, *, spread_by: str) -> DataFrame:
+    """A join on `tx_hash` that spreads a transaction with very many rows."""
+    return spread_join(rows, hashes, "tx_hash", how, spread_by=spread_by, sample=SKEW_SAMPLE)
+
+
+def _winning_deliveries(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """Each delivered hash's `latest` file and its origin, unless a later file is already stored."""
     stored = known.groupBy("tx_hash").agg(
         F.max("file_name").alias("stored_file"),
         F.bool_or(~F.col("origin").eqNullSafe("inserted")).alias("in_first_load"),
@@ -194,6 +203,6 @@ def _winning_deliveries(accepted: DataFrame, known: DataFrame) -> DataFrame:
     origin = F.when(F.col("in_first_load"), "replaced").otherwise("inserted")
     return (
         delivered.join(stored, "tx_hash", "left")
-        .where(F.isnull("stored_file") | (F.col("stored_file") <= F.col("file_name")))
-        .select("tx_hash", "file_name", origin.alias("origin"))
+        .where(F.isnull("stored_file") | (F.col("stored_file") <= F.col("latest")))
+        .select("tx_hash", "latest", origin.alias("origin"))
     )

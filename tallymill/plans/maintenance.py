@@ -75,7 +75,7 @@ def roll_snapshot(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Store and return the balances of `day`, from its transfers and the stored day before."""
-    previous = holdings.read([day - timedelta(days=1)])
-    legs = balances.tracked_legs(transfers, registry, policy)
-    holdings.replace_date(day, balances.roll_through(previous, legs, DateRange(day, day)))
+    previous, dates = holdings.read([day - timedelta(days=1)]), DateRange(day, day)
+    legs = balances.tracked_legs(transfers.where(dates.covers()), registry, policy)
+    holdings.replace_date(day, balances.roll_through(previous, legs, dates))
     return holdings.read([day])

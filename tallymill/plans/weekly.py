@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from fnmatch import fnmatch
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange
@@ -80,10 +80,14 @@ class DailyResults:
 
 def week_holdings(inputs: Inputs, week: DateRange, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The wallet balances of `week`. Only that week's legs are put in order."""
-    legs = balances.tracked_legs(inputs.transfers, inputs.developer_wallets, policy)
+
+    def legs(dates: Column) -> DataFrame:
+        transfers = inputs.transfers.where(dates)
+        return balances.tracked_legs(transfers, inputs.developer_wallets, policy)
+
     eve = week.first - timedelta(days=1)
-    snapshots = balances.advance_snapshots(inputs.opening_holdings, legs, eve)
-    return balances.roll_through(snapshots, legs, week)
+    snapshots = balances.advance_snapshots(inputs.opening_holdings, legs(F.col("date") <= eve), eve)
+    return balances.roll_through(snapshots, legs(week.covers()), week)
 
 
 def week_demand(inputs: Inputs, week: DateRange, policy: Policy = DEFAULT_POLICY) -> DataFrame:

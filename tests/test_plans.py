@@ -54,8 +54,15 @@ def inputs(spark, small_folder, ledger, tmp_path):
 
 
 def one_day_of_holdings(inputs: Inputs) -> DataFrame:
-    legs = balances.tracked_legs(inputs.transfers, inputs.developer_wallets)
-    return balances.roll_through(inputs.opening_holdings, legs, DateRange(DAY, DAY))
+    dates = DateRange(DAY, DAY)
+    legs = balances.tracked_legs(inputs.transfers.where(dates.covers()), inputs.developer_wallets)
+    return balances.roll_through(inputs.opening_holdings, legs, dates)
+
+
+def unbounded_broadcasts(text: str) -> list[str]:
+    """The columns of whatever is broadcast, other than a list of busy keys."""
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput .*: (.*)", text)
+    return [columns for columns in broadcasts if "_salts" not in columns]
 
 
 @pytest.mark.parametrize("name", WITH_WINDOWS)
@@ -86,12 +93,14 @@ def test_a_list_of_dates_prunes_every_scan_behind_the_buckets(inputs, plan):
 
 
 def test_a_small_register_is_broadcast(inputs, plan):
-    assert re.search(r"BroadcastHashJoin LeftSemi", plan(one_day_of_holdings(inputs)))
+    text = plan(one_day_of_holdings(inputs))
+    assert re.search(r"BroadcastHashJoin LeftSemi", text)
+    assert "[wallet]" in unbounded_broadcasts(text)
 
 
 def test_a_large_register_is_salted_without_losing_pruning_or_slots(inputs, plan, many_partitions):
     text = plan(one_day_of_holdings(inputs))
-    assert "Broadcast" not in text
+    assert unbounded_broadcasts(text) == []
     assert "hashpartitioning(wallet, _salt" in text
     assert "hashpartitioning(wallet, date, slot" in text
     assert re.search(rf"PartitionFilters: .*date >= {DAY}.*date <= {DAY}", text)
@@ -101,7 +110,7 @@ def test_a_large_register_is_salted_without_losing_pruning_or_slots(inputs, plan
 def test_nothing_that_grows_with_the_apps_is_forced_into_a_broadcast(
     spark, small_folder, plan, many_partitions, name
 ):
-    assert "Broadcast" not in plan(QUERIES[name](spark, small_folder))
+    assert unbounded_broadcasts(plan(QUERIES[name](spark, small_folder))) == []
 
 
 def ledger_scans(text: str) -> list[str]:
