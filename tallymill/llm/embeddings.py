@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 
 from tallymill.graph.components import connected_components
 from tallymill.llm.ragged import Ragged
-from tallymill.llm.tiles import compare_tiles, covering_tiles, flags, key_sharers
+from tallymill.llm.tiles import compare_tiles, covering_tiles, flags, key_sharers, star_tiles
 from tallymill.llm.words import mix
+from tallymill.operators.lookup import with_group_totals
 from tallymill.operators.skew import spread_join
 from tallymill.sources.scratch import Scratch, materialize
 
 GROUP_ROWS = 1_024
 HASHED_AT_ONCE = 512
 
+LINKS = "id long, links long, root long"
+CORES = "id long, copies long, core long"
+
 # The width of a quantisation cell, as a multiple of the distance that the threshold stands for.
 CELL_WIDTH = 5.0
 # How many unrelated vectors a vector should expect in its bucket of one table.
@@ -98,7 +102,7 @@ def embedding_classes(
         )
         largest_label = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
         family = HashFamily.tuned(largest_label, threshold, miss_rate, seed)
-        found = scratch.save(_links(distinct, family, threshold, scratch))
+        found = scratch.save(_links(_blocks(distinct, family, scratch), threshold, scratch))
         components = connected_components(found.selectExpr("id AS a", "root AS b"), scratch)
         homes = (
             distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -128,10 +132,8 @@ def _digest() -> Column:
     return F.when(is_named & is_finite & is_directed, F.struct(*halves))
 
 
-def _links(
-    distinct: DataFrame, family: HashFamily, threshold: float, scratch: Scratch
-) -> DataFrame:
-    """For each tile and linked vector, its `links` there and the `root` of its piece."""
+def _blocks(distinct: DataFrame, family: HashFamily, scratch: Scratch) -> DataFrame:
+    """Each vector in every `block` of its shared buckets, with the anchors of `earlier` ones."""
 
     def buckets(embeddings: pa.Array, scopes: pa.Array) -> pa.Array:
         return family.buckets(embeddings, scopes)
@@ -148,9 +150,34 @@ def _links(
         .join(scoped, "id")
         .selectExpr("struct(anchor, scope) AS block", "id", "earlier", "embedding", "copies")
     )
-    tiled = covering_tiles(scratch.save(members), F.lit(GROUP_ROWS), scratch)
-    compare = partial(_compare, threshold=threshold)
-    return compare_tiles(tiled, compare, "id long, links long, root long")
+    return scratch.save(members)
+
+
+def _links(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Rows that give a vector some of its `links`, and a `root` that it is connected with.
+
+    Vectors within half the threshold's angle of one centre all link with each other. Such a *core*
+    is counted instead of compared, so a huge tight cluster costs work in proportion to its size.
+    """
+    capacity = F.lit(GROUP_ROWS)
+
+    def compared(rows: DataFrame, settled: Column | None = None) -> DataFrame:
+        tiled = covering_tiles(rows, capacity, scratch, settled)
+        return compare_tiles(tiled, partial(_compare, threshold=threshold), LINKS)
+
+    if (stars := star_tiles(members.where("size(earlier) = 0"), capacity, scratch)) is None:
+        return compared(members.withColumn("core", F.col("id")))
+
+    near_centre = compare_tiles(stars, partial(_core, threshold=threshold), CORES)
+    cores = scratch.save(near_centre.distinct())
+    placed = members.join(cores.drop("copies"), "id", "left")
+    placed = scratch.save(placed.withColumn("core", F.coalesce("core", "id")))
+    crowds = placed.groupBy("block", "core").count().where(F.col("count") > GROUP_ROWS)
+    largest = scratch.save(crowds.groupBy("block").agg(F.max_by("core", "count").alias("largest")))
+    marked = spread_join(placed, largest, "block", "left", spread_by="id")
+    sized = with_group_totals(cores, "core", spread_by="id", total=(F.sum, "copies"))
+    within = sized.selectExpr("id", "total - copies AS links", "core AS root")
+    return within.unionByName(compared(marked, F.expr("core <=> largest")))
 
 
 def _unit_rows(vectors: Ragged) -> np.ndarray:
@@ -160,14 +187,22 @@ def _unit_rows(vectors: Ragged) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
+def _core(tile: pa.RecordBatch, threshold: float) -> dict[str, np.ndarray]:
+    """The rows of a tile that are safely within half the threshold's angle of its first."""
+    ids, units = tile["id"].to_numpy(), _unit_rows(Ragged.of_lists(tile["embedding"]))
+    near = units @ units[0] >= math.sqrt((1 + threshold) / 2) + 1e-9
+    copies = tile["copies"].to_numpy()[near]
+    return {"id": ids[near], "copies": copies, "core": np.full(len(copies), ids[0])}
+
+
 def _compare(tile: pa.RecordBatch, threshold: float) -> dict[str, np.ndarray]:
     """Check a tile's cosines. A pair in several blocks counts in the one with the lowest anchor."""
     ids, units = tile["id"].to_numpy(), _unit_rows(Ragged.of_lists(tile["embedding"]))
     left, right = (np.flatnonzero(flags(tile, side)) for side in ("is_left", "is_right"))
     linked = np.zeros((len(ids), len(ids)), bool)
     linked[left[:, None], right] = units[left] @ units[right].T >= threshold
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
+    cores = tile["core"].to_numpy()
+    linked = (linked | linked.T) & (cores[:, None] != cores)
     if not linked.any():
         return dict.fromkeys(("id", "links", "root"), ids[:0])
 

@@ -14,11 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import busy_keys, spread_join
+from tallymill.operators.skew import SKEW_SAMPLE, busy_keys, spread_join
 from tallymill.sources.scratch import Scratch
 
-# The share of rows in which busy keys are looked for. It affects the plan, never the result.
-SKEW_SAMPLE = 0.02
 TILES_PER_BATCH = 256
 
 Compare = Callable[[pa.RecordBatch], dict[str, np.ndarray]]
@@ -57,9 +55,8 @@ def star_tiles(members: DataFrame, capacity: Column, scratch: Scratch) -> DataFr
     every_group = F.sequence(F.lit(0), F.col("groups") - 1)
     groups = F.when(F.expr("id = centre"), every_group).otherwise(F.array(_drawn_from("groups")))
     grouped = spread_join(members, large, "block", spread_by="id")
-    return grouped.select("block", "id", F.explode(groups).alias("group")).withColumn(
-        "partners", F.array("group")
-    )
+    tiled = grouped.select(*members.columns, F.explode(groups).alias("group"))
+    return tiled.withColumn("partners", F.array("group"))
 
 
 def covering_tiles(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from tallymill.llm import embeddings
 from tests.llm.support import lowest_reachable, with_clashing_columns
@@ -21,10 +22,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_links_of_a_hot_cluster_are_counted_once(spark, monkeypatch, many_partitions):
+@pytest.mark.parametrize("spread", [0.13, 0.27])
+def test_links_of_a_hot_cluster_are_counted_once(spark, monkeypatch, many_partitions, spread):
     monkeypatch.setattr(embeddings, "GROUP_ROWS", 16)
     random = np.random.default_rng(0)
-    cluster = random.normal(size=32) + 0.27 * random.normal(size=(90, 32))
+    cluster = random.normal(size=32) + spread * random.normal(size=(90, 32))
     strangers, copies = random.normal(size=(100, 32)), cluster[[0] * 30]
     vectors = np.vstack([strangers, cluster, copies, 5 * cluster[:3]])
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
