@@ -16,6 +16,7 @@ from tallymill.llm.words import mix
 BAND_MASK = 63
 
 SIGNATURE = "size long, digest binary, bitmap binary, keys array<long>"
+WHOLE_SET = "size long, bitmap binary, shingles binary"
 
 
 def band_of(sizes: np.ndarray) -> np.ndarray:
@@ -30,6 +31,12 @@ def signatures(sets: Ragged, threshold: Fraction) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["size", "digest", "bitmap", "keys"])
 
 
+def whole_sets(sets: Ragged) -> pa.Array:
+    """Each sorted set as a `WHOLE_SET`, for exact comparison."""
+    columns = [sets.sizes, bitmaps(sets).to_binary(), sets.to_binary()]
+    return pa.StructArray.from_arrays(columns, ["size", "bitmap", "shingles"])
+
+
 def bitmaps(sets: Ragged) -> Ragged:
     """Two to four bits per member, in which each member flips the bit that it hashes to.
 

@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graph.components import connected_components
-from tallymill.llm.bitmaps import BAND_MASK, SIGNATURE, signatures, spanning_links
+from tallymill.llm.bitmaps import (
+    BAND_MASK,
+    SIGNATURE,
+    WHOLE_SET,
+    signatures,
+    spanning_links,
+    whole_sets,
+)
 from tallymill.llm.ragged import Ragged
 from tallymill.llm.tasks import over_texts
 from tallymill.llm.tiles import compare_tiles, covering_tiles, key_sharers, star_tiles
@@ -39,7 +46,8 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     Two texts link if the Jaccard similarity of their distinct `width`-word shingles is `threshold`
     or more. Words lie between ASCII white space, with A to Z in lower case, and shingles are
     compared as 64-bit hashes. A shorter text is one shingle. A text without words, a null text and
-    a row without an id link with nothing. Repeated rows are repeated in the result.
+    a row without an id link with nothing. Repeated rows are repeated in the result, and an id
+    that is given to different texts may join their classes.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -53,7 +61,7 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
             linkable.groupBy("digest", "size", "bitmap").agg(F.min("id").alias("id"))
         )
         nearby = _neighbourhoods(linkable, distinct, bound, scratch)
-        linked = _verified(nearby, distinct, texts, width, bound, scratch)
+        linked = _verified(nearby, texts, width, bound, scratch)
         homes = distinct.join(linked, "id", "left").select(
             "digest", F.coalesce("component", "id").alias("component")
         )
@@ -95,17 +103,12 @@ def _neighbourhoods(
 
 
 def _verified(
-    nearby: DataFrame,
-    distinct: DataFrame,
-    texts: DataFrame,
-    width: int,
-    threshold: Fraction,
-    scratch: Scratch,
+    nearby: DataFrame, texts: DataFrame, width: int, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
     """Split the neighbourhoods into the components of their true links."""
-    packed = over_texts(lambda part: _shingle_sets(part, width).to_binary(), "binary")
-    candidates = nearby.join(distinct.drop("digest"), "id").join(texts, "id")
-    sets = scratch.save(candidates.withColumn("shingles", packed).drop("text"))
+    whole = over_texts(lambda part: whole_sets(_shingle_sets(part, width)), WHOLE_SET)
+    fetched = texts.join(nearby, "id").select("id", "component", whole.alias("set"))
+    sets = scratch.save(fetched.select("id", "component", "set.*").distinct()).where("size > 0")
     smallest = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
     bands = F.sequence(*(F.length(F.bin(size)).cast("long") - 1 for size in (smallest, "size")))
     members = sets.select("id", F.col("component").alias("anchor"), F.explode(bands).alias("band"))

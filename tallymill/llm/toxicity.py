@@ -67,14 +67,13 @@ def fit_toxicity(
     """Learn `labels.toxic` from the texts of a sample within `bound`, as balanced as it can be.
 
     Labels other than 0 and 1, and those without a document, are ignored. A text with both labels
-    counts once for each. Without any toxic text, the model scores everything 0.
+    counts once for each. Unless both labels occur, the model scores everything 0.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = draw_sample(docs, marks.where("label IN (0, 1)"), bound)
-    if 1 not in sample.labels:
+    if sample.labels != [0, 1]:
         return ToxicityModel(np.empty(0, np.int32), np.empty(0, np.float32), -math.inf)
-    targets = np.array(sample.labels)[sample.classes, None]
-    data = examples(sample.texts, word_grams)
+    data, targets = examples(sample.texts, word_grams), sample.classes[:, None]
     [weights], [intercept] = learner.fit(data, targets, DIMENSIONS, sigmoid)
     columns = np.flatnonzero(weights).astype(np.int32)
     return ToxicityModel(columns, weights[columns], float(intercept))

@@ -26,8 +26,8 @@ KINDS = ("trust", "distrust")
 # Comments and scripts are matched too, with an empty group, so that links inside them are skipped.
 LINK_TARGET = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
-    r"|a(?![^<>]*\b(?:nofollow|ugc|sponsored)\b)(?=\s)[^<>]*?\shref\s*=\s*[\"']?\s*"
-    r"(?:https?:)?//([^/?#\"'\s<>]+))"
+    r"|a(?![^<>]*\srel\s*=\s*[\"']?[\w\s]*\b(?:nofollow|ugc|sponsored)\b)"
+    r"(?=\s)[^<>]*?\shref\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'\s<>]+))"
 )
 
 

@@ -38,7 +38,7 @@ def test_only_endorsed_links_between_hosts_count(spark):
     html = """<A class=x HREF='HTTPS://B.net/x'> <a href=//b.net> <a href="/c.net"> <a href=//a.net>
         <a rel="nofollow" href="//d.net"> <!-- <a href="//e.net"> --> <abbr href="//f.net">
         <script>'<a href="//g.net">'</script>"""
-    long = "<p>text</p>" * 200_000 + '<a href="http://h.net">'
+    long = "<p>text</p>" * 200_000 + '<a href="http://h.net/sponsored">'
     rows = pages(spark, *[("http://a.net/", html)] * 2, ("http://a.net/", long), (None, html))
     assert rows_of(urls.host_links(rows)) == [("a.net", "b.net", 2), ("a.net", "h.net", 1)]
 
