@@ -7,6 +7,8 @@ text is an empty one, and a text of any length is judged whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tallymill.llm.mixing import apply_mix
 from tallymill.llm.queries import production_mix, read_table
 from tallymill.llm.secret_scan import redacted_text
 from tallymill.llm.toxicity import drop_toxic, fit_toxicity
+from tallymill.session import build_session
 from tallymill.sources.scratch import Scratch
 
 
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("inputs", help="folder of documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.inputs).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
