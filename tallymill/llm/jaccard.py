@@ -26,7 +26,7 @@ from tallymill.llm.bitmaps import (
     whole_sets,
 )
 from tallymill.llm.ragged import Ragged
-from tallymill.llm.tasks import over_texts
+from tallymill.llm.tasks import join_texts, over_texts
 from tallymill.llm.tiles import compare_tiles, covering_tiles, key_sharers, star_tiles
 from tallymill.llm.words import shingles, spaced_words
 from tallymill.operators.skew import spread_join
@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("n")
     )
     affected = materialize(verdicts.where("NOT stays OR n > 1").drop("n"))
-    kept = docs.join(affected, "doc_id", "left_anti")
+    kept = join_texts(docs, affected, "doc_id", "left_anti")
     if not (repeated := affected.where("stays")).isEmpty():
         first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
         repeats = docs.join(repeated, "doc_id", "left_semi")
@@ -107,7 +107,7 @@ def _verified(
 ) -> DataFrame:
     """Split the neighbourhoods into the components of their true links."""
     whole = over_texts(lambda part: whole_sets(_shingle_sets(part, width)), WHOLE_SET)
-    fetched = texts.join(nearby, "id").select("id", "component", whole.alias("set"))
+    fetched = join_texts(texts, nearby, "id").select("id", "component", whole.alias("set"))
     sets = scratch.save(fetched.select("id", "component", "set.*").distinct()).where("size > 0")
     smallest = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
     bands = F.sequence(*(F.length(F.bin(size)).cast("long") - 1 for size in (smallest, "size")))

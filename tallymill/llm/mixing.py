@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.tasks import join_texts
 from tallymill.operators.ordering import with_position
 from tallymill.operators.sets import stack
 from tallymill.operators.skew import spread_join
@@ -86,7 +87,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of `docs`, each as often as `plan` takes it."""
     rows = docs.select(F.struct("doc_id", "source").alias("key"), F.struct("*").alias("row"))
     taken = plan.where("copies > 0").select(F.struct("doc_id", "source").alias("key"), "copies")
-    return rows.join(taken, "key").select(F.inline(F.array_repeat("row", F.col("copies"))))
+    return join_texts(rows, taken, "key").select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:

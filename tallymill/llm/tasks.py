@@ -1,4 +1,4 @@
-"""Running vectorised Python over a text column, a bounded slice at a time."""
+"""Bringing Python code, models and decisions to the texts, a bounded slice at a time."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.ragged import Ragged
@@ -44,6 +44,11 @@ def over_texts(
     return F.arrow_udf(apply, returns)(valid_text(column))
 
 
+def join_texts(texts: DataFrame, decisions: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with texts to a few narrow columns per document, without sorting the texts."""
+    return texts.join(decisions.hint("shuffle_hash"), key, how)
+
+
 class _WithCode:
     """Unpickles as the wrapped object, even where its class can't be imported."""
 
