@@ -69,7 +69,10 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     fetched = texts.join(wanted, ["doc_id", "hash"]).select("hash", "label", "text").distinct()
     table = fetched.toArrow().sort_by([("hash", "ascending"), ("label", "ascending")])
     names, classes = np.unique(table["label"].to_numpy(), return_inverse=True)
-    return Sample(table["text"].combine_chunks(), classes, names.tolist())
+    sample = Sample(table["text"].combine_chunks(), classes, names.tolist())
+    del table
+    pa.default_memory_pool().release_unused()
+    return sample
 
 
 class Features:
@@ -81,7 +84,8 @@ class Features:
         self.values = values / columns.spread(np.maximum(lengths, np.float32(1e-12)))
 
     def __iter__(self) -> Iterator[Example]:
-        values = Ragged(self.values, self.columns.offsets)
+        """The vectors in half precision, since a fit holds a whole sample of them."""
+        values = Ragged(self.values.astype(np.float16), self.columns.offsets)
         return ((self.columns[row], values[row]) for row in range(len(values)))
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
@@ -140,7 +144,8 @@ class Ftrl:
                 grown = np.sqrt(root * root + gradient * gradient)
                 z[columns] = own_z + gradient - (grown - root) / self.alpha * weights
                 roots[columns] = grown
-        weights = self._weights(z, roots)
+        weights, alive = np.zeros_like(z), np.abs(z) > self.l1
+        weights[alive] = self._weights(z[alive], roots[alive])
         return np.ascontiguousarray(weights[:-1].T), weights[-1] * self.constant
 
     def _weights(self, z: np.ndarray, roots: np.ndarray) -> np.ndarray:
