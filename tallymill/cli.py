@@ -16,6 +16,7 @@ from tallymill.functions.money import as_doubles
 from tallymill.operators.settlement import PayingAccount
 from tallymill.plans.cycle import pay_and_settle
 from tallymill.plans.daily import INPUT_TABLES, DailyJob
+from tallymill.plans.loading import LoadedLedger
 from tallymill.plans.restatement import restate
 from tallymill.plans.weekly import DailyResults, Publication, UnfinishedWeek, run_weekly_report
 from tallymill.policy import DEFAULT_POLICY, Policy
@@ -23,6 +24,7 @@ from tallymill.queries.catalog import Query, all_queries
 from tallymill.session import build_session
 from tallymill.sources.documents import write_csv
 from tallymill.sources.inputs import Inputs
+from tallymill.sources.loads import TARGET_FILE_BYTES
 from tallymill.sources.warehouse import Warehouse
 
 Options = argparse.Namespace
@@ -88,6 +90,14 @@ def _parser() -> argparse.ArgumentParser:
         help="first compute the unfinished dates from this one through the end of the week",
     )
 
+    load, compact = command("load", _load), command("compact", _compact)
+    for upkeep in (load, compact):
+        upkeep.add_argument("--store", required=True, help="folder of the stored ledger")
+    load.add_argument("--inputs", required=True, help="folder of input tables")
+    compact.add_argument(
+        "--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="target size of merged files"
+    )
+
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `list`")
     query.add_argument("--inputs", required=True, help="folder of input tables")
@@ -168,6 +178,19 @@ def _weekly(options: Options) -> None:
     run_weekly_report(job.inputs, daily, publication, account)
 
 
+def _load(options: Options) -> None:
+    """Add whole days of arrived transfers to the stored ledger, unless they are there already."""
+    inputs = Inputs(_session(), options.inputs)
+    inputs.check("transfers")
+    LoadedLedger(inputs.spark, options.store).load(inputs.transfers)
+
+
+def _compact(options: Options) -> None:
+    """Merge the pieces of every date of the stored ledger that has several."""
+    merged = LoadedLedger(_session(), options.store).compact(options.file_mb << 20)
+    print(f"merged {len(merged)} dates")
+
+
 def _settable(query: Query) -> dict[str, Callable[[str], object]]:
     """The query's keywords that can be given as text, with the function that reads each."""
     readers = {"date": date.fromisoformat, "int": int, "str | None": str}

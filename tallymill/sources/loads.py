@@ -68,6 +68,8 @@ class LoadLog(DatedTable):
         are staged and compared with the old ones before anything is replaced, and after a stop the
         next load or compaction first finishes this one from the staged copy.
         """
+        if file_bytes <= 0:
+            raise ValueError("the target file size must be positive")
         self._finish_compaction()
         settled = {number for number in self._numbers("loads", "done") if number < before}
         stored = ((day, self.pieces(day)) for day in sorted(self.folders()))

@@ -12,7 +12,16 @@ from tallymill import Policy, Tier
 from tallymill.cli import main
 from tallymill.queries.catalog import all_queries
 from tests.support.accounts import KEYS, address
-from tests.support.rows import DAY, day, payout, proportions, registration, transfer, write_inputs
+from tests.support.rows import (
+    DAY,
+    at,
+    day,
+    payout,
+    proportions,
+    registration,
+    transfer,
+    write_inputs,
+)
 
 
 def records(output: Path) -> list[dict]:
@@ -77,6 +86,16 @@ def test_an_imported_week_is_reported_without_daily_runs(spark, tmp_path):
     assert app["total_payout"] == "3.00"
 
 
+def test_loads_are_stored_once_and_compacted_once(spark, tmp_path, capsys):
+    rows = [transfer("p2p", "u", "v", 1), transfer("p2p", "u", "v", 2, loaded_at=at(days=3))]
+    folder = write_inputs(tmp_path / "inputs", transfers=rows)
+    for _ in range(2):
+        main(f"load --inputs {folder} --store {tmp_path}".split())
+        main(f"compact --store {tmp_path} --file-mb 1".split())
+    assert capsys.readouterr().out == "merged 1 dates\nmerged 0 dates\n"
+    assert sorted(pq.read_table(tmp_path / "loaded_ledger")["amount"].to_pylist()) == [1, 2]
+
+
 def test_a_query_takes_its_date_and_is_written_where_asked(spark, small_folder, tmp_path):
     command = f"query weekly_spenders --inputs {small_folder} --output {tmp_path}/result --set"
     with pytest.raises(SystemExit):
