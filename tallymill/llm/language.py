@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.learning import Features, Ftrl, SampleBound, draw_sample, examples, softmax
 from tallymill.llm.ragged import Ragged
-from tallymill.llm.tasks import broadcast, over_texts, slices, valid_text
+from tallymill.llm.tasks import SLICE_BYTES, broadcast, over_texts, slices, valid_text
 
 UNDETERMINED = "und"
 
@@ -60,16 +60,31 @@ def character_grams(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     padded = pc.binary_join_element_wise(" ", lowered, " " * (LONGEST_GRAM - 1), "")
     joined = Ragged.of_bytes(padded).values.tobytes().decode()
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    if len(texts) == 1:
+        return _grams_of_one(points)
     lengths = pc.utf8_length(padded).to_numpy().astype(np.int64)
+    starts = Ragged.ranges(lengths - LONGEST_GRAM + 1, np.cumsum(lengths) - lengths)
+    within = _grams_at(points).take(starts.values, axis=0).ravel()
+    return Ragged(within, starts.offsets * LONGEST_GRAM).distinct()
+
+
+def _grams_of_one(points: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """Count piece by piece, since a text that comes alone may be very long."""
+    starts = range(0, len(points) - LONGEST_GRAM + 1, SLICE_BYTES)
+    pieces = (points[start : start + SLICE_BYTES + LONGEST_GRAM - 1] for start in starts)
+    counts = sum(np.bincount(_grams_at(piece).ravel(), minlength=DIMENSIONS) for piece in pieces)
+    seen = np.flatnonzero(counts).astype(np.uint32)
+    return Ragged.of_sizes(seen, [len(seen)]), counts[seen]
 
-    grams = np.empty((len(points), LONGEST_GRAM), np.uint32)
-    hashes = np.zeros(len(points), np.uint32)
+
+def _grams_at(points: np.ndarray) -> np.ndarray:
+    """A row for each position that has room for the longest n-gram, with a hash of each length."""
+    hashes = np.zeros(len(points) - LONGEST_GRAM + 1, np.uint32)
+    grams = np.empty((len(hashes), LONGEST_GRAM), np.uint32)
     for ahead in range(LONGEST_GRAM):
-        hashes = (hashes + np.roll(points, -ahead)) * MULTIPLIER
+        hashes = (hashes + points[ahead : ahead + len(hashes)]) * MULTIPLIER
         grams[:, ahead] = hashes >> np.uint32(32 - HASH_BITS)
-    starts = Ragged.ranges(lengths - LONGEST_GRAM + 1, np.cumsum(lengths) - lengths)
-    within = grams.take(starts.values, axis=0).ravel()
-    return Ragged(within, starts.offsets * LONGEST_GRAM).distinct()
+    return grams
 
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> Features:

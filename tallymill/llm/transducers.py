@@ -13,6 +13,7 @@ import numpy as np
 
 CHUNK = 128
 RUN_UP = 16
+LONGEST_GUESS = 256
 
 Step = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -27,13 +28,16 @@ def transduce(step: Step, symbols: np.ndarray, state: int = 0) -> tuple[np.ndarr
     chunks = symbols.reshape(-1, CHUNK)
     guesses, _ = _advance(step, np.zeros(len(chunks) - 1, np.int64), chunks[:-1, -RUN_UP:])
     pending = np.arange(len(chunks)) << 32 | np.append(state, guesses)
-    runs, exits, outputs = pending[:0], [], []
+    runs, exits, outputs, reach = pending[:0], [], [], 1
     while len(pending):
         ends, emitted = _advance(step, pending & 0xFFFFFFFF, chunks[pending >> 32])
         runs = np.append(runs, pending)
         exits.append((pending >> 32) + 1 << 32 | ends)
         outputs.append(emitted)
-        pending = np.setdiff1d(exits[-1][exits[-1] >> 32 < len(chunks)], runs)
+        # In a repetitive stretch a missing state tends to be missing further on as well.
+        wanted = np.setdiff1d(exits[-1], runs)[:, None] + (np.arange(reach) << 32)
+        pending = np.setdiff1d(wanted[wanted >> 32 < len(chunks)], runs)
+        reach = min(2 * reach, LONGEST_GUESS)
 
     leads_to, order = np.concatenate(exits), np.argsort(runs)
     ahead = order.take(np.searchsorted(runs, leads_to, sorter=order), mode="clip")

@@ -6,6 +6,7 @@ import math
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallymill.llm import language, toxicity
@@ -48,6 +49,15 @@ def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     assert draw_sample(docs.coalesce(1), labels, SampleBound(80, 10_000)).texts == sample.texts
 
 
+def test_a_text_has_the_same_grams_alone_in_pieces_as_among_others(monkeypatch):
+    monkeypatch.setattr(language, "SLICE_BYTES", 4)
+    texts = ["Abab ab😀 abab", "", "abc", "İx"]
+    grams, counts = language.character_grams(pa.array(texts))
+    alone = [language.character_grams(pa.array([text])) for text in texts]
+    assert grams.values.tolist() == [gram for own, _ in alone for gram in own.values]
+    assert counts.tolist() == [count for _, own in alone for count in own]
+
+
 def test_languages_are_told_apart_by_the_text_alone(spark):
     random = Random(0)
 

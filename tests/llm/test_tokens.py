@@ -57,7 +57,7 @@ def test_any_unicode(assert_exact, texts):
 
 def test_pieces_that_span_many_chunks(assert_exact):
     runs = [unit * times for unit in (*"a-=0 \n", "ab", "ÃÂ") for times in (333, 2_001)]
-    assert_exact([*runs, "".join(Random(1).choices("etaoinshr", k=20_000))])
+    assert_exact([*runs, "b" + "a" * 600_000, "".join(Random(1).choices("etaoinshr", k=20_000))])
 
 
 def test_source_code_while_the_table_is_forgotten_midway(assert_exact, monkeypatch):
