@@ -75,6 +75,7 @@ class LedgerHistory:
             _is_carried(last).cast("int") - counted.cast("int"),
         )
         signed = unread.withColumn("signs", signs)
+        carry = self.carries.read([base] if base else [])
         parts = [
             self._wallet_changes(signed),
             signed.groupBy(APP, "signs").agg(
@@ -83,7 +84,7 @@ class LedgerHistory:
                 F.count("*").alias("transfers"),
             ),
             self._followed_wallets().withColumn("signs", F.lit([0, 1])),
-            self.carries.read([base] if base else []).withColumn("signs", F.lit([1, 1])),
+            carry.where("wallet IS NULL OR opened_on < date").withColumn("signs", F.lit([1, 1])),
         ]
         return (
             stack(*parts)

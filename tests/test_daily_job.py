@@ -11,7 +11,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill import Inputs, Warehouse
+from tallymill import DEFAULT_POLICY, Inputs, Warehouse
 from tallymill.functions.dates import DateRange
 from tallymill.operators.demand import buy_demand
 from tallymill.operators.settlement import PayingAccount
@@ -25,7 +25,17 @@ from tallymill.sources.tables import DatedTable
 from tallymill.sources.warehouse import OpenDates
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.faults import stopped_at
-from tests.support.rows import DAY, at, day, payout, proportions, transfer, write_inputs
+from tests.support.rows import (
+    DAY,
+    at,
+    day,
+    opening,
+    payout,
+    proportions,
+    registration,
+    transfer,
+    write_inputs,
+)
 
 DATES = DateRange(day(2), day(4))
 TABLES = ("spender_buckets", "holdings", "buy_demand", "merged_payouts", "payouts")
@@ -108,6 +118,22 @@ def test_a_carry_serves_earlier_dates_unless_the_past_changed(spark, backfilled,
     assert ("reading all history" in caplog.text) == (change != "nothing")
 
 
+def test_a_wallet_whose_opening_is_postponed_keeps_one_snapshot(spark, tmp_path):
+    def history(opened: int) -> LedgerHistory:
+        folder = write_inputs(
+            tmp_path / str(opened),
+            developer_wallets=[registration("w")],
+            opening_holdings=[opening("w", 5, on=day(opened))],
+        )
+        return LedgerHistory(Inputs(spark, folder), carries, DEFAULT_POLICY)
+
+    carries = Warehouse(spark, str(tmp_path)).carries
+    with Scratch(spark, "test") as scratch:
+        carries.replace_date(DAY, history(1).starting_point(DateRange(DAY, DAY), scratch).carry)
+        snapshots = history(2).starting_point(DateRange(day(4), day(4)), scratch).snapshots
+        assert rows_of(snapshots, "wallet", "date", "end_of_day_balance") == [("w", day(3), 5)]
+
+
 def test_nothing_is_paid_across_an_imported_date_that_a_stop_emptied(spark, job, awkward_folder):
     def rerun_and_pay(runner: DailyJob) -> list[tuple]:
         runner.run_day(day(-12))
