@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.bitmaps import intersection_size
 from tallymill.llm.ragged import Ragged
 from tallymill.llm.tasks import broadcast, over_texts, valid_text
 from tallymill.llm.words import mix, plain_words, shingles
@@ -85,19 +84,41 @@ class SizePartition:
         self.window, self.votes = _window_and_votes(int(sets.sizes.min()), threshold)
         hashes, starts = sets.values.astype(np.uint32), sets.offsets[:-1]
         minima = np.array([np.minimum.reduceat(hashes * p, starts) for p in _PERMUTATIONS])
-        self._items = items.astype(np.int32)[np.argsort(minima, axis=1)]
+        self._items = items.astype(np.int32)[np.argsort(minima, axis=1)].ravel()
         self._minima = np.sort(minima, axis=1)
         self._mask = np.uint32((1 << min(minima.size.bit_length() + 5, 24)) - 1)
         self._may_hold = np.zeros(self._mask + 1, bool)
         self._may_hold[minima & self._mask] = True
 
-    def look_up(self, permutation: int, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each window whose minimum is that of an item, and that item."""
+    def candidates(self, sequences: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row that has enough equal hashes with some items, and those items.
+
+        Items with a common template share minima, so they are listed for one text at a time.
+        """
+        windows, owners = _windows(sequences, self.window)
+        runs = np.hstack(
+            [
+                self._equal_runs(permutation, (windows * factor).min(axis=0), owners)
+                for permutation, factor in enumerate(_PERMUTATIONS)
+            ]
+        )
+        runs_per_row = np.bincount(runs[0], minlength=len(sequences))
+        by_row = Ragged.of_sizes(np.argsort(runs[0]), runs_per_row)
+        for row in np.flatnonzero(runs_per_row >= self.votes).tolist():
+            _, starts, lengths = runs[:, by_row[row]]
+            ballots = self._items[Ragged.ranges(lengths, starts).values]
+            items, votes = np.unique(ballots, return_counts=True)
+            if len(elected := items[votes >= self.votes]):
+                yield row, elected
+
+    def _equal_runs(self, permutation: int, minima: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """A column for each distinct minimum of a text: its row, and where and how many items."""
         windows = np.flatnonzero(self._may_hold.take(minima & self._mask))
-        known = self._minima[permutation]
-        first, end = (np.searchsorted(known, minima[windows], side) for side in ("left", "right"))
-        equal = Ragged.ranges(end - first, first)
-        return equal.spread(windows), self._items[permutation, equal.values]
+        distinct = np.unique(owners[windows] << 32 | minima[windows])
+        known, wanted = self._minima[permutation], distinct.astype(np.uint32)
+        first, end = (np.searchsorted(known, wanted, side) for side in ("left", "right"))
+        runs = np.array([distinct >> 32, permutation * len(known) + first, end - first])
+        return runs[:, end > first]
 
 
 def _window_and_votes(size: int, threshold: float) -> tuple[int, int]:
@@ -131,35 +152,29 @@ class ContainmentIndex:
         self._partitions = [SizePartition(m, self._sets.take(m), threshold) for m in members]
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """The `MATCHES` of each text."""
+        """The `MATCHES` of each text, in the order of the items."""
         sequences = shingles(plain_words(texts), self._width)
-        rows, items = np.divmod(self._candidates(sequences), max(len(self._sets), 1))
-        suspects, places = np.unique(rows, return_inverse=True)
-        sets, _ = sequences.take(suspects).distinct()
-        shared = np.array(
-            [intersection_size(self._sets[i], sets[p]) for i, p in zip(items, places)], np.int64
-        )
-        containment = shared / self._sets.sizes[items]
-        hit = containment >= self._threshold
+        found = [np.empty((3, 0), np.int64)]
+        for partition in self._partitions:
+            for row, candidates in partition.candidates(sequences):
+                items, shared = self._verified(candidates, sequences[row])
+                found.append(np.array([np.full(len(items), row), items, shared]))
+        pairs = np.hstack(found)
+        rows, items, shared = pairs[:, np.lexsort((pairs[1], pairs[0]))]
         matches = pa.StructArray.from_arrays(
-            [self._ids.take(items[hit]), shared[hit], containment[hit]],
+            [self._ids.take(items), shared, shared / self._sets.sizes[items]],
             ["item_id", "shared_shingles", "containment"],
         )
-        offsets = np.searchsorted(rows[hit], np.arange(len(texts) + 1))
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), matches)
 
-    def _candidates(self, sequences: Ragged) -> np.ndarray:
-        """The sorted codes, row times items plus item, of the pairs with enough equal hashes."""
-        found = [np.empty(0, np.int64)]
-        for partition in self._partitions:
-            windows, owners = _windows(sequences, partition.window)
-            ballots = []
-            for permutation, factor in enumerate(_PERMUTATIONS):
-                places, items = partition.look_up(permutation, (windows * factor).min(axis=0))
-                ballots.append(np.unique(owners[places] * len(self._sets) + items))
-            pairs, votes = np.unique(np.concatenate(ballots), return_counts=True)
-            found.append(pairs[votes >= partition.votes])
-        return np.sort(np.concatenate(found))
+    def _verified(self, items: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of `items` that a text's shingles really contain, and how many each one shares."""
+        held, sets = np.sort(sequence), self._sets.take(items)
+        is_held = held.take(np.searchsorted(held, sets.values), mode="clip") == sets.values
+        shared = sets.sums(is_held.astype(np.int64))
+        is_contained = shared / sets.sizes >= self._threshold
+        return items[is_contained], shared[is_contained]
 
 
 def _windows(sequences: Ragged, size: int) -> tuple[np.ndarray, np.ndarray]:

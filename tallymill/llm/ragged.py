@@ -68,7 +68,8 @@ class Ragged:
         return totals
 
     def take(self, rows: np.ndarray) -> Ragged:
-        places = Ragged.ranges(self.sizes[rows], self.offsets[rows])
+        starts = self.offsets[rows]
+        places = Ragged.ranges(self.offsets[rows + 1] - starts, starts)
         return Ragged(self.values[places.values], places.offsets)
 
     def view(self, dtype: type) -> Ragged:

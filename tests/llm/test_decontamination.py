@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from random import Random
 
 import pyarrow as pa
@@ -53,6 +54,25 @@ def test_the_index_equals_brute_force(threshold):
     assert 50 < len(found) < len(texts)
 
 
+def test_a_template_that_items_and_texts_share_takes_little_memory():
+    random = Random(2)
+    template = prose(random, 20)
+    items = [" ".join(template + prose(random, 10)) for _ in range(1_000)]
+    texts = [" ".join(template + prose(random, 3)) for _ in range(200)]
+    texts += [" ".join([*template * 5_000, items[7]]), items[3] + " " + items[900]]
+    table = pa.table({"item_id": range(len(items)), "text": items})
+    index = decontamination.ContainmentIndex(table, 5, 0.8)
+
+    tracemalloc.start()
+    matches = index.search(pa.array(texts))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    found = [(doc, *match.values()) for doc, row in enumerate(matches.tolist()) for match in row]
+    assert found == brute_force(texts, items, 0.8)
+    assert [match[:2] for match in found] == [(200, 7), (201, 3), (201, 900)]
+    assert peak < 16 << 20
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 4_000)
     random = Random(1)
