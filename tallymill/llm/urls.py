@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.graph.layout import EdgeLayout
@@ -129,34 +129,47 @@ def host_reputation(
         every_arc = scratch.save(links.dropna().where("weight > 0").select(F.inline(arcs)))
         closed = weights.where("w >= 1").select("next")
         usable = scratch.save(spread_join(every_arc, closed, "next", "left_anti", spread_by="node"))
-        scores = _personalised_pagerank(usable, weights, damping, tolerance, scratch)
-        by_kind = scores.groupBy("node.host").pivot("node.kind", list(KINDS)).sum("score")
-        return materialize(by_kind.fillna(0.0))
+        return _personalised_pagerank(usable, weights, damping, tolerance)
+
+
+class _Step:
+    """Each node's `score` so far and its `fresh` part, stored, and each kind's `moving` weight."""
+
+    def __init__(self, arrivals: DataFrame) -> None:
+        summed = arrivals.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("score", "fresh")))
+        totals = Observation()
+        self.scratch = Scratch(arrivals.sparkSession, "scores")
+        self.scores = self.scratch.save(summed.observe(totals, *_sums_by_kind("fresh")))
+        self.moving = totals.get
+
+
+def _sums_by_kind(column: str) -> list[Column]:
+    parts = {kind: F.when(F.col("node.kind") == kind, F.col(column)) for kind in KINDS}
+    return [F.coalesce(F.sum(part), F.lit(0.0)).alias(kind) for kind, part in parts.items()]
 
 
 def _personalised_pagerank(
-    arcs: DataFrame, seeds: DataFrame, damping: float, tolerance: float, scratch: Scratch
+    arcs: DataFrame, seeds: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
-    """Add up the seeds' weight after 0, 1, 2 and more damped steps. Only what is `fresh` moves."""
+    """Add up the seeds' weight after 0, 1, 2 and more damped steps. Only what is `fresh` moves.
+
+    A step's table is removed once the next is written, so the disk holds two at most.
+    """
     totals = arcs.groupBy("node").agg(F.sum("weight").alias("total"))
     shares = spread_join(arcs, totals, "node", spread_by="next").select(
         "node", "next", (F.col("weight") / F.col("total") * damping).alias("share")
     )
-    weight = F.sum(F.col("w").cast("double"))
-    state = scratch.save(seeds.groupBy("node").agg(weight.alias("score"), weight.alias("fresh")))
-
-    def moving() -> dict[str, float]:
-        return dict(state.dropna().groupBy("node.kind").sum("fresh").collect())
-
-    at_start = moving()
+    step = _Step(seeds.selectExpr("node", "double(w) AS score", "double(w) AS fresh"))
+    at_start = step.moving
     with EdgeLayout(shares, "node", "next") as layout:
-        while any(mass > tolerance * at_start[kind] for kind, mass in moving().items()):
-            passed = layout.join(state.dropna()).selectExpr(
+        while any(step.moving[kind] > tolerance * at_start[kind] for kind in KINDS):
+            passed = layout.join(step.scores.dropna()).selectExpr(
                 "next AS node", "fresh * share AS score", "fresh * share AS fresh"
             )
-            both = stack(state.drop("fresh"), passed).groupBy("node")
-            state = scratch.save(both.agg(*(F.sum(c).alias(c) for c in ("score", "fresh"))))
-    return state
+            with step.scratch:
+                step = _Step(stack(step.scores.drop("fresh"), passed))
+    with step.scratch:
+        return materialize(step.scores.groupBy("node.host").agg(*_sums_by_kind("score")))
 
 
 def judge_urls(

@@ -7,6 +7,8 @@ import pytest
 
 from tallymill.llm import urls
 from tallymill.llm.queries import URL_RULES
+from tallymill.sources.files import Location
+from tallymill.sources.scratch import Scratch
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import rows_of
 
@@ -66,6 +68,26 @@ def test_reputation_is_personalised_pagerank_in_both_directions(spark, many_part
     assert distrust == pytest.approx(solve(weights.T, seeds[:, 1], seeds[:, 0]), abs=2e-3)
 
 
+def test_at_most_two_steps_are_on_disk_however_many_are_taken(spark, monkeypatch):
+    folders, on_disk = [], []
+
+    def watched(session, label: str) -> Scratch:
+        scratch = Scratch(session, label)
+        if label == "scores":
+            folders.append(Location(session, scratch.path))
+            on_disk.append(sum(folder.exists() for folder in folders))
+        return scratch
+
+    monkeypatch.setattr(urls, "Scratch", watched)
+    ring = spark.sql("VALUES ('a', 'b', 1), ('b', 'a', 1) AS links(source, target, weight)")
+    seeds = spark.createDataFrame([("a", 1.0, None)], SEEDS)
+    found = urls.host_reputation(ring, seeds, damping=0.5, tolerance=0.1)
+    assert rows_of(found) == [("a", 1 + 1 / 4 + 1 / 16, 0), ("b", 1 / 2 + 1 / 8, 0)]
+    assert on_disk == [1, 2, 2, 2, 2]
+    assert not any(folder.exists() for folder in folders)
+    assert urls.host_reputation(ring, seeds.limit(0)).isEmpty()
+
+
 def test_linking_to_blocked_hosts_blocks_unless_trust_or_a_rule_outweighs_it(spark):
     def page(url: str | None, *targets: str) -> tuple:
         return url, "".join(f'<a href="http://{host}/">' for host in targets) or None
