@@ -17,6 +17,7 @@ from tallymill.functions.ledger import (
 )
 from tallymill.functions.money import or_zero, token_sum
 from tallymill.operators.repeats import transfer_fingerprint
+from tallymill.operators.screening import screened
 from tallymill.operators.sets import stack
 from tallymill.policy import DEFAULT_POLICY, TRACKS, Policy
 
@@ -128,7 +129,8 @@ def registry_audit(
         )
     )
     ends = F.explode(F.array("source", F.nullif(F.col("destination"), F.col("source"))))
-    traffic = transfers.select(ends.alias("wallet")).dropna().groupBy("wallet").count()
+    audited_ends = screened(transfers.select(ends.alias("wallet")).dropna(), mentions, "wallet")
+    traffic = audited_ends.groupBy("wallet").count()
     finding = (
         F.when(F.col("registered_apps") > 1, "shared")
         .when(F.col("tracked") & ~F.col("has_opening"), "no_opening")

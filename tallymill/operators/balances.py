@@ -56,7 +56,9 @@ def tracked_legs(
     """
     wallets = tracked_wallets(registry, policy).select("wallet")
     legs = double_entry_legs(transfers, keep)
-    return spread_join(legs, wallets, "wallet", "left_semi", spread_by="time", sample=SKEW_SAMPLE)
+    return spread_join(
+        legs, wallets, "wallet", "left_semi", spread_by="time", sample=SKEW_SAMPLE, screen=True
+    )
 
 
 def running_balances(legs: DataFrame) -> DataFrame:

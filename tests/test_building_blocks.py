@@ -11,9 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange, utc_date, week_start
+from tallymill.operators import screening
 from tallymill.operators.asof import with_latest_event
 from tallymill.operators.lookup import lookup_join, with_group_totals
 from tallymill.operators.ordering import with_position
+from tallymill.operators.skew import spread_join
 from tallymill.sources.files import Location, OwnedFolder
 from tallymill.sources.scratch import Scratch
 from tests.support.compare import assert_identical, rows_of
@@ -48,6 +50,25 @@ def test_a_salted_lookup_equals_a_plain_join(spark, many_partitions, how):
     assert_identical(salted, rows.join(lookup, "key", how))
 
 
+def test_screening_keeps_every_match_and_few_strangers(spark, many_partitions):
+    rows = spark.range(200_000).selectExpr("concat('w', id) AS key", "id")
+    passed = screening.screened(rows, rows.where("id % 10 = 0"), "key")
+    matches, strangers = passed.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert matches == 20_000
+    assert strangers < 20
+
+
+def test_a_full_bloom_filter_stays_bounded_and_the_join_exact(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(screening, "WORD_BITS", 2)
+    rows = spark.range(900).selectExpr("nullif(least(id, 600), 0) AS key", "id")
+    lookup = rows.where("id % 3 = 0").select("key")
+    assert screening.bloom_filter(lookup, "key").count() == 4
+    joined = spread_join(rows, lookup, "key", "left_semi", spread_by="id", screen=True)
+    assert_identical(joined, rows.where("key % 3 = 0"))
+    with pytest.raises(ValueError, match="screening"):
+        spread_join(rows, lookup, "key", "left_anti", spread_by="id", screen=True)
+
+
 def test_salted_group_totals_equal_a_plain_window(spark, many_partitions):
     rows = spark.range(10_000).selectExpr("least(id DIV 2, 3) AS key", "id")
     salted = with_group_totals(rows, "key", spread_by="id", low=(F.min, "id"), total=(F.sum, "id"))

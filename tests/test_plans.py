@@ -60,9 +60,9 @@ def one_day_of_holdings(inputs: Inputs) -> DataFrame:
 
 
 def unbounded_broadcasts(text: str) -> list[str]:
-    """The columns of whatever is broadcast, other than a list of busy keys."""
+    """The columns of whatever is broadcast, other than busy keys or a Bloom filter."""
     broadcasts = re.findall(r"\) BroadcastExchange\nInput .*: (.*)", text)
-    return [columns for columns in broadcasts if "_salts" not in columns]
+    return [columns for columns in broadcasts if not re.search(r"_salts|\[_word, _bits\]", columns)]
 
 
 @pytest.mark.parametrize("name", WITH_WINDOWS)
@@ -106,6 +106,15 @@ def test_a_large_register_is_salted_without_losing_pruning_or_slots(inputs, plan
     assert re.search(rf"PartitionFilters: .*date >= {DAY}.*date <= {DAY}", text)
 
 
+@pytest.mark.parametrize("name", ["wallet_daily_holdings", "wallet_registry_audit"])
+def test_user_wallets_are_screened_out_when_the_register_is_large(
+    spark, small_folder, plan, many_partitions, name
+):
+    text = plan(QUERIES[name](spark, small_folder))
+    assert re.search(r"BroadcastHashJoin.*\nLeft keys .*xxhash64\(wallet.*\n.*\[_word\]", text)
+    assert unbounded_broadcasts(text) == []
+
+
 @pytest.mark.parametrize("name", ["weekly_buy_sheet", "payment_instructions", "capped_holdings"])
 def test_nothing_that_grows_with_the_apps_is_forced_into_a_broadcast(
     spark, small_folder, plan, many_partitions, name
