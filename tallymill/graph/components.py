@@ -34,6 +34,14 @@ def connected_components(
         return scratch.save(named.drop("label"))
 
 
+def component_labels(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `node` of the links (`a`, `b`), with some node of its component as the `label` of all.
+
+    This spares the shuffles with which `connected_components` finds the lowest node and the size.
+    """
+    return _label(links.select("a", "b"), scratch, LINKS_PER_CHUNK, level=0)
+
+
 def _label(links: DataFrame, scratch: Scratch, links_per_chunk: int, level: int) -> DataFrame:
     """Give all nodes of a component the same `label`.
 
