@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tallymill.graph.components import connected_components
 from tallymill.llm.ragged import Ragged
-from tallymill.llm.tiles import compare_tiles, covering_tiles, flags, key_sharers, star_tiles
+from tallymill.llm.tiles import (
+    block_tiles,
+    compare_tiles,
+    covering_tiles,
+    flags,
+    key_sharers,
+    star_tiles,
+)
 from tallymill.llm.words import mix
 from tallymill.operators.lookup import with_group_totals
 from tallymill.operators.skew import spread_join
@@ -161,12 +168,11 @@ def _links(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """
     capacity = F.lit(GROUP_ROWS)
 
-    def compared(rows: DataFrame, settled: Column | None = None) -> DataFrame:
-        tiled = covering_tiles(rows, capacity, scratch, settled)
+    def compared(tiled: DataFrame) -> DataFrame:
         return compare_tiles(tiled, partial(_compare, threshold=threshold), LINKS)
 
     if (stars := star_tiles(members.where("size(earlier) = 0"), capacity, scratch)) is None:
-        return compared(members.withColumn("core", F.col("id")))
+        return compared(block_tiles(members.withColumn("core", F.col("id"))))
 
     near_centre = compare_tiles(stars, partial(_core, threshold=threshold), CORES)
     cores = scratch.save(near_centre.distinct())
@@ -177,7 +183,8 @@ def _links(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     marked = spread_join(placed, largest, "block", "left", spread_by="id")
     sized = with_group_totals(cores, "core", spread_by="id", total=(F.sum, "copies"))
     within = sized.selectExpr("id", "total - copies AS links", "core AS root")
-    return within.unionByName(compared(marked, F.expr("core <=> largest")))
+    rest = covering_tiles(marked, capacity, scratch, settled=F.expr("core <=> largest"))
+    return within.unionByName(compared(rest))
 
 
 def _unit_rows(vectors: Ragged) -> np.ndarray:

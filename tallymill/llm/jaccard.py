@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.components import connected_components
+from tallymill.graph.components import component_labels, connected_components
 from tallymill.llm.bitmaps import (
     BAND_MASK,
     SIGNATURE,
@@ -27,7 +27,7 @@ from tallymill.llm.bitmaps import (
 )
 from tallymill.llm.ragged import Ragged
 from tallymill.llm.tasks import join_texts, over_texts
-from tallymill.llm.tiles import compare_tiles, covering_tiles, key_sharers, star_tiles
+from tallymill.llm.tiles import block_tiles, compare_tiles, covering_tiles, key_sharers, star_tiles
 from tallymill.llm.words import shingles, spaced_words
 from tallymill.operators.skew import spread_join
 from tallymill.session import freeing_shuffle_files
@@ -99,7 +99,8 @@ def _neighbourhoods(
     block = F.struct(F.col("key").bitwiseAND(BAND_MASK).alias("band"), "anchor").alias("block")
     sharers = key_sharers(signed, scratch).select(block, "id").distinct()
     members = sharers.join(distinct, "id", "left_semi")
-    return _connect(members, distinct.drop("digest"), _capacity(0.5), threshold, scratch)
+    links = _links(members, distinct.drop("digest"), _capacity(0.5), threshold, scratch)
+    return component_labels(links, scratch).selectExpr("node AS id", "label AS component")
 
 
 def _verified(
@@ -113,7 +114,8 @@ def _verified(
     bands = F.sequence(*(F.length(F.bin(size)).cast("long") - 1 for size in (smallest, "size")))
     members = sets.select("id", F.col("component").alias("anchor"), F.explode(bands).alias("band"))
     blocks = members.select(F.struct("band", "anchor").alias("block"), "id")
-    return _connect(blocks, sets.drop("component"), _capacity(8), threshold, scratch)
+    links = _links(blocks, sets.drop("component"), _capacity(8), threshold, scratch)
+    return connected_components(links, scratch).selectExpr("node AS id", "component")
 
 
 def _capacity(bytes_per_shingle: float) -> Column:
@@ -122,10 +124,10 @@ def _capacity(bytes_per_shingle: float) -> Column:
     return F.least(fitting, F.lit(GROUP_ROWS))
 
 
-def _connect(
+def _links(
     members: DataFrame, sets: DataFrame, capacity: Column, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
-    """The `component` of each `id` that links with another member of one of its blocks.
+    """Enough links (`a`, `b`) to connect all similar members of each block.
 
     A large block is first set against its lowest member. Those that reach it needn't be compared
     with each other, so a huge group of near copies costs work in proportion to its size.
@@ -137,12 +139,11 @@ def _connect(
 
     members = scratch.save(members)
     if (stars := star_tiles(members, capacity, scratch)) is None:
-        links = links_in(covering_tiles(members, capacity, scratch))
+        links = links_in(block_tiles(members))
     else:
         early = scratch.save(links_in(stars))
         reached = early.selectExpr("struct(band, anchor) AS block", "id", "reaches_lowest")
         marked = scratch.save(members.join(reached, ["block", "id"], "left").fillna(False))
         rest = covering_tiles(marked, capacity, scratch, settled=F.col("reaches_lowest"))
         links = early.unionByName(links_in(rest))
-    found = connected_components(links.selectExpr("id AS a", "root AS b"), scratch)
-    return found.selectExpr("node AS id", "component")
+    return links.selectExpr("id AS a", "root AS b")

@@ -59,6 +59,11 @@ def star_tiles(members: DataFrame, capacity: Column, scratch: Scratch) -> DataFr
     return tiled.withColumn("partners", F.array("group"))
 
 
+def block_tiles(members: DataFrame) -> DataFrame:
+    """Each block as one tile, for when `star_tiles` has found that none is large."""
+    return members.withColumns({"group": F.lit(0), "partners": F.lit([0])})
+
+
 def covering_tiles(
     members: DataFrame, capacity: Column, scratch: Scratch, settled: Column | None = None
 ) -> DataFrame:
