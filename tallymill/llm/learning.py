@@ -76,11 +76,14 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
 
 
 class Features:
-    """One sparse vector of length 1 per text. `columns` has each text's distinct coordinates."""
+    """One sparse vector per text. `columns` has each text's distinct coordinates.
 
-    def __init__(self, columns: Ragged, values: np.ndarray) -> None:
+    A vector is scaled to length 1 as if it had further coordinates, whose squares sum to `padding`.
+    """
+
+    def __init__(self, columns: Ragged, values: np.ndarray, padding: float = 0.0) -> None:
         self.columns = columns
-        lengths = np.sqrt(columns.sums(values * values))
+        lengths = np.sqrt(columns.sums(values * values) + padding)
         self.values = values / columns.spread(np.maximum(lengths, np.float32(1e-12)))
 
     def __iter__(self) -> Iterator[Example]:

@@ -23,6 +23,9 @@ RANGE_BITS = 21
 DIMENSIONS = len(GAPS) << RANGE_BITS
 # Most pairs occur once, so they must show more evidence than a word to escape the L1 penalty.
 PAIR_WEIGHT = 0.5
+# Texts are scaled as if they had some 70 more words. Otherwise a word that is only faintly tied
+# to toxic texts would be magnified into a verdict in a text that holds little else.
+PADDING = 100.0
 
 SAMPLE = SampleBound(texts=20_000, bytes=32 << 20)
 LEARNER = Ftrl(alpha=30.0, beta=0.02, l1=0.3, l2=1e-4, epochs=5)
@@ -58,7 +61,7 @@ def word_grams(texts: pa.Array) -> Features:
     columns, counts = Ragged(grams.ravel(), words.offsets * len(GAPS)).distinct()
     values = 1 + np.log(counts, dtype=np.float32)
     values[columns.values >= 1 << RANGE_BITS] *= PAIR_WEIGHT
-    return Features(columns, values)
+    return Features(columns, values, PADDING)
 
 
 def fit_toxicity(

@@ -87,6 +87,13 @@ def test_without_labels_nothing_is_identified_or_toxic(spark):
     assert rows_of(toxicity.score_toxicity(docs, model)) == [(0, 0)]
 
 
+def test_a_faint_cue_is_no_verdict_in_a_short_text_but_an_insult_is():
+    cues = toxicity.word_grams(pa.array(["meanwhile", "grumblex"])).columns
+    model = toxicity.ToxicityModel(np.array([cues[0][0], cues[1][0]]), np.array([6, 100]), -4)
+    scores = model.score(pa.array(["Meanwhile.", "meanwhile " * 50, "Grumblex!"])).to_numpy()
+    assert (scores >= 0.5).tolist() == [False, False, True]
+
+
 def test_toxic_words_pairs_and_skip_grams_are_learned(spark):
     random = Random(1)
     phrases = [["away go", "toad {} you", "you toad"], ["GRUMBLEX!", "go away", "you {} toad"]]
