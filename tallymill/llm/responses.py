@@ -17,6 +17,17 @@ _HEAD = re.compile(rb"HTTP/[\d.]+ (\d{3}).*?\r?\n\r?\n", re.DOTALL)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 
+# Charsets that pages name when they mean a superset, and that browsers read as that superset.
+WIDER_CODECS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "shift_jis": "cp932",
+}
+
 # The HTML elements that begin a new line of text.
 BLOCK_ELEMENTS = (
     "address article aside blockquote body br caption dd div dl dt figcaption figure footer form "
@@ -65,7 +76,8 @@ class Response:
             content[:1024].decode("latin-1")
         )
         try:
-            text = content.decode(named[1] if named else "utf-8", "replace")
+            codec = codecs.lookup(named[1] if named else "utf-8").name
+            text = content.decode(WIDER_CODECS.get(codec, codec), "replace")
         except (LookupError, UnicodeError):
             text = content.decode("utf-8", "replace")
         return text.removeprefix("\ufeff")
@@ -83,14 +95,18 @@ def _unchunked(body: bytes) -> bytes:
 
 
 def _decompressed(content: bytes, coding: str) -> bytes:
+    """All of a gzip, zlib or bare deflate stream. One that stops short of its end is damaged."""
     for window_bits in (zlib.MAX_WBITS + 32, -zlib.MAX_WBITS):
+        stream = zlib.decompressobj(window_bits)
         try:
-            plain = zlib.decompressobj(window_bits).decompress(content, MAX_DECODED_BYTES + 1)
+            plain = stream.decompress(content, MAX_DECODED_BYTES + 1)
         except zlib.error:
             continue
         if len(plain) > MAX_DECODED_BYTES:
             raise DamagedRecord("body is too large once decompressed")
         if coding in ("gzip", "x-gzip", "deflate"):
+            if content and not stream.eof:
+                raise DamagedRecord("compressed body is cut off")
             return plain
     raise DamagedRecord(f"body can't be decoded as {coding}")
 
