@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -67,5 +68,6 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> li
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,9 +58,29 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+_step_scratch: ContextVar[Scratch | None] = ContextVar("step_scratch", default=None)
+
+
+@contextmanager
+def releasing_tables(spark: SparkSession, label: str) -> Iterator[Scratch]:
+    """A `Scratch` that also takes whatever operators `materialize` within the block.
+
+    For the steps of a long application, each of which stores its result before the block ends.
+    """
+    with Scratch(spark, label) as scratch:
+        outer = _step_scratch.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _step_scratch.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once for several consumers, and keep them until the application ends."""
-    return Scratch(rows.sparkSession, "table").save(rows)
+    """Compute `rows` once for several consumers.
+
+    They are kept until the enclosing `releasing_tables` block ends, or else the application.
+    """
+    return (_step_scratch.get() or Scratch(rows.sparkSession, "table")).save(rows)
 
 
 def folder_or_scratch(spark: SparkSession, root: str | None) -> str:

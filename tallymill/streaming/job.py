@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.sources.loads import LoadLog
-from tallymill.sources.scratch import Scratch
+from tallymill.sources.scratch import Scratch, releasing_tables
 
 # Every so many micro-batches, the dates that have gathered half as many pieces are merged.
 COMPACT_EVERY = 32
@@ -47,7 +47,7 @@ class StreamJob(ABC):
             if batch_id % COMPACT_EVERY == 0:
                 for log in self.logs:
                     log.compact(min_pieces=COMPACT_EVERY // 2, before=batch_id)
-            with Scratch(self.spark, "batch") as scratch:
+            with releasing_tables(self.spark, "batch") as scratch:
                 self.absorb(batch, batch_id, scratch)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -16,8 +16,9 @@ from tallymill.operators.asof import with_latest_event
 from tallymill.operators.lookup import lookup_join, with_group_totals
 from tallymill.operators.ordering import with_position
 from tallymill.operators.skew import spread_join
+from tallymill.session import in_parallel
 from tallymill.sources.files import Location, OwnedFolder
-from tallymill.sources.scratch import Scratch
+from tallymill.sources.scratch import Scratch, materialize, releasing_tables
 from tests.support.compare import assert_identical, rows_of
 from tests.support.rows import at, day, transfer
 
@@ -107,6 +108,18 @@ def test_scratch_tables_are_removed_with_their_block(spark):
     assert not Location(spark, scratch.path).exists()
 
 
+def test_a_step_releases_what_its_operators_stored_and_nothing_else(spark):
+    before = materialize(spark.range(1))
+    with releasing_tables(spark, "step"):
+        numbered = with_position(spark.range(3), "place", ["id"])
+        [threaded] = in_parallel(spark, [lambda: materialize(spark.range(2))])
+        files = [numbered.inputFiles()[0], threaded.inputFiles()[0]]
+        assert all(Location(spark, file).exists() for file in files)
+    after = materialize(spark.range(4))
+    assert not any(Location(spark, file).exists() for file in files)
+    assert (before.count(), after.count()) == (1, 4)
+
+
 def test_an_existing_folder_is_never_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
