@@ -19,7 +19,7 @@ from tallymill.llm.queries import production_mix, read_table
 from tallymill.llm.secret_scan import redacted_text
 from tallymill.llm.toxicity import drop_toxic, fit_toxicity
 from tallymill.session import build_session
-from tallymill.sources.scratch import Scratch
+from tallymill.sources.scratch import Scratch, releasing_tables
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         scratch = Scratch(spark, name)
-        docs = scratch.save(stage(spark, docs, sf_dir))
+        with releasing_tables(spark, "stage"):
+            docs = scratch.save(stage(spark, docs, sf_dir))
         if previous:
             previous.release()
         previous = scratch
