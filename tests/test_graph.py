@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import pairwise
 from random import Random
 
+from pyspark.sql import functions as F
 from pytest import approx
 
-from tallymill.graph import ancestry, clusters, ranking, tracing
+from tallymill.graph import ancestry, clusters, components, ranking, tracing
+from tallymill.operators.skew import spread_join
 from tests.support.compare import rows_of
 from tests.support.rows import at, transfer
 
@@ -40,6 +43,40 @@ def test_deep_families_have_a_root_and_loops_have_none(ledger):
     ]
 
 
+def watch_joins(monkeypatch, module) -> list[tuple[int, int]]:
+    """Records, for each join of `module`, the rows of its busiest key and their number of tasks."""
+    seen = []
+
+    def watched(rows, lookup, key, *how, **options):
+        joined = spread_join(rows, lookup, key, *how, **options)
+        placed = joined.select(key, F.spark_partition_id()).collect()
+        for hub, count in Counter(value for value, _ in placed).most_common(1):
+            seen.append((count, len({task for value, task in placed if value == hub})))
+        return joined
+
+    monkeypatch.setattr(module, "spread_join", watched)
+    return seen
+
+
+def test_the_largest_family_climbs_in_several_tasks(ledger, many_partitions, monkeypatch):
+    joins = watch_joins(monkeypatch, ancestry)
+    children = ledger(*(transfer("create", "hub", f"w{number}", 0) for number in range(200)))
+    assert set(rows_of(ancestry.creation_roots(children), "root", "family_size")) == {("hub", 200)}
+    rows, tasks = max(joins)
+    assert rows == 200
+    assert tasks > 4
+
+
+def test_a_giant_cluster_is_labelled_in_several_tasks(ledger, many_partitions, monkeypatch):
+    joins = watch_joins(monkeypatch, components)
+    spokes = ledger(*(transfer("p2p", "hub", f"w{number}", 1) for number in range(200)))
+    found = rows_of(clusters.wallet_clusters(spokes, links_per_chunk=150))
+    assert {row[1:] for row in found} == {("hub", 201)}
+    rows, tasks = max(joins)
+    assert rows > 66
+    assert tasks > 2
+
+
 def test_the_earliest_chain_need_not_be_the_shortest(ledger):
     steps = [
         ("T", "a", 1),
