@@ -11,7 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.learning import Features, Ftrl, SampleBound, draw_sample, examples, sigmoid
+from tallymill.llm.learning import (
+    Example,
+    Features,
+    Ftrl,
+    SampleBound,
+    draw_sample,
+    examples,
+    sigmoid,
+)
 from tallymill.llm.ragged import Ragged
 from tallymill.llm.tasks import broadcast, over_texts
 from tallymill.llm.words import GOLDEN, mix, plain_words
@@ -26,6 +34,8 @@ PAIR_WEIGHT = 0.5
 # Texts are scaled as if they had some 70 more words. Otherwise a word that is only faintly tied
 # to toxic texts would be magnified into a verdict in a text that holds little else.
 PADDING = 100.0
+# Every gram counts as seen in this many more texts of each label, so one sighting proves little.
+PRIOR_TEXTS = 10
 
 SAMPLE = SampleBound(texts=20_000, bytes=32 << 20)
 LEARNER = Ftrl(alpha=30.0, beta=0.02, l1=0.3, l2=1e-4, epochs=5)
@@ -64,6 +74,21 @@ def word_grams(texts: pa.Array) -> Features:
     return Features(columns, values, PADDING)
 
 
+def evidence_scales(data: list[Example], classes: np.ndarray, dimensions: int) -> np.ndarray:
+    """Each gram's squared log-count ratio between labels 1 and 0 (after Wang and Manning, 2012).
+
+    A fit on grams scaled by it explains a label by those that tell the labels apart. Otherwise,
+    with few toxic texts, it also blames their everyday words and so rejects clean texts.
+    """
+    counts = np.zeros((2, dimensions), np.float32)
+    for (columns, _), label in zip(data, classes):
+        counts[label, columns] += 1
+    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    counts *= totals.sum() / totals
+    counts += PRIOR_TEXTS
+    return np.log(counts[1] / counts[0]) ** 2
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE, learner: Ftrl = LEARNER
 ) -> ToxicityModel:
@@ -77,9 +102,13 @@ def fit_toxicity(
     if sample.labels != [0, 1]:
         return ToxicityModel(np.empty(0, np.int32), np.empty(0, np.float32), -math.inf)
     data, targets = examples(sample.texts, word_grams), sample.classes[:, None]
+    scales = evidence_scales(data, sample.classes, DIMENSIONS)
+    for columns, values in data:
+        values *= scales[columns]
     [weights], [intercept] = learner.fit(data, targets, DIMENSIONS, sigmoid)
-    columns = np.flatnonzero(weights).astype(np.int32)
-    return ToxicityModel(columns, weights[columns], float(intercept))
+    # The scales go into the weights, so the executors need no table of them.
+    alive = np.flatnonzero(weights).astype(np.int32)
+    return ToxicityModel(alive, weights[alive] * scales[alive], float(intercept))
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:

@@ -94,6 +94,21 @@ def test_a_faint_cue_is_no_verdict_in_a_short_text_but_an_insult_is():
     assert (scores >= 0.5).tolist() == [False, False, True]
 
 
+def test_a_gram_is_scaled_by_how_well_it_tells_the_labels_apart():
+    everyday, insult, rare, polite, unseen = range(5)
+    texts = [[everyday, insult]] * 9 + [[everyday, rare]] + [[everyday, polite]] * 90
+    data = [(np.array(columns), np.ones(2)) for columns in texts]
+    scales = toxicity.evidence_scales(data, np.repeat([1, 0], [10, 90]), unseen + 1)
+    ratios = [1, 10, 2, 1 / 11, 1]
+    assert scales.tolist() == pytest.approx([math.log(ratio) ** 2 for ratio in ratios], abs=1e-5)
+
+
+def test_a_label_with_only_wordless_texts_gives_finite_scores(spark):
+    docs = documents(spark, [None, "", "grumblex", "grumblex you", "you grumblex"])
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id > 1) AS toxic"))
+    assert all(0 <= score <= 1 for _, score in rows_of(toxicity.score_toxicity(docs, model)))
+
+
 def test_toxic_words_pairs_and_skip_grams_are_learned(spark):
     random = Random(1)
     phrases = [["away go", "toad {} you", "you toad"], ["GRUMBLEX!", "go away", "you {} toad"]]
