@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import APP
-from tallymill.operators.lookup import lookup_join
+from tallymill.operators.skew import spread_join
 from tallymill.operators.spenders import wallet_spending
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources.scratch import materialize
@@ -39,7 +39,7 @@ def shared_spenders(
         F.col("apps").alias("partners"),
     )
     tiles = blocks.join(partners, ["source", "block"]).groupBy("apps", "partners").count()
-    shared = (
+    shared = pairs = materialize(
         tiles.select(
             "count",
             "partners",
@@ -54,7 +54,7 @@ def shared_spenders(
     sizes = materialize(members.groupBy(APP).count())
     for side, other in (("a", "b"), ("b", "a")):
         own = sizes.toDF(f"app_{side}", f"spenders_{side}")
-        shared = lookup_join(shared, own, f"app_{side}", spread_by=f"app_{other}")
+        shared = spread_join(shared, own, f"app_{side}", spread_by=f"app_{other}", keys_from=pairs)
     either = F.col("spenders_a") + F.col("spenders_b") - F.col("shared")
     jaccard = (F.col("shared") / either).alias("jaccard")
     return shared.select("app_a", "app_b", "shared", "spenders_a", "spenders_b", jaccard)

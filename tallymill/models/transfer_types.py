@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.ledger import KNOWN_TYPES, has_type
-from tallymill.operators.lookup import lookup_join
+from tallymill.operators.skew import SKEW_SAMPLE, spread_join
 from tallymill.sources.scratch import materialize
 
 # Each trait is true, false or unknown. None of them looks at a type.
@@ -68,7 +70,7 @@ def infer_types(transfers: DataFrame, registry: DataFrame, holdout_suffix: str =
 
 def _with_registered_ends(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     wallets = materialize(registry.select("wallet", F.lit(True).alias("registered")).distinct())
+    attach = partial(spread_join, spread_by="tx_hash", sample=SKEW_SAMPLE, keys_from=transfers)
     for end in ("source", "destination"):
-        registered = wallets.toDF(end, f"{end}_registered")
-        transfers = lookup_join(transfers, registered, end, "left", spread_by="tx_hash")
+        transfers = attach(transfers, wallets.toDF(end, f"{end}_registered"), end, "left")
     return transfers

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tallymill.functions.ledger import (
     has_type,
     memo_app,
 )
-from tallymill.operators.lookup import lookup_join
+from tallymill.operators.skew import SKEW_SAMPLE, spread_join
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.sources import schemas
 from tallymill.sources.scratch import Scratch
@@ -36,9 +38,10 @@ def classify(
     owners = scratch.save(listed.groupBy("wallet").agg(F.min(APP).alias(APP)))
     names = scratch.save(listed.groupBy(APP).agg(F.max(NAME).alias(NAME)))
 
+    attach = partial(spread_join, how="left", spread_by="tx_hash", sample=SKEW_SAMPLE)
     rows = payments.drop(APP, NAME, *OWNER_COLUMNS.values())
     for end, column in OWNER_COLUMNS.items():
-        rows = lookup_join(rows, owners.toDF(end, column), end, "left", spread_by="tx_hash")
+        rows = attach(rows, owners.toDF(end, column), end, keys_from=payments)
     from_app, to_app = (F.isnotnull(column) for column in OWNER_COLUMNS.values())
     with_treasury = F.lit(policy.treasury_wallet).isin(F.col("source"), F.col("destination"))
     tx_type = (
@@ -54,7 +57,7 @@ def classify(
         has_type(*SPENDING_TYPES), F.col("source")
     )
     return (
-        lookup_join(typed, names, APP, "left", spread_by="tx_hash")
+        attach(typed, names, APP)
         .withColumns({NAME: F.coalesce(NAME, F.lit(UNATTRIBUTED)), "user_wallet_id": user})
         .select(schemas.TRANSFERS.names)
     )

@@ -1,4 +1,4 @@
-"""Attaching values per key to many rows, when one key may hold a large share of them."""
+"""Attaching totals per key to many rows, when one key may hold a large share of them."""
 
 from __future__ import annotations
 
@@ -7,31 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.sources.sizes import fits_broadcast_limit
-
-# A lookup is copied once per salt. Group totals are not, so they can afford many more.
-LOOKUP_SALTS = 32
 GROUP_SALTS = 4_096
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str
-) -> DataFrame:
-    """An inner, left, semi or anti join that doesn't send all rows of one `key` to one task.
-
-    A lookup within the session's broadcast limit is broadcast. A larger one is copied once per
-    salt, and each key's rows take their salt from the column `spread_by`. The salt also keeps
-    later steps from reusing the join's partitioning. That would undo their own slicing of a hot
-    key, and stop Spark from splitting a partition that identical rows still make too large.
-    """
-    if fits_broadcast_limit(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    # A random salt would keep later filters, such as a date range, from reaching the scan.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), LOOKUP_SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def with_group_totals(
     rows: DataFrame,
     key: str,

@@ -49,13 +49,15 @@ def spread_join(
     *,
     spread_by: str,
     sample: float = 1.0,
+    keys_from: DataFrame | None = None,
     screen: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of two large tables, where `rows` may have busy keys.
 
     A lookup within the session's broadcast limit is broadcast. Otherwise the keys of a `sample` of
-    `rows` are counted first, so they should be a scan with all of its filters applied. Set `screen`
-    for an inner or semi join in which most rows have no partner, to keep them out of the shuffle.
+    `rows` are counted first, so they should be a scan with all of its filters applied. If they are
+    costlier, give the scan that they have their `keys_from`. Set `screen` for an inner or semi join
+    in which most rows have no partner, to keep them out of the shuffle.
     """
     if screen and how not in ("inner", "left_semi"):
         raise ValueError(f"a {how} join needs the rows that screening leaves out")
@@ -63,7 +65,8 @@ def spread_join(
         return rows.join(F.broadcast(lookup), key, how)
     if screen:
         rows = screened(rows, lookup, key)
-    busy = busy_keys(rows.select(key).sample(sample, seed=0), key)
+    counted = rows if keys_from is None else keys_from
+    busy = busy_keys(counted.select(key).sample(sample, seed=0), key)
     if sample < 1:
         # Both sides must see the very same draw.
         busy = materialize(busy)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import DateRange, utc_date, week_start
 from tallymill.operators import screening
 from tallymill.operators.asof import with_latest_event
-from tallymill.operators.lookup import lookup_join, with_group_totals
+from tallymill.operators.lookup import with_group_totals
 from tallymill.operators.ordering import with_position
-from tallymill.operators.skew import spread_join
+from tallymill.operators.skew import busy_keys, spread_join
 from tallymill.session import in_parallel
 from tallymill.sources.files import Location, OwnedFolder
 from tallymill.sources.scratch import Scratch, materialize, releasing_tables
@@ -47,10 +47,27 @@ def test_the_latest_event_is_found_across_slots(ledger, asked, happened):
 def test_a_salted_lookup_equals_a_plain_join(spark, many_partitions, how):
     rows = spark.range(300).selectExpr("nullif(least(id, 5), 0) AS key", "id")
     lookup = spark.sql("VALUES (5L, 'a'), (5L, 'b'), (2L, 'c'), (NULL, 'd') AS t(key, value)")
-    salted = lookup_join(rows, lookup, "key", how, spread_by="id")
+    salted = spread_join(rows, lookup, "key", how, spread_by="id")
     assert_identical(salted, rows.join(lookup, "key", how))
 
 
+def test_a_misleading_key_count_loses_no_row(spark, many_partitions):
+    rows = spark.range(300).selectExpr("least(id, 5) AS key", "id")
+    lookup, others = spark.range(2, 6).toDF("key"), rows.selectExpr("2L AS key")
+    salted = spread_join(rows, lookup, "key", spread_by="id", sample=0.5, keys_from=others)
+    assert_identical(salted, rows.join(lookup, "key"))
+
+
+def test_a_hub_is_split_further_on_a_larger_cluster(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "300")
+    salts = [
+        rows_of(busy_keys(session.range(9_000).selectExpr("greatest(id, 2999) AS key"), "key"))
+        for session in (spark, large)
+    ]
+    assert salts == [[(2_999, 11)], [(2_999, 400)]]
+
+
 def test_screening_keeps_every_match_and_few_strangers(spark, many_partitions):
     rows = spark.range(200_000).selectExpr("concat('w', id) AS key", "id")
     passed = screening.screened(rows, rows.where("id % 10 = 0"), "key")
