@@ -58,7 +58,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
         return F.array_join(spans, ",")
 
-    return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select(
+    docs = read_table(spark, folder, "documents")
+    return secret_scan.scan_secrets(docs, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

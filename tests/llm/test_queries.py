@@ -73,11 +73,23 @@ def test_empty_tables_give_no_rows(spark, folder_with, query):
 def test_spans_and_their_digest(spark, folder_with):
     # Made-up credentials.
     folder = folder_with(documents=[{"doc_id": 1, "text": "😀 token=0123456789abcdef pwd='Zq7!vb'"}])
-    base = "assign:8:24,hex:8:24"
+    base = "assign:2:24,hex:8:24"
     digest, spans = hashlib.sha256(base.encode()).hexdigest(), f"{base},literal:8:24,literal:30:36"
     assert rows_of(queries.secret_spans(spark, folder)) == [(1, 1, 0, 1, digest, spans)]
 
 
+def test_an_assignment_spans_its_whole_match_if_its_value_is_long_enough(spark, folder_with):
+    # Made-up credentials.
+    texts = ['{"API_key" : "AKIA' + "Z" * 14 + '"}', "password = " + "z" * 11, None]
+    folder = folder_with(documents=[{"doc_id": n, "text": text} for n, text in enumerate(texts)])
+    both, none = (hashlib.sha256(base).hexdigest() for base in (b"assign:2:32,access:14:32", b""))
+    assert rows_of(queries.secret_spans(spark, folder).drop("spans")) == [
+        (0, 1, 1, 0, both),
+        (1, 0, 0, 0, none),
+        (2, 0, 0, 0, none),
+    ]
+
+
 def test_held_out_languages_are_right_and_never_learned_from(spark, medium_folder, folder_with):
     docs = sample_rows(medium_folder, "documents")
     found = rows_of(queries.document_languages(spark, medium_folder))
