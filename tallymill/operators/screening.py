@@ -26,11 +26,20 @@ def screened(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     Keys within the session's broadcast limit are matched exactly. More go through a Bloom filter,
     so an exact join must follow. `key` must have the same type on both sides.
     """
+    return _screen(rows, keys, key, "left_semi")
+
+
+def screened_apart(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The `screened` rows, and all the others, whose `key` is certainly not among `keys`."""
+    return _screen(rows, keys, key, "left_semi"), _screen(rows, keys, key, "left_anti")
+
+
+def _screen(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     keys = keys.select(key)
     if fits_broadcast_limit(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi")
+        return rows.join(F.broadcast(keys), key, how)
     is_set = (_word(key) == F.col("_word")) & (_mask(key).bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(bloom_filter(keys, key)), is_set, "left_semi")
+    return rows.join(F.broadcast(bloom_filter(keys, key)), is_set, how)
 
 
 def _word(key: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import on_dates, utc_date
 from tallymill.operators.classification import classify
+from tallymill.operators.screening import screened, screened_apart
 from tallymill.operators.sets import stack
 from tallymill.operators.skew import SKEW_SAMPLE, spread_join
 from tallymill.policy import DEFAULT_POLICY, Policy
@@ -142,7 +143,7 @@ class MergedLedger:
         """Store the ledger that extracts will be merged into, unless that was completed before."""
         done = Location(self.spark, f"{self.table.path}_initialised")
         if not done.exists():
-            self.table.overwrite(
+            self.table.overwrite_from_scan(
                 transfers.withColumns({"origin": F.lit("kept"), "file_name": F.lit(None)})
             )
             done.write_text("")
@@ -170,7 +171,8 @@ class MergedLedger:
         index = stored.select("tx_hash", "date", "file_name", "origin", digest)
         latest_file = F.max("file_name").alias("latest")
         delivered = scratch.save(accepted.groupBy("tx_hash").agg(latest_file))
-        known = scratch.save(_of_hashes(index, delivered, "left_semi", spread_by="digest"))
+        likely = screened(index, delivered, "tx_hash")
+        known = scratch.save(_of_hashes(likely, delivered, "left_semi", spread_by="digest"))
         winners = scratch.save(_winning_deliveries(delivered, known))
         incoming = _of_hashes(accepted, winners, "inner", spread_by="line_id")
         incoming = incoming.where("file_name = latest")
@@ -184,9 +186,11 @@ class MergedLedger:
         dates = dates_of(differences.where(F.col("added") != 0))
 
         changing = stored.where(on_dates(dates)).withColumn("digest", digest)
-        kept = _of_hashes(changing, winners, "left_anti", spread_by="digest")
+        # One correction rewrites its whole date, but only rows that may be replaced are joined.
+        doubtful, unaffected = screened_apart(changing, outgoing, "tx_hash")
+        spared = _of_hashes(doubtful, winners, "left_anti", spread_by="digest")
         arriving = incoming.where(on_dates(dates)).withColumn("loaded_at", F.current_timestamp())
-        return dates, stack(kept, arriving)
+        return dates, stack(unaffected, spared.hint("rebalance", "date"), arriving)
 
 
 def _of_hashes(rows: DataFrame, hashes: DataFrame, how: str, *, spread_by: str) -> DataFrame:

@@ -17,6 +17,9 @@ MAX_CONCURRENT_JOBS = 8
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task that copies rows into a partitioned table reads this much at most.
+COPY_TASK_BYTES = 32 << 20
+
 # These only affect speed and display; results are the same in a session without them.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,12 +57,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each query's shuffle files as it ends, in steps that store their results."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    with _changed_settings(spark, {SHUFFLE_CLEANUP: "true"}):
+        yield
+
+
+@contextmanager
+def copying_in_small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have tasks read splits small enough to be sorted by partition in memory."""
+    split = min(COPY_TASK_BYTES, spark._jconf.filesMaxPartitionBytes())
+    with _changed_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split)}):
+        yield
+
+
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -7,13 +7,21 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.dates import on_dates
-from tallymill.session import in_parallel
+from tallymill.functions.dates import on_dates, utc_date
+from tallymill.session import copying_in_small_tasks, in_parallel
 from tallymill.sources import schemas
 from tallymill.sources.files import Location
 
+# Hashes and wallet addresses take much less room than with Snappy, which has no entropy coding.
+COMPRESSION = "zstd"
+
+# Rows are written by the task that reads them if at least this share of their files gets this long.
+LONG_RUN_SHARE = 0.25
+LONG_RUN_ROWS = 10_000
+
 
 def dates_of(rows: DataFrame) -> list[date]:
     """The distinct values of `date`, in order. The calendar bounds their number."""
@@ -90,6 +98,11 @@ class DatedTable:
         """Replace the partitions that occur in `rows`, and no others."""
         self._write(self._balanced(rows), "overwrite")
 
+    def overwrite_from_scan(self, rows: DataFrame) -> None:
+        """`overwrite` for rows that are cheap to read again. Only scattered ones are shuffled."""
+        with copying_in_small_tasks(rows.sparkSession):
+            self._write(self._gathered(rows), "overwrite")
+
     def replace_date(self, day: date, rows: DataFrame) -> None:
         """Make `rows` the content of `day`. Unlike `overwrite`, no rows leave the date empty."""
         conform(rows, self.schema).drop("date").write.mode("overwrite").parquet(self._folder(day))
@@ -113,8 +126,27 @@ class DatedTable:
         """Arranged so that a small date gets one file, and a large one is split over many tasks."""
         return conform(rows, self.schema).hint("rebalance", "date")
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """`_balanced`, except for the groups of rows that already lie together in long runs.
+
+        A group is a partition's rows that were loaded on one day, so the calendar bounds their
+        number. Which of them stay in place affects the files, never the rows.
+        """
+        rows = conform(rows, self.schema)
+        arrival = [utc_date("loaded_at")] if "loaded_at" in rows.columns else []
+        grouped = rows.withColumn("_group", F.xxhash64(*self.partition_columns, *arrival))
+        places = grouped.select("_group", F.spark_partition_id().alias("task"))
+        runs = places.groupBy("_group", "task").count()
+        is_long = F.col("count") >= LONG_RUN_ROWS
+        shares = runs.groupBy("_group").agg(F.avg(is_long.cast("int")).alias("share"))
+        together = shares.where(F.col("share") >= LONG_RUN_SHARE).collect()
+        if not together:
+            return self._balanced(rows)
+        stays = F.expr(f"_group IN ({', '.join(str(group) for group, _ in together)})")
+        return grouped.where(stays).drop("_group").union(self._balanced(grouped.where(~stays)))
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
         writer.parquet(self.path, mode, partitionBy=list(self.partition_columns))
 
     def _clear_absent(self, dates: Iterable[date], rows: DataFrame) -> None:
@@ -135,7 +167,9 @@ class RevisedTable(DatedTable):
             return
         if not self._marker(number, "staged").exists():
             dates, rows = change()
-            self._balanced(rows).write.mode("overwrite").parquet(f"{self._stage}/rows")
+            with copying_in_small_tasks(rows.sparkSession):
+                writer = conform(rows, self.schema).write
+                writer.parquet(f"{self._stage}/rows", "overwrite", compression=COMPRESSION)
             Location(self.spark, f"{self._stage}/dates").write_text(" ".join(map(str, dates)))
             self._marker(number, "staged").write_text("")
         self._apply(number)
@@ -159,7 +193,7 @@ class RevisedTable(DatedTable):
         listed = Location(self.spark, f"{self._stage}/dates").read_text().split()
         rows = self.spark.read.schema(self.schema).parquet(f"{self._stage}/rows")
         self._clear_absent(map(date.fromisoformat, listed), rows)
-        self._write(rows, "overwrite")
+        self.overwrite_from_scan(rows)
         self._marker(number, "applied").write_text("")
         # The staged copy can be as large as the table, so it isn't kept.
         no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self._stage}/rows")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallymill import Inputs, Warehouse
+from tallymill.operators import screening
 from tallymill.operators.spenders import spender_buckets
 from tallymill.plans.loading import FeedStore, LoadedLedger, MergedLedger, ValidatedLedger
 from tallymill.plans.maintenance import BucketArchive, refresh_late_dates, roll_snapshot
@@ -22,6 +23,7 @@ from tallymill.sources.tables import DatedTable, LineQuarantine
 from tests.support.compare import rows_of
 from tests.support.faults import stopped_at
 from tests.support.rows import DAY, arrow, at, day, opening, registration, transfer, write_inputs
+from tests.support.traffic import BULKY_BYTES, bulky_ledger, shuffled_bytes
 
 
 def line(**fields) -> str:
@@ -191,6 +193,24 @@ class TestMerge:
         assert self.rows(store) == self.MERGED
 
 
+def test_a_merge_shuffles_only_rows_that_may_change(
+    spark, feed, many_partitions, monkeypatch, tmp_path
+):
+    # So small a filter lets some rows pass that the exact join must then keep.
+    monkeypatch.setattr(screening, "WORD_BITS", 1)
+    rows = [*bulky_ledger(), transfer("p2p", "u", "v", 1, tx_hash="late", loaded_at=at(99))]
+    transfers = Inputs(spark, write_inputs(tmp_path / "inputs", transfers=rows)).transfers
+    corrected = {row["tx_hash"] for row in rows[:-1:2_000]}
+    lines = feed(a=[line(tx_hash=name, amount=7) for name in corrected])
+    store = MergedLedger(spark, str(tmp_path / "store"))
+
+    assert shuffled_bytes(spark, lambda: store.initialise(transfers)) < BULKY_BYTES / 4
+    assert shuffled_bytes(spark, lambda: store.merge(lines)) < BULKY_BYTES / 4
+    kept = [(row["tx_hash"], row["date"], 1) for row in rows if row["tx_hash"] not in corrected]
+    merged = rows_of(store.table.read(), "tx_hash", "date", "amount")
+    assert sorted(merged) == sorted(kept + [(name, DAY, 7) for name in corrected])
+
+
 def test_an_archived_date_never_changes(spark, ledger, tmp_path):
     archive = BucketArchive(spark, str(tmp_path))
     rows = [transfer("p2p", f"user{hour}", "v", 1, at(hour)) for hour in (1, 2, 25)]
