@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.session import in_parallel
+from tallymill.session import copying_in_small_tasks, in_parallel
 from tallymill.sources import schemas
 from tallymill.sources.files import Location
-from tallymill.sources.tables import DatedTable, no_rows
+from tallymill.sources.tables import COMPRESSION, DatedTable, no_rows
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -39,16 +39,16 @@ class LoadLog(DatedTable):
         self._marker("loads", load_id, "claimed").write_text("")
         return load_id
 
-    def record(self, load_id: int, rows: DataFrame) -> None:
-        """Store `rows` as the content of load `load_id`."""
+    def record(self, load_id: int, rows: DataFrame, *, from_scan: bool = False) -> None:
+        """Store `rows` as load `load_id`. Set `from_scan` if they are cheap to read again."""
         if not self._marker("loads", load_id, "done").exists():
-            self._store([load_id], rows.withColumn("load_id", F.lit(load_id)))
+            self._store([load_id], rows.withColumn("load_id", F.lit(load_id)), from_scan)
 
     def record_loads(self, rows: DataFrame) -> None:
-        """Store several whole loads, which the column `load_id` tells apart, in one pass."""
+        """Store several whole loads, which the column `load_id` tells apart, in one write."""
         given = {row.load_id for row in rows.select("load_id").distinct().collect()}
         if new := sorted(given - self._numbers("loads", "done")):
-            self._store(new, rows.where(F.col("load_id").isin(new)))
+            self._store(new, rows.where(F.col("load_id").isin(new)), from_scan=True)
 
     def pieces(self, day: date) -> set[int]:
         """The numbers of a date's pieces. A merged piece has the highest number of its loads."""
@@ -75,7 +75,7 @@ class LoadLog(DatedTable):
         stored = ((day, self.pieces(day)) for day in sorted(self.folders()))
         dates = [day for day, pieces in stored if len(pieces) >= min_pieces and pieces <= settled]
         if dates:
-            self._merged.overwrite(self.read(dates))
+            self._merged.overwrite_from_scan(self.read(dates))
             if self._checksums(self._merged.read(dates)) != self._checksums(self.read(dates)):
                 raise RuntimeError(f"the merged rows of {self.path} differ from the stored ones")
             number = len(self._numbers("compactions", "staged"))
@@ -90,9 +90,10 @@ class LoadLog(DatedTable):
         numbers = self._numbers("compactions", "done")
         return Counter(day for number in numbers for day in self._plan(number)[1])
 
-    def _store(self, load_ids: list[int], rows: DataFrame) -> None:
+    def _store(self, load_ids: list[int], rows: DataFrame, from_scan: bool) -> None:
         self._finish_compaction()
-        self.overwrite(rows)
+        write = self.overwrite_from_scan if from_scan else self.overwrite
+        write(rows)
         for load_id in load_ids:
             self._marker("loads", load_id, "done").write_text("")
 
@@ -104,7 +105,10 @@ class LoadLog(DatedTable):
     def _finish_compaction(self) -> None:
         for number in self._numbers("compactions", "staged") - self._numbers("compactions", "done"):
             file_bytes, dates = self._plan(number)
-            in_parallel(self.spark, [partial(self._swap_in, day, file_bytes) for day in dates])
+            counts = dict(self._merged.read(dates).groupBy("date").count().collect())
+            swaps = [partial(self._swap_in, day, counts[day], file_bytes) for day in dates]
+            with copying_in_small_tasks(self.spark):
+                in_parallel(self.spark, swaps)
             self._marker("compactions", number, "done").write_text("")
             # The staged copy can be as large as the table, so it isn't kept.
             nothing = no_rows(self.spark, self._merged.schema).write
@@ -112,11 +116,16 @@ class LoadLog(DatedTable):
                 self._merged.path, "overwrite", partitionBy="date"
             )
 
-    def _swap_in(self, day: date, file_bytes: int) -> None:
+    def _swap_in(self, day: date, row_count: int, file_bytes: int) -> None:
+        """Copy a staged date over its pieces, joining and cutting files without a shuffle."""
         files = math.ceil(self._merged.bytes_of(day) / file_bytes)
         load_id = max(self.pieces(day) or self._numbers("loads", "done"))
         rows = self._merged.read([day]).withColumn("load_id", F.lit(load_id)).drop("date")
-        writer = rows.repartition(files).write.option("partitionOverwriteMode", "static")
+        writer = rows.coalesce(files).write.options(
+            partitionOverwriteMode="static",
+            compression=COMPRESSION,
+            maxRecordsPerFile=math.ceil(row_count / files),
+        )
         writer.parquet(self._folder(day), "overwrite", partitionBy="load_id")
 
     def _plan(self, number: int) -> tuple[int, list[date]]:
