@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.screening import screened_apart
 from tallymill.sources import schemas
+from tallymill.sources.scratch import materialize
 
 
 def transfer_fingerprint() -> Column:
@@ -26,7 +28,21 @@ def transfer_fingerprint() -> Column:
 
 
 def first_deliveries(transfers: DataFrame) -> DataFrame:
-    """The earliest loaded row of each transfer, with its `fingerprint`."""
+    """The earliest loaded row of each transfer, with its `fingerprint`.
+
+    A short hash of the payment finds the rows that may have a repeat. Only those are shuffled and
+    compared in full; the others stay where they are. `transfers` is read several times.
+    """
+    payment = F.xxhash64("tx_hash", "time", "source", "destination", F.col("amount") + 0.0)
+    hashed = transfers.withColumn("_payment", payment)
+    repeated = hashed.groupBy("_payment").count().where("count > 1").select("_payment")
+    doubtful, single = screened_apart(hashed, materialize(repeated), "_payment")
+    earliest = _earliest(doubtful.drop("_payment")).drop("fingerprint").hint("rebalance", "date")
+    firsts = single.drop("_payment").unionByName(materialize(earliest))
+    return firsts.withColumn("fingerprint", transfer_fingerprint())
+
+
+def _earliest(transfers: DataFrame) -> DataFrame:
     # Spark applies a limit on row_number before the shuffle too, so copies collapse early.
     delivery = F.row_number().over(Window.partitionBy("fingerprint").orderBy("loaded_at"))
     return (

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.money import unchecked_token_sum
 from tallymill.operators.repeats import first_deliveries
+from tallymill.operators.screening import screened_apart
 from tallymill.plans.loading import FeedStore
+from tallymill.session import copying_in_small_tasks
 from tallymill.sources import schemas
 from tallymill.sources.feed import ACCEPTED
 from tallymill.sources.loads import LoadLog
@@ -50,11 +53,19 @@ class DistinctLedgerStream(StreamJob):
         columns = schemas.schema(date=schemas.DATE, fingerprint=schemas.BYTES)
         self.seen = StateTable(spark, f"{root}/fingerprints", columns, spread_by="fingerprint")
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A stream splits its files by the settings that it started with.
+        with copying_in_small_tasks(stream.sparkSession):
+            return super().start(stream, interval)
+
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        arrivals = scratch.save(first_deliveries(batch))
-        repeats = self.seen.matching(arrivals.select(self.seen.schema.names), batch_id)
-        unseen = arrivals.join(repeats, self.seen.schema.names, "left_anti")
-        self.ledger.record(batch_id, unseen)
+        unseen, keys = first_deliveries(batch), self.seen.schema.names
+        repeats = scratch.save(self.seen.matching(unseen.select(keys), batch_id))
+        if not repeats.isEmpty():
+            doubtful, new = screened_apart(unseen, repeats, "fingerprint")
+            cleared = doubtful.join(repeats, keys, "left_anti").hint("rebalance", "date")
+            unseen = new.unionByName(scratch.save(cleared))
+        self.ledger.record(batch_id, unseen, from_scan=True)
         self.seen.record(batch_id, unseen)
 
     def result(self) -> DataFrame:

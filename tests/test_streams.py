@@ -19,6 +19,7 @@ from tests.support import awkward
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.faults import stopped_at
 from tests.support.rows import arrow, at, day, opening, registration, transfer
+from tests.support.traffic import BULKY_BYTES, bulky_ledger, shuffled_bytes
 
 NAMES = [name for name in vars(streams) if name.startswith("stream_")]
 
@@ -95,6 +96,19 @@ def test_a_late_transfer_joins_two_sessions_across_midnight(spark, tmp_path):
     assert rows_of(sessions) == [("u", "A", at(23.75), at(24.75), 3, 3)]
 
 
+def test_only_rows_that_may_be_repeats_are_shuffled(spark, many_partitions, tmp_path):
+    rows = bulky_ledger()
+    alike, later = (rows[0] | {"tx_details": text} for text in ("alike", "later"))
+    job, inputs = DistinctLedgerStream(spark, str(tmp_path / "job")), Inputs(spark, str(tmp_path))
+    deliver(tmp_path, "transfers", [rows[1] | {"loaded_at": at(99)}, *rows, alike])
+    assert shuffled_bytes(spark, lambda: job.catch_up(inputs.stream("transfers"))) < BULKY_BYTES / 3
+
+    deliver(tmp_path, "transfers", [rows[2] | {"loaded_at": at(99)}, later])
+    columns = ("tx_hash", "tx_details", "loaded_at")
+    stored = rows_of(job.catch_up(inputs.stream("transfers")), *columns)
+    assert sorted(stored) == sorted(tuple(map(row.get, columns)) for row in [*rows, alike, later])
+
+
 def test_only_rows_equal_in_every_column_but_the_load_time_are_repeats(spark, tmp_path):
     first = transfer("p2p", "a:1:b", None, 0.0, tx_hash="h")
     repeats = [first | {"loaded_at": at(days=90)}, first | {"amount": -0.0, "loaded_at": at(13)}]
