@@ -11,7 +11,6 @@ from tallymill.plans.restatement import adjustments
 from tallymill.policy import DEFAULT_POLICY, Policy
 from tallymill.session import in_parallel
 from tallymill.sources.inputs import Inputs
-from tallymill.sources.scratch import Scratch
 
 PAYOUT_INPUTS = ("date", "time", "tx_hash", "tx_type", "source", "destination", "amount", APP, NAME)
 
@@ -35,7 +34,7 @@ def policy_impact(inputs: Inputs, proposed: Policy, policy: Policy = DEFAULT_POL
 
 def repeat_impact(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The `payout_impact` of counting a transfer once however often it was delivered."""
-    with Scratch(inputs.spark, "cleaned") as scratch:
-        cleaned = scratch.save(first_deliveries(inputs.transfers).select(*PAYOUT_INPUTS))
-        alternative = BookedView(inputs.with_transfers(cleaned), policy)
-        return payout_impact(BookedView(inputs, policy), alternative)
+    # Reading the first deliveries again takes no shuffle, so no copy of the ledger is stored.
+    cleaned = first_deliveries(inputs.transfers).select(*PAYOUT_INPUTS)
+    alternative = BookedView(inputs.with_transfers(cleaned), policy)
+    return payout_impact(BookedView(inputs, policy), alternative)
