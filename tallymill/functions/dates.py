@@ -66,6 +66,18 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
+def around_days(column: str, first: int, last: int) -> Column:
+    """A filter that keeps the instants from UTC day `first` through `last`, counted from the epoch.
+
+    Unlike a filter on `utc_date`, it lets Parquet skip row groups. Bounds outside the years 1970 to
+    9999 may not reach Parquet intact, so with those it keeps every row.
+    """
+    if first < 0 or last > (date.max - date(1970, 1, 1)).days:
+        return F.lit(True)
+    start, end = (F.timestamp_micros(F.lit(day * DAY)) for day in (first, last + 1))
+    return (F.col(column) >= start) & (F.col(column) < end)
+
+
 def micros_into_day(instant: Column | str, day: Column | str) -> Column:
     """Microseconds from 00:00 UTC on `day` to `instant`; negative if that is earlier."""
     return F.unix_micros(instant) - F.unix_date(day).cast("long") * DAY

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import on_dates, utc_date
+from tallymill.functions.dates import around_days, on_dates, utc_date
 from tallymill.operators.classification import classify
 from tallymill.operators.screening import screened, screened_apart
 from tallymill.operators.sets import stack
@@ -82,6 +82,9 @@ class LoadedLedger(LoadLog):
         """Store whole days of arrivals. Those that were loaded before add nothing."""
         self.record_loads(transfers.withColumn("load_id", F.unix_date(utc_date("loaded_at"))))
 
+    def _in_loads(self, load_ids: list[int]) -> Column:
+        return around_days("loaded_at", min(load_ids), max(load_ids)) & super()._in_loads(load_ids)
+
 
 class FeedStore:
     """Parsed extract lines by date, and the raw lines that could not be parsed."""

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.session import copying_in_small_tasks, in_parallel
 from tallymill.sources import schemas
 from tallymill.sources.files import Location
-from tallymill.sources.tables import COMPRESSION, DatedTable, no_rows
+from tallymill.sources.tables import COMPRESSION, DatedTable, in_large_file, no_rows
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -42,13 +43,18 @@ class LoadLog(DatedTable):
     def record(self, load_id: int, rows: DataFrame, *, from_scan: bool = False) -> None:
         """Store `rows` as load `load_id`. Set `from_scan` if they are cheap to read again."""
         if not self._marker("loads", load_id, "done").exists():
-            self._store([load_id], rows.withColumn("load_id", F.lit(load_id)), from_scan)
+            write = self.overwrite_from_scan if from_scan else self.overwrite
+            self._store([load_id], partial(write, rows.withColumn("load_id", F.lit(load_id))))
 
     def record_loads(self, rows: DataFrame) -> None:
         """Store several whole loads, which the column `load_id` tells apart, in one write."""
-        given = {row.load_id for row in rows.select("load_id").distinct().collect()}
-        if new := sorted(given - self._numbers("loads", "done")):
-            self._store(new, rows.where(F.col("load_id").isin(new)), from_scan=True)
+        together = F.collect_list(F.when(F.col("together"), F.col("group")))
+        with copying_in_small_tasks(rows.sparkSession):
+            given = dict(self._groups(rows, "load_id").groupBy("load_id").agg(together).collect())
+        if new := sorted(given.keys() - self._numbers("loads", "done")):
+            stays = self._in_groups(group for load_id in new for group in given[load_id])
+            unstored = rows.where(self._in_loads(new))
+            self._store(new, partial(self.overwrite_from_scan, unstored, stays))
 
     def pieces(self, day: date) -> set[int]:
         """The numbers of a date's pieces. A merged piece has the highest number of its loads."""
@@ -75,14 +81,16 @@ class LoadLog(DatedTable):
         stored = ((day, self.pieces(day)) for day in sorted(self.folders()))
         dates = [day for day, pieces in stored if len(pieces) >= min_pieces and pieces <= settled]
         if dates:
-            self._merged.overwrite_from_scan(self.read(dates))
-            if self._checksums(self._merged.read(dates)) != self._checksums(self.read(dates)):
+            old = self.read(dates)
+            self._merged.overwrite_from_scan(old, stays=in_large_file())
+            checksums = self._checksums(self._merged.read(dates))
+            if checksums != self._checksums(old):
                 raise RuntimeError(f"the merged rows of {self.path} differ from the stored ones")
             number = len(self._numbers("compactions", "staged"))
             plan = " ".join(map(str, [file_bytes, *dates]))
             self._marker("compactions", number, "plan").write_text(plan)
             self._marker("compactions", number, "staged").write_text("")
-            self._finish_compaction()
+            self._finish_compaction({day: row_count for day, row_count, _ in checksums})
         return dates
 
     def rewrites(self) -> Counter[date]:
@@ -90,10 +98,12 @@ class LoadLog(DatedTable):
         numbers = self._numbers("compactions", "done")
         return Counter(day for number in numbers for day in self._plan(number)[1])
 
-    def _store(self, load_ids: list[int], rows: DataFrame, from_scan: bool) -> None:
+    def _in_loads(self, load_ids: list[int]) -> Column:
+        return F.col("load_id").isin(load_ids)
+
+    def _store(self, load_ids: list[int], write: Callable[[], None]) -> None:
         self._finish_compaction()
-        write = self.overwrite_from_scan if from_scan else self.overwrite
-        write(rows)
+        write()
         for load_id in load_ids:
             self._marker("loads", load_id, "done").write_text("")
 
@@ -102,10 +112,11 @@ class LoadLog(DatedTable):
         digest = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(38,0)")
         return set(map(tuple, rows.groupBy("date").agg(F.count("*"), F.sum(digest)).collect()))
 
-    def _finish_compaction(self) -> None:
+    def _finish_compaction(self, known: dict[date, int] | None = None) -> None:
+        """Swap in the staged dates. Their numbers of rows are counted unless they are `known`."""
         for number in self._numbers("compactions", "staged") - self._numbers("compactions", "done"):
             file_bytes, dates = self._plan(number)
-            counts = dict(self._merged.read(dates).groupBy("date").count().collect())
+            counts = known or dict(self._merged.read(dates).groupBy("date").count().collect())
             swaps = [partial(self._swap_in, day, counts[day], file_bytes) for day in dates]
             with copying_in_small_tasks(self.spark):
                 in_parallel(self.spark, swaps)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,14 @@ COMPRESSION = "zstd"
 LONG_RUN_SHARE = 0.25
 LONG_RUN_ROWS = 10_000
 
+# A dated table's file of this size counts as a long run, without a look at its rows.
+LARGE_FILE_BYTES = 512 << 10
+
+
+def in_large_file() -> Column:
+    """A filter for the rows of large files. With it or its negation, a scan opens no other file."""
+    return F.col("_metadata.file_size") >= LARGE_FILE_BYTES
+
 
 def dates_of(rows: DataFrame) -> list[date]:
     """The distinct values of `date`, in order. The calendar bounds their number."""
@@ -98,10 +106,21 @@ class DatedTable:
         """Replace the partitions that occur in `rows`, and no others."""
         self._write(self._balanced(rows), "overwrite")
 
-    def overwrite_from_scan(self, rows: DataFrame) -> None:
-        """`overwrite` for rows that are cheap to read again. Only scattered ones are shuffled."""
+    def overwrite_from_scan(self, rows: DataFrame, stays: Column | None = None) -> None:
+        """`overwrite` for rows that are cheap to read again. Only scattered ones are shuffled.
+
+        A caller that knows which rows lie together saves a scan by giving a filter for them as
+        `stays`. It must never be null, and affects the files, never the rows.
+        """
+        stays = self.in_long_runs(rows) if stays is None else stays
         with copying_in_small_tasks(rows.sparkSession):
-            self._write(self._gathered(rows), "overwrite")
+            self._write(self._gathered(rows, stays), "overwrite")
+
+    def in_long_runs(self, rows: DataFrame) -> Column:
+        """A filter for the groups of `rows` that already lie together, found by scanning them."""
+        with copying_in_small_tasks(rows.sparkSession):
+            together = self._groups(rows).where("together").collect()
+        return self._in_groups(row.group for row in together)
 
     def replace_date(self, day: date, rows: DataFrame) -> None:
         """Make `rows` the content of `day`. Unlike `overwrite`, no rows leave the date empty."""
@@ -126,24 +145,27 @@ class DatedTable:
         """Arranged so that a small date gets one file, and a large one is split over many tasks."""
         return conform(rows, self.schema).hint("rebalance", "date")
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """`_balanced`, except for the groups of rows that already lie together in long runs.
-
-        A group is a partition's rows that were loaded on one day, so the calendar bounds their
-        number. Which of them stay in place affects the files, never the rows.
-        """
-        rows = conform(rows, self.schema)
-        arrival = [utc_date("loaded_at")] if "loaded_at" in rows.columns else []
-        grouped = rows.withColumn("_group", F.xxhash64(*self.partition_columns, *arrival))
-        places = grouped.select("_group", F.spark_partition_id().alias("task"))
-        runs = places.groupBy("_group", "task").count()
-        is_long = F.col("count") >= LONG_RUN_ROWS
-        shares = runs.groupBy("_group").agg(F.avg(is_long.cast("int")).alias("share"))
-        together = shares.where(F.col("share") >= LONG_RUN_SHARE).collect()
-        if not together:
-            return self._balanced(rows)
-        stays = F.expr(f"_group IN ({', '.join(str(group) for group, _ in together)})")
-        return grouped.where(stays).drop("_group").union(self._balanced(grouped.where(~stays)))
+    def _gathered(self, rows: DataFrame, stays: Column) -> DataFrame:
+        """`_balanced`, except for the rows that meet `stays`."""
+        return conform(rows.where(stays), self.schema).union(self._balanced(rows.where(~stays)))
+
+    def _group(self) -> Column:
+        """A group is a partition's rows of one day of loading, so the calendar bounds them."""
+        partition = (F.col(c).cast(self.schema[c].dataType) for c in self.partition_columns)
+        arrival = [utc_date("loaded_at")] if "loaded_at" in self.schema.names else []
+        return F.xxhash64(*partition, *arrival)
+
+    def _groups(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Each `group` of `rows` with its `keys`, and whether it lies `together` in long runs."""
+        task = F.spark_partition_id().alias("task")
+        places = rows.select(*keys, self._group().alias("group"), task)
+        runs = places.groupBy(*keys, "group", "task").count()
+        share = F.avg((F.col("count") >= LONG_RUN_ROWS).cast("int"))
+        return runs.groupBy(*keys, "group").agg((share >= LONG_RUN_SHARE).alias("together"))
+
+    def _in_groups(self, groups: Iterable[int]) -> Column:
+        listed = list(groups)
+        return self._group().isin(listed) if listed else F.lit(False)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.options(partitionOverwriteMode="dynamic", compression=COMPRESSION)

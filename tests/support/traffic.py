@@ -1,10 +1,12 @@
-"""Measuring how much of a ledger a job sends through shuffles."""
+"""Measuring how much of a ledger a job reads, and how much it sends through shuffles."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,29 @@ def bulky_ledger() -> list[dict]:
     ]
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that the tasks of `job` read from files, going by Spark's event log."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     """The size of the shuffle files that running `job` leaves in a local session."""
     disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from tallymill import Inputs
+from tallymill.functions.dates import around_days
 from tallymill.plans.loading import LoadedLedger
+from tallymill.queries.loading import ledger_compaction
 from tallymill.sources import schemas
 from tests.support.compare import rows_of
-from tests.support.rows import DAY, at, transfer, write_inputs
-from tests.support.traffic import BULKY_BYTES, bulky_ledger, shuffled_bytes
+from tests.support.rows import DAY, arrow, at, transfer, write_inputs
+from tests.support.traffic import BULKY_BYTES, BULKY_ROWS, bulky_ledger, rows_read, shuffled_bytes
+
+
+def in_row_groups(folder: Path, rows: list[dict], size: int) -> str:
+    pq.write_table(arrow("transfers", rows), folder / "transfers.parquet", row_group_size=size)
+    return str(folder)
 
 
 def test_large_pieces_are_cut_to_the_target_size_without_a_shuffle(spark, tmp_path):
@@ -24,3 +35,42 @@ def test_large_pieces_are_cut_to_the_target_size_without_a_shuffle(spark, tmp_pa
     sizes = [file.stat().st_size for file in Path(store.path, f"date={DAY}").rglob("*.parquet")]
     assert len(sizes) <= 4
     assert max(sizes) <= target
+
+
+def test_a_load_reads_the_days_that_are_already_stored_only_once(spark, tmp_path):
+    rows = [*bulky_ledger(), transfer("p2p", None, "v", 2, loaded_at=at(99))]
+    transfers = Inputs(spark, in_row_groups(tmp_path, rows, 1_000)).transfers
+    store = LoadedLedger(spark, str(tmp_path / "store"))
+    store.load(transfers.where("amount = 1"))
+
+    assert len(rows) <= rows_read(spark, lambda: store.load(transfers)) < 1.1 * BULKY_ROWS
+    assert store.read().count() == len(rows)
+
+
+def test_a_compaction_reads_old_and_merged_rows_once_to_copy_and_once_to_check(spark, tmp_path):
+    late = transfer("p2p", None, "v", None, tx_hash=None, loaded_at=at(99))
+    rows = [*(row for row in bulky_ledger() if row["date"] == DAY), late, late]
+    transfers = Inputs(spark, write_inputs(tmp_path / "inputs", transfers=rows)).transfers
+    store = LoadedLedger(spark, str(tmp_path / "store"))
+    store.load(transfers)
+
+    assert rows_read(spark, store.compact) == 4 * len(rows)
+    assert rows_of(store.read(), *schemas.TRANSFERS.names) == rows_of(transfers)
+
+
+def test_loads_keep_nulls_repeats_and_the_first_and_last_instant_of_their_days(spark, tmp_path):
+    arrivals = [at(), at(), at(days=8, microseconds=-1), at(days=8), at(days=9, microseconds=-1)]
+    rows = [transfer("p2p", None, "", 1, loaded_at=when) for when in [*arrivals, None]]
+    rows.append(transfer(None, None, None, None, tx_hash=None))
+    totals = ledger_compaction(spark, in_row_groups(tmp_path, rows, 1))
+    assert rows_of(totals) == [(DAY, 3, 2, 6, 1, 5)]
+    assert ledger_compaction(spark, write_inputs(tmp_path / "empty")).isEmpty()
+
+
+@pytest.mark.parametrize("day", ["0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31"])
+def test_skipping_other_days_loses_no_row_at_the_ends_of_the_calendar(spark, tmp_path, day):
+    when = datetime.fromisoformat(day).replace(tzinfo=UTC)
+    number = (when - datetime(1970, 1, 1, tzinfo=UTC)).days
+    folder = in_row_groups(tmp_path, [transfer("p2p", "u", "v", 1, loaded_at=when)], 1)
+    transfers = Inputs(spark, folder).transfers
+    assert transfers.where(around_days("loaded_at", number, number)).count() == 1
