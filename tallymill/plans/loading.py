@@ -174,7 +174,8 @@ class MergedLedger:
         index = stored.select("tx_hash", "date", "file_name", "origin", digest)
         latest_file = F.max("file_name").alias("latest")
         delivered = scratch.save(accepted.groupBy("tx_hash").agg(latest_file))
-        likely = screened(index, delivered, "tx_hash")
+        # Saved, or looking for busy hashes before each join would scan the ledger again.
+        likely = scratch.save(screened(index, delivered, "tx_hash"))
         known = scratch.save(_of_hashes(likely, delivered, "left_semi", spread_by="digest"))
         winners = scratch.save(_winning_deliveries(delivered, known))
         incoming = _of_hashes(accepted, winners, "inner", spread_by="line_id")
@@ -191,14 +192,23 @@ class MergedLedger:
         changing = stored.where(on_dates(dates)).withColumn("digest", digest)
         # One correction rewrites its whole date, but only rows that may be replaced are joined.
         doubtful, unaffected = screened_apart(changing, outgoing, "tx_hash")
-        spared = _of_hashes(doubtful, winners, "left_anti", spread_by="digest")
+        spared = _of_hashes(doubtful, winners, "left_anti", spread_by="digest", keys_from=likely)
         arriving = incoming.where(on_dates(dates)).withColumn("loaded_at", F.current_timestamp())
         return dates, stack(unaffected, spared.hint("rebalance", "date"), arriving)
 
 
-def _of_hashes(rows: DataFrame, hashes: DataFrame, how: str, *, spread_by: str) -> DataFrame:
+def _of_hashes(
+    rows: DataFrame,
+    hashes: DataFrame,
+    how: str,
+    *,
+    spread_by: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """A join on `tx_hash` that spreads a transaction with very many rows."""
-    return spread_join(rows, hashes, "tx_hash", how, spread_by=spread_by, sample=SKEW_SAMPLE)
+    return spread_join(
+        rows, hashes, "tx_hash", how, spread_by=spread_by, sample=SKEW_SAMPLE, keys_from=keys_from
+    )
 
 
 def _winning_deliveries(delivered: DataFrame, known: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ class DatedTable:
 
     def replace_dates(self, dates: Iterable[date], rows: DataFrame) -> None:
         """Make `rows` the content of `dates`, emptying those of them that have no new rows."""
-        self._clear_absent(dates, rows)
+        self._clear_absent(dates, partial(dates_of, rows))
         self.overwrite(rows)
 
     def clear(self, dates: Iterable[date]) -> None:
@@ -171,9 +171,9 @@ class DatedTable:
         writer = rows.write.options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
         writer.parquet(self.path, mode, partitionBy=list(self.partition_columns))
 
-    def _clear_absent(self, dates: Iterable[date], rows: DataFrame) -> None:
+    def _clear_absent(self, dates: Iterable[date], present: Callable[[], list[date]]) -> None:
         if stored := self.folders().intersection(dates):
-            self.clear(stored.difference(dates_of(rows)))
+            self.clear(stored.difference(present()))
 
 
 class RevisedTable(DatedTable):
@@ -214,8 +214,11 @@ class RevisedTable(DatedTable):
     def _apply(self, number: int) -> None:
         listed = Location(self.spark, f"{self._stage}/dates").read_text().split()
         rows = self.spark.read.schema(self.schema).parquet(f"{self._stage}/rows")
-        self._clear_absent(map(date.fromisoformat, listed), rows)
-        self.overwrite_from_scan(rows)
+        # One scan tells both which dates still have rows and which rows lie together.
+        with copying_in_small_tasks(self.spark):
+            groups = self._groups(rows, "date").collect()
+        self._clear_absent(map(date.fromisoformat, listed), lambda: [row.date for row in groups])
+        self.overwrite_from_scan(rows, self._in_groups(row.group for row in groups if row.together))
         self._marker(number, "applied").write_text("")
         # The staged copy can be as large as the table, so it isn't kept.
         no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self._stage}/rows")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tallymill.sources.tables import DatedTable, LineQuarantine
 from tests.support.compare import rows_of
 from tests.support.faults import stopped_at
 from tests.support.rows import DAY, arrow, at, day, opening, registration, transfer, write_inputs
-from tests.support.traffic import BULKY_BYTES, bulky_ledger, shuffled_bytes
+from tests.support.traffic import BULKY_BYTES, bulky_ledger, rows_read, shuffled_bytes
 
 
 def line(**fields) -> str:
@@ -211,6 +212,23 @@ def test_a_merge_shuffles_only_rows_that_may_change(
     assert sorted(merged) == sorted(kept + [(name, DAY, 7) for name in corrected])
 
 
+def test_a_merge_does_not_scan_the_ledger_for_busy_hashes_or_emptied_dates(
+    spark, feed, many_partitions, tmp_path
+):
+    nameless = transfer(None, None, None, None, tx_hash=None)
+    moved = transfer("p2p", "u", "v", 1, at(days=5), tx_hash="moved")
+    kept = [*bulky_ledger(), nameless, nameless]
+    folder = write_inputs(tmp_path / "inputs", transfers=[*kept, moved, moved])
+    store = MergedLedger(spark, str(tmp_path / "store"))
+    store.initialise(Inputs(spark, folder).transfers)
+    lines = feed(a=[line(tx_hash="moved", amount=7)] * 2 + [None])
+
+    assert rows_read(spark, lambda: store.merge(lines)) < 6.1 * len(kept)
+    merged = rows_of(store.table.read(), "tx_hash", "date", "amount")
+    expected = [(row["tx_hash"], row["date"], row["amount"]) for row in kept]
+    assert Counter(merged) == Counter(expected + [("moved", DAY, 7)] * 2)
+
+
 def test_an_archived_date_never_changes(spark, ledger, tmp_path):
     archive = BucketArchive(spark, str(tmp_path))
     rows = [transfer("p2p", f"user{hour}", "v", 1, at(hour)) for hour in (1, 2, 25)]
