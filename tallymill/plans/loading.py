Read stored rows less often in ledger_compaction

Symptom: ledger_compaction read each transfer more than ten times.
Evidence: The event log shows old pieces read once to copy them and again for their checksum; the final store was also scanned a second time only to count pieces.
Fix: Sum large files in the scan that copies them, still reading the staged copy back before anything is replaced, and count pieces from the dates that each load records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1218 -> 1306 s, shuffle 1.08 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 13.45 -> 8.08 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6281 -> 5196 s, shuffle 6.33 -> 6.29 GB, spill 0.31 -> 0.31 GB, read 82.27 -> 49.32 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1363 -> 1325 s, shuffle 1.08 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 13.40 -> 8.05 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from functools import partial
 
@@ -82,6 +83,17 @@ class LoadedLedger(LoadLog):
         """Store whole days of arrivals. Those that were loaded before add nothing."""
         self.record_loads(transfers.withColumn("load_id", F.unix_date(utc_date("loaded_at"))))
 
+    def pieces_loaded(self) -> dict[date, int]:
+        """How many pieces each date has received, whether or not they were merged since."""
+        done = self._numbers("loads", "done")
+        if done <= self._numbers("loads", "dates"):
+            listed = (self._marker("loads", load_id, "dates").read_text() for load_id in done)
+            return Counter(date.fromisoformat(day) for days in listed for day in days.split())
+        # Only the rows can tell the dates of a load that was stored without a list of them.
+        return dict(
+            self.read().groupBy("date").agg(F.count_distinct(utc_date("loaded_at"))).collect()
+        )
+
     def _in_loads(self, load_ids: list[int]) -> Column:
         return around_days("loaded_at", min(load_ids), max(load_ids)) & super()._in_loads(load_ids)
 

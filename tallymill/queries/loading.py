@@ -62,11 +62,12 @@ def ledger_compaction(
         ledger.load(transfers.where(loads))
         ledger.compact(file_bytes)
 
-    stored = ledger.read()
-    pieces = stored.groupBy("date").agg(F.count_distinct(arrival).alias("pieces_loaded"))
-    rewrites = spark.createDataFrame(list(ledger.rewrites().items()), "date date, rewrites long")
-    upkeep = pieces.join(rewrites, "date", "left").withColumn("rewrites", or_zero("rewrites"))
-    return as_doubles(upkeep.join(control_totals(stored, "date"), "date"))
+    rewrites = ledger.rewrites()
+    upkeep = spark.createDataFrame(
+        [(day, pieces, rewrites.get(day)) for day, pieces in ledger.pieces_loaded().items()],
+        "date date, pieces_loaded long, rewrites long",
+    ).withColumn("rewrites", or_zero("rewrites"))
+    return as_doubles(upkeep.join(control_totals(ledger.read(), "date"), "date"))
 
 
 def feed_ingest(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:

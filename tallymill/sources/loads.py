@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,11 +48,15 @@ class LoadLog(DatedTable):
 
     def record_loads(self, rows: DataFrame) -> None:
         """Store several whole loads, which the column `load_id` tells apart, in one write."""
-        together = F.collect_list(F.when(F.col("together"), F.col("group")))
+        together = F.collect_list(F.when(F.col("together"), F.col("group"))).alias("together")
+        dates = F.collect_set(F.col("date").cast("string")).alias("dates")
         with copying_in_small_tasks(rows.sparkSession):
-            given = dict(self._groups(rows, "load_id").groupBy("load_id").agg(together).collect())
+            loads = self._groups(rows, "load_id", "date").groupBy("load_id").agg(together, dates)
+            given = {load.load_id: load for load in loads.collect()}
         if new := sorted(given.keys() - self._numbers("loads", "done")):
-            stays = self._in_groups(group for load_id in new for group in given[load_id])
+            for load_id in new:
+                self._marker("loads", load_id, "dates").write_text(" ".join(given[load_id].dates))
+            stays = self._in_groups(group for load_id in new for group in given[load_id].together)
             unstored = rows.where(self._in_loads(new))
             self._store(new, partial(self.overwrite_from_scan, unstored, stays))
 
@@ -81,10 +85,9 @@ class LoadLog(DatedTable):
         stored = ((day, self.pieces(day)) for day in sorted(self.folders()))
         dates = [day for day, pieces in stored if len(pieces) >= min_pieces and pieces <= settled]
         if dates:
-            old = self.read(dates)
-            self._merged.overwrite_from_scan(old, stays=in_large_file())
+            expected = self._stage(self.read(dates))
             checksums = self._checksums(self._merged.read(dates))
-            if checksums != self._checksums(old):
+            if _total(checksums) != expected:
                 raise RuntimeError(f"the merged rows of {self.path} differ from the stored ones")
             number = len(self._numbers("compactions", "staged"))
             plan = " ".join(map(str, [file_bytes, *dates]))
@@ -107,10 +110,27 @@ class LoadLog(DatedTable):
         for load_id in load_ids:
             self._marker("loads", load_id, "done").write_text("")
 
-    def _checksums(self, rows: DataFrame) -> set[tuple]:
+    def _stage(self, old: DataFrame) -> tuple[int, int]:
+        """Stage a copy of the `old` rows, and return their checksum as read from their pieces.
+
+        Large files are summed by the scan that copies them. Small ones are read again: they go
+        through a shuffle, before which a retried stage would be observed twice.
+        """
+        copied = Observation()
+        large = old.where(in_large_file()).observe(copied, *self._checksum())
+        small = old.where(~in_large_file())
+        rows = large.withColumn("stays", F.lit(True)).union(small.withColumn("stays", F.lit(False)))
+        self._merged.overwrite_from_scan(rows, stays=F.col("stays"))
+        return _total([copied.get, *self._checksums(small)])
+
+    def _checksum(self) -> list[Column]:
+        """Aggregates over every column, so that even a row that changes its date alters the sum."""
         names = self._merged.schema.names
         digest = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(38,0)")
-        return set(map(tuple, rows.groupBy("date").agg(F.count("*"), F.sum(digest)).collect()))
+        return [F.count("*").alias("row_count"), F.sum(digest).alias("digest")]
+
+    def _checksums(self, rows: DataFrame) -> list[Row]:
+        return rows.groupBy("date").agg(*self._checksum()).collect()
 
     def _finish_compaction(self, known: dict[date, int] | None = None) -> None:
         """Swap in the staged dates. Their numbers of rows are counted unless they are `known`."""
@@ -149,3 +169,9 @@ class LoadLog(DatedTable):
     def _numbers(self, kind: str, state: str) -> set[int]:
         names = Location(self.spark, f"{self._records}/{kind}").children()
         return {int(name.partition(".")[0]) for name in names if name.endswith(f".{state}")}
+
+
+def _total(checksums: Sequence[Row | dict]) -> tuple[int, int]:
+    """The number of rows and the sum of the digests of all `checksums` together."""
+    row_count = sum(part["row_count"] for part in checksums)
+    return row_count, sum(int(part["digest"] or 0) for part in checksums)

@@ -13,6 +13,7 @@ from tallymill.functions.dates import around_days
 from tallymill.plans.loading import LoadedLedger
 from tallymill.queries.loading import ledger_compaction
 from tallymill.sources import schemas
+from tallymill.sources.tables import DatedTable
 from tests.support.compare import rows_of
 from tests.support.rows import DAY, arrow, at, transfer, write_inputs
 from tests.support.traffic import BULKY_BYTES, BULKY_ROWS, bulky_ledger, rows_read, shuffled_bytes
@@ -47,17 +48,43 @@ def test_a_load_reads_the_days_that_are_already_stored_only_once(spark, tmp_path
     assert store.read().count() == len(rows)
 
 
-def test_a_compaction_reads_old_and_merged_rows_once_to_copy_and_once_to_check(spark, tmp_path):
+def test_a_compaction_checks_large_pieces_in_the_scan_that_copies_them(spark, tmp_path):
     late = transfer("p2p", None, "v", None, tx_hash=None, loaded_at=at(99))
     rows = [*(row for row in bulky_ledger() if row["date"] == DAY), late, late]
     transfers = Inputs(spark, write_inputs(tmp_path / "inputs", transfers=rows)).transfers
     store = LoadedLedger(spark, str(tmp_path / "store"))
     store.load(transfers)
 
-    assert rows_read(spark, store.compact) == 4 * len(rows)
+    assert rows_read(spark, store.compact) == 3 * len(rows) + rows.count(late)
     assert rows_of(store.read(), *schemas.TRANSFERS.names) == rows_of(transfers)
 
 
+@pytest.mark.parametrize("lost", ["t0", "late"])
+def test_old_pieces_stay_if_the_merged_copy_lacks_a_row(spark, tmp_path, monkeypatch, lost):
+    rows = [*bulky_ledger(), transfer("p2p", None, "v", 2, tx_hash="late", loaded_at=at(99))]
+    store, write = LoadedLedger(spark, str(tmp_path / "store")), DatedTable._write
+    store.load(Inputs(spark, write_inputs(tmp_path / "inputs", transfers=rows)).transfers)
+
+    def lossy(table, staged, mode):
+        write(table, staged.where(staged.tx_hash != lost), mode)
+
+    monkeypatch.setattr(DatedTable, "_write", lossy)
+    with pytest.raises(RuntimeError, match="differ from the stored ones"):
+        store.compact()
+    assert (len(store.pieces(DAY)), store.read().count()) == (2, len(rows))
+
+
+def test_received_pieces_are_counted_without_a_scan_if_loads_listed_them(spark, ledger, tmp_path):
+    late = transfer(None, None, None, None, tx_hash=None, loaded_at=at(99))
+    store = LoadedLedger(spark, str(tmp_path))
+    store.load(ledger(transfer("p2p", "u", "v", 1), late, late))
+    assert rows_read(spark, store.pieces_loaded) == 0
+    assert store.pieces_loaded() == {DAY: 2}
+
+    store.record(store.claim_load(), ledger(late | {"loaded_at": at(123)}))
+    assert store.pieces_loaded() == {DAY: 3}
+
+
 def test_loads_keep_nulls_repeats_and_the_first_and_last_instant_of_their_days(spark, tmp_path):
     arrivals = [at(), at(), at(days=8, microseconds=-1), at(days=8), at(days=9, microseconds=-1)]
     rows = [transfer("p2p", None, "", 1, loaded_at=when) for when in [*arrivals, None]]
